@@ -26,22 +26,27 @@ def segment_visitors(web: DataFrame, segments: int = 5, starts: int = 4) -> Data
             F.count_distinct("utm_campaign_id").alias("campaigns"),
         )
     )
-    if visitors.isEmpty():
-        return visitors.withColumn("segment", F.lit(0))
     point = _standardised(visitors)
     points = materialize(visitors.groupBy(*COUNTS).count().select(F.array(*point).alias("point"), "count"))
+    distances = [
+        sum((x - at) * (x - at) for x, at in zip(point, centre, strict=True))
+        for centre in sorted(_centres(points, segments, starts))
+    ]
+    nearest = F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1 if distances else F.lit(0)
+    return visitors.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    """The centres of the best clustering; the points themselves if there are no more of them than segments."""
+    if len(few := points.take(segments + 1)) <= segments:
+        return [row.point for row in few]
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=1e-3).fit(vectors)
 
-    best = min(side_by_side(web.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    distances = [
-        F.struct(sum((x - at) * (x - at) for x, at in zip(point, centre, strict=True)).alias("distance"), F.lit(number).alias("segment"))
-        for number, centre in enumerate(centres)
-    ]
-    return visitors.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+    best = min(side_by_side(points.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _standardised(visitors: DataFrame) -> list[Column]:
