@@ -75,7 +75,8 @@ def markov(web: DataFrame) -> DataFrame:
         conversions[channel] += count
 
     effects = removal_effects(moves, conversions)
-    shares = {channel: effect / sum(effects.values()) * sum(conversions.values()) for channel, effect in effects.items()}
+    converted, all_effects = sum(conversions.values()), sum(effects.values())
+    shares = {channel: converted * effect / all_effects for channel, effect in effects.items()}
     credit = [
         dict(zip(_CHANNEL_CREDIT.names, (channel, count, effects.get(channel), shares.get(channel)), strict=True))
         for channel, count in journeys

@@ -69,9 +69,8 @@ def budget_pacing(ads: DataFrame, campaigns: DataFrame) -> DataFrame:
     daily = ads.groupBy("campaign_id", "report_date").agg(total(_cents("spend_usd")).alias("spend"))
     running = daily.withColumn("so_far", F.sum("spend").over(Window.partitionBy("campaign_id").orderBy("report_date")))
     start, end = parse_date(F.col("start_date")), parse_date(F.col("end_date"))
-    plans = campaigns.select(
-        "campaign_id", "budget_usd", start.alias("start"), F.when(end >= start, F.datediff(end, start) + 1).alias("days")
-    )
+    length = F.when(end >= start, F.datediff(end, start) + 1)
+    plans = campaigns.select("campaign_id", "budget_usd", start.alias("start"), length.alias("days"))
     so_far, budget, days = F.col("so_far"), F.col("budget_usd"), F.col("days")
     day_no = F.when(days.isNotNull(), F.datediff("report_date", "start") + 1)
     return running.join(plans, "campaign_id").select(
@@ -143,7 +142,8 @@ def spend_anomalies(ads: DataFrame, baseline_days: int = 14, least_days: int = 7
         F.stddev_samp("spend_usd").over(baseline).alias("baseline_stddev"),
     )
     z_score = F.try_divide(F.col("spend_usd") - F.col("baseline_mean"), "baseline_stddev")
-    return compared.withColumn("z_score", z_score).where((F.col("baseline_days") >= least_days) & (F.abs(z_score) > limit))
+    judged = compared.where(F.col("baseline_days") >= least_days).withColumn("z_score", z_score)
+    return judged.where(F.abs("z_score") > limit)
 
 
 def response_curves(ads: DataFrame, least_days: int = 10) -> DataFrame:

@@ -73,7 +73,8 @@ def stage_durations(leads: DataFrame) -> DataFrame:
 
 def open_deals(leads: DataFrame, first_snapshot: date, snapshots: int) -> DataFrame:
     """The leads and deal value that stood open at 00:00 UTC on ``first_snapshot`` and each week after it."""
-    first_to_see = F.greatest(floor_div(F.datediff(utc_date("stage_change_ts"), F.lit(first_snapshot)), 7) + 1, F.lit(0))
+    days_after_first = F.datediff(utc_date("stage_change_ts"), F.lit(first_snapshot))
+    first_to_see = F.greatest(floor_div(days_after_first, 7) + 1, F.lit(0))
     changes = (
         leads.where(F.col("stage").isin(*LEAD_STAGES))
         .withColumn("since", first_to_see.cast("int"))
@@ -86,7 +87,8 @@ def open_deals(leads: DataFrame, first_snapshot: date, snapshots: int) -> DataFr
         states.withColumn("until", replaced_at - 1)
         .where(~F.col("stage").isin(*CLOSED_STAGES))
         .withColumn("snapshot", F.explode(F.sequence("since", "until")))
-        .groupBy(F.date_add(F.lit(first_snapshot), F.col("snapshot") * 7).alias("snapshot_date"), "stage", "owner_region")
+        .withColumn("snapshot_date", F.date_add(F.lit(first_snapshot), F.col("snapshot") * 7))
+        .groupBy("snapshot_date", "stage", "owner_region")
         .agg(F.count("*").alias("open_leads"), total("deal_value_usd").alias("open_value_usd"))
     )
 

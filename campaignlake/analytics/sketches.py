@@ -50,7 +50,8 @@ def audience_overlap(web: DataFrame) -> DataFrame:
         .withColumn("place", F.row_number().over(Window.orderBy("channel_type")))
     )
     earlier = audiences.toDF("channel_a", "a", "place")
-    later = audiences.toDF("channel_b", "b", "place").withColumn("place", F.explode(F.sequence(F.lit(0), F.col("place") - 1)))
+    places_before = F.explode(F.sequence(F.lit(0), F.col("place") - 1))
+    later = audiences.toDF("channel_b", "b", "place").withColumn("place", places_before)
     either = F.theta_sketch_estimate(F.theta_union("a", "b", OVERLAP_BITS))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return earlier.join(later, "place").select(
@@ -79,7 +80,8 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     tracked, candidates = ceil(20 / share), ceil(2 / share)
     values = rows.unpivot([], list(columns), "column_name", "value").dropna()
     sketches = values.groupBy("column_name", _merge_group()).agg(
-        F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", F.col("value"), F.lit(tracked)).alias("sketch")
+        F.count("*").alias("rows"),
+        F.call_function("approx_top_k_accumulate", F.col("value"), F.lit(tracked)).alias("sketch"),
     )
     merged = sketches.groupBy("column_name").agg(
         F.sum("rows").alias("total_rows"),

@@ -1,31 +1,44 @@
 """The command line, for a scheduler to call: ``python -m campaignlake <command> --help``."""
 
-import argparse
 import inspect
+import json
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from campaignlake.feeds import FEEDS_BY_NAME, feed_named
+from campaignlake.feeds import FEEDS, FEEDS_BY_NAME, feed_named
 from campaignlake.functions.dates import day_range
 from campaignlake.legacy.loads import copy_to_bronze
 from campaignlake.plans import dimension, gold, ingest, maintenance, silver
+from campaignlake.quality import catalog
 from campaignlake.session import build_session
 from campaignlake.sources import inputs
+from campaignlake.sources.database import read_database_table
 from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.streaming.jobs import ingest_files
 
-QUERY_PACKAGES = tuple(
-    f"campaignlake.{name}" for name in ("plans", "quality", "legacy", "governance", "analytics", "streaming", "models")
+QUERY_MODULES = (
+    "plans.queries",
+    "plans.drills",
+    "quality.queries",
+    "legacy.queries",
+    "governance.queries",
+    "analytics.queries",
+    "streaming.queries",
+    "models.queries",
 )
 
+_TABLE_HELP = "Parquet, or JSON lines or CSV if the path ends in .json or .csv"
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module."""
-    modules = [import_module(f"{package}.queries") for package in QUERY_PACKAGES]
+    """Every function that runs over a folder of input tables, by name."""
+    modules = [import_module(f"campaignlake.{name}") for name in QUERY_MODULES]
     return {
         name: function
         for module in modules
@@ -37,74 +50,116 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = spark or build_session(options.master)
-    if options.command == "query":
-        result = named_queries()[options.name](spark, options.inputs)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=40)
-        return
-
-    lake = Lakehouse(spark, options.lake)
-    match options.command:
-        case "load-campaigns":
-            dimension.load_campaigns(lake, _read(spark, options.path, inputs.CAMPAIGNS))
-        case "edit-campaigns":
-            dimension.merge_campaign_changes(lake, _read(spark, options.path, inputs.CAMPAIGN_CHANGES))
-            for feed in FEEDS_BY_NAME.values():
-                silver.reenrich(lake, feed)
-        case "ingest":
-            ingest.ingest_source(lake, options.source, _days(options), options.format)
-        case "daily":
-            ingest.run_daily(lake, _days(options), _read(spark, options.control, inputs.CONTROL))
-        case "gold":
-            gold.refresh_marts(lake, _days(options))
-        case "arrivals":
-            ingest_files(lake, feed_named(options.source))
-        case "legacy-copy":
-            copy_to_bronze(lake, _read(spark, options.path, inputs.LEGACY_CRM), _days(options))
-        case "maintain":
-            maintenance.run_maintenance(lake, lake.stored_tables(), datetime.now(UTC))
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="campaignlake")
+    options.run(Lakehouse(spark, options.lake) if "lake" in options else spark, options)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="campaignlake")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def job(name: str, purpose: str, dated: bool = False) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        command.add_argument("--lake", required=True, help="root folder of the lakehouse")
+    def command(name: str, run: Callable, on_lake: bool = True, dated: bool = False) -> ArgumentParser:
+        arguments = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        arguments.set_defaults(run=run)
+        if on_lake:
+            arguments.add_argument("--lake", required=True, help="root folder of the lakehouse")
         if dated:
-            command.add_argument("--date", required=True, type=date.fromisoformat, help="run date, as yyyy-MM-dd")
-            command.add_argument("--through", type=date.fromisoformat, help="last date of a range")
-        return command
-
-    table_help = "Parquet, or JSON lines or CSV if the path ends in .json or .csv"
-    job("load-campaigns", "store a full load of the campaign dimension").add_argument("path", help=table_help)
-    job("edit-campaigns", "merge campaign edits and correct silver").add_argument("path", help=table_help)
-    one_source = job("ingest", "take one source's landed files through bronze into silver", dated=True)
+            arguments.add_argument("--date", required=True, type=date.fromisoformat, help="run date, as yyyy-MM-dd")
+            arguments.add_argument("--through", type=date.fromisoformat, help="last date of a range")
+        return arguments
+
+    command("load-campaigns", _load_campaigns).add_argument("path", help=_TABLE_HELP)
+    command("edit-campaigns", _edit_campaigns).add_argument("path", help=_TABLE_HELP)
+    one_source = command("ingest", _ingest, dated=True)
     one_source.add_argument("source", choices=FEEDS_BY_NAME)
     one_source.add_argument("--format", choices=("json", "csv"), help="by default the registered one")
-    daily = job("daily", "ingest all active sources, then update the marts", dated=True)
-    daily.add_argument("--control", required=True, help=f"the control table: {table_help}")
-    job("gold", "rebuild the marts for some event dates", dated=True)
-    job("arrivals", "ingest the files that have landed since the last call").add_argument("source", choices=FEEDS_BY_NAME)
-    job("legacy-copy", "copy legacy CRM changes into bronze", dated=True).add_argument("path", help=table_help)
-    job("maintain", "compact all tables, retire old versions and export history")
-
-    query = commands.add_parser("query", help="run a named query over a folder of input tables")
-    query.add_argument("name", choices=named_queries())
+    command("daily", _daily, dated=True).add_argument("--control", required=True, help=_TABLE_HELP)
+    command("gold", _gold, dated=True)
+    command("check", _check, dated=True).add_argument("--rules", help="JSON or YAML catalog; by default the built-in")
+    command("arrivals", _arrivals).add_argument("source", choices=FEEDS_BY_NAME)
+    legacy = command("legacy-copy", _legacy_copy, dated=True)
+    legacy.add_argument("table", help=f"a database table with --connection; else a path: {_TABLE_HELP}")
+    legacy.add_argument("--connection", help="JSON file of JDBC options, such as url, user and password")
+    command("maintain", _maintain)
+    query = command("query", _query, on_lake=False)
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--inputs", required=True, help="folder of <table>.parquet inputs")
     query.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
     return parser
 
 
-def _days(options: argparse.Namespace) -> list[date]:
+def _load_campaigns(lake: Lakehouse, options: Namespace) -> None:
+    """Store a full load of the campaign dimension."""
+    dimension.load_campaigns(lake, _read(lake, options.path, inputs.CAMPAIGNS))
+
+
+def _edit_campaigns(lake: Lakehouse, options: Namespace) -> None:
+    """Merge campaign edits, and correct the silver records and marts that they affect."""
+    dimension.merge_campaign_changes(lake, _read(lake, options.path, inputs.CAMPAIGN_CHANGES))
+    for feed in FEEDS:
+        silver.reenrich(lake, feed)
+    gold.refresh_stale_days(lake)
+
+
+def _ingest(lake: Lakehouse, options: Namespace) -> None:
+    """Take one source's landed files through bronze into silver."""
+    ingest.ingest_source(lake, options.source, _days(options), options.format)
+
+
+def _daily(lake: Lakehouse, options: Namespace) -> None:
+    """Ingest the sources that the control table marks as active, then update the marts."""
+    ingest.run_daily(lake, _days(options), _read(lake, options.control, inputs.CONTROL))
+
+
+def _gold(lake: Lakehouse, options: Namespace) -> None:
+    """Rebuild the marts for some event dates."""
+    gold.refresh_marts(lake, _days(options))
+
+
+def _check(lake: Lakehouse, options: Namespace) -> None:
+    """Run the data-quality rules over the records loaded on some dates."""
+    rules = catalog.load_catalog(options.rules) if options.rules else catalog.DEFAULT_CATALOG
+    catalog.check_loads(lake, _days(options), rules).read().show(sum(map(len, rules.values())), truncate=False)
+
+
+def _arrivals(lake: Lakehouse, options: Namespace) -> None:
+    """Ingest the files of one source that have landed since the last call."""
+    ingest_files(lake, feed_named(options.source))
+
+
+def _legacy_copy(lake: Lakehouse, options: Namespace) -> None:
+    """Copy the legacy CRM's changes of some days into bronze."""
+    if options.connection:
+        connection = json.loads(Path(options.connection).read_text(encoding="utf-8"))
+        source = read_database_table(lake.spark, connection, options.table, inputs.LEGACY_CRM, "row_id")
+    else:
+        source = _read(lake, options.table, inputs.LEGACY_CRM)
+    copy_to_bronze(lake, source, _days(options))
+
+
+def _maintain(lake: Lakehouse, _: Namespace) -> None:
+    """Compact all tables, retire old versions, export history, and print the folders that may be deleted."""
+    tables = lake.stored_tables()
+    maintenance.run_maintenance(lake, tables, datetime.now(UTC))
+    for table in tables:
+        for folder in maintenance.reclaimable_folders(table):
+            print(folder)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a named query over a folder of input tables."""
+    result = named_queries()[options.name](spark, options.inputs)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
+def _days(options: Namespace) -> list[date]:
     return day_range(options.date, options.through or options.date)
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read(lake: Lakehouse, path: str, schema: StructType) -> DataFrame:
     suffix = path.rpartition(".")[2]
     file_format = suffix if suffix in ("json", "csv") else "parquet"
-    return spark.read.load(path, file_format, schema, header=True, mode="FAILFAST", timeZone="UTC")
+    return lake.spark.read.load(path, file_format, schema, header=True, mode="FAILFAST", timeZone="UTC")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -77,6 +77,12 @@ def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     return micros_between(start, end) / micros(unit)
 
 
+def time_range(rows: DataFrame, timestamp: str) -> tuple[datetime, datetime] | None:
+    """The earliest and the latest value of a timestamp column; None if it has no values."""
+    first, last = rows.agg(F.unix_micros(F.min(timestamp)), F.unix_micros(F.max(timestamp))).first()
+    return None if first is None else (EPOCH + timedelta(microseconds=first), EPOCH + timedelta(microseconds=last))
+
+
 def parse_date(text: Column) -> Column:
     """A real yyyy-MM-dd date, else null. A bare cast would also accept '2025' or trailing words."""
     return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))

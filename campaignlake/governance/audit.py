@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.functions.dates import SECOND, elapsed, parse_instant
-from campaignlake.schemas import small_frame
 from campaignlake.sources.inputs import AUDIT_EVENTS
 from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.storage.table import Table
@@ -32,21 +31,25 @@ class Run:
     job_name: str
     days: Sequence[date]
     source_name: str | None = None
-    run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
+    name: str = field(default_factory=lambda: str(uuid.uuid4()))
 
     def log(self, activity: str, status: str, row_counts: RowCounts | None = None, details: str | None = None) -> None:
-        """Append one event per day of the run."""
-        event = {
-            "event_ts": datetime.now(UTC).isoformat(),
-            "job_name": self.job_name,
-            "activity": activity,
-            "status": status,
-            "details": details,
-            "run_id": self.run_id,
-            "source_name": self.source_name,
-        }
-        events = [event | {"run_date": day, "row_count": (row_counts or {}).get(day)} for day in self.days]
-        audit_log(self.lake).append(small_frame(self.lake.spark, events, AUDIT_EVENTS))
+        """Append one event per day, each under the run id that loading only this source and day would have."""
+        now = datetime.now(UTC).isoformat()
+        audit_log(self.lake).log(
+            {
+                "event_ts": now,
+                "job_name": self.job_name,
+                "activity": activity,
+                "status": status,
+                "row_count": (row_counts or {}).get(day),
+                "details": details,
+                "run_id": f"{self.name}/{self.source_name or 'all'}/{day}",
+                "source_name": self.source_name,
+                "run_date": day,
+            }
+            for day in self.days
+        )
 
     def perform(
         self, activity: str, work: Callable[[], RowCounts | None], retries: int = 0, pause: timedelta = timedelta(0)
@@ -74,7 +77,7 @@ def activity_outcomes(events: DataFrame) -> DataFrame:
     """
     timed = events.distinct().withColumn("at", parse_instant(F.col("event_ts")))
     status, at = F.col("status"), F.col("at")
-    activities = (
+    return (
         timed.where(at.isNotNull())
         .groupBy("run_id", "activity")
         .agg(
@@ -90,7 +93,6 @@ def activity_outcomes(events: DataFrame) -> DataFrame:
             F.max(F.when(status == SUCCEEDED, F.col("row_count"))).alias("row_count"),
         )
     )
-    return activities
 
 
 def pending_loads(landed: DataFrame, events: DataFrame) -> DataFrame:
@@ -99,7 +101,8 @@ def pending_loads(landed: DataFrame, events: DataFrame) -> DataFrame:
     def succeeded(activity: str) -> Column:
         return F.bool_or((F.col("activity") == activity) & (F.col("status") == SUCCEEDED)).alias(activity)
 
-    progress = events.groupBy("source_name", F.col("run_date").alias("dt")).agg(succeeded("bronze"), succeeded("silver"))
+    loads = events.groupBy("source_name", F.col("run_date").alias("dt"))
+    progress = loads.agg(succeeded("bronze"), succeeded("silver"))
     waiting = landed.groupBy("source_name", "dt").agg(F.count("*").alias("rows_waiting"))
     return (
         waiting.join(progress, ["source_name", "dt"], "left")

@@ -1,20 +1,17 @@
 """Row counts of every load, and alerts, kept as tables that monitoring can query."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
-from campaignlake.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of, small_frame
+from campaignlake.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
 from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.storage.table import Table
 
 QUARANTINE_ALERT_PERCENT = 2
 
-# Malformed lines never became records, so they are not part of ``rows_in``.
-LOAD_COUNTS = schema_of(source_name=TEXT, dt=DATE, rows_in=LONG, rows_quarantined=LONG, rows_malformed=LONG)
-
 _RUN_METRICS = schema_of(
     source_name=TEXT,
     dt=DATE,
@@ -30,6 +27,21 @@ _RUN_METRICS = schema_of(
 _ALERTS = schema_of(raised_at=TIMESTAMP, kind=TEXT, source_name=TEXT, run_date=DATE, message=TEXT)
 
 
+@dataclass(frozen=True)
+class LoadCounts:
+    """What one source delivered for one day. Malformed lines never became records, so ``rows_in`` omits them."""
+
+    source_name: str
+    dt: date
+    rows_in: int = 0
+    rows_quarantined: int = 0
+    rows_malformed: int = 0
+
+    @property
+    def rows_clean(self) -> int:
+        return self.rows_in - self.rows_quarantined
+
+
 def run_metrics(lake: Lakehouse) -> Table:
     return lake.table("governance.run_metrics", schema=_RUN_METRICS, sort_by="dt")
 
@@ -38,35 +50,31 @@ def alerts(lake: Lakehouse) -> Table:
     return lake.table("governance.alerts", schema=_ALERTS)
 
 
-def too_many_quarantined() -> Column:
+def too_many_quarantined(rows_quarantined: int | Column, rows_in: int | Column) -> bool | Column:
     """Whether strictly more than the allowed share was quarantined, decided in whole numbers."""
-    return F.col("rows_quarantined") * 100 > F.col("rows_in") * QUARANTINE_ALERT_PERCENT
-
-
-def log_run_metrics(lake: Lakehouse, stage: str, counts: DataFrame) -> None:
-    """Append ``LOAD_COUNTS`` rows to the run metrics, and an alert for each load that quarantined too much."""
-    metrics = counts.withColumns(
-        {
-            "stage": F.lit(stage),
-            "rows_clean": F.col("rows_in") - F.col("rows_quarantined"),
-            "quarantine_ratio": F.coalesce(F.try_divide("rows_quarantined", "rows_in"), F.lit(0.0)),
-            "alert": too_many_quarantined(),
-            "logged_at": F.lit(datetime.now(UTC)),
-        }
-    )
-    run_metrics(lake).append(metrics)
-    raised = metrics.where("alert").select(
-        F.col("logged_at").alias("raised_at"),
-        F.lit("quarantine_ratio").alias("kind"),
-        "source_name",
-        F.col("dt").alias("run_date"),
-        F.format_string("%d of %d rows were quarantined", "rows_quarantined", "rows_in").alias("message"),
-    )
-    if not raised.isEmpty():
-        alerts(lake).append(raised)
+    return rows_quarantined * 100 > rows_in * QUARANTINE_ALERT_PERCENT
+
+
+def log_run_metrics(lake: Lakehouse, stage: str, loads: Iterable[LoadCounts]) -> None:
+    """Append the counts to the run metrics, and an alert for each load that quarantined too much."""
+    now, metrics, raised = datetime.now(UTC), [], []
+    for load in loads:
+        ratio = load.rows_quarantined / load.rows_in if load.rows_in else 0.0
+        alert = too_many_quarantined(load.rows_quarantined, load.rows_in)
+        derived = {"rows_clean": load.rows_clean, "quarantine_ratio": ratio, "alert": alert}
+        metrics.append(asdict(load) | derived | {"stage": stage, "logged_at": now})
+        if alert:
+            message = f"{load.rows_quarantined} of {load.rows_in} rows were quarantined"
+            raised.append(_alert("quarantine_ratio", message, load.dt, load.source_name))
+    run_metrics(lake).log(metrics)
+    if raised:
+        alerts(lake).log(raised)
 
 
 def raise_alert(lake: Lakehouse, kind: str, message: str, days: Sequence[date], source_name: str | None = None) -> None:
     """Record one alert for each run date that the problem affects."""
-    alert = {"raised_at": datetime.now(UTC), "kind": kind, "source_name": source_name, "message": message}
-    alerts(lake).append(small_frame(lake.spark, [alert | {"run_date": day} for day in days], _ALERTS))
+    alerts(lake).log(_alert(kind, message, day, source_name) for day in days)
+
+
+def _alert(kind: str, message: str, day: date, source_name: str | None) -> dict:
+    return dict(zip(_ALERTS.names, (datetime.now(UTC), kind, source_name, day, message), strict=True))

@@ -35,5 +35,5 @@ def daily_report(load_counts: DataFrame, events: DataFrame, commits: DataFrame)
         .where(F.col("source_name").isin(*FEEDS_BY_NAME) & F.col("dt").isNotNull())
         .groupBy("source_name", F.col("dt").alias("report_day"))
         .agg(*[total(name).alias(name) for name in _MEASURES])
-        .withColumn("alert", too_many_quarantined())
+        .withColumn("alert", too_many_quarantined(F.col("rows_quarantined"), F.col("rows_in")))
     )

@@ -3,8 +3,10 @@ WITH logged AS (
     FROM (SELECT DISTINCT *, try_cast(event_ts AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS moment FROM audit_log)
     WHERE moment IS NOT NULL
 )
-SELECT run_id, activity, count(*) FILTER (status = 'STARTED') AS attempts, count(*) FILTER (status = 'FAILED') AS failures,
-       min(moment) AS first_ts, max(moment) AS last_ts, (epoch_us(last_ts) - epoch_us(first_ts)) / 1e6 AS duration_seconds,
+SELECT run_id, activity, count(*) FILTER (status = 'STARTED') AS attempts,
+       count(*) FILTER (status = 'FAILED') AS failures,
+       min(moment) AS first_ts, max(moment) AS last_ts,
+       (epoch_us(last_ts) - epoch_us(first_ts)) / 1e6 AS duration_seconds,
        CASE WHEN bool_or(status = 'SUCCEEDED' AND moment = final_moment) THEN 'succeeded'
             WHEN bool_or(status = 'FAILED' AND moment = final_moment) THEN 'failed'
             ELSE 'unfinished' END AS outcome,

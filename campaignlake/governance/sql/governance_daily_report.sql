@@ -1,7 +1,3 @@
-WITH feeds AS (
-    SELECT unnest(['ad_campaign_performance', 'web_analytics_events', 'crm_leads_opportunities',
-                   'email_campaign_engagement']) AS source_name
-)
 SELECT source_name, report_day, count(missing) AS rows_in, count(*) FILTER (missing <> '') AS rows_quarantined,
        count(DISTINCT run_id) AS runs, count(DISTINCT run_id) FILTER (status = 'FAILED') AS runs_with_failure,
        count(version) AS commits, rows_quarantined * 50 > rows_in AS alert

@@ -1,5 +1,6 @@
 WITH addresses AS (
-    SELECT *, translate(trim(contact_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address,
+    SELECT *, translate(trim(contact_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           AS address,
            string_split(address, '@') AS parts
     FROM legacy
 ), newest AS (

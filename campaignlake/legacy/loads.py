@@ -1,12 +1,12 @@
 """The three destinations of legacy CRM changes: the stage history, a mirror, and the lakehouse's bronze."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import CRM
-from campaignlake.functions.dates import DAY, Days, instant, midnight, run_days, utc_date, week_start
+from campaignlake.functions.dates import Days, instant, midnight, run_days, utc_date, week_start
 from campaignlake.legacy import codes
 from campaignlake.legacy.pull import pulled_changes
 from campaignlake.operators.dedup import keep_latest
@@ -79,8 +79,10 @@ def copy_to_bronze(lake: Lakehouse, source: DataFrame, days: Days) -> None:
     Unknown stage codes pass unchanged, so that the allowed-values rule can surface them.
     """
     days, changed_at = run_days(days), F.col("last_updated_dt")
-    in_range = source.where((changed_at >= instant(midnight(days[0]))) & (changed_at < instant(midnight(days[-1] + DAY))))
-    conformed = in_range.withColumns({"dt": utc_date(changed_at), "stage": F.coalesce(codes.lake_stage(), "stage_code")})
+    first, last = midnight(days[0]), datetime.combine(days[-1], time.max, UTC)
+    conformed = source.where(changed_at.between(instant(first), instant(last))).withColumns(
+        {"dt": utc_date(changed_at), "stage": F.coalesce(codes.lake_stage(), "stage_code")}
+    )
     stamped = bronze.with_audit_columns(conformed, SOURCE_NAME, F.lit(SOURCE_NAME), F.col("row_id"))
     records = stamped.where(F.col("dt").isin(days)).select(*CRM.fields, *AUDIT_COLUMNS.names)
     # A live database must be read once only, or counts and tables could disagree.

@@ -2,12 +2,12 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlake.functions.dates import EPOCH, instant
+from campaignlake.functions.dates import instant, time_range
 from campaignlake.storage.files import StateLog
 from campaignlake.storage.lakehouse import Lakehouse
 
@@ -46,7 +46,9 @@ class HighWaterMark:
 
 
 @contextmanager
-def pulled_changes(lake: Lakehouse, job_name: str, source: DataFrame, until: datetime | None = None) -> Iterator[DataFrame]:
+def pulled_changes(
+    lake: Lakehouse, job_name: str, source: DataFrame, until: datetime | None = None
+) -> Iterator[DataFrame]:
     """Pull the rows changed at or after the job's mark, and advance the mark if the ``with`` block succeeds.
 
     The source is read once, into the table ``legacy.<job_name>_pulled``. Rows exactly on the mark
@@ -58,6 +60,6 @@ def pulled_changes(lake: Lakehouse, job_name: str, source: DataFrame, until: dat
     staging = lake.table(f"legacy.{job_name}_pulled")
     staging.replace(changed.where(changed_at < instant(until)) if until else changed)
     pulled = staging.read()
-    (newest,) = pulled.agg(F.unix_micros(F.max(changed_at))).first()
+    _, next_mark = time_range(pulled, "last_updated_dt") or (since, since)
     yield pulled
-    mark.advance(since if newest is None else EPOCH + timedelta(microseconds=newest))
+    mark.advance(next_mark)

@@ -13,7 +13,8 @@ from campaignlake.operators.joins import stack
 from campaignlake.sources.inputs import Inputs, delivery_days
 from campaignlake.storage.lakehouse import Lakehouse
 
-SECOND_RUN_FROM = datetime(2025, 3, 10, tzinfo=UTC)
+# The changes before this moment form the first run or batch, the others the second.
+SPLIT_AT = datetime(2025, 3, 10, tzinfo=UTC)
 
 
 def legacy_incremental_pull(
@@ -37,19 +38,19 @@ def legacy_reject_review(spark: SparkSession, folder: str) -> DataFrame:
     return loads.rejects(lake).read().select("row_id", "lead_id", "stage_code", "standard_code", "reason")
 
 
-def legacy_crm_warehouse_load(spark: SparkSession, folder: str, second_run_from: datetime = SECOND_RUN_FROM) -> DataFrame:
+def legacy_crm_warehouse_load(spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT) -> DataFrame:
     """Load the stage history in two incremental runs, and return it."""
     inputs, lake = Inputs(spark, folder), Lakehouse.scratch(spark)
     HighWaterMark(lake, loads.WAREHOUSE_JOB).set(BEGINNING)
-    for until in (second_run_from, None):
+    for until in (split_at, None):
         loads.load_warehouse(lake, inputs.legacy_crm(), inputs.campaigns(), until)
     return loads.stage_history(lake).read().drop("row_id", "stage_week")
 
 
-def legacy_cdc_apply(spark: SparkSession, folder: str, second_run_from: datetime = SECOND_RUN_FROM) -> DataFrame:
+def legacy_cdc_apply(spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT) -> DataFrame:
     """Replay inserts, updates and deletes in two batches, and return the records that exist at the end."""
     changes, lake = Inputs(spark, folder).legacy_crm(), Lakehouse.scratch(spark)
-    early = F.col("last_updated_dt") < instant(second_run_from)
+    early = F.col("last_updated_dt") < instant(split_at)
     for batch in (early, ~early):
         loads.apply_changes(lake, changes.where(batch))
     return loads.mirrored_records(lake)

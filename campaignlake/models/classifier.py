@@ -26,6 +26,6 @@ def probabilities(
     inputs = {f"_{name}": value for name, value in features.items()}
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(inputs), outputCol="features")
     learner = LogisticRegression(regParam=shrinkage / examples, standardization=False, maxIter=60, tol=1e-5)
-    labelled = hasher.transform(training.withColumns(inputs)).select("features", F.col(label).cast("int").alias("label"))
+    labelled = hasher.transform(training.withColumns(inputs)).withColumn("label", F.col(label).cast("int"))
     scored = learner.fit(labelled).transform(hasher.transform(scoring.withColumns(inputs)))
     return scored.select(*scoring.columns, vector_to_array(F.col("probability"))[1].alias(score))

@@ -4,7 +4,7 @@ A campaign's revenue on a day is modelled as a baseline for its kind (paid or no
 channel ``weight * stock ** exponent``. The stock is the channel's past activity, fading by a
 ``carryover`` factor each day; an exponent below 1 makes returns diminish.
 
-Spark builds the panel of campaigns and days and reduces it to the cross-products of all candidate
+Spark builds the panel of campaigns and days and reduces it to the sums of products of all candidate
 curves. Their number does not depend on the data, and least squares needs nothing else. The result
 describes association, not proven cause, so the plan stays near the spend that was observed.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.analytics.attribution import PAID_CHANNEL_TYPES
-from campaignlake.feeds import AD_CHANNELS, CRM, EMAIL, is_won
+from campaignlake.feeds import AD_CHANNELS, ADS, CRM, EMAIL, is_won
 from campaignlake.functions.dates import WEEK
 from campaignlake.functions.numbers import total
 from campaignlake.functions.text import ascii_lower
@@ -52,16 +52,19 @@ _PLAN = schema_of(
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Curve:
+    """One candidate for a channel's effect, and its column in the panel."""
+
+    column: int
     channel: str
     carryover: float
     exponent: float
 
 
-# The columns of the panel: revenue, a constant, whether the campaign is paid, and every candidate curve.
+# The panel's columns are revenue, a constant, whether the campaign is paid, and then the curves.
 _REVENUE, _CONSTANT, _PAID = range(3)
-_CURVES = {Curve(*shape): column for column, shape in enumerate(product(CHANNELS, CARRYOVERS, EXPONENTS), start=3)}
+_CURVES = [Curve(column, *shape) for column, shape in enumerate(product(CHANNELS, CARRYOVERS, EXPONENTS), start=3)]
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,9 @@ class Response:
     def revenue_at(self, spend: float) -> float:
         return self.revenue * (spend / self.spend) ** self.exponent if self.spend else 0.0
 
+    def marginal_at(self, spend: float) -> float | None:
+        return self.exponent * self.revenue_at(spend) / spend if spend else None
+
 
 def budget_plan(ads: DataFrame, leads: DataFrame, email: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row per channel: its fitted curve, and last week's ad budget split so as to bring the most revenue.
@@ -86,32 +92,35 @@ def budget_plan(ads: DataFrame, leads: DataFrame, email: DataFrame, campaigns: D
     days = sorted(day for (day,) in activity.select("day").distinct().collect())
     if not days:
         return small_frame(ads.sparkSession, [], _PLAN)
-    early, held_out = _cross_products(activity, campaigns, days)
-    curves = _choose_curves(early, held_out)
-    weights = _fit(early + held_out, curves)
-    responses = _last_week(activity.where(F.col("day") > days[-1] - WEEK), curves, weights)
-    proposal = dict(zip(AD_CHANNELS, split_budget([responses[channel] for channel in AD_CHANNELS]), strict=True))
+    early, held_out = _sums_of_products(activity, campaigns, days)
+    curves, everything = _choose_curves(early, held_out), early + held_out
+    weights = _fit(everything, curves)
+    responses = _responses(activity.where(F.col("day") > days[-1] - WEEK), curves, weights)
+    proposal = split_budget([responses[channel] for channel in AD_CHANNELS])
 
     plan = {
         channel: {
             "channel": channel,
             "attributed_revenue_usd": 0.0,
             "expected_revenue_unchanged_usd": response.revenue,
-            "expected_revenue_proposed_usd": response.revenue_at(proposal.get(channel, response.spend)),
+            "expected_revenue_proposed_usd": response.revenue,
             "held_out_r_squared": _r_squared(held_out, _fit(early, curves)),
         }
         for channel, response in responses.items()
     }
-    for channel, spend in proposal.items():
-        response = responses[channel]
-        marginal = response.exponent * response.revenue_at(spend) / spend if spend else None
-        plan[channel] |= {"last_week_spend_usd": response.spend, "proposed_spend_usd": spend, "marginal_roas": marginal}
     for curve in curves:
         plan[curve.channel] |= {
             "carryover": curve.carryover,
             "mean_delay_days": curve.carryover / (1 - curve.carryover),
             "saturation_exponent": curve.exponent,
-            "attributed_revenue_usd": weights[_CURVES[curve]] * (early + held_out)[_CONSTANT, _CURVES[curve]],
+            "attributed_revenue_usd": weights[curve.column] * everything[_CONSTANT, curve.column],
+        }
+    for channel, spend in zip(AD_CHANNELS, proposal, strict=True):
+        plan[channel] |= {
+            "last_week_spend_usd": responses[channel].spend,
+            "proposed_spend_usd": spend,
+            "expected_revenue_proposed_usd": responses[channel].revenue_at(spend),
+            "marginal_roas": responses[channel].marginal_at(spend),
         }
     return small_frame(ads.sparkSession, plan.values(), _PLAN)
 
@@ -138,43 +147,42 @@ def split_budget(responses: Sequence[Response], largest_shift: float = LARGEST_S
 
 
 def _daily_activity(ads: DataFrame, leads: DataFrame, email: DataFrame) -> DataFrame:
-    """Revenue and each channel's activity per campaign and day. Spend outside its allowed range is an error."""
-    channel = ascii_lower(F.trim("channel"))
-    parts = [
-        ads.where(~SPEND_IN_RANGE.broken()).select(
-            "campaign_id",
-            F.col("report_date").alias("day"),
-            *[F.when(channel == name, F.col("spend_usd")).alias(name) for name in AD_CHANNELS],
-        ),
-        email.where(F.col("event_type") == "send").select(
-            F.col(EMAIL.campaign_column).alias("campaign_id"), EMAIL.event_date().alias("day"), F.lit(1.0).alias("email")
-        ),
-        leads.where(is_won()).select("campaign_id", CRM.event_date().alias("day"), F.col("deal_value_usd").alias("revenue")),
+    """Revenue and each channel's activity per campaign and day. Spend outside its allowed range is not believed."""
+    spend = [F.when(ascii_lower(F.trim("channel")) == name, F.col("spend_usd")).alias(name) for name in AD_CHANNELS]
+    sources = [
+        (ADS, ads.where(~SPEND_IN_RANGE.broken()), spend),
+        (EMAIL, email.where(F.col("event_type") == "send"), [F.lit(1.0).alias("email")]),
+        (CRM, leads.where(is_won()), [F.col("deal_value_usd").alias("revenue")]),
     ]
-    per_day = stack(parts).where(F.col("campaign_id").isNotNull()).groupBy("campaign_id", "day")
+    activity = stack(
+        rows.select(F.col(feed.campaign_column).alias("campaign_id"), feed.event_date().alias("day"), *measures)
+        for feed, rows, measures in sources
+    )
+    per_day = activity.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id", "day")
     return per_day.agg(*[total(name).alias(name) for name in ("revenue", *CHANNELS)])
 
 
-def _cross_products(activity: DataFrame, campaigns: DataFrame, days: list[date]) -> np.ndarray:
-    """The sums of products of all panel columns, for the early days and for the held-out ones."""
+def _sums_of_products(activity: DataFrame, campaigns: DataFrame, days: list[date]) -> np.ndarray:
+    """The matrix of sums of products of all panel columns, for the early days and for the held-out ones."""
     day_numbers = np.array([(day - days[0]).days for day in days])
     gaps = np.diff(day_numbers, prepend=0)
     first_held_out = len(days) - int(len(days) * HELD_OUT_SHARE)
     carryovers, exponents = np.array(CARRYOVERS), np.array(EXPONENTS)
-    measures, shape = ("revenue", *CHANNELS), (2, len(_CURVES) + 3, len(_CURVES) + 3)
+    measures, columns = ("revenue", *CHANNELS), _CURVES[-1].column + 1
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
+        sums = np.zeros((2, columns, columns))
         for batch in batches:
-            entries, owner = batch["days"].flatten(), batch["days"].value_parent_indices().to_numpy()
+            entries, campaign = batch["days"].flatten(), batch["days"].value_parent_indices().to_numpy()
+            day = np.searchsorted(day_numbers, entries.field("day_number").to_numpy())
             panel = np.zeros((len(day_numbers), len(batch), len(measures)))
-            place = np.searchsorted(day_numbers, entries.field("day_number").to_numpy())
-            panel[place, owner] = np.column_stack([entries.field(name).to_numpy() for name in measures])
+            panel[day, campaign] = np.column_stack([entries.field(name).to_numpy() for name in measures])
             baseline = np.column_stack([np.ones(len(batch)), batch["paid"].to_numpy()])
             stock = np.zeros((len(batch), len(measures) - 1, len(carryovers)))
             for today, values in enumerate(panel):
                 stock = stock * carryovers ** gaps[today] + values[:, 1:, None] * (1 - carryovers)
-                rows = np.column_stack([values[:, 0], baseline, (stock[..., None] ** exponents).reshape(len(batch), -1)])
+                curves = (stock[..., None] ** exponents).reshape(len(batch), -1)
+                rows = np.column_stack([values[:, 0], baseline, curves])
                 sums[int(today >= first_held_out)] += rows.T @ rows
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
@@ -184,12 +192,12 @@ def _cross_products(activity: DataFrame, campaigns: DataFrame, days: list[date])
     paid = F.col("channel_type").isin(*PAID_CHANNEL_TYPES).cast("double").alias("paid")
     panels = with_campaign(histories, campaigns, "campaign_id").select("days", paid)
     cells = panels.mapInArrow(accumulate, "cell long, value double").groupBy("cell").sum("value")
-    return np.array([value for _, value in sorted(cells.collect())]).reshape(shape)
+    return np.array([value for _, value in sorted(cells.collect())]).reshape(2, columns, columns)
 
 
 def _fit(products: np.ndarray, curves: Sequence[Curve]) -> np.ndarray:
     """The least-squares weight of every panel column, 0 for those that are not in the model."""
-    columns = [_CONSTANT, _PAID, *[_CURVES[curve] for curve in curves]]
+    columns = [_CONSTANT, _PAID, *[curve.column for curve in curves]]
     weights = np.zeros(len(products))
     weights[columns] = np.linalg.lstsq(products[np.ix_(columns, columns)], products[columns, _REVENUE])[0]
     return weights
@@ -200,7 +208,8 @@ def _squared_error(products: np.ndarray, weights: np.ndarray) -> float:
 
 
 def _r_squared(products: np.ndarray, weights: np.ndarray) -> float | None:
-    spread = products[_REVENUE, _REVENUE] - products[_REVENUE, _CONSTANT] ** 2 / max(products[_CONSTANT, _CONSTANT], 1)
+    rows, revenue = products[_CONSTANT, _CONSTANT], products[_CONSTANT, _REVENUE]
+    spread = products[_REVENUE, _REVENUE] - revenue**2 / rows if rows else 0
     return 1 - _squared_error(products, weights) / spread if spread > 0 else None
 
 
@@ -208,15 +217,15 @@ def _choose_curves(early: np.ndarray, held_out: np.ndarray) -> list[Curve]:
     """Change one channel's curve at a time while the held-out error falls. No channel may harm revenue."""
 
     def error(curves: list[Curve]) -> float:
-        weights, columns = _fit(early, curves), [_CURVES[curve] for curve in curves]
-        helps = (weights[columns] > 0).all() and (_fit(early + held_out, curves)[columns] > 0).all()
+        weights, final_weights = _fit(early, curves), _fit(early + held_out, curves)
+        helps = all(weights[curve.column] > 0 and final_weights[curve.column] > 0 for curve in curves)
         return _squared_error(held_out, weights) if helps else np.inf
 
     def variants(curves: list[Curve]) -> Iterator[list[Curve]]:
         for channel in CHANNELS:
             others = [curve for curve in curves if curve.channel != channel]
             yield others
-            yield from (sorted([*others, curve], key=_CURVES.get) for curve in _CURVES if curve.channel == channel)
+            yield from (sorted([*others, curve]) for curve in _CURVES if curve.channel == channel)
 
     chosen: list[Curve] = []
     while error(better := min(variants(chosen), key=error)) < error(chosen):
@@ -224,12 +233,13 @@ def _choose_curves(early: np.ndarray, held_out: np.ndarray) -> list[Curve]:
     return chosen
 
 
-def _last_week(activity: DataFrame, curves: Sequence[Curve], weights: np.ndarray) -> dict[str, Response]:
-    """Each channel's response if every campaign kept up last week's daily rate, at which its stock settles."""
-    exponents = dict.fromkeys(CHANNELS, 1.0) | {curve.channel: curve.exponent for curve in curves}
-    weight = dict.fromkeys(CHANNELS, 0.0) | {curve.channel: float(weights[_CURVES[curve]]) for curve in curves}
-    weekly = activity.groupBy("campaign_id").agg(*[F.sum(channel).alias(channel) for channel in CHANNELS])
-    sums = weekly.agg(
-        *[F.array(F.sum(name), F.sum(7 * F.pow(F.col(name) / 7, exponents[name]))).alias(name) for name in CHANNELS]
+def _responses(week: DataFrame, curves: Sequence[Curve], weights: np.ndarray) -> dict[str, Response]:
+    """Each channel's response if every campaign kept up that week's daily rate, at which its stock settles."""
+    exponent = dict.fromkeys(CHANNELS, 1.0) | {curve.channel: curve.exponent for curve in curves}
+    weight = dict.fromkeys(CHANNELS, 0.0) | {curve.channel: float(weights[curve.column]) for curve in curves}
+    per_campaign = week.groupBy("campaign_id").agg(*[F.sum(name).alias(name) for name in CHANNELS])
+    sums = per_campaign.agg(
+        F.struct(*[F.sum(name).alias(name) for name in CHANNELS]).alias("spend"),
+        F.struct(*[F.sum(7 * (F.col(name) / 7) ** exponent[name]).alias(name) for name in CHANNELS]).alias("effect"),
     ).first()
-    return {name: Response(sums[name][0], weight[name] * sums[name][1], exponents[name]) for name in CHANNELS}
+    return {name: Response(sums.spend[name], weight[name] * sums.effect[name], exponent[name]) for name in CHANNELS}

@@ -51,7 +51,9 @@ def session_goals(web: DataFrame, campaigns: DataFrame, train_before: datetime)
         "country": _category("country_code"),
     }
     known = F.col("event_ts") < instant(train_before)
-    scored = probabilities(sessions.where(known), sessions.where(~known), "converted", features, "goal_probability", 30.0)
+    training, scoring = sessions.where(known), sessions.where(~known)
+    # Most pages are seen only a few times, hence the stronger shrinkage.
+    scored = probabilities(training, scoring, "converted", features, "goal_probability", shrinkage=30.0)
     return scored.select("session_id", F.col("event_ts").alias("started_ts"), "converted", "goal_probability")
 
 
@@ -71,7 +73,8 @@ def email_opens(email: DataFrame, train_before: datetime) -> DataFrame:
     training = sends.where(F.col("event_ts") < instant(train_before))
     scoring = sends.where(F.col("event_ts") >= instant(train_before + OPENED_WITHIN))
     scored = probabilities(training, scoring, "opened", features, "open_probability")
-    return scored.select("engagement_id", "visitor_id", F.col("event_ts").alias("sent_ts"), "opened", "open_probability")
+    sent_ts = F.col("event_ts").alias("sent_ts")
+    return scored.select("engagement_id", "visitor_id", sent_ts, "opened", "open_probability")
 
 
 def _category(name: str) -> Column:
@@ -80,7 +83,8 @@ def _category(name: str) -> Column:
 
 def _opportunities(leads: DataFrame) -> DataFrame:
     """Each lead's first opportunity, when the lead was first seen, and how it first closed afterwards."""
-    openings = top_per_key(leads.where(F.col("stage") == "opportunity"), ["lead_id"], [F.asc("stage_change_ts")], 1, "no")
+    opportunities = leads.where(F.col("stage") == "opportunity")
+    openings = top_per_key(opportunities, ["lead_id"], [F.asc("stage_change_ts")], 1, "place")
     opened = openings.select(
         "lead_id", F.col("stage_change_ts").alias("opened_ts"), "campaign_id", "deal_value_usd", "owner_region"
     )

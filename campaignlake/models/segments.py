@@ -53,4 +53,6 @@ def _standardised(visitors: DataFrame) -> list[Column]:
     """ln(1 + count) of each count, scaled to mean 0 and variance 1; 0 where all visitors are equal."""
     logs = [F.log1p(name) for name in COUNTS]
     means, spreads = visitors.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    return [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads, strict=True)]
+    return [
+        (log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads, strict=True)
+    ]

@@ -11,7 +11,7 @@ from campaignlake.feeds import Feed, per_feed
 from campaignlake.governance.audit import Run
 from campaignlake.plans import bronze, silver
 from campaignlake.plans.load_reports import stored_rows
-from campaignlake.schemas import DATE, TEXT, TIMESTAMP, schema_of, small_frame
+from campaignlake.schemas import DATE, TEXT, TIMESTAMP, schema_of
 from campaignlake.session import side_by_side
 from campaignlake.sources.inputs import delivery_days
 from campaignlake.storage.lakehouse import Lakehouse
@@ -29,7 +29,7 @@ def finished_loads(lake: Lakehouse) -> Table:
 
 
 def backfill(
-    lake: Lakehouse, deliveries: Mapping[Feed, DataFrame], run_id: str, days_per_step: int = DAYS_PER_STEP
+    lake: Lakehouse, deliveries: Mapping[Feed, DataFrame], run_name: str, days_per_step: int = DAYS_PER_STEP
 ) -> None:
     """Take every unfinished day of the given feeds through bronze and silver, oldest first.
 
@@ -41,7 +41,7 @@ def backfill(
         finished = delivery_days(finished_loads(lake).read().where(F.col("source_name") == feed.name))
         pending = sorted(set(delivery_days(deliveries[feed])) - set(finished))
         for days in batched(pending, days_per_step):
-            _load_step(lake, feed, deliveries[feed], days, run_id)
+            _load_step(lake, feed, deliveries[feed], days, run_name)
 
     side_by_side(lake.spark, catch_up, deliveries)
 
@@ -52,10 +52,10 @@ def progress(lake: Lakehouse) -> DataFrame:
     return stored.select("source_name", "dt", "rows_bronze", "rows_quarantined", "rows_silver", "finished_by")
 
 
-def _load_step(lake: Lakehouse, feed: Feed, deliveries: DataFrame, days: Sequence[date], run_id: str) -> None:
+def _load_step(lake: Lakehouse, feed: Feed, deliveries: DataFrame, days: Sequence[date], run_name: str) -> None:
     records = bronze.from_deliveries(deliveries.where(F.col("dt").isin(*days)), feed)
-    run = Run(lake, JOB_NAME, days, feed.name, f"{run_id}/{feed.name}/{days[0]}")
+    run = Run(lake, JOB_NAME, days, feed.name, run_name)
     run.perform("bronze", lambda: bronze.load(lake, feed, records, days=days))
     run.perform("silver", lambda: silver.merge_bronze(lake, feed, days))
-    done = {"source_name": feed.name, "finished_by": run_id, "finished_at": datetime.now(UTC)}
-    finished_loads(lake).append(small_frame(lake.spark, [done | {"dt": day} for day in days], _FINISHED))
+    done = {"source_name": feed.name, "finished_by": run_name, "finished_at": datetime.now(UTC)}
+    finished_loads(lake).log(done | {"dt": day} for day in days)

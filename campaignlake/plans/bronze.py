@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from campaignlake.feeds import Feed
 from campaignlake.functions.dates import Days, run_days
 from campaignlake.governance.audit import RowCounts
-from campaignlake.governance.metrics import LOAD_COUNTS, log_run_metrics
+from campaignlake.governance.metrics import LoadCounts, log_run_metrics
 from campaignlake.operators.joins import stack
 from campaignlake.quality.rules import NotNull
-from campaignlake.schemas import small_frame
 from campaignlake.session import side_by_side
 from campaignlake.sources.landing import number_lines, scan_days
 from campaignlake.sources.records import is_record, parse_lines
@@ -44,20 +43,34 @@ def load(
 
     Expected ``days`` for which nothing came are logged with zeros.
     """
-    required = NotNull(feed.required)
-    counts = _count(records, required, malformed, days)
-    clean, incomplete = required.split(records)
-    clean_rows = {count["dt"]: count["rows_in"] - count["rows_quarantined"] for count in counts}
+    counts = {day: LoadCounts(feed.name, day) for day in days} | count_by_day(feed, records, malformed)
+    clean, incomplete = NotNull(feed.required).split(records)
     writes = [
-        (lake.bronze(feed), clean, sum(clean_rows.values())),
-        (lake.quarantine(feed), incomplete, sum(count["rows_quarantined"] for count in counts)),
-        (lake.bad_records(feed), malformed, sum(count["rows_malformed"] for count in counts)),
+        (lake.bronze(feed), clean, any(count.rows_clean for count in counts.values())),
+        (lake.quarantine(feed), incomplete, any(count.rows_quarantined for count in counts.values())),
+        (lake.bad_records(feed), malformed, any(count.rows_malformed for count in counts.values())),
     ]
-    needed = [(table, rows, list(clean_rows)) for table, rows, size in writes if size]
+    needed = [(table, rows, list(counts)) for table, rows, has_rows in writes if has_rows]
     side_by_side(lake.spark, lambda write: append_once(*write), needed)
-    logged = [count | {"source_name": feed.name} for count in counts]
-    log_run_metrics(lake, "bronze", small_frame(lake.spark, logged, LOAD_COUNTS))
-    return clean_rows
+    log_run_metrics(lake, "bronze", counts.values())
+    return {day: count.rows_clean for day, count in counts.items()}
+
+
+def count_by_day(feed: Feed, records: DataFrame, malformed: DataFrame | None = None) -> dict[date, LoadCounts]:
+    """The counts of each ingest date that has stamped records or malformed lines, from one aggregation."""
+    outcomes = [records.select("_ingest_date", NotNull(feed.required).broken().alias("incomplete"))]
+    if malformed is not None:
+        outcomes.append(malformed.select("_ingest_date"))
+    counted = (
+        stack(outcomes)
+        .groupBy(F.col("_ingest_date").alias("dt"))
+        .agg(
+            F.count("incomplete").alias("rows_in"),
+            F.count_if("incomplete").alias("rows_quarantined"),
+            F.count_if(F.isnull("incomplete")).alias("rows_malformed"),
+        )
+    )
+    return {row.dt: LoadCounts(feed.name, **row.asDict()) for row in counted.collect()}
 
 
 def quarantine_incomplete(lake: Lakehouse, feed: Feed, records: DataFrame) -> DataFrame:
@@ -107,21 +120,3 @@ def with_audit_columns(
             "_run_id": F.concat(F.lit(f"{origin}-"), F.col("dt").cast("string")),
         }
     )
-
-
-def _count(records: DataFrame, required: NotNull, malformed: DataFrame | None, days: Sequence[date]) -> list[dict]:
-    """The counts of each day, from one pass."""
-    outcomes = [records.select("_ingest_date", required.broken().alias("incomplete"))]
-    if malformed is not None:
-        outcomes.append(malformed.select("_ingest_date"))
-    counted = (
-        stack(outcomes)
-        .groupBy(F.col("_ingest_date").alias("dt"))
-        .agg(
-            F.count("incomplete").alias("rows_in"),
-            F.count_if("incomplete").alias("rows_quarantined"),
-            F.count_if(F.isnull("incomplete")).alias("rows_malformed"),
-        )
-    )
-    nothing = {day: {"dt": day, "rows_in": 0, "rows_quarantined": 0, "rows_malformed": 0} for day in days}
-    return list((nothing | {row.dt: row.asDict() for row in counted.collect()}).values())

@@ -14,7 +14,7 @@ from campaignlake.schemas import DATE, LONG, schema_of, small_frame
 from campaignlake.storage.files import measure_folder
 from campaignlake.storage.table import COMPACTION, Partitions, Table, partition_of
 
-TARGET_FILE_BYTES = 512 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 _LABEL = "compacted"
 
@@ -39,10 +39,10 @@ class Layout:
         return self.files <= 1 or (clustered and self.files == self.files_needed(target_file_bytes))
 
 
-def layouts(table: Table, version: int | None = None, partitions: Partitions | None = None) -> dict[date | None, Layout]:
+def layouts(table: Table, partitions: Partitions | None = None) -> dict[date | None, Layout]:
     """The layout of each partition, from folder listings alone."""
     found = defaultdict(Layout)
-    for folder in table.version(version).folders:
+    for folder in table.version().folders:
         if partitions is None or partition_of(folder) in partitions:
             files, size = measure_folder(table.spark, f"{table.path}/data/{folder}")
             layout = found[partition_of(folder)]
@@ -67,7 +67,7 @@ def compact(
     base = table.version()
     files_needed = {
         partition: layout.files_needed(target_file_bytes)
-        for partition, layout in layouts(table, partitions=partitions).items()
+        for partition, layout in layouts(table, partitions).items()
         if not layout.is_compact(target_file_bytes)
     }
     if not files_needed:

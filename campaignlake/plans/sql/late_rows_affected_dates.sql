@@ -1,4 +1,5 @@
-SELECT source_name, dt, metric_date, count(*) FILTER (written) AS rows_written, count(*) FILTER (NOT written) AS rows_replaced
+SELECT source_name, dt, metric_date, count(*) FILTER (written) AS rows_written,
+       count(*) FILTER (NOT written) AS rows_replaced
 FROM (
     SELECT source_name, dt, event_time::DATE AS metric_date, true AS written FROM load_winners
     UNION ALL

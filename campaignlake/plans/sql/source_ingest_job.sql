@@ -8,5 +8,5 @@ FROM landing_lines
 LEFT JOIN routed_lines USING (source_name, dt, file_name, line_no)
 LEFT JOIN silver_lines s USING (source_name, dt, file_name, line_no)
 LEFT JOIN dim_campaign d ON d.campaign_id = s.campaign_id
-WHERE source_name IN ('ad_campaign_performance', 'web_analytics_events', 'crm_leads_opportunities', 'email_campaign_engagement')
+WHERE source_name IN (FROM feeds)
 GROUP BY ALL

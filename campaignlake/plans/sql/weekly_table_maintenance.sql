@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT source_name AS table_name, date_trunc('week', dt)::TIMESTAMP + INTERVAL 7 DAY AS committed_at, count(*) AS added
+    SELECT source_name AS table_name, date_trunc('week', dt)::TIMESTAMP + INTERVAL 7 DAY AS committed_at,
+           count(*) AS added
     FROM deliveries GROUP BY ALL
 ), versions AS (
     SELECT *, 'WRITE' AS operation FROM weeks

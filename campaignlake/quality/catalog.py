@@ -7,7 +7,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlake.feeds import ADS, CRM, EMAIL, EMAIL_EVENT_TYPES, LEAD_STAGES, WEB
+from campaignlake.feeds import ADS, CRM, EMAIL, EMAIL_EVENT_TYPES, LEAD_STAGES, WEB, Feed, feed_named
+from campaignlake.functions.dates import Days, run_days
+from campaignlake.governance.metrics import raise_alert
 from campaignlake.operators.joins import stack
 from campaignlake.quality.rules import AllowedValues, Fresh, InRange, KnownKey, NotNull, RowRule, Rule, Tables, Unique
 from campaignlake.storage.lakehouse import Lakehouse
@@ -84,6 +86,21 @@ def run_catalog(lake: Lakehouse, tables: Tables, catalog: Catalog = DEFAULT_CATA
     return report
 
 
+def check_loads(lake: Lakehouse, days: Days, catalog: Catalog = DEFAULT_CATALOG) -> Table:
+    """Run the catalog over all records loaded on the given days, and raise the alerts that it asks for."""
+    days = run_days(days)
+
+    def loaded(feed: Feed) -> DataFrame:
+        rows = stack([lake.bronze(feed).read(days), lake.quarantine(feed).read()])
+        return rows.where(F.col("_ingest_date").isin(days)).withColumnRenamed("_ingest_ts", "landed_at")
+
+    tables = {name: loaded(feed_named(name)) for name in catalog} | {CAMPAIGN_TABLE: lake.campaigns.read()}
+    report = run_catalog(lake, tables, catalog)
+    for broken in report.read().where((F.col("action") == "alert") & (F.col("violations") > 0)).collect():
+        raise_alert(lake, broken.rule, f"violations: {broken.violations}", days, broken.source_name)
+    return report
+
+
 def _rule_from(rule: str, **settings) -> Rule:
     if rule not in _KINDS:
         raise ValueError(f"{rule!r} is not one of the rules {sorted(_KINDS)}")

@@ -1,21 +1,19 @@
 """The data-quality checks, run over a folder of input tables."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import ADS, CRM, EMAIL, FEEDS, WEB, Feed, per_feed
-from campaignlake.governance.metrics import log_run_metrics, run_metrics
-from campaignlake.operators.joins import stack
+from campaignlake.governance.metrics import LoadCounts, log_run_metrics, run_metrics
 from campaignlake.plans import bronze
 from campaignlake.quality import catalog, reports
-from campaignlake.quality.rules import KnownKey, NotNull
+from campaignlake.quality.rules import KnownKey
 from campaignlake.session import side_by_side
 from campaignlake.sources.inputs import Inputs
 from campaignlake.sources.records import parse_lines
 from campaignlake.storage.lakehouse import Lakehouse
-from campaignlake.storage.scratch import materialize
 
 
 def bad_records_capture(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,19 +67,14 @@ def quarantine_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
 def run_metrics_quarantine_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Log each feed's daily row counts and raise the quarantine alerts. A silent feed is logged with zeros."""
     inputs, lake = Inputs(spark, folder), Lakehouse.scratch(spark)
-    counted = materialize(
-        per_feed(lambda feed: inputs.deliveries(feed).select("dt", NotNull(feed.required).broken().alias("incomplete")))
-        .groupBy("source_name", "dt")
-        .agg(F.count("*").alias("rows_in"), F.count_if("incomplete").alias("rows_quarantined"))
-    )
-    every_feed = counted.select("dt", F.explode(F.lit([feed.name for feed in FEEDS])).alias("source_name"))
-    counts = (
-        stack([counted, every_feed])
-        .fillna(0)
-        .groupBy("source_name", "dt")
-        .agg(*[F.sum(name).alias(name) for name in ("rows_in", "rows_quarantined")])
-    )
-    log_run_metrics(lake, "bronze", counts.withColumn("rows_malformed", F.lit(0).cast("long")))
+
+    def count(feed: Feed) -> dict[date, LoadCounts]:
+        return bronze.count_by_day(feed, bronze.from_deliveries(inputs.deliveries(feed), feed))
+
+    counts = dict(zip(FEEDS, side_by_side(spark, count, FEEDS), strict=True))
+    days = sorted(set().union(*counts.values()))
+    loads = [counts[feed].get(day, LoadCounts(feed.name, day)) for day in days for feed in FEEDS]
+    log_run_metrics(lake, "bronze", loads)
     return run_metrics(lake).read().drop("rows_malformed", "logged_at")
 
 

@@ -89,7 +89,10 @@ class AllowedValues(RowRule):
 
 @dataclass(frozen=True)
 class KnownKey(RowRule):
-    """``column`` must occur in ``reference_table``: in its column ``key``, by default the one of the same name."""
+    """``column`` must occur in ``reference_table``: in its column ``key``, by default the one of the same name.
+
+    A layer or database in front of the table's name is ignored.
+    """
 
     name: ClassVar[str] = "referential_integrity"
     column: str
@@ -101,7 +104,8 @@ class KnownKey(RowRule):
         return F.col(self.column).isNotNull() & F.col("_known").isNull()
 
     def flag(self, rows: DataFrame, flag: str, tables: Tables | None = None) -> DataFrame:
-        keys = (tables or {})[self.reference_table].select(F.col(self.key or self.column).alias(self.column))
+        table = (tables or {})[self.reference_table.rpartition(".")[2]]
+        keys = table.select(F.col(self.key or self.column).alias(self.column))
         matched = lookup(rows, keys.distinct().withColumn("_known", F.lit(True)), [self.column])
         return super().flag(matched, flag).select(*rows.columns, flag)
 

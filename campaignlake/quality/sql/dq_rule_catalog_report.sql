@@ -1,9 +1,10 @@
 SELECT source_name, 'not_null' AS rule, 'quarantine' AS action,
-       count(*) AS rows_checked, count(*) FILTER (missing <> '') AS violations
-FROM deliveries GROUP BY ALL
+       count(dt) AS rows_checked, count(*) FILTER (missing <> '') AS violations
+FROM feeds LEFT JOIN deliveries USING (source_name) GROUP BY ALL
 UNION ALL
-SELECT source_name, 'uniqueness', 'dedupe_keep_latest', count(*), count(natural_key) - count(DISTINCT natural_key)
-FROM deliveries WHERE source_name IN ('ad_campaign_performance', 'web_analytics_events') GROUP BY ALL
+SELECT source_name, 'uniqueness', 'dedupe_keep_latest', count(dt), count(natural_key) - count(DISTINCT natural_key)
+FROM feeds LEFT JOIN deliveries USING (source_name)
+WHERE source_name IN ('ad_campaign_performance', 'web_analytics_events') GROUP BY ALL
 UNION ALL
 SELECT 'ad_campaign_performance', 'range_check', 'flag', count(*), count(*) FILTER (spend_usd NOT BETWEEN 0 AND 1000000)
 FROM raw_ads

@@ -7,7 +7,8 @@ WITH registered (source_name, fields) AS (
            ('crm_leads_opportunities',
             ['lead_id', 'opportunity_id', 'campaign_id', 'stage', 'stage_change_ts', 'deal_value_usd', 'owner_region'])
 ), checked AS (
-    SELECT source_name, dt, fields, json_keys(doc) AS given, count(*) OVER (PARTITION BY source_name, dt) AS lines_checked
+    SELECT source_name, dt, fields, json_keys(doc) AS given,
+           count(*) OVER (PARTITION BY source_name, dt) AS lines_checked
     FROM json_lines JOIN registered USING (source_name) WHERE doc IS NOT NULL
 )
 SELECT source_name, dt, field_name, if(list_contains(fields, field_name), 'absent', 'unknown') AS drift,

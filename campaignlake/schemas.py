@@ -23,6 +23,10 @@ def schema_of(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def arrow_table(rows: Iterable[Mapping], schema: T.StructType) -> pa.Table:
+    """A handful of rows under a Spark schema. Absent fields are null."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: T.StructType) -> DataFrame:
-    """A handful of rows, such as log entries, as a local relation. Absent fields are null."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)

@@ -37,6 +37,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:

@@ -18,6 +18,10 @@ raw_email AS (
 commits AS (
     SELECT * REPLACE (committed_at AT TIME ZONE 'UTC' AS committed_at) FROM table_history
 ),
+feeds (source_name) AS (
+    VALUES ('ad_campaign_performance'), ('web_analytics_events'), ('crm_leads_opportunities'),
+           ('email_campaign_engagement')
+),
 stages (stage, code, stage_order) AS (
     VALUES ('new', 'NEW', 0), ('mql', 'MQL', 1), ('sql', 'SQL', 2),
            ('opportunity', 'OPP', 3), ('closed_won', 'WON', 4), ('closed_lost', 'LOST', 5)
@@ -30,25 +34,29 @@ legacy AS (
 ),
 -- The last complete delivery of each natural key, with its campaign's attributes.
 ads AS (
-    SELECT r.*, coalesce(campaign_name, 'unattributed') AS campaign_name, coalesce(channel_type, 'unknown') AS channel_type
+    SELECT r.*, coalesce(campaign_name, 'unattributed') AS campaign_name,
+           coalesce(channel_type, 'unknown') AS channel_type
     FROM raw_ads r LEFT JOIN dim_campaign d ON d.campaign_id = r.campaign_id
     WHERE r.campaign_id IS NOT NULL AND channel IS NOT NULL AND report_date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY r.campaign_id, channel, report_date ORDER BY dt DESC, arrival_no DESC) = 1
 ),
 web AS (
-    SELECT r.*, coalesce(campaign_name, 'unattributed') AS campaign_name, coalesce(channel_type, 'unknown') AS channel_type
+    SELECT r.*, coalesce(campaign_name, 'unattributed') AS campaign_name,
+           coalesce(channel_type, 'unknown') AS channel_type
     FROM raw_web r LEFT JOIN dim_campaign d ON d.campaign_id = r.utm_campaign_id
     WHERE event_id IS NOT NULL AND visitor_id IS NOT NULL AND event_ts IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY dt DESC, arrival_no DESC) = 1
 ),
 leads AS (
-    SELECT r.*, coalesce(campaign_name, 'unattributed') AS campaign_name, coalesce(channel_type, 'unknown') AS channel_type
+    SELECT r.*, coalesce(campaign_name, 'unattributed') AS campaign_name,
+           coalesce(channel_type, 'unknown') AS channel_type
     FROM raw_leads r LEFT JOIN dim_campaign d ON d.campaign_id = r.campaign_id
     WHERE lead_id IS NOT NULL AND stage IS NOT NULL AND stage_change_ts IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY lead_id, stage, stage_change_ts ORDER BY dt DESC, arrival_no DESC) = 1
 ),
 email AS (
-    SELECT r.*, coalesce(campaign_name, 'unattributed') AS campaign_name, coalesce(channel_type, 'unknown') AS channel_type
+    SELECT r.*, coalesce(campaign_name, 'unattributed') AS campaign_name,
+           coalesce(channel_type, 'unknown') AS channel_type
     FROM raw_email r LEFT JOIN dim_campaign d ON d.campaign_id = r.linked_ad_campaign_id
     WHERE engagement_id IS NOT NULL AND email_campaign_id IS NOT NULL AND event_ts IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY engagement_id ORDER BY dt DESC, arrival_no DESC) = 1
@@ -75,7 +83,8 @@ deliveries AS (
     FROM raw_ads
     UNION ALL
     SELECT 'web_analytics_events', dt, arrival_no, landed_at, event_id, utm_campaign_id, event_ts, event_id,
-           json_array(visitor_id, session_id, event_ts, event_type, page_url, utm_campaign_id, utm_channel, country_code),
+           json_array(visitor_id, session_id, event_ts, event_type, page_url, utm_campaign_id, utm_channel,
+               country_code),
            concat_ws(',', if(event_id IS NULL, 'event_id', NULL), if(visitor_id IS NULL, 'visitor_id', NULL),
                      if(event_ts IS NULL, 'event_ts', NULL))
     FROM raw_web

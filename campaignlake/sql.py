@@ -4,12 +4,14 @@ Each lies in the ``sql`` folder beside its query. They are written for DuckDB ov
 after the input tables, in the most direct way and without regard for scale.
 """
 
+from collections.abc import Callable
 from importlib.resources import files
 
 
-def statements(package: str) -> list[str]:
-    """The names of a package's statements."""
-    return sorted(entry.name.removesuffix(".sql") for entry in files(package).joinpath("sql").iterdir())
+def statement_of(query: Callable) -> str | None:
+    """The statement named after a query function. Estimates, models and file counts have none."""
+    package, name = query.__module__.rpartition(".")[0], query.__name__
+    return expected_result(package, name) if files(package).joinpath("sql", f"{name}.sql").is_file() else None
 
 
 def expected_result(package: str, name: str) -> str:

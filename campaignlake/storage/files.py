@@ -38,6 +38,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class StateLog:
     """A folder of small JSON documents numbered from 0. Each appears whole and is never changed."""
 
@@ -47,7 +57,8 @@ class StateLog:
 
     def __len__(self) -> int:
         system, pattern = _locate(self.spark, f"{self.folder}/[0-9]*.json")
-        return len(system.globStatus(pattern) or ())
+        entries = system.globStatus(pattern)
+        return int(entries[-1].getPath().getName().removesuffix(".json")) + 1 if entries else 0
 
     def get(self, number: int) -> dict:
         system, location = _locate(self.spark, self._path(number))
@@ -67,14 +78,12 @@ class StateLog:
         """Store the next document. With ``number``, fail unless that number is still free."""
         system, target = _locate(self.spark, self._path(len(self) if number is None else number))
         _, draft = _locate(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
-            stream.write(json.dumps(document).encode())
-        finally:
-            stream.close()
+        write_file(self.spark, draft.toString(), json.dumps(document).encode())
         with _PUBLISHING:
-            if system.exists(target) or not system.rename(draft, target):
-                raise ConcurrentWriteError(f"{target.toString()} was written by someone else")
+            published = not system.exists(target) and system.rename(draft, target)
+        if not published:
+            error = ConcurrentWriteError if system.exists(target) else OSError
+            raise error(f"could not create {target.toString()}")
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"

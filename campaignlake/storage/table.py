@@ -10,19 +10,21 @@ small version file then lists the folders that make up the table::
 Nothing is ever deleted, which also keeps earlier versions readable.
 """
 
-import threading
+import io
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from campaignlake.schemas import LONG, TEXT, TEXT_LIST, TIMESTAMP, schema_of, small_frame
-from campaignlake.storage.files import StateLog, subfolders
+from campaignlake.schemas import LONG, TEXT, TEXT_LIST, TIMESTAMP, arrow_table, schema_of, small_frame
+from campaignlake.storage.files import ConcurrentWriteError, StateLog, subfolders, write_file
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 COMPACTION = "OPTIMIZE"
@@ -30,7 +32,6 @@ COMPACTION = "OPTIMIZE"
 _HISTORY = schema_of(
     version=LONG, committed_at=TIMESTAMP, operation=TEXT, user_name=TEXT, input_tables=TEXT_LIST, folders=TEXT_LIST
 )
-_APPENDING = threading.Lock()
 
 type Partitions = Collection[date | None]
 
@@ -118,10 +119,18 @@ class Table:
         return self.scan(wanted, schema).select(*schema.names)
 
     def append(self, rows: DataFrame, at: datetime | None = None) -> None:
-        """Add rows. Threads of one application may append to the same table at the same time."""
-        folders = self.write_folders(self._arranged(rows))
-        with _APPENDING:
-            self.publish(self.version(), rows.schema, folders, replacing=(), operation="WRITE", at=at)
+        """Add rows. Several writers may append to the same table at the same time."""
+        self._publish_beside(rows.schema, self.write_folders(self._arranged(rows)), at)
+
+    def log(self, entries: Iterable[Mapping]) -> None:
+        """Add a few entries to an unpartitioned table with a declared schema.
+
+        This runs no Spark job, so a failure can be put on record even when no executor is left.
+        """
+        content, folder = io.BytesIO(), _new_write("entries")
+        pq.write_table(arrow_table(entries, self.schema), content)
+        write_file(self.spark, f"{self.path}/data/{folder}/part-00000.parquet", content.getvalue())
+        self._publish_beside(self.schema, [folder])
 
     def replace(
         self,
@@ -154,7 +163,7 @@ class Table:
         expected = self.stored_schema()
         if expected is not None and _column_types(expected) != _column_types(rows.schema):
             raise SchemaChangeError(f"{self.name} is {expected.simpleString()}, not {rows.schema.simpleString()}")
-        write = f"write={label}-{uuid.uuid4().hex}"
+        write = _new_write(label)
         target = f"{self.path}/data/{write}"
         if self.partition_by is None:
             rows.write.parquet(target)
@@ -224,6 +233,12 @@ class Table:
     def _retirements(self) -> StateLog:
         return StateLog(self.spark, f"{self.path}/retired")
 
+    def _publish_beside(self, schema: StructType, folders: list[str], at: datetime | None = None) -> None:
+        """New rows conflict with no other change, so if another writer is faster, go after it."""
+        while True:
+            with suppress(ConcurrentWriteError):
+                return self.publish(self.version(), schema, folders, replacing=(), operation="WRITE", at=at)
+
     def _schema(self, state: Version) -> StructType | None:
         return StructType.fromJson(state.schema) if state.schema else self.schema
 
@@ -232,5 +247,9 @@ class Table:
         return self.in_file_order(rows.hint("rebalance", *filter(None, [self.partition_by])))
 
 
+def _new_write(label: str) -> str:
+    return f"write={label}-{uuid.uuid4().hex}"
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema.fields}

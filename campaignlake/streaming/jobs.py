@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from campaignlake.analytics.web import SESSION_GAP
 from campaignlake.feeds import CRM, EMAIL, LEAD_STAGES, WEB, Feed, is_goal, stage_order
-from campaignlake.functions.dates import DAY, HOUR, micros, micros_between, period_start, utc_date, week_start
+from campaignlake.functions.dates import DAY, HOUR, elapsed, instant, period_start, time_range, utc_date, week_start
 from campaignlake.operators.joins import stack
 from campaignlake.operators.sessions import merge_spans
 from campaignlake.plans import bronze, silver
@@ -27,7 +27,7 @@ from campaignlake.streaming.inbox import arrivals, file_reader
 from campaignlake.streaming.journal import Journal, catch_up
 from campaignlake.streaming.operators import first_arrivals, goals_after_clicks, per_batch
 
-LATE_AFTER = timedelta(hours=3)
+LATE_AFTER_HOURS = 3
 
 
 def ingest_files(lake: Lakehouse, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
@@ -79,7 +79,7 @@ def count_email_hourly(lake: Lakehouse, files_per_batch: int | None = None) -> D
             "week": week_start(utc_date("event_ts")),
             "hour_start": period_start("event_ts", HOUR),
             "events": F.lit(1),
-            "late_events": (micros_between("event_ts", "landed_at") > micros(LATE_AFTER)).cast("int"),
+            "late_events": (elapsed("event_ts", "landed_at", HOUR) > LATE_AFTER_HOURS).cast("int"),
         }
         merge(table, events.withColumns(counted), add_up, marks=marks)
 
@@ -99,9 +99,9 @@ def build_sessions(lake: Lakehouse, files_per_batch: int | None = None, gap: tim
 
     def fold(events: DataFrame, marks: dict[str, int]) -> None:
         def within_reach(stored: DataFrame) -> DataFrame:
-            first, last = events.agg(F.unix_micros(F.min("event_ts")), F.unix_micros(F.max("event_ts"))).first()
-            ends_in_time = F.col("session_end") >= F.timestamp_micros(F.lit(first - micros(gap)))
-            return stored.where(ends_in_time & (F.col("session_start") <= F.timestamp_micros(F.lit(last + micros(gap)))))
+            first, last = time_range(events, "event_ts")
+            start, end = F.col("session_start"), F.col("session_end")
+            return stored.where((end >= instant(first - gap)) & (start <= instant(last + gap)))
 
         spans = events.select(
             "visitor_id",
@@ -133,7 +133,9 @@ def track_lead_stages(lake: Lakehouse, files_per_batch: int | None = None) -> Da
 
     complete, _ = NotNull(CRM.required).split(arrivals(lake, CRM, files_per_batch))
     changes = complete.where(F.col("stage").isin(*LEAD_STAGES)).select(
-        "lead_id", F.struct(*recency, "stage", *details).alias("newest"), F.col("stage_change_ts").alias("first_seen_ts")
+        "lead_id",
+        F.struct(*recency, "stage", *details).alias("newest"),
+        F.col("stage_change_ts").alias("first_seen_ts"),
     )
     catch_up(lake, "lead_changes", per_batch(changes, ["lead_id"], *summary)).fold_into(table, fold)
     current = [f"newest.{name}" for name in ("stage", "stage_change_ts", *details)]

@@ -6,6 +6,7 @@ stores the last batch it has taken in the same step as its rows, so no restart l
 """
 
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from campaignlake.session import is_local
+from campaignlake.storage.files import subfolders
 from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.storage.table import Table
 
@@ -66,8 +69,9 @@ def catch_up(lake: Lakehouse, name: str, stream: DataFrame) -> Journal:
     """Run ``stream`` from its checkpoint until it has written all that has arrived, then stop."""
     stamped = stream.withColumn(BATCH, F.unix_millis(F.current_timestamp()))
     journal = Journal(lake, name, stamped.schema)
+    _require_clock_ahead_of(journal)
     writer = stamped.writeStream.partitionBy(BATCH).trigger(availableNow=True)
-    with _state_on_disk(lake.spark):
+    with _state_defaults(lake.spark):
         query = writer.start(journal.folder, "parquet", checkpointLocation=lake.folder("streams", name, "checkpoint"))
     try:
         query.awaitTermination()
@@ -76,13 +80,24 @@ def catch_up(lake: Lakehouse, name: str, stream: DataFrame) -> Journal:
     return journal
 
 
+def _require_clock_ahead_of(journal: Journal) -> None:
+    """Batches are ordered by their time, so resuming on a machine whose clock is behind would hide new ones."""
+    batches = [name.partition("=")[2] for name in subfolders(journal.lake.spark, journal.folder)]
+    if max(map(int, filter(None, batches)), default=0) > time.time() * 1000:
+        raise RuntimeError(f"this machine's clock is behind the last batch of {journal.name}")
+
+
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are changed for that moment only."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a query starts and copies them."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        missing = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        missing = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

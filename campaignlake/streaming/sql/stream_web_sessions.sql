@@ -1,5 +1,6 @@
 WITH flagged AS (
-    SELECT *, coalesce(event_ts > lag(event_ts) OVER (PARTITION BY visitor_id ORDER BY event_ts) + INTERVAL 30 MINUTE, true) AS opens
+    SELECT *, coalesce(event_ts > lag(event_ts) OVER (PARTITION BY visitor_id ORDER BY event_ts) + INTERVAL 30 MINUTE,
+           true) AS opens
     FROM first_web
 )
 SELECT visitor_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,

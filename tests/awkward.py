@@ -4,6 +4,7 @@ All rows, addresses and broken lines are made up for the tests. Values come from
 times from a coarse grid, so that nulls, ties, repeated keys and exact boundaries occur everywhere.
 """
 
+import json
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -29,6 +30,8 @@ SCHEMAS = {feed.name: inputs.delivery_schema(feed) for feed in FEEDS} | {
 DAYS = (8, 9, 10, 16, 17, 22, 23, 24)
 CAMPAIGN_IDS = ("c1", "c1", "c2", "c3", "c4", "c5", "C1", " c1", "", "absent", None)
 VISITORS = ("busy",) * 12 + tuple(f"v{number}" for number in range(20)) + ("", "V1", "é", "😀", "～", None)
+ADDRESSES = (" Ann@Example.TEST ", "É😀@b.test", "😀@b", "@b", "a@", "a@b@c", "a\n@b", "", None)
+INSTANTS = ("2025-03-09T01:00:00Z", "2025-03-09T03:00:00+02:00", "2025-03-08T20:00:00.5-05:00", "?")
 SOURCES = (*(feed.name for feed in FEEDS), "other", None)
 
 
@@ -133,7 +136,7 @@ class _Maker(random.Random):
         if feed.file_format == "json":
             line = as_line(record | self.pick({}, {}, {"Extra": {feed.key[0]: 1}}))
             return self.pick(*[line] * 12, line[:-9], f"{line} x", f"{line}{line}", f"[{line}]", "{}", "null", "  ")
-        cells = [f"{value:%Y-%m-%d %H:%M:%S}" if hasattr(value, "hour") else str(value or "") for value in record.values()]
+        cells = [str(value or "") for value in json.loads(as_line(record)).values()]
         line = ",".join(f'"{cell}"' if "," in cell or self.random() < 0.2 else cell for cell in cells)
         return self.pick(*[line] * 12, f"{line},", "a,b", EMAIL_HEADER, "")
 
@@ -148,24 +151,26 @@ class _Maker(random.Random):
         }
 
     def campaign_change(self, number: int) -> dict:
-        return self.campaign(self.choice(CAMPAIGN_IDS)) | {"change_id": number, "changed_at": self.pick(at(1), at(2), None)}
+        image = self.campaign(self.choice(CAMPAIGN_IDS))
+        return image | {"change_id": number, "changed_at": self.pick(at(1), at(2), None)}
 
     def legacy_change(self, number: int) -> dict:
         return self.stage_change() | {
             "row_id": number,
             "stage_code": self.pick("NEW", "new ", " Mql", "SQL", "ſql", "OPP", "WON", "LOST", "HOLD", "", None),
-            "contact_email": self.pick(" Ann@Example.TEST ", "É😀@b.test", "😀@b", "@b", "a@", "a@b@c", "a\n@b", "", None),
+            "contact_email": self.choice(ADDRESSES),
             "notes": self.pick("  two\nlines ", "\ttab", "", None),
             "cdc_flag": self.pick("I", "I", "U", "U", "D", "i", None),
             "last_updated_dt": self.mostly(self.moment()),
         }
 
     def control(self, name: str | None) -> dict:
-        return {"source_name": name, "file_format": self.pick("json", "csv", None), "is_active": self.pick(1, 1, 0, None)}
+        file_format = self.pick("json", "csv", None)
+        return {"source_name": name, "file_format": file_format, "is_active": self.pick(1, 1, 0, None)}
 
     def audit_event(self) -> dict:
         return {
-            "event_ts": self.pick("2025-03-09T01:00:00Z", "2025-03-09T03:00:00+02:00", "2025-03-08T20:00:00.5-05:00", "?"),
+            "event_ts": self.choice(INSTANTS),
             "job_name": "ingest_source",
             "activity": self.pick("bronze", "silver"),
             "status": self.pick("STARTED", "SUCCEEDED", "FAILED", "failed"),

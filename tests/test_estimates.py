@@ -78,9 +78,11 @@ def test_lag_quantiles_are_lags_of_nearly_the_right_rank(spark, folder):
 
 
 def test_heavy_hitters_are_all_found_and_light_values_left_out(spark, folder):
-    reported = {(row["column_name"], row["heavy_value"]): row for row in rows_of(queries.approx_heavy_hitters(spark, folder))}
+    hitters = rows_of(queries.approx_heavy_hitters(spark, folder))
+    reported = {(row["column_name"], row["heavy_value"]): row for row in hitters}
     for truth in exact("exact_value_counts", folder):
-        share, row = truth["row_count"] / truth["total_rows"], reported.pop((truth["column_name"], truth["value"]), None)
+        share = truth["row_count"] / truth["total_rows"]
+        row = reported.pop((truth["column_name"], truth["value"]), None)
         if row is None:
             assert share <= 0.002
         else:
@@ -95,7 +97,8 @@ def test_removal_effects_equal_those_of_walking_the_chain(spark, folder):
         converts = "goal_completion" in visitor["event_types"]
         channels = visitor["channels"][: visitor["event_types"].index("goal_completion") + 1 if converts else None]
         journeys.update(set(channels))
-        for source, target in pairwise(["start", *(c for c, _ in groupby(channels)), "converted" if converts else "lost"]):
+        path = ["start", *(channel for channel, _ in groupby(channels)), "converted" if converts else "lost"]
+        for source, target in pairwise(path):
             moves[source][target] += 1
 
     def conversion(without=None) -> float:

@@ -20,11 +20,13 @@ NO_PAUSE = timedelta(0)
 
 
 def control(spark, **formats):
-    return small_frame(spark, [{"source_name": n, "file_format": f, "is_active": 1} for n, f in formats.items()], CONTROL)
+    rows = [{"source_name": name, "file_format": kind, "is_active": 1} for name, kind in formats.items()]
+    return small_frame(spark, rows, CONTROL)
 
 
 def outcomes(lake) -> list[tuple]:
-    return values_of(audit.activity_outcomes(audit.audit_log(lake).read()), "activity", "attempts", "outcome", "row_count")
+    activities = audit.activity_outcomes(audit.audit_log(lake).read())
+    return values_of(activities, "activity", "attempts", "outcome", "row_count")
 
 
 def fail_after(monkeypatch, module, name, failing_calls):
@@ -88,7 +90,8 @@ def test_a_stopped_backfill_resumes_at_the_half_done_day(lake, monkeypatch):
         backfill.backfill(lake, {WEB: rows}, "first", days_per_step=1)
     backfill.backfill(lake, {WEB: rows}, "second")
     assert [sorted(counts) for counts in loads] == [[day(1)], [day(2)], [day(2), day(3)]]
-    assert values_of(backfill.progress(lake), "dt", "rows_bronze", "rows_quarantined", "rows_silver", "finished_by") == [
+    progress = backfill.progress(lake)
+    assert values_of(progress, "dt", "rows_bronze", "rows_quarantined", "rows_silver", "finished_by") == [
         (day(1), 2, 1, 1, "first"),
         (day(2), 2, 1, 1, "second"),
         (day(3), 2, 1, 2, "second"),
@@ -104,8 +107,10 @@ def test_the_command_line_runs_a_lakehouse_that_knows_its_own_lineage(empty_lake
     land(empty_lake, WEB, day(2), "a.json", [hit("1", utm_campaign_id="search")])
     run("load-campaigns", tmp_path / "campaigns.json")
     run("daily", "--date", day(1), "--through", day(2), "--control", tmp_path / "control.csv")
+    run("check", "--date", day(2))
     run("maintain")
 
+    assert values_of(alerts(empty_lake).read(), "kind", "source_name") == [("freshness", WEB.name)]
     assert values_of(gold.CHANNELS.read(empty_lake), "channel_type", "visitors") == [("paid_search", 1)]
     assert list(Path(empty_lake.root).glob("exports/table_history/*/*.json"))
     upstream = lineage.upstream_tables(stack(table.history() for table in empty_lake.stored_tables()))

@@ -17,7 +17,9 @@ def merge(lake, feed, rows, dt=day(1)):
 
 
 def test_bronze_accounts_for_every_line_and_a_retry_changes_nothing(lake):
-    land(lake, WEB, day(1), "a.json", [hit("1"), "", hit("1"), hit("2", None, None), "cut off", hit("3", visitor_id="")])
+    # The broken line is made up for the test.
+    lines = [hit("1"), "", hit("1"), hit("2", None, None), "cut off", hit("3", visitor_id="")]
+    land(lake, WEB, day(1), "a.json", lines)
     tables = [lake.bronze(WEB), lake.quarantine(WEB), lake.bad_records(WEB)]
 
     assert bronze.load_files(lake, WEB, day(1)) == {day(1): 3}
@@ -77,11 +79,12 @@ def test_a_dimension_with_a_repeated_id_is_refused(empty_lake):
 
 
 def test_campaign_edits_reach_silver_and_gold(lake):
-    merge(lake, WEB, [hit("1", at(1), utm_campaign_id="search"), hit("2", at(1)), hit("3", at(2), utm_campaign_id="social")])
+    merge(lake, WEB, [hit("1", utm_campaign_id="search"), hit("2"), hit("3", at(2), utm_campaign_id="social")])
     gold.refresh_stale_days(lake, [gold.CHANNELS])
     table = lake.silver(WEB)
     before, other_day = table.read(), table.read([day(2)]).inputFiles()
-    edit = small_frame(lake.spark, [{"change_id": 1, "campaign_id": "search", "channel_type": "direct"}], CAMPAIGN_CHANGES)
+    change = {"change_id": 1, "campaign_id": "search", "channel_type": "direct"}
+    edit = small_frame(lake.spark, [change], CAMPAIGN_CHANGES)
     for _ in range(2):
         dimension.merge_campaign_changes(lake, edit)
     assert values_of(lake.campaigns.read(), "campaign_id", "campaign_name") == [("search", None), ("social", "Social")]

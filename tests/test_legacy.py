@@ -26,7 +26,8 @@ def test_a_following_pull_repeats_only_the_rows_on_the_mark(empty_lake, source):
         with pulled_changes(empty_lake, "job", source(*rows)) as pulled:
             return values_of(pulled, "row_id")
 
-    mark, rows = HighWaterMark(empty_lake, "job"), [change(1, at(1)), change(2, at(2)), change(3, at(3)), change(4, None)]
+    rows = [change(1, at(1)), change(2, at(2)), change(3, at(3)), change(4, None)]
+    mark = HighWaterMark(empty_lake, "job")
     mark.set(at(2))
     assert pull(*rows) == [2, 3]
     assert pull(*rows, change(5, at(3)), change(6, at(4, microseconds=1))) == [3, 5, 6]

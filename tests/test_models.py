@@ -29,7 +29,7 @@ def split_last_column(rows: list[dict], statement: str, folder: str) -> np.ndarr
 
 
 @pytest.mark.parametrize(("query", "statement", "label", "least_auc", "largest_bias"), SCORERS)
-def test_scores_rank_unseen_outcomes_and_are_calibrated(spark, data_dir, query, statement, label, least_auc, largest_bias):
+def test_scores_rank_and_match_unseen_outcomes(spark, data_dir, query, statement, label, least_auc, largest_bias):
     folder = str(data_dir / "sf0.1")
     rows = rows_of(query(spark, folder))
     scores = split_last_column(rows, statement, folder)
@@ -63,7 +63,8 @@ def test_later_closings_do_not_change_a_lead_score(spark, awkward_dir):
 
 def test_later_reactions_do_not_change_a_mail_score(spark, awkward_dir):
     email, moment = Inputs(spark, awkward_dir).current(EMAIL), at(23)
-    until_then = email.where((F.col("event_ts") < moment) | ((F.col("event_ts") == moment) & (F.col("event_type") == "send")))
+    sent_just_then = (F.col("event_ts") == moment) & (F.col("event_type") == "send")
+    until_then = email.where((F.col("event_ts") < moment) | sent_just_then)
     full, blind = (
         dict(values_of(propensity.email_opens(rows, at(15)), "engagement_id", "open_probability"))
         for rows in (email, until_then)
@@ -99,7 +100,8 @@ def test_media_mix_recovers_known_curves_and_favours_the_better_channel(spark):
                 spend = draw.exponential(scale[channel])
                 stock[channel] = carryover * stock[channel] + (1 - carryover) * spend
                 revenue += weight * stock[channel] ** exponent
-                ads.append({"campaign_id": campaign, "channel": channel, "report_date": day(number), "spend_usd": spend})
+                report = {"channel": channel, "report_date": day(number), "spend_usd": spend}
+                ads.append(report | {"campaign_id": campaign})
             won = {"stage": "closed_won", "stage_change_ts": at(number), "deal_value_usd": revenue}
             deals.append(won | {"campaign_id": campaign})
 

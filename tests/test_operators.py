@@ -121,7 +121,8 @@ def test_quantiles_equal_numpy(spark):
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(3).sample(range(100, 400), 300)
-    links = [*pairwise(chain), *[(50, spoke) for spoke in range(10, 60)], (1, 2), (2, 3), (3, 1), (2, 1), (7, 7), (8, None)]
+    hub, ring = [(50, spoke) for spoke in range(10, 60)], [(1, 2), (2, 3), (3, 1), (2, 1)]
+    links = [*pairwise(chain), *hub, *ring, (7, 7), (8, None)]
     expected = [(2, 1), (3, 1), *[(node, 10) for node in range(11, 60)], *[(node, 100) for node in range(101, 400)]]
     assert values_of(connected_components(pairs(spark, links)), "node", "component") == expected
 

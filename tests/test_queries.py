@@ -4,12 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from campaignlake.cli import QUERY_PACKAGES, named_queries
-from campaignlake.sql import expected_result, statements
+from campaignlake.cli import named_queries
+from campaignlake.sql import statement_of
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 QUERIES = named_queries()
-PACKAGE_OF = {name: package for package in QUERY_PACKAGES for name in statements(package) if name in QUERIES}
+STATEMENTS = {name: statement for name, query in QUERIES.items() if (statement := statement_of(query))}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "awkward"])
@@ -26,12 +26,12 @@ def results(request, spark, folder):
     with ThreadPoolExecutor(5) as pool:
         yield {
             name: pool.submit(lambda query: rows_of(query(spark, folder)), QUERIES[name])
-            for name in PACKAGE_OF
+            for name in STATEMENTS
             if name in selected
         }
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", PACKAGE_OF)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(name, folder, results):
-    assert_same_rows(results[name].result(), run_sql(expected_result(PACKAGE_OF[name], name), folder))
+    assert_same_rows(results[name].result(), run_sql(STATEMENTS[name], folder))
