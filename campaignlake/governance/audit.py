@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignlake.functions.dates import SECOND, elapsed, parse_instant
+from campaignlake.functions.dates import SECOND, elapsed, parse_instant, utc_date, week_start
 from campaignlake.sources.inputs import AUDIT_EVENTS
 from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.storage.table import Table
@@ -19,6 +19,22 @@ STARTED, SUCCEEDED, FAILED = "STARTED", "SUCCEEDED", "FAILED"
 type RowCounts = Mapping[date, int]
 
 
+@dataclass(frozen=True)
+class Policy:
+    """How often an activity is tried again, how long apart, and how long one attempt may take."""
+
+    retries: int
+    pause: timedelta
+    time_limit: timedelta
+
+
+POLICIES = {
+    "bronze": Policy(retries=2, pause=timedelta(seconds=60), time_limit=timedelta(hours=1)),
+    "silver": Policy(retries=1, pause=timedelta(seconds=60), time_limit=timedelta(hours=1)),
+    "gold": Policy(retries=1, pause=timedelta(seconds=120), time_limit=timedelta(hours=2)),
+}
+
+
 def audit_log(lake: Lakehouse) -> Table:
     return lake.table("governance.audit_log", schema=AUDIT_EVENTS)
 
@@ -32,6 +48,7 @@ class Run:
     days: Sequence[date]
     source_name: str | None = None
     name: str = field(default_factory=lambda: str(uuid.uuid4()))
+    policies: Mapping[str, Policy] = field(default_factory=dict)
 
     def log(self, activity: str, status: str, row_counts: RowCounts | None = None, details: str | None = None) -> None:
         """Append one event per day, each under the run id that loading only this source and day would have."""
@@ -51,11 +68,10 @@ class Run:
             for day in self.days
         )
 
-    def perform(
-        self, activity: str, work: Callable[[], RowCounts | None], retries: int = 0, pause: timedelta = timedelta(0)
-    ) -> None:
-        """Do ``work``, which must be safe to repeat, logging every attempt and the rows it reports."""
-        for retries_left in range(retries, -1, -1):
+    def perform(self, activity: str, work: Callable[[], RowCounts | None]) -> None:
+        """Do ``work``, which must be safe to repeat, under the activity's policy, and log every attempt."""
+        policy = self.policies.get(activity)
+        for retries_left in range(policy.retries if policy else 0, -1, -1):
             self.log(activity, STARTED)
             try:
                 row_counts = work()
@@ -63,7 +79,7 @@ class Run:
                 self.log(activity, FAILED, details=f"{type(error).__name__}: {error}")
                 if not retries_left:
                     raise
-                time.sleep(pause.total_seconds())
+                time.sleep(policy.pause.total_seconds())
             else:
                 self.log(activity, SUCCEEDED, row_counts)
                 return
@@ -95,6 +111,30 @@ def activity_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
+def service_levels(events: DataFrame, policies: Mapping[str, Policy] = POLICIES) -> DataFrame:
+    """Per activity and week: how its runs ended, and how many needed a retry or took more than its policy allows."""
+
+    def allowed(limit: Callable[[Policy], float]) -> Column:
+        return F.coalesce(*[F.when(F.col("activity") == name, limit(policy)) for name, policy in policies.items()])
+
+    attempts = F.greatest("attempts", F.lit(1))
+    per_attempt = allowed(lambda policy: policy.time_limit.total_seconds())
+    between_attempts = allowed(lambda policy: policy.pause.total_seconds())
+    allowed_seconds = attempts * per_attempt + (attempts - 1) * between_attempts
+    return (
+        activity_outcomes(events)
+        .groupBy("activity", week_start(utc_date("first_ts")).alias("week_start"))
+        .agg(
+            F.count("*").alias("runs"),
+            *[F.count_if(F.col("outcome") == name).alias(name) for name in ("succeeded", "failed", "unfinished")],
+            F.count_if(attempts > 1).alias("retried"),
+            F.count_if(attempts - 1 > allowed(lambda policy: policy.retries)).alias("over_retry_limit"),
+            F.count_if(F.col("duration_seconds") > allowed_seconds).alias("over_time_limit"),
+            F.max("duration_seconds").alias("longest_seconds"),
+        )
+    )
+
+
 def pending_loads(landed: DataFrame, events: DataFrame) -> DataFrame:
     """The (source_name, dt) of ``landed`` rows that never reached silver, and the step to resume from."""
 

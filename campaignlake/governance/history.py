@@ -5,11 +5,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlake.functions.dates import HOUR, elapsed, instant
+from campaignlake.functions.dates import HOUR, WEEK, elapsed, instant
 from campaignlake.operators.dedup import top_per_key
 from campaignlake.operators.joins import lookup
 from campaignlake.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from campaignlake.storage.lakehouse import Lakehouse
+from campaignlake.storage.table import COMPACTION
 
 RETENTION = timedelta(hours=720)
 EXPORTED_VERSIONS = 5
@@ -36,6 +37,20 @@ def recent_commits(commits: DataFrame, versions: int = EXPORTED_VERSIONS) -> Dat
     return top_per_key(commits.select(*_EXPORTED_COLUMNS), ["table_name"], [F.desc("version")], versions, "recency")
 
 
+def upkeep_backlog(commits: DataFrame, now: datetime, interval: timedelta = WEEK) -> DataFrame:
+    """Per table, the writes since it was last compacted. It is ``overdue`` if one has waited over ``interval``."""
+    compactions = commits.where(F.col("operation") == COMPACTION)
+    last = compactions.groupBy("table_name").agg(F.max("version").alias("last_compaction"))
+    changes_rows = ~F.col("operation").isin(COMPACTION, "VACUUM")
+    waits = changes_rows & F.coalesce(F.col("version") > F.col("last_compaction"), F.lit(True))
+    return (
+        lookup(commits, last, ["table_name"])
+        .groupBy("table_name", "last_compaction")
+        .agg(F.count_if(waits).alias("writes_since"), F.min(F.when(waits, F.col("committed_at"))).alias("oldest_write"))
+        .withColumn("overdue", F.coalesce(F.col("oldest_write") < instant(now - interval), F.lit(False)))
+    )
+
+
 def export_history(lake: Lakehouse, commits: DataFrame, day: date) -> None:
     """Write every table's recent commits as JSON lines for auditors, replacing an earlier export of that day."""
     entries = recent_commits(commits).drop("recency").toDF(*_EXPORT.names)

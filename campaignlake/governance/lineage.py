@@ -36,3 +36,18 @@ def upstream_tables(commits: DataFrame) -> DataFrame:
     return lookup(closure, derived.withColumn("derived", F.lit(True)), ["upstream_table"]).select(
         "table_name", "upstream_table", "hops", F.col("derived").isNull().alias("is_origin")
     )
+
+
+def chains(commits: DataFrame) -> DataFrame:
+    """For every derived table the whole way from its sources, as 'a + b -> c -> table', farthest first."""
+    steps = (
+        shortest_hops(direct_inputs(commits))
+        .groupBy(F.col("source").alias("table_name"), "hops")
+        .agg(F.array_join(F.sort_array(F.collect_list("target")), " + ").alias("step"), F.count("*").alias("tables"))
+    )
+    farthest_first = F.sort_array(F.collect_list(F.struct("hops", "step")), asc=False)["step"]
+    return steps.groupBy("table_name").agg(
+        F.max("hops").alias("depth"),
+        F.sum("tables").alias("upstream_count"),
+        F.concat_ws(" -> ", farthest_first, "table_name").alias("chain"),
+    )

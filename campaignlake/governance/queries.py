@@ -14,6 +14,7 @@ from campaignlake.storage.lakehouse import Lakehouse
 
 # Public and therefore no protection: pass a secret salt for real data.
 DEMO_SALT = "demo-salt:"
+RUN_TIME = datetime(2025, 4, 7, tzinfo=UTC)
 
 
 def audit_activity_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,19 +24,27 @@ def audit_activity_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return audit.activity_outcomes(trail.read())
 
 
+def activity_service_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week, how often each activity failed, was retried, or broke its retry and time limits."""
+    return audit.service_levels(Inputs(spark, folder).audit_events())
+
+
 def backfill_pending_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The feeds and days that have data but no successful silver run, and where each must resume."""
     inputs = Inputs(spark, folder)
     return audit.pending_loads(per_feed(lambda feed: inputs.deliveries(feed).select("dt")), inputs.audit_events())
 
 
-def retention_expired_versions(
-    spark: SparkSession, folder: str, now: datetime = datetime(2025, 4, 7, tzinfo=UTC)
-) -> DataFrame:
+def retention_expired_versions(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """The table versions that the retention rule allows to be removed. Nothing is deleted."""
     return history.expired_versions(Inputs(spark, folder).commits(), now)
 
 
+def table_upkeep_backlog(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The writes that each table has had since its last compaction, flagging tables that weekly upkeep missed."""
+    return history.upkeep_backlog(Inputs(spark, folder).commits(), now)
+
+
 def table_history_export(spark: SparkSession, folder: str, day: date = date(2025, 4, 7)) -> DataFrame:
     """Export every table's five latest commits as dated JSON, and return what the export holds."""
     lake = Lakehouse.scratch(spark)
@@ -53,6 +62,11 @@ def lineage_upstream_closure(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.upstream_tables(Inputs(spark, folder).commits())
 
 
+def lineage_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per derived table that shows auditors its whole way from the raw tables."""
+    return lineage.chains(Inputs(spark, folder).commits())
+
+
 def governance_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load counts, job runs and table commits for each feed and day."""
     inputs = Inputs(spark, folder)

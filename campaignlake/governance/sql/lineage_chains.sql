@@ -1,0 +1,18 @@
+WITH RECURSIVE edges AS (
+    SELECT DISTINCT * FROM (SELECT table_name, unnest(input_tables) AS upstream_table FROM commits)
+    WHERE upstream_table <> table_name
+), walks AS (
+    SELECT *, 1 AS hops FROM edges
+    UNION
+    SELECT w.table_name, e.upstream_table, hops + 1
+    FROM walks w JOIN edges e ON e.table_name = w.upstream_table
+    WHERE e.upstream_table <> w.table_name AND hops < (SELECT count(DISTINCT table_name) FROM edges)
+), steps AS (
+    SELECT table_name, hops, string_agg(upstream_table, ' + ' ORDER BY upstream_table) AS step, count(*) AS tables
+    FROM (SELECT table_name, upstream_table, min(hops) AS hops FROM walks GROUP BY ALL)
+    GROUP BY ALL
+)
+SELECT table_name, max(hops) AS depth, sum(tables)::BIGINT AS upstream_count,
+       string_agg(step, ' -> ' ORDER BY hops DESC) || ' -> ' || table_name AS chain
+FROM steps
+GROUP BY table_name

@@ -79,3 +79,9 @@ def legacy_migration_signoff(spark: SparkSession, folder: str) -> DataFrame:
     """Compare both sides record by record, as evidence for retiring the old workflow."""
     inputs = Inputs(spark, folder)
     return reconcile.sign_off(Lakehouse.scratch(spark), inputs.legacy_crm(), inputs.current(CRM))
+
+
+def legacy_cutover_readiness(spark: SparkSession, folder: str, least_match: float = 0.99) -> DataFrame:
+    """How well both sides agree each week, and whether they have for the two weeks running that a cutover needs."""
+    inputs = Inputs(spark, folder)
+    return reconcile.cutover_readiness(reconcile.compare_records(inputs.legacy_crm(), inputs.current(CRM)), least_match)

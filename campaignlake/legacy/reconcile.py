@@ -2,10 +2,11 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import CRM, LEAD_STAGES
+from campaignlake.functions.dates import week_start
 from campaignlake.legacy import codes
 from campaignlake.operators.changes import compare_by_key
 from campaignlake.operators.dedup import keep_latest
@@ -37,6 +38,19 @@ def compare_records(legacy: DataFrame, leads: DataFrame) -> DataFrame:
     return named.replace(_STATUS_OF_CHANGE, subset=["status"])
 
 
+def cutover_readiness(comparison: DataFrame, least_match: float, cycles: int = 2) -> DataFrame:
+    """Per week of ``compare_records``: the share that agrees, and whether it sufficed ``cycles`` weeks running."""
+    statuses = [F.count_if(F.col("status") == status).alias(status) for status in _STATUS_OF_CHANGE.values()]
+    weeks = (
+        comparison.groupBy(week_start(CRM.event_date()).alias("week_start"))
+        .agg(F.count("*").alias("records"), *statuses)
+        .withColumn("match_rate", F.col("same") / F.col("records"))
+    )
+    # This window holds one row per week.
+    recent = Window.orderBy(F.unix_date("week_start")).rangeBetween(-7 * (cycles - 1), 0)
+    return weeks.withColumn("ready", F.count_if(F.col("match_rate") >= least_match).over(recent) == cycles)
+
+
 def sign_offs(lake: Lakehouse) -> Table:
     return lake.table("governance.migration_sign_offs", inputs=("legacy.comparison",))
 

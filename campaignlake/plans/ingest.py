@@ -1,14 +1,15 @@
 """One source's way from its files to silver, and the daily run that does this for all sources."""
 
+from collections.abc import Mapping
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import FEEDS_BY_NAME, Feed, feed_named
 from campaignlake.functions.dates import Days, run_days
-from campaignlake.governance.audit import Run
+from campaignlake.governance.audit import POLICIES, Policy, Run
 from campaignlake.governance.metrics import raise_alert
 from campaignlake.plans import bronze, gold, silver
 from campaignlake.session import side_by_side
@@ -17,8 +18,6 @@ from campaignlake.sources.landing import land_lines
 from campaignlake.storage.lakehouse import Lakehouse
 
 SOURCES_AT_ONCE = 4
-BRONZE_RETRIES, SILVER_RETRIES, GOLD_RETRIES = 2, 1, 1
-RETRY_PAUSE = timedelta(seconds=60)
 
 
 def ingest_source(
@@ -27,7 +26,7 @@ def ingest_source(
     days: Days,
     file_format: str | None = None,
     lines: DataFrame | None = None,
-    retry_pause: timedelta = RETRY_PAUSE,
+    policies: Mapping[str, Policy] = POLICIES,
 ) -> None:
     """Copy a source's files to landing, load bronze, then merge into silver, auditing each step.
 
@@ -37,12 +36,12 @@ def ingest_source(
     """
     feed, days = feed_named(source_name), run_days(days)
     feed = replace(feed, file_format=file_format or feed.file_format)
-    run = Run(lake, "ingest_source", days, feed.name)
+    run = Run(lake, "ingest_source", days, feed.name, policies=policies)
     if lines is not None:
         own_lines = lines.where((F.col("source_name") == feed.name) & F.col("dt").isin(days))
         run.perform("copy", lambda: land_lines(own_lines, lake.landing(feed)))
-    run.perform("bronze", lambda: bronze.load_files(lake, feed, days), BRONZE_RETRIES, retry_pause)
-    run.perform("silver", lambda: silver.merge_bronze(lake, feed, days), SILVER_RETRIES, retry_pause)
+    run.perform("bronze", lambda: bronze.load_files(lake, feed, days))
+    run.perform("silver", lambda: silver.merge_bronze(lake, feed, days))
 
 
 def run_daily(
@@ -50,7 +49,7 @@ def run_daily(
     days: Days,
     control: DataFrame,
     lines: DataFrame | None = None,
-    retry_pause: timedelta = RETRY_PAUSE,
+    policies: Mapping[str, Policy] = POLICIES,
 ) -> None:
     """Ingest every active source and, only if all succeed, bring the marts up to date.
 
@@ -60,11 +59,11 @@ def run_daily(
     days = run_days(days)
 
     def ingest(feed: Feed) -> None:
-        ingest_source(lake, feed.name, days, lines=lines, retry_pause=retry_pause)
+        ingest_source(lake, feed.name, days, lines=lines, policies=policies)
 
     try:
         side_by_side(lake.spark, ingest, _feeds_to_load(lake, control, days), SOURCES_AT_ONCE)
-        Run(lake, "daily_run", days).perform("gold", lambda: gold.refresh_stale_days(lake), GOLD_RETRIES, retry_pause)
+        Run(lake, "daily_run", days, policies=policies).perform("gold", lambda: gold.refresh_stale_days(lake))
     except Exception as error:
         raise_alert(lake, "run_failed", f"{type(error).__name__}: {error}", days)
         raise

@@ -108,6 +108,12 @@ def dq_campaign_reference_flags(spark: SparkSession, folder: str) -> DataFrame:
     return per_feed(orphans).withColumnRenamed("bad_value", "campaign_id").drop("column_name")
 
 
+def dq_mistagged_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign links tagged with another channel than the dimension's, which make web tools and marts disagree."""
+    inputs = Inputs(spark, folder)
+    return reports.mistagged_links(inputs.current(WEB), inputs.campaigns())
+
+
 def dq_web_freshness(
     spark: SparkSession,
     folder: str,

@@ -72,3 +72,17 @@ def schema_drift(lines: DataFrame, feed: Feed) -> DataFrame:
         .agg(F.sum("lines").alias("lines_affected"))
     )
     return lookup(affected, shapes.groupBy("dt").agg(F.sum("lines").alias("lines_checked")), ["dt"])
+
+
+def mistagged_links(web: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The ``utm_channel`` tags that contradict their campaign's channel type, and the share of its hits they carry."""
+    tags = web.groupBy(F.col("utm_campaign_id").alias("campaign_id"), "utm_channel").agg(F.count("*").alias("events"))
+    tags = materialize(tags.dropna())
+    tagged = tags.groupBy("campaign_id").agg(F.sum("events").alias("tagged_events"))
+    classified = tagged.join(campaigns.select("campaign_id", "channel_type"), "campaign_id")
+    share = (F.col("events") / F.col("tagged_events")).alias("share_of_tagged")
+    return (
+        lookup(tags, classified, ["campaign_id"], "inner")
+        .where(F.col("utm_channel") != F.col("channel_type"))
+        .select("campaign_id", "channel_type", "utm_channel", "events", share)
+    )

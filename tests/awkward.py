@@ -190,7 +190,7 @@ class _Maker(random.Random):
                 "table_name": name(number),
                 "version": version,
                 "committed_at": at(8) + timedelta(microseconds=self.pick(-1, 0, 1), days=self.pick(0, 0, -9, 9)),
-                "operation": "MERGE",
+                "operation": self.pick("MERGE", "WRITE", "OPTIMIZE", "VACUUM"),
                 "user_name": self.pick("loader", "", None),
                 "input_tables": self.pick(None, [], self.sample(reads, 3), self.sample(reads, 2)),
             }

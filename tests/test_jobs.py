@@ -1,5 +1,6 @@
 """The jobs that chain the layers: retries, failures, restarts and the command line."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from campaignlake.sources.inputs import CONTROL
 from tests.builders import EMAIL_HEADER, Interrupted, at, day, deliveries, hit, interrupt, land
 from tests.comparison import assert_same_rows, rows_of, values_of
 
-NO_PAUSE = timedelta(0)
+NO_PAUSE = {activity: replace(policy, pause=timedelta(0)) for activity, policy in audit.POLICIES.items()}
 
 
 def control(spark, **formats):
@@ -50,7 +51,7 @@ def test_a_retried_step_doubles_nothing(lake, monkeypatch):
     land(lake, WEB, day(1), "a.json", [hit("1"), hit("1")])
     fail_after(monkeypatch, bronze, "load_files", {1})
     fail_after(monkeypatch, silver, "merge_bronze", {1})
-    ingest.ingest_source(lake, WEB.name, "2025-03-01", retry_pause=NO_PAUSE)
+    ingest.ingest_source(lake, WEB.name, "2025-03-01", policies=NO_PAUSE)
     assert (lake.bronze(WEB).read().count(), lake.silver(WEB).read().count()) == (2, 1)
     assert outcomes(lake) == [("bronze", 2, "succeeded", 2), ("silver", 2, "succeeded", None)]
 
@@ -58,7 +59,7 @@ def test_a_retried_step_doubles_nothing(lake, monkeypatch):
 def test_a_failed_source_stops_silver_and_gold_and_raises_an_alert(lake, monkeypatch):
     monkeypatch.setattr(bronze, "load_files", interrupt)
     with pytest.raises(Interrupted):
-        ingest.run_daily(lake, day(1), control(lake.spark, web_analytics_events="json"), retry_pause=NO_PAUSE)
+        ingest.run_daily(lake, day(1), control(lake.spark, web_analytics_events="json"), policies=NO_PAUSE)
     assert outcomes(lake) == [("bronze", 3, "failed", None)]
     assert values_of(alerts(lake).read(), "kind", "run_date") == [("run_failed", day(1))]
 
