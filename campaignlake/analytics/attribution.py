@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.enrichment import PAID_CHANNEL_TYPES
 from campaignlake.feeds import is_goal
 from campaignlake.functions.dates import WEEK, micros, micros_between
 from campaignlake.operators.joins import stack
@@ -14,7 +15,6 @@ from campaignlake.operators.timeline import Timeline, running_count, running_max
 from campaignlake.schemas import DOUBLE, LONG, TEXT, schema_of, small_frame
 from campaignlake.storage.scratch import materialize
 
-PAID_CHANNEL_TYPES = ("paid_search", "paid_social")
 MOST_CHAIN_STATES = 2000
 
 _CHANNEL_CREDIT = schema_of(channel_type=TEXT, journeys=LONG, removal_effect=DOUBLE, attributed_conversions=DOUBLE)

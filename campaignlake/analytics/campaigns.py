@@ -7,11 +7,11 @@ row in any join, and no feed's figures are multiplied by another's rows.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaignlake.enrichment import FALLBACKS, with_campaign
 from campaignlake.feeds import CRM, WEB, is_goal, is_won
 from campaignlake.functions.dates import parse_date, week_start
 from campaignlake.functions.numbers import per_unit, total
 from campaignlake.operators.joins import stack
-from campaignlake.plans.dimension import FALLBACKS, with_campaign
 from campaignlake.plans.marts import won_revenue
 from campaignlake.quality.catalog import SPEND_IN_RANGE
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaignlake.analytics import attribution, campaigns, email, leads, sketches, web
 from campaignlake.feeds import ADS, CRM, EMAIL, WEB, per_feed
-from campaignlake.plans.dimension import current_with_campaign
 from campaignlake.sources.inputs import Inputs
 from campaignlake.storage.lakehouse import Lakehouse
 
@@ -14,7 +13,7 @@ from campaignlake.storage.lakehouse import Lakehouse
 def channel_performance_with_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel type's daily sessions and goals beside its ad spend, with the cost of each."""
     inputs = Inputs(spark, folder)
-    return campaigns.channel_costs(current_with_campaign(inputs, WEB), current_with_campaign(inputs, ADS))
+    return campaigns.channel_costs(inputs.enriched(WEB), inputs.enriched(ADS))
 
 
 def campaign_roi_weekly(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +102,7 @@ def visitor_identity_stitching(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each web goal, credited to the last paid campaign that its visitor touched in the week before."""
-    return attribution.last_touch(current_with_campaign(Inputs(spark, folder), WEB))
+    return attribution.last_touch(Inputs(spark, folder).enriched(WEB))
 
 
 def linear_multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +112,7 @@ def linear_multi_touch_attribution(spark: SparkSession, folder: str) -> DataFram
 
 def markov_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Conversions per channel type, by how many would be lost without it."""
-    return attribution.markov(current_with_campaign(Inputs(spark, folder), WEB))
+    return attribution.markov(Inputs(spark, folder).enriched(WEB))
 
 
 def email_send_cohort_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,13 +128,13 @@ def email_sends_after_unsubscribe(spark: SparkSession, folder: str) -> DataFrame
 def approx_channel_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct visitors per channel type by day, week and all time, from stored daily sketches."""
     summaries = Lakehouse.scratch(spark).table("gold.daily_reach", sort_by="metric_date")
-    summaries.replace(sketches.daily_reach(current_with_campaign(Inputs(spark, folder), WEB)))
+    summaries.replace(sketches.daily_reach(Inputs(spark, folder).enriched(WEB)))
     return sketches.reach_by_period(summaries.read())
 
 
 def approx_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many visitors each pair of channel types shares, estimated."""
-    return sketches.audience_overlap(current_with_campaign(Inputs(spark, folder), WEB))
+    return sketches.audience_overlap(Inputs(spark, folder).enriched(WEB))
 
 
 def approx_arrival_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:

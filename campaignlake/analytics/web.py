@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaignlake.enrichment import with_campaign
 from campaignlake.feeds import WEB, is_goal
 from campaignlake.functions.dates import week_start
 from campaignlake.functions.text import page_path
@@ -13,7 +14,6 @@ from campaignlake.operators.dedup import top_per_key
 from campaignlake.operators.graph import connected_components
 from campaignlake.operators.joins import lookup
 from campaignlake.operators.sessions import number_sessions
-from campaignlake.plans.dimension import with_campaign
 from campaignlake.storage.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)

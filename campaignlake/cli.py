@@ -19,6 +19,7 @@ from campaignlake.quality import catalog
 from campaignlake.session import build_session
 from campaignlake.sources import inputs
 from campaignlake.sources.database import read_database_table
+from campaignlake.sources.landing import read_lines
 from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.streaming.jobs import ingest_files
 
@@ -73,6 +74,7 @@ def _parser() -> ArgumentParser:
     one_source = command("ingest", _ingest, dated=True)
     one_source.add_argument("source", choices=FEEDS_BY_NAME)
     one_source.add_argument("--format", choices=("json", "csv"), help="by default the registered one")
+    one_source.add_argument("--raw", help="first copy the files from <raw>/<source>/dt=<date> to landing")
     command("daily", _daily, dated=True).add_argument("--control", required=True, help=_TABLE_HELP)
     command("gold", _gold, dated=True)
     command("check", _check, dated=True).add_argument("--rules", help="JSON or YAML catalog; by default the built-in")
@@ -84,7 +86,10 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, on_lake=False)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--inputs", required=True, help="folder of <table>.parquet inputs")
-    query.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
+    for asking in (query, sql):
+        asking.add_argument("--output", help="new folder for the result as Parquet; else the first rows are shown")
     return parser
 
 
@@ -103,7 +108,8 @@ def _edit_campaigns(lake: Lakehouse, options: Namespace) -> None:
 
 def _ingest(lake: Lakehouse, options: Namespace) -> None:
     """Take one source's landed files through bronze into silver."""
-    ingest.ingest_source(lake, options.source, _days(options), options.format)
+    lines = read_lines(lake.spark, options.raw, options.source, _days(options)) if options.raw else None
+    ingest.ingest_source(lake, options.source, _days(options), options.format, lines)
 
 
 def _daily(lake: Lakehouse, options: Namespace) -> None:
@@ -119,7 +125,8 @@ def _gold(lake: Lakehouse, options: Namespace) -> None:
 def _check(lake: Lakehouse, options: Namespace) -> None:
     """Run the data-quality rules over the records loaded on some dates."""
     rules = catalog.load_catalog(options.rules) if options.rules else catalog.DEFAULT_CATALOG
-    catalog.check_loads(lake, _days(options), rules).read().show(sum(map(len, rules.values())), truncate=False)
+    report = catalog.check_loads(lake, _days(options), rules).read()
+    report.orderBy("source_name", "rule").show(sum(map(len, rules.values())), truncate=False)
 
 
 def _arrivals(lake: Lakehouse, options: Namespace) -> None:
@@ -148,7 +155,16 @@ def _maintain(lake: Lakehouse, _: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    result = named_queries()[options.name](spark, options.inputs)
+    _hand_over(named_queries()[options.name](spark, options.inputs), options)
+
+
+def _sql(lake: Lakehouse, options: Namespace) -> None:
+    """Run SQL over the stored tables, which are named <layer>_<table>, and over table_history."""
+    lake.create_views()
+    _hand_over(lake.spark.sql(options.statement), options)
+
+
+def _hand_over(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:

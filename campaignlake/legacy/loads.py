@@ -5,6 +5,7 @@ from datetime import UTC, datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.enrichment import with_campaign
 from campaignlake.feeds import CRM
 from campaignlake.functions.dates import Days, instant, midnight, run_days, utc_date, week_start
 from campaignlake.legacy import codes
@@ -12,7 +13,6 @@ from campaignlake.legacy.pull import pulled_changes
 from campaignlake.operators.dedup import keep_latest
 from campaignlake.operators.joins import stack
 from campaignlake.plans import bronze
-from campaignlake.plans.dimension import with_campaign
 from campaignlake.storage.lakehouse import AUDIT_COLUMNS, Lakehouse
 from campaignlake.storage.merge import merge, not_yet_in
 from campaignlake.storage.scratch import materialize

@@ -6,6 +6,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.storage.scratch import materialize
+
 HASHED_FEATURES = 2**14
 
 
@@ -19,13 +21,15 @@ def probabilities(
     ``shrinkage`` is the precision of a normal prior on each weight: it tames rare categories and
     fades as the data grows. Without examples of both outcomes, every row gets the smoothed base rate.
     """
-    examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, examples):
-        return scoring.withColumn(score, F.lit((positives + 1) / (examples + 2)))
+    rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
+    if positives in (0, rows):
+        return scoring.withColumn(score, F.lit((positives + 1) / (rows + 2)))
 
     inputs = {f"_{name}": value for name, value in features.items()}
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(inputs), outputCol="features")
-    learner = LogisticRegression(regParam=shrinkage / examples, standardization=False, maxIter=60, tol=1e-5)
-    labelled = hasher.transform(training.withColumns(inputs)).withColumn("label", F.col(label).cast("int"))
-    scored = learner.fit(labelled).transform(hasher.transform(scoring.withColumns(inputs)))
+    # Equal examples are counted, not repeated, so each iteration reads far fewer rows.
+    examples = training.withColumns(inputs).groupBy(*inputs, F.col(label).cast("int").alias("label")).count()
+    learner = LogisticRegression(weightCol="count", regParam=shrinkage / rows, standardization=False, maxIter=25)
+    model = learner.fit(hasher.transform(materialize(examples)))
+    scored = model.transform(hasher.transform(scoring.withColumns(inputs)))
     return scored.select(*scoring.columns, vector_to_array(F.col("probability"))[1].alias(score))

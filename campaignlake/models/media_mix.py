@@ -19,13 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlake.analytics.attribution import PAID_CHANNEL_TYPES
+from campaignlake.enrichment import PAID_CHANNEL_TYPES, with_campaign
 from campaignlake.feeds import AD_CHANNELS, ADS, CRM, EMAIL, is_won
 from campaignlake.functions.dates import WEEK
 from campaignlake.functions.numbers import total
 from campaignlake.functions.text import ascii_lower
 from campaignlake.operators.joins import stack
-from campaignlake.plans.dimension import with_campaign
 from campaignlake.quality.catalog import SPEND_IN_RANGE
 from campaignlake.schemas import DOUBLE, TEXT, schema_of, small_frame
 from campaignlake.storage.scratch import materialize

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.analytics.web import session_entries
+from campaignlake.enrichment import with_campaign
 from campaignlake.feeds import CLOSED_STAGES, EMAIL_EVENT_TYPES, is_won
 from campaignlake.functions.dates import DAY, HOUR, elapsed, instant, period_number
 from campaignlake.functions.text import ascii_lower, page_path
@@ -17,7 +18,6 @@ from campaignlake.models.classifier import probabilities
 from campaignlake.operators.dedup import top_per_key
 from campaignlake.operators.joins import lookup, stack
 from campaignlake.operators.timeline import Timeline, running_count, sums_nearby
-from campaignlake.plans.dimension import with_campaign
 from campaignlake.storage.scratch import materialize
 
 OPENED_WITHIN = timedelta(hours=48)
@@ -64,7 +64,6 @@ def email_opens(email: DataFrame, train_before: datetime) -> DataFrame:
     open_share = (F.least(opened, sent) + 1) / (sent + 3)
     features = {
         "open_odds": F.log(open_share / (1 - open_share)),
-        "mails": F.log1p(sent),
         "clicks": F.log1p("earlier_click"),
         "bounced": F.col("earlier_bounce") > 0,
         "unsubscribed": F.col("earlier_unsubscribe") > 0,

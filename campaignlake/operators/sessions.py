@@ -1,17 +1,18 @@
 """Sessions by inactivity.
 
-Time is cut into slices as long as the allowed gap, so everything that starts in one slice belongs
-to one session. Rows are first reduced to one summary per key and slice, and only those summaries
-are ordered per key: the busiest key contributes no more of them than the calendar has slices.
+Time is cut into slices no longer than the allowed gap, so everything that starts in one slice
+belongs to one session. Rows are first reduced to one summary per key and slice, and only those
+summaries are ordered per key: the busiest key has no more of them than the calendar has slices.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlake.functions.dates import micros, micros_between, period_number
+from campaignlake.operators.timeline import SLICE_WIDTH
 
 
 def merge_spans(spans: DataFrame, key: str, gap: timedelta, totals: Sequence[str]) -> DataFrame:
@@ -41,16 +42,20 @@ def number_sessions(events: DataFrame, key: str, time: str, tie: str, gap: timed
         )
     )
     place = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(time, tie))
-    placed = events.withColumn("_slice", period_number(time, gap)).withColumn("_place", place)
+    placed = events.withColumn("_slice", _slice_of(time, gap)).withColumn("_place", place)
     event_no = F.col("_earlier_in_session") + F.col("_place")
     return placed.join(slices, [key, "_slice"], "left").select(
         *events.columns, "session_no", "session_start", event_no.alias("event_no")
     )
 
 
+def _slice_of(time: str, gap: timedelta) -> Column:
+    return period_number(time, min(gap, SLICE_WIDTH))
+
+
 def _slices(spans: DataFrame, key: str, gap: timedelta, totals: Sequence[str]) -> DataFrame:
     """One row per key and slice, with the start of its session and whether it opens that session."""
-    slices = spans.groupBy(key, period_number("session_start", gap).alias("_slice")).agg(
+    slices = spans.groupBy(key, _slice_of("session_start", gap).alias("_slice")).agg(
         F.min("session_start").alias("_first"),
         F.max("session_end").alias("session_end"),
         *[F.sum(name).alias(name) for name in totals],

@@ -8,13 +8,17 @@ before reaches them as one summary row per slice. The result equals that of the
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from campaignlake.functions.dates import HOUR, floor_div, micros
+from campaignlake.functions.dates import floor_div, micros
 from campaignlake.operators.joins import stack
 
+# A key with a third of nine weeks of rows then has about 1/27000 of them in each slice.
+SLICE_WIDTH = timedelta(minutes=10)
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -49,8 +53,9 @@ class Timeline:
     ties: Sequence[str] = ()
 
     @classmethod
-    def of(cls, key: Sequence[str], time: str, ties: Sequence[str] = (), slice_width: timedelta = HOUR) -> "Timeline":
-        return cls(key, F.unix_micros(time), micros(slice_width), ties)
+    def of(cls, key: Sequence[str], time: str, ties: Sequence[str] = (), width: timedelta = SLICE_WIDTH) -> Self:
+        """The timeline of a timestamp column."""
+        return cls(key, F.unix_micros(time), micros(width), ties)
 
     def through(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add each measure over the key's rows up to this one, itself and its equals in order included."""
@@ -100,7 +105,7 @@ def sums_nearby(
 
     marks = others.select(*key, F.inline(F.array(mark(-micros(ahead), 1), mark(micros(back) + 1, -1))))
     asking = rows.withColumns({"_at": F.unix_micros(time), "_asks": F.lit(True)})
-    summed = Timeline(key, F.col("_at"), micros(HOUR)).through(
+    summed = Timeline(key, F.col("_at"), micros(SLICE_WIDTH)).through(
         stack([asking, marks]), **{name: running_sum(F.col(f"_{name}")) for name in sums}
     )
     return summed.where("_asks").select(*rows.columns, *sums)

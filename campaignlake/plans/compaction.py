@@ -1,7 +1,7 @@
 """Rewrite many small files as few large ones, clustered by the table's sort column."""
 
 from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime
 from math import ceil
 
@@ -23,32 +23,21 @@ class CompactionError(RuntimeError):
     """The rewritten files do not hold the original rows. They were not published."""
 
 
-@dataclass
-class Layout:
-    """How one partition is stored."""
+@dataclass(frozen=True)
+class Folder:
+    """A data folder of a table, with the number and bytes of its files."""
 
-    folders: list[str] = field(default_factory=list)
-    files: int = 0
-    size: int = 0
+    name: str
+    files: int
+    size: int
 
-    def files_needed(self, target_file_bytes: int) -> int:
-        return max(1, min(self.files, ceil(self.size / target_file_bytes)))
 
-    def is_compact(self, target_file_bytes: int) -> bool:
-        clustered = len(self.folders) == 1 and self.folders[0].startswith(f"write={_LABEL}")
-        return self.files <= 1 or (clustered and self.files == self.files_needed(target_file_bytes))
-
-
-def layouts(table: Table, partitions: Partitions | None = None) -> dict[date | None, Layout]:
-    """The layout of each partition, from folder listings alone."""
-    found = defaultdict(Layout)
-    for folder in table.version().folders:
-        if partitions is None or partition_of(folder) in partitions:
-            files, size = measure_folder(table.spark, f"{table.path}/data/{folder}")
-            layout = found[partition_of(folder)]
-            layout.folders.append(folder)
-            layout.files += files
-            layout.size += size
+def layout(table: Table, partitions: Partitions | None = None) -> dict[date | None, list[Folder]]:
+    """The folders of each partition, from file listings alone."""
+    found = defaultdict(list)
+    for name in table.version().folders:
+        if partitions is None or partition_of(name) in partitions:
+            found[partition_of(name)].append(Folder(name, *measure_folder(table.spark, f"{table.path}/data/{name}")))
     return dict(found)
 
 
@@ -58,35 +47,34 @@ def compact(
     partitions: Partitions | None = None,
     at: datetime | None = None,
 ) -> bool:
-    """Compact the partitions that need it, and say whether there were any.
+    """Compact whatever needs it, and say whether anything did.
 
     A partition never ends up with more files than it had. Its files are each ordered by the
     table's sort column, and their ranges do not overlap. The new files are checked against the old
     ones and only then published, in one step, so stopping at any point loses nothing.
     """
-    base = table.version()
-    files_needed = {
-        partition: layout.files_needed(target_file_bytes)
-        for partition, layout in layouts(table, partitions).items()
-        if not layout.is_compact(target_file_bytes)
-    }
-    if not files_needed:
+    base, old, files_wanted = table.version(), [], {}
+    for partition, folders in layout(table, partitions).items():
+        if chosen := _worth_rewriting(table, folders, target_file_bytes):
+            old += [folder.name for folder in chosen]
+            files_wanted[partition] = _files_needed(chosen, target_file_bytes)
+    if not old:
         return False
-    original = table.read(files_needed)
-    folders = table.write_folders(_clustered(table, original, files_needed), _LABEL)
-    _require_same_rows(original, table.scan(folders, original.schema).drop("write"))
-    table.publish(base, original.schema, folders, replacing=files_needed, operation=COMPACTION, at=at)
+    original = table.scan(old, table.stored_schema()).drop("write")
+    new = table.write_folders(_clustered(table, original, files_wanted), _LABEL)
+    _require_same_rows(original, table.scan(new, original.schema).drop("write"))
+    table.publish(base, sorted(set(base.folders) - set(old)) + new, COMPACTION, at=at)
     return True
 
 
 def compact_and_report(table: Table, id_column: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a partitioned, sorted table, and give each partition's rows, ids, range and files before and after."""
-    before = layouts(table)
+    before = layout(table)
     compact(table, target_file_bytes)
     day, order = table.partition_by, table.sort_by
     counts = [
-        {day: partition, "files_before": before[partition].files, "files_after": layout.files}
-        for partition, layout in layouts(table).items()
+        {day: partition, "files_before": _files(before[partition]), "files_after": _files(folders)}
+        for partition, folders in layout(table).items()
     ]
     files = small_frame(table.spark, counts, schema_of(**{day: DATE}, files_before=LONG, files_after=LONG))
     content = (
@@ -102,7 +90,24 @@ def compact_and_report(table: Table, id_column: str, target_file_bytes: int = TA
     return content.join(files, content[day].eqNullSafe(files[day])).drop(files[day])
 
 
-def _clustered(table: Table, rows: DataFrame, files_needed: dict[date | None, int]) -> DataFrame:
+def _files(folders: list[Folder]) -> int:
+    return sum(folder.files for folder in folders)
+
+
+def _files_needed(folders: list[Folder], target_file_bytes: int) -> int:
+    return min(_files(folders), ceil(sum(folder.size for folder in folders) / target_file_bytes))
+
+
+def _worth_rewriting(table: Table, folders: list[Folder], target_file_bytes: int) -> list[Folder]:
+    """A day is clustered as a whole. A table without days keeps its large files, or all its history would move."""
+    if table.partition_by is None:
+        folders = [folder for folder in folders if folder.size < folder.files * target_file_bytes / 2]
+    clustered = len(folders) == 1 and folders[0].name.startswith(f"write={_LABEL}")
+    compact_already = clustered and _files(folders) == _files_needed(folders, target_file_bytes)
+    return [] if _files(folders) <= 1 or compact_already else folders
+
+
+def _clustered(table: Table, rows: DataFrame, files_wanted: dict[date | None, int]) -> DataFrame:
     """One task for each file: small partitions whole, large ones cut into ranges of the sort column."""
 
     def of(partitions: list[date | None]) -> DataFrame:
@@ -111,10 +116,10 @@ def _clustered(table: Table, rows: DataFrame, files_needed: dict[date | None, in
         day = F.col(table.partition_by)
         return rows.where(day.isin(partitions) | (day.isNull() & F.lit(None in partitions)))
 
-    # The fingerprint lets a range end inside a run of equal or null sort values.
-    ranges = [*filter(None, [table.sort_by]), fingerprint(rows.columns)]
-    pieces = [of([day]).repartitionByRange(files, *ranges) for day, files in files_needed.items() if files > 1]
-    if small := [day for day, files in files_needed.items() if files == 1]:
+    # The scan position lets a range end inside a run of equal sort values, or of equal rows.
+    ranges = [*filter(None, [table.sort_by]), F.monotonically_increasing_id()]
+    pieces = [of([day]).repartitionByRange(files, *ranges) for day, files in files_wanted.items() if files > 1]
+    if small := [day for day, files in files_wanted.items() if files == 1]:
         pieces.append(of(small).repartition(len(small), *filter(None, [table.partition_by])))
     return table.in_file_order(stack(pieces))
 

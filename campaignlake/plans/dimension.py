@@ -1,30 +1,13 @@
-"""The campaign dimension: keeping it current, and classifying records by it."""
+"""Keeping the stored campaign dimension current."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlake.feeds import Feed
 from campaignlake.operators.dedup import keep_latest
-from campaignlake.operators.joins import lookup
-from campaignlake.sources.inputs import CAMPAIGNS, Inputs
+from campaignlake.sources.inputs import CAMPAIGNS
 from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.storage.merge import merge
 
-# The attributes that records take from their campaign, and what they get without one.
-FALLBACKS = {"campaign_name": "unattributed", "channel_type": "unknown"}
-
-
-def with_campaign(rows: DataFrame, campaigns: DataFrame, campaign_column: str) -> DataFrame:
-    """Add the name and channel type of the campaign whose id is exactly ``campaign_column``."""
-    attributes = campaigns.select(F.col("campaign_id").alias(campaign_column), *FALLBACKS)
-    found = [F.coalesce(name, F.lit(fallback)).alias(name) for name, fallback in FALLBACKS.items()]
-    return lookup(rows, attributes, [campaign_column]).select(*rows.columns, *found)
-
-
-def current_with_campaign(inputs: Inputs, feed: Feed) -> DataFrame:
-    """What silver holds once all of a feed's deliveries are merged, without storing it."""
-    return with_campaign(inputs.current(feed), inputs.campaigns(), feed.campaign_column)
-
 
 def load_campaigns(lake: Lakehouse, campaigns: DataFrame) -> None:
     """Store a full load of the dimension. A repeated id would multiply every record it matches, so it is refused."""

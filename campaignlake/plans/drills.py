@@ -53,7 +53,7 @@ def compact_and_cluster_web_events(
     scatter = F.pmod(F.xxhash64("arrival_no"), F.lit(SMALL_FILES_PER_DAY))
     tasks = SMALL_FILES_PER_DAY * spark.sparkContext.defaultParallelism
     folders = table.write_folders(table.in_file_order(events.repartitionByRange(tasks, scatter, "dt", "arrival_no")))
-    table.publish(table.version(), events.schema, folders, replacing=None, operation="WRITE")
+    table.publish(table.version(), folders, "WRITE", events.schema)
     report = compaction.compact_and_report(table, "event_id", target_file_bytes)
     return report.withColumnRenamed("distinct_ids", "distinct_events")
 
@@ -64,7 +64,7 @@ def weekly_table_maintenance(spark: SparkSession, folder: str) -> DataFrame:
     The result lists every version with its rows, and whether it expired or was exported.
     """
     inputs, lake = Inputs(spark, folder), Lakehouse.scratch(spark)
-    tables = {feed: lake.table(feed.name, partition_by="dt") for feed in FEEDS}
+    tables = {feed: lake.table(feed.name) for feed in FEEDS}
 
     def store_weeks(feed: Feed) -> list[date]:
         rows = inputs.deliveries(feed)

@@ -37,7 +37,7 @@ def run_maintenance(
         base = table.version()
         if base.folders and not compact(table, target_file_bytes, at=now):
             # The table is compact already; its history should still show that it was looked after.
-            table.publish(base, table.stored_schema(), [], replacing=(), operation=COMPACTION, at=now)
+            table.publish(base, base.folders, COMPACTION, at=now)
 
     side_by_side(lake.spark, optimize, tables)
     commits = materialize(stack(map(_readable_versions, tables)))

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignlake.enrichment import FALLBACKS
 from campaignlake.feeds import ADS, CRM, EMAIL, FEEDS, WEB, Feed, per_feed
 from campaignlake.functions.dates import Days
 from campaignlake.functions.numbers import total
@@ -127,7 +128,7 @@ def daily_master_run(spark: SparkSession, folder: str) -> DataFrame:
 def gold_campaign_roi_daily(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
     """Store spend, won revenue, return on spend, cost per acquisition and click rate; by default for all days."""
     inputs = Inputs(spark, folder)
-    records = [dimension.current_with_campaign(inputs, ADS), inputs.current(CRM)]
+    records = [inputs.enriched(ADS), inputs.current(CRM)]
     return gold.CAMPAIGN_ROI.store(Lakehouse.scratch(spark), records, days).read()
 
 
@@ -138,7 +139,7 @@ def gold_funnel_by_stage(spark: SparkSession, folder: str, days: Days | None = N
 
 def gold_channel_attribution(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
     """Store visitors, sessions, goals and conversion rate per channel type; by default for all days."""
-    events = dimension.current_with_campaign(Inputs(spark, folder), WEB)
+    events = Inputs(spark, folder).enriched(WEB)
     return gold.CHANNELS.store(Lakehouse.scratch(spark), [events], days).read()
 
 
@@ -147,12 +148,13 @@ def gold_email_engagement(spark: SparkSession, folder: str, days: Days | None =
     return gold.EMAIL_ENGAGEMENT.store(Lakehouse.scratch(spark), [Inputs(spark, folder).current(EMAIL)], days).read()
 
 
-def gold_marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Build silver, rebuild all four marts from it for every event date, and return one row of totals per day."""
+def gold_marts_refresh(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
+    """Build silver, rebuild all four marts from it, by default for all days, and return each day's totals."""
     inputs, lake = Inputs(spark, folder), Lakehouse.scratch(spark)
     side_by_side(spark, lambda feed: _merge_deliveries(inputs, lake, feed), FEEDS)
-    if days := {day for feed in FEEDS for day in lake.silver(feed).partitions()}:
-        gold.refresh_marts(lake, days)
+    stored_days = {day for feed in FEEDS for day in lake.silver(feed).partitions()}
+    if days is not None or stored_days:
+        gold.refresh_marts(lake, stored_days if days is None else days)
 
     def of(mart: gold.Mart, figure: str) -> Column:
         return total(F.when(F.col("mart") == mart.name, F.col(figure)))
@@ -217,4 +219,4 @@ def _silver_from_deliveries(inputs: Inputs, feed: Feed) -> DataFrame:
     (newest,) = inputs.deliveries(feed).agg(F.max("dt")).first()
     _merge_deliveries(inputs, lake, feed, F.col("dt") < F.lit(newest))
     _merge_deliveries(inputs, lake, feed, F.col("dt") == F.lit(newest))
-    return lake.silver(feed).read().select(*feed.fields, "_ingest_date", *dimension.FALLBACKS)
+    return lake.silver(feed).read().select(*feed.fields, "_ingest_date", *FALLBACKS)

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.enrichment import FALLBACKS, with_campaign
 from campaignlake.feeds import Feed
 from campaignlake.functions.dates import Days, run_days
 from campaignlake.operators.dedup import keep_latest
 from campaignlake.plans.bronze import POSITION
-from campaignlake.plans.dimension import FALLBACKS, with_campaign
 from campaignlake.quality.rules import NotNull
 from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.storage.merge import holding_keys_of, merge, partitions_of

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from campaignlake.enrichment import with_campaign
 from campaignlake.feeds import Feed
 from campaignlake.operators.dedup import keep_latest
 from campaignlake.schemas import DATE, DOUBLE, INT, LONG, TEXT, TEXT_LIST, TIMESTAMP, schema_of
@@ -85,6 +86,10 @@ class Inputs:
         """The last complete delivery of each natural key: what silver holds once all are merged."""
         return keep_latest(self.complete(feed), feed.key, ARRIVAL_ORDER)
 
+    def enriched(self, feed: Feed) -> DataFrame:
+        """The current records with their campaign's name and channel type."""
+        return with_campaign(self.current(feed), self.campaigns(), feed.campaign_column)
+
     def lines(self, feed: Feed | None = None) -> DataFrame:
         """Raw files that have not been landed yet, one row per line; by default those of all sources."""
         lines = self._read("landing_lines", LINES)

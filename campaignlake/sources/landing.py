@@ -33,6 +33,12 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
 
 
+def read_lines(spark: SparkSession, root: str, source_name: str, days: Sequence[date]) -> DataFrame:
+    """The files under ``<root>/<source_name>/dt=<date>`` as rows of lines, for example to copy them to landing."""
+    scanned = materialize(scan_days(spark, f"{root}/{source_name}", days))
+    return number_lines(scanned).withColumn("source_name", F.lit(source_name))
+
+
 def scan_days(spark: SparkSession, folder: str, days: Sequence[date]) -> DataFrame:
     """The lines landed for the given days, as ``SCANNED``. A day without a folder has none."""
     present = set(subfolders(spark, folder))

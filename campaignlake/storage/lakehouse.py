@@ -1,10 +1,12 @@
 """The tables of one lakehouse: their names, schemas and layout under a root folder."""
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import SparkSession
 
 from campaignlake.feeds import Feed
+from campaignlake.operators.joins import stack
 from campaignlake.schemas import DATE, LONG, TEXT, TIMESTAMP, schema_of
 from campaignlake.sources.inputs import CAMPAIGNS
 from campaignlake.storage.files import subfolders
@@ -25,7 +27,7 @@ class Lakehouse:
     root: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lakehouse":
+    def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty lakehouse in the session's shared checkpoint folder."""
         return cls(spark, scratch_folder(spark, "lakehouse"))
 
@@ -81,3 +83,11 @@ class Lakehouse:
             for table, state in states
             if state.schema
         ]
+
+    def create_views(self) -> None:
+        """Make each stored table a temporary view ``<layer>_<name>`` for SQL, and all commits ``table_history``."""
+        tables = self.stored_tables()
+        for table in tables:
+            table.read().createOrReplaceTempView(table.name.replace(".", "_"))
+        if tables:
+            stack(table.history() for table in tables).createOrReplaceTempView("table_history")

@@ -149,10 +149,10 @@ class Table:
         """
         base = base or self.version()
         folders = self.write_folders(self._arranged(rows))
-        strays = {partition_of(folder) for folder in folders} - set(partitions) if partitions is not None else ()
-        if strays:
+        if partitions is not None and (strays := set(map(partition_of, folders)) - set(partitions)):
             raise ValueError(f"rows for {self.name} lie outside the partitions being replaced: {strays}")
-        self.publish(base, rows.schema, folders, replacing=partitions, operation=operation, marks=marks)
+        kept = [] if partitions is None else [old for old in base.folders if partition_of(old) not in partitions]
+        self.publish(base, kept + folders, operation, rows.schema, marks)
 
     def in_file_order(self, rows: DataFrame) -> DataFrame:
         order = list(filter(None, [self.partition_by, self.sort_by]))
@@ -182,23 +182,20 @@ class Table:
     def publish(
         self,
         base: Version,
-        schema: StructType,
         folders: list[str],
-        *,
-        replacing: Partitions | None,
         operation: str,
+        schema: StructType | None = None,
         marks: Mapping[str, int] | None = None,
         at: datetime | None = None,
     ) -> None:
-        """Add the version after ``base``, in which ``folders`` take the place of the replaced partitions."""
-        kept = [] if replacing is None else [old for old in base.folders if partition_of(old) not in replacing]
+        """Add the version after ``base``, made up of ``folders``. The first version fixes the schema."""
         successor = Version(
             version=base.version + 1,
             committed_at=(at or datetime.now(UTC)).isoformat(),
             operation=operation,
             user_name=self.spark.sparkContext.sparkUser(),
             input_tables=list(self.inputs),
-            folders=kept + folders,
+            folders=folders,
             marks={**base.marks, **(marks or {})},
             schema=base.schema or (self.schema or schema).toNullable().jsonValue(),
             partition_by=self.partition_by,
@@ -236,8 +233,9 @@ class Table:
     def _publish_beside(self, schema: StructType, folders: list[str], at: datetime | None = None) -> None:
         """New rows conflict with no other change, so if another writer is faster, go after it."""
         while True:
+            base = self.version()
             with suppress(ConcurrentWriteError):
-                return self.publish(self.version(), schema, folders, replacing=(), operation="WRITE", at=at)
+                return self.publish(base, base.folders + folders, "WRITE", schema, at=at)
 
     def _schema(self, state: Version) -> StructType | None:
         return StructType.fromJson(state.schema) if state.schema else self.schema

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignlake.enrichment import FALLBACKS
 from campaignlake.feeds import CRM, EMAIL, WEB, Feed
 from campaignlake.plans import dimension
 from campaignlake.sources.inputs import Inputs
@@ -28,7 +29,7 @@ def stream_email_file_ingest(spark: SparkSession, folder: str, resume_on: date =
     for part in (F.col("dt") < resume_on, F.col("dt") >= resume_on):
         land_lines(inputs.lines(EMAIL).where(part), lake.landing(EMAIL))
         silver = jobs.ingest_files(lake, EMAIL)
-    return silver.select(*EMAIL.fields, "_ingest_date", *dimension.FALLBACKS)
+    return silver.select(*EMAIL.fields, "_ingest_date", *FALLBACKS)
 
 
 def stream_web_dedup(spark: SparkSession, folder: str, resume_on: date = RESUME_ON) -> DataFrame:

@@ -11,6 +11,9 @@ from campaignlake.sources.inputs import CAMPAIGNS
 from campaignlake.storage.lakehouse import Lakehouse
 from tests.awkward import awkward_tables, write_tables
 
+# The tests run thousands of tiny jobs, for which compiling quickly matters more than compiling well.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -20,7 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": QUICK_START,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

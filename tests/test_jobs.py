@@ -14,6 +14,7 @@ from campaignlake.operators.joins import stack
 from campaignlake.plans import backfill, bronze, gold, ingest, silver
 from campaignlake.schemas import small_frame
 from campaignlake.sources.inputs import CONTROL
+from campaignlake.storage.lakehouse import Lakehouse
 from tests.builders import EMAIL_HEADER, Interrupted, at, day, deliveries, hit, interrupt, land
 from tests.comparison import assert_same_rows, rows_of, values_of
 
@@ -122,6 +123,16 @@ def test_the_command_line_runs_a_lakehouse_that_knows_its_own_lineage(empty_lake
     ]
 
 
+def test_raw_files_are_copied_ingested_and_open_to_sql(lake, tmp_path, capsys):
+    sender = Lakehouse(lake.spark, str(tmp_path / "sender"))
+    land(sender, WEB, day(1), "nested/a.json", [hit("1", page_url="/old"), hit("1", page_url="/new")])
+    arguments = ["ingest", WEB.name, "--date", "2025-03-01", "--raw", sender.folder("landing"), "--lake", lake.root]
+    cli.main(arguments, lake.spark)
+    statement = f"SELECT concat_ws(' ', page_url, _source_file, _source_row) FROM silver_{WEB.name}"
+    cli.main(["sql", statement, "--lake", lake.root], lake.spark)
+    assert "/new nested/a.json 2" in capsys.readouterr().out
+
+
 def test_the_command_line_writes_a_query_result(spark, awkward_dir, tmp_path):
     cli.main(["query", "lead_cohort_funnel", "--inputs", awkward_dir, "--output", str(tmp_path / "out")], spark)
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from campaignlake.enrichment import FALLBACKS, with_campaign
 from campaignlake.feeds import ADS, CRM, WEB
 from campaignlake.governance.metrics import alerts, run_metrics
 from campaignlake.plans import bronze, dimension, gold, silver
@@ -73,6 +74,11 @@ def test_the_last_delivery_replaces_the_whole_silver_row(lake, order):
     ]
 
 
+def test_a_source_without_a_campaign_column_is_unattributed(lake):
+    enriched = with_campaign(lake.spark.range(1), lake.campaigns.read(), "campaign_id")
+    assert values_of(enriched, "id", *FALLBACKS) == [(0, "unattributed", "unknown")]
+
+
 def test_a_dimension_with_a_repeated_id_is_refused(empty_lake):
     with pytest.raises(ValueError, match="unique"):
         dimension.load_campaigns(empty_lake, small_frame(empty_lake.spark, [{"campaign_id": "a"}] * 2, CAMPAIGNS))
@@ -90,7 +96,7 @@ def test_campaign_edits_reach_silver_and_gold(lake):
     assert values_of(lake.campaigns.read(), "campaign_id", "campaign_name") == [("search", None), ("social", "Social")]
 
     assert values_of(silver.reenrich(lake, WEB), "event_id", "new_campaign_name") == [("1", "unattributed")]
-    assert_same_rows(rows_of(table.read().drop(*dimension.FALLBACKS)), rows_of(before.drop(*dimension.FALLBACKS)))
+    assert_same_rows(rows_of(table.read().drop(*FALLBACKS)), rows_of(before.drop(*FALLBACKS)))
     assert table.read([day(2)]).inputFiles() == other_day
     assert silver.reenrich(lake, WEB).isEmpty()
     gold.refresh_stale_days(lake, [gold.CHANNELS])

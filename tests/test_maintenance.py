@@ -34,7 +34,8 @@ def fragmented(empty_lake) -> Table:
 
 
 def test_compaction_clusters_files_and_changes_no_row(fragmented):
-    before, target = rows_of(fragmented.read()), compaction.layouts(fragmented)[day(1)].size // 3 + 1
+    before = rows_of(fragmented.read())
+    target = sum(folder.size for folder in compaction.layout(fragmented)[day(1)]) // 3 + 1
     report = compaction.compact_and_report(fragmented, "id", target)
     files = values_of(report, "dt", "row_count", "files_before", "files_after")
     assert files == [(None, 4, 4, 1), (day(1), 12000, 4, 3), (day(2), 8, 4, 1)]
@@ -52,6 +53,16 @@ def test_a_compact_table_is_left_alone(fragmented):
     assert not compaction.compact(fragmented)
 
 
+def test_an_unpartitioned_table_keeps_its_large_files(empty_lake):
+    table = empty_lake.table("governance.log")
+    for size in (50_000, 1, 1):
+        table.append(empty_lake.spark.range(0, size, 1, 1))
+    large = set(table.read(version=0).inputFiles())
+    assert compaction.compact(table, target_file_bytes=20_000)
+    assert len(set(table.read().inputFiles()) ^ large) == 1
+    assert table.read().count() == 50_002
+
+
 def test_a_stopped_or_faulty_compaction_loses_nothing(fragmented, monkeypatch):
     before = fragmented.version()
     with monkeypatch.context() as patch, pytest.raises(Interrupted):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from campaignlake.analytics import queries
 from campaignlake.feeds import WEB
 from campaignlake.operators.joins import lookup
-from campaignlake.plans.dimension import current_with_campaign
 from campaignlake.sources.inputs import Inputs
 from campaignlake.storage.scratch import materialize, shared_folder
 
@@ -45,9 +44,9 @@ def test_copies_are_dropped_before_the_shuffle(spark, awkward_dir, capsys):
 
 def test_the_dimension_is_broadcast_only_while_it_is_small(spark, awkward_dir, configure, capsys):
     inputs = Inputs(spark, awkward_dir)
-    assert "BroadcastHashJoin" in final_plan(current_with_campaign(inputs, WEB), capsys)
+    assert "BroadcastHashJoin" in final_plan(inputs.enriched(WEB), capsys)
     configure(NO_BROADCAST)
-    assert "Broadcast" not in final_plan(current_with_campaign(inputs, WEB), capsys)
+    assert "Broadcast" not in final_plan(inputs.enriched(WEB), capsys)
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir, capsys):
