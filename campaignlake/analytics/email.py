@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from campaignlake.functions.dates import HOUR, WEEK, elapsed, micros, micros_between, period_number, utc_date
 from campaignlake.operators.joins import lookup
+from campaignlake.storage.scratch import materialize
 
 _REACTIONS = {"open": "opened", "click": "clicked", "bounce": "bounced", "unsubscribe": "unsubscribed"}
 
@@ -51,12 +52,14 @@ def send_cohorts(email: DataFrame, within: timedelta = WEEK) -> DataFrame:
 
 def sends_after_unsubscribe(email: DataFrame) -> DataFrame:
     """The mails sent to someone after they first unsubscribed from any campaign, by event time."""
-    unsubscribed = (
-        email.where(F.col("event_type") == "unsubscribe")
-        .groupBy("visitor_id")
-        .agg(F.min("event_ts").alias("unsubscribed_ts"))
+    kind = F.col("event_type")
+    events = materialize(
+        email.where(kind.isin("send", "unsubscribe")).select(
+            "engagement_id", "visitor_id", "email_campaign_id", "event_type", "event_ts"
+        )
     )
-    sends = email.where(F.col("event_type") == "send").withColumnRenamed("event_ts", "sent_ts")
+    unsubscribed = events.where(kind != "send").groupBy("visitor_id").agg(F.min("event_ts").alias("unsubscribed_ts"))
+    sends = events.where(kind == "send").withColumnRenamed("event_ts", "sent_ts")
     return (
         lookup(sends, unsubscribed, ["visitor_id"], "inner")
         .where(F.col("sent_ts") > F.col("unsubscribed_ts"))

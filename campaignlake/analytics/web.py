@@ -21,7 +21,7 @@ SESSION_GAP = timedelta(minutes=30)
 
 def visits(web: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Number each visitor's visits by inactivity, and give events without a session id that of their visit."""
-    events = web.select("event_id", "visitor_id", "event_ts", "session_id")
+    events = materialize(web.select("event_id", "visitor_id", "event_ts", "session_id"))
     own_id = F.concat_ws("#", "visitor_id", "session_no")
     return number_sessions(events, "visitor_id", "event_ts", "event_id", gap).select(
         "event_id",
@@ -47,10 +47,15 @@ def session_entries(web: DataFrame, columns: Sequence[str]) -> DataFrame:
 def landing_pages(web: DataFrame, campaigns: DataFrame, top: int = 10) -> DataFrame:
     """The pages on which most sessions of each channel type start, and how often those sessions reach a goal."""
     sessions = session_entries(web.withColumn("page", page_path("page_url")), ["page", "utm_campaign_id"])
+    per_campaign = (
+        sessions.where(F.col("page").isNotNull())
+        .groupBy("utm_campaign_id", "page")
+        .agg(F.count("*").alias("sessions"), F.count_if("converted").alias("converted_sessions"))
+    )
     pages = (
-        with_campaign(sessions.where(F.col("page").isNotNull()), campaigns, "utm_campaign_id")
+        with_campaign(per_campaign, campaigns, "utm_campaign_id")
         .groupBy("channel_type", "page")
-        .agg(F.count("*").alias("sessions"), F.count_if("converted").alias("converted_sessions"))
+        .agg(*[F.sum(name).alias(name) for name in ("sessions", "converted_sessions")])
     )
     ranked = top_per_key(pages, ["channel_type"], [F.desc("sessions"), F.asc("page")], top, "page_rank")
     rate = (F.col("converted_sessions") / F.col("sessions")).alias("conversion_rate")
@@ -70,9 +75,9 @@ def retention_cohorts(web: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
     offset = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     return (
-        with_campaign(active, campaigns, "utm_campaign_id")
-        .groupBy("cohort_week", "channel_type", offset)
-        .agg(F.count("*").alias("active_visitors"))
+        with_campaign(active.groupBy("cohort_week", "utm_campaign_id", offset).count(), campaigns, "utm_campaign_id")
+        .groupBy("cohort_week", "channel_type", "week_offset")
+        .agg(F.sum("count").alias("active_visitors"))
         .withColumn("cohort_size", F.max("active_visitors").over(Window.partitionBy("cohort_week", "channel_type")))
         .withColumn("retention", F.col("active_visitors") / F.col("cohort_size"))
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 
 def ascii_upper(text: Column | str) -> Column:
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(_is_ascii(text), F.upper(text)).otherwise(F.translate(text, ascii_lowercase, ascii_uppercase))
 
 
 def ascii_lower(text: Column | str) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(_is_ascii(text), F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def page_path(url: Column | str) -> Column:
@@ -22,3 +22,8 @@ def page_path(url: Column | str) -> Column:
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, in the given order and joined by commas."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
+
+
+def _is_ascii(text: Column | str) -> Column:
+    """Nearly all text is, and for it the built-in case functions are much faster than ``translate``."""
+    return F.octet_length(text) == F.length(text)

@@ -52,8 +52,7 @@ def compact_and_cluster_web_events(
     table = Lakehouse.scratch(spark).table(f"bronze.{WEB.name}", partition_by="dt", sort_by="event_ts")
     scatter = F.pmod(F.xxhash64("arrival_no"), F.lit(SMALL_FILES_PER_DAY))
     tasks = SMALL_FILES_PER_DAY * spark.sparkContext.defaultParallelism
-    folders = table.write_folders(table.in_file_order(events.repartitionByRange(tasks, scatter, "dt", "arrival_no")))
-    table.publish(table.version(), folders, "WRITE", events.schema)
+    table.append(events.repartitionByRange(tasks, scatter, "dt", "arrival_no"), rebalance=False)
     report = compaction.compact_and_report(table, "event_id", target_file_bytes)
     return report.withColumnRenamed("distinct_ids", "distinct_events")
 
@@ -64,14 +63,14 @@ def weekly_table_maintenance(spark: SparkSession, folder: str) -> DataFrame:
     The result lists every version with its rows, and whether it expired or was exported.
     """
     inputs, lake = Inputs(spark, folder), Lakehouse.scratch(spark)
-    tables = {feed: lake.table(feed.name) for feed in FEEDS}
+    tables = {feed: lake.table(feed.name, partition_by="dt") for feed in FEEDS}
 
     def store_weeks(feed: Feed) -> list[date]:
         rows = inputs.deliveries(feed)
         mondays = delivery_days(rows.select(week_start("dt").alias("dt")))
         for monday in mondays:
             week = rows.where((F.col("dt") >= monday) & (F.col("dt") < monday + WEEK))
-            tables[feed].append(week, at=midnight(monday + WEEK))
+            tables[feed].append(week, at=midnight(monday + WEEK), rebalance=False)
         return mondays
 
     commits = [midnight(monday + WEEK) for mondays in side_by_side(spark, store_weeks, FEEDS) for monday in mondays]

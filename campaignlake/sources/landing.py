@@ -75,12 +75,11 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     day = F.regexp_extract(path, _LANDED_PATH, 1).try_cast("date")
     in_file = Window.partitionBy("dt", "file_name").orderBy(F.length("_path"), "_path", "_split")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
-    shifts = (
-        splits.withColumns({"dt": day, "file_name": file_name})
-        .where(F.col("dt").isNotNull())
-        .select("_path", "_split", "dt", "file_name", (lines_before + 1 - F.col("first")).alias("_shift"))
+    shifts = splits.withColumns({"dt": day, "file_name": file_name}).select(
+        "_path", "_split", "dt", "file_name", (lines_before + 1 - F.col("first")).alias("_shift")
     )
-    numbered = scanned.join(materialize(shifts), ["_path", "_split"])
+    # Files outside a day's folder are left out only now; an earlier filter would take every line's path apart.
+    numbered = scanned.join(materialize(shifts).where(F.col("dt").isNotNull()), ["_path", "_split"])
     return numbered.withColumn("line_no", F.col("_seq") + F.col("_shift")).drop("_path", "_split", "_seq", "_shift")
 
 

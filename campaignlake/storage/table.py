@@ -118,9 +118,13 @@ class Table:
         wanted = [folder for folder in state.folders if whole or partition_of(folder) in partitions]
         return self.scan(wanted, schema).select(*schema.names)
 
-    def append(self, rows: DataFrame, at: datetime | None = None) -> None:
-        """Add rows. Several writers may append to the same table at the same time."""
-        self._publish_beside(rows.schema, self.write_folders(self._arranged(rows)), at)
+    def append(self, rows: DataFrame, at: datetime | None = None, rebalance: bool = True) -> None:
+        """Add rows. Several writers may append to the same table at the same time.
+
+        Without ``rebalance`` nothing is shuffled, and each task leaves a file in every partition it has rows for.
+        """
+        arranged = self._arranged(rows) if rebalance else self.in_file_order(rows)
+        self._publish_beside(rows.schema, self.write_folders(arranged), at)
 
     def log(self, entries: Iterable[Mapping]) -> None:
         """Add a few entries to an unpartitioned table with a declared schema.

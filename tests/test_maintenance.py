@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from campaignlake.governance import history
-from campaignlake.plans import compaction
+from campaignlake.plans import compaction, drills
 from campaignlake.plans.maintenance import reclaimable_folders, run_maintenance
 from campaignlake.schemas import DATE, LONG, schema_of, small_frame
+from campaignlake.sql import expected_result
 from campaignlake.storage.table import Table
 from tests.builders import Interrupted, at, day, interrupt
-from tests.comparison import assert_same_rows, rows_of, values_of
+from tests.comparison import assert_same_rows, rows_of, run_sql, values_of
 
 SCHEMA = schema_of(id=LONG, time=LONG, dt=DATE)
 
@@ -102,3 +103,10 @@ def test_maintenance_retires_old_versions_and_keeps_the_rest_readable(empty_lake
     entries = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert sorted(entry["version"] for entry in entries) == [2, 3, 4, 5, 6]
     assert list(entries[0]) == ["table", "version", "timestamp", "operation", "user"]
+
+
+def test_the_compaction_drill_reports_the_rows_it_was_given(spark, awkward_dir):
+    report = drills.compact_and_cluster_web_events(spark, awkward_dir)
+    expected = run_sql(expected_result("campaignlake.plans", "web_deliveries_per_day"), awkward_dir)
+    assert_same_rows(rows_of(report.drop("files_before", "files_after")), expected)
+    assert all(before > after == 1 for before, after in values_of(report, "files_before", "files_after"))
