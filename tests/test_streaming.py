@@ -1,14 +1,18 @@
 """The streaming jobs under late rows, small micro-batches and stops."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from campaignlake.feeds import CRM, EMAIL, WEB
 from campaignlake.plans import bronze, silver
 from campaignlake.storage.table import Table
 from campaignlake.streaming import jobs
 from campaignlake.streaming.inbox import deliver
+from campaignlake.streaming.operators import first_arrivals
 from tests.builders import EMAIL_HEADER, Interrupted, at, day, deliveries, hit, interrupt, land
 from tests.comparison import values_of
 
@@ -34,6 +38,34 @@ def test_the_first_arrival_wins_whatever_the_batch_size(empty_lake, files_per_ba
     ]
 
 
+def test_a_failure_inside_a_micro_batch_loses_and_repeats_nothing(empty_lake, monkeypatch):
+    def failing(*arguments):
+        breaks = F.when(F.col("event_id") == "7", F.raise_error("executor lost")).otherwise(F.col("page_url"))
+        return first_arrivals(*arguments).withColumn("page_url", breaks)
+
+    arrive(empty_lake, WEB, 1, *[hit(str(number % 10)) for number in range(20)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="executor lost"):
+        patch.setattr(jobs, "first_arrivals", failing)
+        jobs.deduplicate_web(empty_lake)
+    assert values_of(jobs.deduplicate_web(empty_lake), "event_id") == list("0123456789")
+
+
+def test_rows_held_at_a_stop_come_out_although_nothing_more_arrives(empty_lake, configure):
+    arrive(empty_lake, WEB, 1, hit("held"))
+    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    jobs.deduplicate_web(empty_lake)
+    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "true"})
+    assert values_of(jobs.deduplicate_web(empty_lake), "event_id") == ["held"]
+
+
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(empty_lake):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    arrive(empty_lake, WEB, 1, hit("a"))
+    jobs.deduplicate_web(empty_lake)
+    assert "RocksDB" in Path(empty_lake.folder("streams", "web_events", "checkpoint", "offsets", "0")).read_text()
+    assert empty_lake.spark.conf.get(provider, None) is None
+
+
 def test_a_stop_between_stream_and_table_loses_and_doubles_no_count(empty_lake, monkeypatch):
     arrive(empty_lake, EMAIL, 1, mail("timely", at(1, 20)))
     jobs.count_email_hourly(empty_lake)
