@@ -2,6 +2,7 @@
 
 import json
 import threading
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,18 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def release_in_order(spark: SparkSession, written: str, folder: str) -> None:
+    """Move the parts that Spark has just ``written`` into ``folder``, dated so that a stream takes them in order."""
+    system, pattern = _locate(spark, f"{written}/part-*")
+    make_folder(spark, folder)
+    parts, moment = [status.getPath() for status in system.globStatus(pattern)], 0
+    for part in sorted(parts, key=lambda path: int(path.getName().split("-")[1])):
+        moment = max(moment + 1, time.time_ns() // 1_000_000)
+        system.setTimes(part, moment, -1)
+        if not system.rename(part, _locate(spark, f"{folder}/{part.getName()}")[1]):
+            raise OSError(f"could not move {part.toString()} to {folder}")
+
+
 class StateLog:
     """A folder of small JSON documents numbered from 0. Each appears whole and is never changed."""
 

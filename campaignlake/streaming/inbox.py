@@ -3,17 +3,23 @@
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from campaignlake.feeds import Feed
-from campaignlake.sources.inputs import delivery_schema
-from campaignlake.storage.files import write_file
+from campaignlake.sources.inputs import ARRIVAL_ORDER, delivery_schema
+from campaignlake.storage.files import release_in_order, write_file
 from campaignlake.storage.lakehouse import Lakehouse
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def deliver(lake: Lakehouse, feed: Feed, deliveries: DataFrame) -> None:
-    """Put deliveries in the feed's inbox. Successive calls must come in the order of arrival."""
-    deliveries.write.mode("append").parquet(_inbox(lake, feed))
+    """Put deliveries in the feed's inbox as files that appear in order of arrival, after those of earlier calls."""
+    staging = lake.folder("inbox", f"staging-{uuid.uuid4().hex}")
+    # The partition id lets a file end inside a run of copies of one row.
+    deliveries.repartitionByRange(*ARRIVAL_ORDER, F.spark_partition_id()).write.parquet(staging)
+    release_in_order(lake.spark, staging, _inbox(lake, feed))
 
 
 def arrivals(lake: Lakehouse, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
@@ -27,9 +33,12 @@ def arrivals(lake: Lakehouse, feed: Feed, files_per_batch: int | None = None) ->
 
 
 def file_reader(lake: Lakehouse, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that takes all waiting files as one micro-batch, or so many at a time, oldest first."""
-    reader = lake.spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    """A reader that takes files oldest first, by default in micro-batches sized to the cluster."""
+    # Left alone, Spark would ignore a file whose time is a week behind the newest one.
+    reader = lake.spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * lake.spark.sparkContext.defaultParallelism)
 
 
 def _inbox(lake: Lakehouse, feed: Feed) -> str:

@@ -91,7 +91,7 @@ def count_email_hourly(lake: Lakehouse, files_per_batch: int | None = None) -> D
 
 def build_sessions(lake: Lakehouse, files_per_batch: int | None = None, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Keep visitors' sessions by inactivity, open ones included. A late event may extend or join stored ones."""
-    table = lake.table("gold.web_sessions", partition_by="week", sort_by="session_start")
+    table = lake.table("silver.web_sessions", partition_by="week", sort_by="session_start")
     week = week_start(utc_date("session_start"))
 
     def join_up(spans: DataFrame) -> DataFrame:
@@ -119,27 +119,27 @@ def build_sessions(lake: Lakehouse, files_per_batch: int | None = None, gap: tim
 
 def track_lead_stages(lake: Lakehouse, files_per_batch: int | None = None) -> DataFrame:
     """Keep one row per lead with its newest stage. An older change that arrives late never moves a lead back."""
-    table = lake.table("gold.lead_current_stage", partition_by="week")
-    recency = ["stage_change_ts", stage_order().alias("stage_order"), *ARRIVAL_ORDER]
-    details = ["campaign_id", "deal_value_usd", "owner_region"]
-    summary = [F.max("newest").alias("newest"), F.min("first_seen_ts").alias("first_seen_ts")]
-    week = week_start(utc_date("newest.stage_change_ts"))
+    table = lake.table("silver.lead_current_stage", partition_by="week")
+    week = week_start(utc_date("stage_change_ts"))
+    state = F.struct("stage", "stage_change_ts", "campaign_id", "deal_value_usd", "owner_region", *ARRIVAL_ORDER)
+    summary = [
+        F.max_by(state, F.struct("stage_change_ts", stage_order(), *ARRIVAL_ORDER)).alias("newest"),
+        F.min("first_seen_ts").alias("first_seen_ts"),
+    ]
+
+    def flat(leads: DataFrame) -> DataFrame:
+        return leads.select("lead_id", "newest.*", "first_seen_ts").withColumn("week", week)
 
     def summarise(leads: DataFrame) -> DataFrame:
-        return leads.groupBy("lead_id").agg(*summary).withColumn("week", week)
+        return flat(leads.groupBy("lead_id").agg(*summary))
 
     def fold(leads: DataFrame, marks: dict[str, int]) -> None:
-        merge(table, leads.withColumn("week", week), summarise, holding_keys_of(leads, ["lead_id"]), marks)
+        merge(table, leads, summarise, holding_keys_of(leads, ["lead_id"]), marks)
 
     complete, _ = NotNull(CRM.required).split(arrivals(lake, CRM, files_per_batch))
-    changes = complete.where(F.col("stage").isin(*LEAD_STAGES)).select(
-        "lead_id",
-        F.struct(*recency, "stage", *details).alias("newest"),
-        F.col("stage_change_ts").alias("first_seen_ts"),
-    )
-    catch_up(lake, "lead_changes", per_batch(changes, ["lead_id"], *summary)).fold_into(table, fold)
-    current = [f"newest.{name}" for name in ("stage", "stage_change_ts", *details)]
-    return table.read().select("lead_id", *current, "first_seen_ts")
+    changes = complete.where(F.col("stage").isin(*LEAD_STAGES)).withColumn("first_seen_ts", F.col("stage_change_ts"))
+    catch_up(lake, "lead_changes", flat(per_batch(changes, ["lead_id"], *summary))).fold_into(table, fold)
+    return table.read().drop(*ARRIVAL_ORDER, "week")
 
 
 def match_clicks_to_goals(lake: Lakehouse, files_per_batch: int | None = None, within: timedelta = DAY) -> DataFrame:

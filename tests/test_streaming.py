@@ -1,5 +1,6 @@
 """The streaming jobs under late rows, small micro-batches and stops."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from tests.comparison import values_of
 
 
 def arrive(lake, feed, number, *rows):
-    deliver(lake, feed, deliveries(lake.spark, feed, list(rows), day(number)).coalesce(1))
+    deliver(lake, feed, deliveries(lake.spark, feed, list(rows), day(number)))
 
 
 def mail(engagement_id: str, event_ts: datetime, event_type: str = "click", **fields) -> dict:
@@ -38,6 +39,14 @@ def test_the_first_arrival_wins_whatever_the_batch_size(empty_lake, files_per_ba
     ]
 
 
+def test_one_large_delivery_may_be_cut_into_many_micro_batches(empty_lake, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"})
+    newest_first = [hit(str(number // 15), arrival_no=number) for number in reversed(range(45))]
+    deliver(empty_lake, WEB, deliveries(empty_lake.spark, WEB, newest_first))
+    assert len(list(Path(empty_lake.folder("inbox", WEB.name)).glob("part-*"))) == 4
+    assert values_of(jobs.deduplicate_web(empty_lake, files_per_batch=1), "arrival_no") == [0, 15, 30]
+
+
 def test_a_failure_inside_a_micro_batch_loses_and_repeats_nothing(empty_lake, monkeypatch):
     def failing(*arguments):
         breaks = F.when(F.col("event_id") == "7", F.raise_error("executor lost")).otherwise(F.col("page_url"))
@@ -121,7 +130,8 @@ def test_files_are_taken_once_across_a_stop_and_beside_the_batch_load(lake, monk
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(silver, "merge_records", interrupt)
         jobs.ingest_files(lake, EMAIL)
-    land(lake, EMAIL, day(1), "b.csv", [EMAIL_HEADER, line(2, "click")])
+    written_long_ago = land(lake, EMAIL, day(1), "b.csv", [EMAIL_HEADER, line(2, "click")])
+    os.utime(written_long_ago, (at(-900).timestamp(),) * 2)
     bronze.load_files(lake, EMAIL, day(1))
 
     assert values_of(jobs.ingest_files(lake, EMAIL), "engagement_id", "event_type", "campaign_name") == [
