@@ -142,8 +142,8 @@ def spend_anomalies(ads: DataFrame, baseline_days: int = 14, least_days: int = 7
         F.stddev_samp("spend_usd").over(baseline).alias("baseline_stddev"),
     )
     z_score = F.try_divide(F.col("spend_usd") - F.col("baseline_mean"), "baseline_stddev")
-    judged = compared.where(F.col("baseline_days") >= least_days).withColumn("z_score", z_score)
-    return judged.where(F.abs("z_score") > limit)
+    scored = compared.where(F.col("baseline_days") >= least_days).withColumn("z_score", z_score)
+    return scored.where(F.abs("z_score") > limit)
 
 
 def response_curves(ads: DataFrame, least_days: int = 10) -> DataFrame:

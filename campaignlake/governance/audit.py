@@ -28,6 +28,7 @@ class Policy:
     time_limit: timedelta
 
 
+# The agreed retries and time limits of each step of the daily run.
 POLICIES = {
     "bronze": Policy(retries=2, pause=timedelta(seconds=60), time_limit=timedelta(hours=1)),
     "silver": Policy(retries=1, pause=timedelta(seconds=60), time_limit=timedelta(hours=1)),

@@ -12,6 +12,7 @@ from campaignlake.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.storage.table import COMPACTION
 
+# How long compliance needs old versions kept, and how many commits per table auditors receive.
 RETENTION = timedelta(hours=720)
 EXPORTED_VERSIONS = 5
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from campaignlake.operators.graph import shortest_hops
 from campaignlake.operators.joins import lookup
 
+# The note that auditors search for to find tables without recorded inputs.
 UNDOCUMENTED = "lineage not documented - flag for governance review"
 
 

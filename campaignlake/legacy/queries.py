@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import CRM
-from campaignlake.functions.dates import instant, utc_date
+from campaignlake.functions.dates import Days, instant, utc_date
 from campaignlake.legacy import codes, loads, reconcile
 from campaignlake.legacy.pull import BEGINNING, HighWaterMark, pulled_changes
 from campaignlake.operators.joins import stack
-from campaignlake.sources.inputs import Inputs, delivery_days
+from campaignlake.sources.inputs import Inputs, days_to_load
 from campaignlake.storage.lakehouse import Lakehouse
 
 # The changes before this moment form the first run or batch, the others the second.
@@ -56,11 +56,11 @@ def legacy_cdc_apply(spark: SparkSession, folder: str, split_at: datetime = SPLI
     return loads.mirrored_records(lake)
 
 
-def legacy_crm_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy every day's changes into the bronze CRM table, and show where each row went."""
+def legacy_crm_to_bronze(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
+    """Copy changes, by default every day's, into the bronze CRM table, and show where each row went."""
     source, lake = Inputs(spark, folder).legacy_crm(), Lakehouse.scratch(spark)
-    if days := delivery_days(source.select(utc_date("last_updated_dt").alias("dt")).dropna()):
-        loads.copy_to_bronze(lake, source, days)
+    if chosen := days_to_load(source.select(utc_date("last_updated_dt").alias("dt")).dropna(), days):
+        loads.copy_to_bronze(lake, source, chosen)
     routes = {"bronze": lake.bronze(CRM), "quarantine": lake.quarantine(CRM)}
     row_id = F.col("_source_row").alias("row_id")
     return stack(

@@ -18,13 +18,13 @@ def lead_win_scoring(spark: SparkSession, folder: str, score_from: datetime = SC
 
 
 def session_goal_propensity(spark: SparkSession, folder: str, score_from: datetime = SCORE_FROM) -> DataFrame:
-    """The chance, judged from its first hit, that each session from ``score_from`` on reaches a goal."""
+    """The chance, estimated from its first hit, that each session from ``score_from`` on reaches a goal."""
     inputs = Inputs(spark, folder)
     return propensity.session_goals(inputs.current(WEB), inputs.campaigns(), score_from)
 
 
 def email_open_propensity(spark: SparkSession, folder: str, score_from: datetime = SCORE_FROM) -> DataFrame:
-    """The chance, judged from its recipient's past, that each mail sent from ``score_from`` on is opened."""
+    """The chance, estimated from its recipient's past, that each mail sent from ``score_from`` on is opened."""
     return propensity.email_opens(Inputs(spark, folder).current(EMAIL), score_from - propensity.OPENED_WITHIN)
 
 

@@ -3,12 +3,18 @@
 Each pass is written to the shared checkpoint folder, so a lost executor costs one pass at most.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.functions.numbers import total
 from campaignlake.operators.joins import lookup
 from campaignlake.storage.scratch import materialize
 
+# How many times larger than the paths known so far a pass's join may be before it takes shorter strides.
+JOIN_GROWTH = 8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For two-column undirected links: (node, component), the component being its least node.
@@ -28,16 +34,41 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     """For two-column directed edges: (source, target, hops) for all different nodes joined by a path.
 
     Once all paths of up to n steps are known, each longer shortest path of up to 2n steps is one
-    of exactly n followed by a known one, so every pass doubles the depth that is covered.
+    of exactly n followed by a known one, so a pass can double the depth that is covered.
     """
     steps = edges.toDF("source", "target").where(F.col("source") != F.col("target")).distinct()
     known, depth = materialize(steps.withColumn("hops", F.lit(1))), 1
-    while not (longest := known.where(F.col("hops") == depth)).isEmpty():
-        onward = known.select(F.col("source").alias("via"), "target", (F.col("hops") + depth).alias("hops"))
-        extended = lookup(longest.select("source", F.col("target").alias("via")), onward, ["via"], "inner")
-        paths = known.unionByName(extended.drop("via").where(F.col("source") != F.col("target")))
-        known, depth = materialize(paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))), depth * 2
-    return known
+    while True:
+        longest = known.where(F.col("hops") == depth).select("source", F.col("target").alias("via"))
+        onward = known.withColumnRenamed("source", "via")
+        stride = min(_affordable_stride(longest, onward), depth)
+        if not stride:
+            return known
+        extended = lookup(longest, onward.where(F.col("hops") <= stride), ["via"], "inner")
+        longer = extended.select("source", "target", (F.col("hops") + depth).alias("hops"))
+        paths = known.unionByName(longer.where(F.col("source") != F.col("target")))
+        known = materialize(paths.groupBy("source", "target").agg(F.min("hops").alias("hops")))
+        depth += stride
+
+
+def _affordable_stride(longest: DataFrame, onward: DataFrame) -> int:
+    """By how many steps to extend the longest paths; 0 if none can be extended.
+
+    In a chain doubling is cheap. In a densely linked graph it would find each pair over very many
+    routes, so the stride is the largest power of two whose join stays in proportion to what is known.
+    """
+    routes = (
+        onward.groupBy("via", F.ceil(F.log2("hops")).alias("power"))
+        .agg(F.count("*").alias("leaving"))
+        .join(longest.groupBy("via").agg(F.count("*").alias("arriving")), "via", "left")
+        .groupBy("power")
+        .agg(F.sum("leaving").alias("known"), total(F.col("leaving") * F.col("arriving")).alias("joined"))
+    )
+    sizes = sorted(routes.collect())
+    budget = JOIN_GROWTH * sum(size.known for size in sizes)
+    joined = list(accumulate(size.joined for size in sizes))
+    affordable = [2**size.power for size, rows in zip(sizes, joined, strict=True) if rows <= budget]
+    return max(affordable, default=1) if any(joined) else 0
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from campaignlake.functions.numbers import total
 from campaignlake.operators.changes import compare_by_key, row_difference
 from campaignlake.plans import bronze, dimension, gold, ingest, load_reports, silver
 from campaignlake.session import side_by_side
-from campaignlake.sources.inputs import CAMPAIGNS, Inputs, delivery_days
+from campaignlake.sources.inputs import CAMPAIGNS, Inputs, days_to_load, delivery_days
 from campaignlake.sources.landing import land_lines
 from campaignlake.storage.lakehouse import Lakehouse
 
@@ -103,25 +103,25 @@ def silver_reenrich_after_dim_change(spark: SparkSession, folder: str) -> DataFr
     return silver.reenrich(lake, WEB)
 
 
-def source_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+def source_ingest_job(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
     """Take each feed's files through landing, bronze and silver, and count where every day's lines ended up."""
     inputs = Inputs(spark, folder)
     lake = _lakehouse_with_campaigns(inputs)
 
-    def ingest_all_days(feed: Feed) -> None:
-        if days := delivery_days(inputs.lines(feed)):
-            ingest.ingest_source(lake, feed.name, days, feed.file_format, inputs.lines())
+    def ingest_feed(feed: Feed) -> None:
+        if chosen := days_to_load(inputs.lines(feed), days):
+            ingest.ingest_source(lake, feed.name, chosen, feed.file_format, inputs.lines())
 
-    side_by_side(spark, ingest_all_days, FEEDS)
+    side_by_side(spark, ingest_feed, FEEDS)
     return per_feed(lambda feed: load_reports.stored_rows(lake, feed))
 
 
-def daily_master_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Do the daily run for every day that has files, and return the control totals of the stored marts."""
+def daily_master_run(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
+    """Do the daily run, by default for every day that has files, and return the stored marts' control totals."""
     inputs = Inputs(spark, folder)
     lake = _lakehouse_with_campaigns(inputs)
-    if days := delivery_days(inputs.lines()):
-        ingest.run_daily(lake, days, inputs.control(), inputs.lines())
+    if chosen := days_to_load(inputs.lines(), days):
+        ingest.run_daily(lake, chosen, inputs.control(), inputs.lines())
     return gold.control_totals(lake)
 
 

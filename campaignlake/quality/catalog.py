@@ -19,6 +19,7 @@ type Catalog = Mapping[str, Sequence[Rule]]
 
 CAMPAIGN_TABLE = "dim_campaign"
 
+# The agreed bounds on daily spend, freshness and codes, and which rules apply to which feed.
 SPEND_IN_RANGE = InRange("spend_usd", min=0, max=1_000_000)
 WEB_IS_FRESH = Fresh("event_ts", max_lag_hours=3)
 STAGE_IS_KNOWN = AllowedValues("stage", LEAD_STAGES)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from campaignlake.enrichment import with_campaign
 from campaignlake.feeds import Feed
+from campaignlake.functions.dates import Days, run_days
 from campaignlake.operators.dedup import keep_latest
 from campaignlake.schemas import DATE, DOUBLE, INT, LONG, TEXT, TEXT_LIST, TIMESTAMP, schema_of
 
@@ -67,6 +68,11 @@ def delivery_days(rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.select("dt").distinct().collect())
 
 
+def days_to_load(rows: DataFrame, days: Days | None) -> list[date]:
+    """The days that a caller asked for, or else all that ``rows`` were delivered on."""
+    return delivery_days(rows) if days is None else run_days(days)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The input tables in ``folder``, each stored as ``<table name>.parquet``."""

@@ -127,8 +127,18 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert values_of(connected_components(pairs(spark, links)), "node", "component") == expected
 
 
-def test_shortest_hops_equal_breadth_first_search(spark):
-    edges = [*pairwise(range(20)), (19, 12), (2, 9), (9, 9), (30, 5), (30, 5)]
+def wide_layers(layers: int, width: int) -> list[tuple[int, int]]:
+    """A graph in which each pair is joined by very many routes, so that doubling would be wasteful."""
+    nodes = range(layers * width)
+    return [(a, b) for a in nodes for b in nodes if b // width == a // width + 1]
+
+
+@pytest.mark.parametrize(
+    "edges",
+    [[*pairwise(range(20)), (19, 12), (2, 9), (9, 9), (30, 5), (30, 5)], wide_layers(layers=7, width=30)],
+    ids=["chain with a cycle", "dense"],
+)
+def test_shortest_hops_equal_breadth_first_search(spark, edges):
     expected = []
     for source in {a for a, _ in edges}:
         seen, frontier, hops = {source}, {source}, 0
