@@ -1,4 +1,4 @@
-"""Graph traversals whose number of passes grows with the logarithm of the longest chain.
+"""Graph traversals that need far fewer passes than their longest chain has links.
 
 Each pass is written to the shared checkpoint folder, so a lost executor costs one pass at most.
 """

@@ -5,6 +5,7 @@ import threading
 import time
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _PUBLISHING = threading.Lock()
@@ -14,14 +15,15 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer got there first. Nothing was changed, and the job can be run again."""
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's subfolders; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location) if status.isDirectory())
@@ -29,19 +31,19 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 def measure_folder(spark: SparkSession, folder: str) -> tuple[int, int]:
     """The number of data files in a folder, and their bytes."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     summary = system.getContentSummary(location)
     return summary.getFileCount() - system.exists(location.suffix("/_SUCCESS")), summary.getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that does not exist yet."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(content)
@@ -51,13 +53,13 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 def release_in_order(spark: SparkSession, written: str, folder: str) -> None:
     """Move the parts that Spark has just ``written`` into ``folder``, dated so that a stream takes them in order."""
-    system, pattern = _locate(spark, f"{written}/part-*")
+    system, pattern = locate(spark, f"{written}/part-*")
     make_folder(spark, folder)
     parts, moment = [status.getPath() for status in system.globStatus(pattern)], 0
     for part in sorted(parts, key=lambda path: int(path.getName().split("-")[1])):
         moment = max(moment + 1, time.time_ns() // 1_000_000)
         system.setTimes(part, moment, -1)
-        if not system.rename(part, _locate(spark, f"{folder}/{part.getName()}")[1]):
+        if not system.rename(part, locate(spark, f"{folder}/{part.getName()}")[1]):
             raise OSError(f"could not move {part.toString()} to {folder}")
 
 
@@ -69,12 +71,12 @@ class StateLog:
         self.folder = folder
 
     def __len__(self) -> int:
-        system, pattern = _locate(self.spark, f"{self.folder}/[0-9]*.json")
+        system, pattern = locate(self.spark, f"{self.folder}/[0-9]*.json")
         entries = system.globStatus(pattern)
         return int(entries[-1].getPath().getName().removesuffix(".json")) + 1 if entries else 0
 
     def get(self, number: int) -> dict:
-        system, location = _locate(self.spark, self._path(number))
+        system, location = locate(self.spark, self._path(number))
         if not system.exists(location):
             raise LookupError(f"{self.folder} has no entry {number}")
         stream = system.open(location)
@@ -89,8 +91,8 @@ class StateLog:
 
     def add(self, document: dict, number: int | None = None) -> None:
         """Store the next document. With ``number``, fail unless that number is still free."""
-        system, target = _locate(self.spark, self._path(len(self) if number is None else number))
-        _, draft = _locate(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
+        system, target = locate(self.spark, self._path(len(self) if number is None else number))
+        _, draft = locate(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
         write_file(self.spark, draft.toString(), json.dumps(document).encode())
         with _PUBLISHING:
             published = not system.exists(target) and system.rename(draft, target)

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignlake.session import is_local
+from campaignlake.storage.files import locate
 
 
 @functools.cache
@@ -33,9 +34,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` once and read them back.
 
     This cuts the lineage, lets several readers share the work with column pruning, and gives
-    Spark the true size on which to base its choice between a broadcast and a shuffle.
+    Spark the true size on which to base its choice between a broadcast and a shuffle. The folder,
+    which is made here under a new name, is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
+    system, location = locate(spark, folder)
+    system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
