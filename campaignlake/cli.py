@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from campaignlake.feeds import FEEDS, FEEDS_BY_NAME, feed_named
-from campaignlake.functions.dates import day_range
-from campaignlake.legacy.loads import copy_to_bronze
+from campaignlake.functions.dates import day_range, midnight
+from campaignlake.legacy import loads
+from campaignlake.legacy.pull import HighWaterMark
 from campaignlake.plans import dimension, gold, ingest, maintenance, silver
 from campaignlake.quality import catalog
 from campaignlake.session import build_session
@@ -21,7 +22,7 @@ from campaignlake.sources import inputs
 from campaignlake.sources.database import read_database_table
 from campaignlake.sources.landing import read_lines
 from campaignlake.storage.lakehouse import Lakehouse
-from campaignlake.streaming.jobs import ingest_files
+from campaignlake.streaming import jobs
 
 QUERY_MODULES = (
     "plans.queries",
@@ -33,6 +34,14 @@ QUERY_MODULES = (
     "streaming.queries",
     "models.queries",
 )
+STREAM_JOBS = {
+    "web-events": jobs.deduplicate_web,
+    "web-sessions": jobs.build_sessions,
+    "lead-validation": lambda lake: jobs.validate_leads(lake, lake.campaigns.read()),
+    "lead-stages": jobs.track_lead_stages,
+    "email-counts": jobs.count_email_hourly,
+    "clicks-to-goals": jobs.match_clicks_to_goals,
+}
 
 _TABLE_HELP = "Parquet, or JSON lines or CSV if the path ends in .json or .csv"
 
@@ -79,9 +88,12 @@ def _parser() -> ArgumentParser:
     command("gold", _gold, dated=True)
     command("check", _check, dated=True).add_argument("--rules", help="JSON or YAML catalog; by default the built-in")
     command("arrivals", _arrivals).add_argument("source", choices=FEEDS_BY_NAME)
-    legacy = command("legacy-copy", _legacy_copy, dated=True)
-    legacy.add_argument("table", help=f"a database table with --connection; else a path: {_TABLE_HELP}")
-    legacy.add_argument("--connection", help="JSON file of JDBC options, such as url, user and password")
+    command("stream", _stream).add_argument("job", choices=STREAM_JOBS)
+    copy, load = command("legacy-copy", _legacy_copy, dated=True), command("legacy-load", _legacy_load)
+    load.add_argument("--since", type=date.fromisoformat, help="first set the mark to this day; needed once")
+    for legacy in (copy, load):
+        legacy.add_argument("table", help=f"a database table with --connection; else a path: {_TABLE_HELP}")
+        legacy.add_argument("--connection", help="JSON file of JDBC options, such as url, user and password")
     command("maintain", _maintain)
     query = command("query", _query, on_lake=False)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
@@ -131,23 +143,32 @@ def _check(lake: Lakehouse, options: Namespace) -> None:
 
 def _arrivals(lake: Lakehouse, options: Namespace) -> None:
     """Ingest the files of one source that have landed since the last call."""
-    ingest_files(lake, feed_named(options.source))
+    jobs.ingest_files(lake, feed_named(options.source))
+
+
+def _stream(lake: Lakehouse, options: Namespace) -> None:
+    """Let a streaming job catch up with its feeds' inboxes."""
+    STREAM_JOBS[options.job](lake)
 
 
 def _legacy_copy(lake: Lakehouse, options: Namespace) -> None:
     """Copy the legacy CRM's changes of some days into bronze."""
-    if options.connection:
-        connection = json.loads(Path(options.connection).read_text(encoding="utf-8"))
-        source = read_database_table(lake.spark, connection, options.table, inputs.LEGACY_CRM, "row_id")
-    else:
-        source = _read(lake, options.table, inputs.LEGACY_CRM)
-    copy_to_bronze(lake, source, _days(options))
+    loads.copy_to_bronze(lake, _legacy_source(lake, options), _days(options))
+
+
+def _legacy_load(lake: Lakehouse, options: Namespace) -> None:
+    """Load the legacy CRM's changes since the stored mark into the stage history."""
+    if options.since:
+        HighWaterMark(lake, loads.WAREHOUSE_JOB).set(midnight(options.since))
+    loads.load_warehouse(lake, _legacy_source(lake, options), lake.campaigns.read())
 
 
 def _maintain(lake: Lakehouse, _: Namespace) -> None:
-    """Compact all tables, retire old versions, export history, and print the folders that may be deleted."""
+    """Check keys, compact, retire old versions, export history, and print the folders that may be deleted."""
+    now = datetime.now(UTC)
+    catalog.check_constraints(lake, now.date())
     tables = lake.stored_tables()
-    maintenance.run_maintenance(lake, tables, datetime.now(UTC))
+    maintenance.run_maintenance(lake, tables, now)
     for table in tables:
         for folder in maintenance.reclaimable_folders(table):
             print(folder)
@@ -175,6 +196,13 @@ def _days(options: Namespace) -> list[date]:
     return day_range(options.date, options.through or options.date)
 
 
+def _legacy_source(lake: Lakehouse, options: Namespace) -> DataFrame:
+    if not options.connection:
+        return _read(lake, options.table, inputs.LEGACY_CRM)
+    connection = json.loads(Path(options.connection).read_text(encoding="utf-8"))
+    return read_database_table(lake.spark, connection, options.table, inputs.LEGACY_CRM, "row_id")
+
+
 def _read(lake: Lakehouse, path: str, schema: StructType) -> DataFrame:
     suffix = path.rpartition(".")[2]
     file_format = suffix if suffix in ("json", "csv") else "parquet"

@@ -2,12 +2,13 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlake.feeds import ADS, CRM, EMAIL, EMAIL_EVENT_TYPES, LEAD_STAGES, WEB, Feed, feed_named
+from campaignlake.feeds import ADS, CRM, EMAIL, EMAIL_EVENT_TYPES, FEEDS, LEAD_STAGES, WEB, Feed, feed_named
 from campaignlake.functions.dates import Days, run_days
 from campaignlake.governance.metrics import raise_alert
 from campaignlake.operators.joins import stack
@@ -102,6 +103,17 @@ def check_loads(lake: Lakehouse, days: Days, catalog: Catalog = DEFAULT_CATALOG)
     return report
 
 
+def check_constraints(lake: Lakehouse, day: date) -> None:
+    """Raise an alert for each silver table whose stored keys are no longer complete and unique."""
+    keyed = [(lake.silver(feed), feed.key) for feed in FEEDS] + [(lake.campaigns, ["campaign_id"])]
+    report = stack(
+        check_rules(table.read(), [NotNull(key), Unique(key)], {}).withColumn("table", F.lit(table.name))
+        for table, key in keyed
+    )
+    for broken in report.where(F.col("violations") > 0).collect():
+        raise_alert(lake, "constraint", f"{broken.rule} violations: {broken.violations}", [day], broken.table)
+
+
 def _rule_from(rule: str, **settings) -> Rule:
     if rule not in _KINDS:
         raise ValueError(f"{rule!r} is not one of the rules {sorted(_KINDS)}")

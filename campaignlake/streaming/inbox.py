@@ -32,7 +32,7 @@ def arrivals(lake: Lakehouse, feed: Feed, files_per_batch: int | None = None) ->
     return file_reader(lake, files_per_batch).schema(delivery_schema(feed)).parquet(_inbox(lake, feed))
 
 
-def file_reader(lake: Lakehouse, files_per_batch: int | None) -> DataStreamReader:
+def file_reader(lake: Lakehouse, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes files oldest first, by default in micro-batches sized to the cluster."""
     # Left alone, Spark would ignore a file whose time is a week behind the newest one.
     reader = lake.spark.readStream.option("maxFileAge", "36500d")

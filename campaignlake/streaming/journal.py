@@ -19,6 +19,7 @@ from campaignlake.session import is_local
 from campaignlake.storage.files import subfolders
 from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.storage.table import Table
+from campaignlake.streaming.inbox import file_reader
 
 BATCH = "_batch"
 
@@ -50,7 +51,7 @@ class Journal:
         return self._batches().drop(BATCH)
 
     def stream(self) -> DataFrame:
-        return self.lake.spark.readStream.schema(self.schema).parquet(self.folder).drop(BATCH)
+        return file_reader(self.lake).schema(self.schema).parquet(self.folder).drop(BATCH)
 
     def fold_into(self, table: Table, fold: Callable[[DataFrame, dict[str, int]], None]) -> None:
         """Call ``fold`` with the rows that ``table`` has not taken yet, and the marks to store with them."""

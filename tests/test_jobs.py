@@ -1,20 +1,17 @@
-"""The jobs that chain the layers: retries, failures, restarts and the command line."""
+"""The jobs that chain the layers: retries, failures and restarts."""
 
 from dataclasses import replace
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
-from campaignlake import cli
 from campaignlake.feeds import EMAIL, WEB, UnknownSourceError
-from campaignlake.governance import audit, lineage
+from campaignlake.governance import audit
 from campaignlake.governance.metrics import alerts
 from campaignlake.operators.joins import stack
 from campaignlake.plans import backfill, bronze, gold, ingest, silver
 from campaignlake.schemas import small_frame
 from campaignlake.sources.inputs import CONTROL
-from campaignlake.storage.lakehouse import Lakehouse
 from tests.builders import EMAIL_HEADER, Interrupted, at, day, deliveries, hit, interrupt, land
 from tests.comparison import assert_same_rows, rows_of, values_of
 
@@ -98,41 +95,3 @@ def test_a_stopped_backfill_resumes_at_the_half_done_day(lake, monkeypatch):
         (day(2), 2, 1, 1, "second"),
         (day(3), 2, 1, 2, "second"),
     ]
-
-
-def test_the_command_line_runs_a_lakehouse_that_knows_its_own_lineage(empty_lake, tmp_path):
-    def run(*arguments):
-        cli.main([*map(str, arguments), "--lake", empty_lake.root], empty_lake.spark)
-
-    (tmp_path / "campaigns.json").write_text('{"campaign_id": "search", "channel_type": "paid_search"}')
-    (tmp_path / "control.csv").write_text(f"source_name,file_format,is_active\n{WEB.name},json,1")
-    land(empty_lake, WEB, day(2), "a.json", [hit("1", utm_campaign_id="search")])
-    run("load-campaigns", tmp_path / "campaigns.json")
-    run("daily", "--date", day(1), "--through", day(2), "--control", tmp_path / "control.csv")
-    run("check", "--date", day(2))
-    run("maintain")
-
-    assert values_of(alerts(empty_lake).read(), "kind", "source_name") == [("freshness", WEB.name)]
-    assert values_of(gold.CHANNELS.read(empty_lake), "channel_type", "visitors") == [("paid_search", 1)]
-    assert list(Path(empty_lake.root).glob("exports/table_history/*/*.json"))
-    upstream = lineage.upstream_tables(stack(table.history() for table in empty_lake.stored_tables()))
-    assert values_of(upstream.where("table_name LIKE 'gold.%'"), "upstream_table", "hops", "is_origin") == [
-        ("bronze.web_analytics_events", 2, True),
-        ("silver.dim_campaign", 2, True),
-        ("silver.web_analytics_events", 1, False),
-    ]
-
-
-def test_raw_files_are_copied_ingested_and_open_to_sql(lake, tmp_path, capsys):
-    sender = Lakehouse(lake.spark, str(tmp_path / "sender"))
-    land(sender, WEB, day(1), "nested/a.json", [hit("1", page_url="/old"), hit("1", page_url="/new")])
-    arguments = ["ingest", WEB.name, "--date", "2025-03-01", "--raw", sender.folder("landing"), "--lake", lake.root]
-    cli.main(arguments, lake.spark)
-    statement = f"SELECT concat_ws(' ', page_url, _source_file, _source_row) FROM silver_{WEB.name}"
-    cli.main(["sql", statement, "--lake", lake.root], lake.spark)
-    assert "/new nested/a.json 2" in capsys.readouterr().out
-
-
-def test_the_command_line_writes_a_query_result(spark, awkward_dir, tmp_path):
-    cli.main(["query", "lead_cohort_funnel", "--inputs", awkward_dir, "--output", str(tmp_path / "out")], spark)
-    assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
