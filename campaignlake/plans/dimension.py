@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.operators.dedup import keep_latest
-from campaignlake.sources.inputs import CAMPAIGNS
-from campaignlake.storage.lakehouse import Lakehouse
+from campaignlake.storage.lakehouse import LAST_EDIT, Lakehouse
 from campaignlake.storage.merge import merge
 
 
@@ -15,14 +14,14 @@ def load_campaigns(lake: Lakehouse, campaigns: DataFrame) -> None:
     unusable = ids.where((F.col("count") > 1) | F.col("campaign_id").isNull()).first()
     if unusable:
         raise ValueError(f"campaign ids must be unique and not null, unlike {unusable.campaign_id!r}")
-    lake.campaigns.replace(campaigns)
+    never_edited = {field.name: F.lit(None).cast(field.dataType) for field in LAST_EDIT}
+    lake.campaigns.replace(campaigns.withColumns(never_edited))
 
 
 def merge_campaign_changes(lake: Lakehouse, changes: DataFrame) -> None:
-    """Overwrite or insert each campaign by its newest change, keeping no history and deleting nothing."""
+    """Overwrite or insert each campaign by its newest change, keeping no history and deleting nothing.
 
-    # Stored rows have neither a change time nor a change id, so any change outranks them.
-    def newest(rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, ["campaign_id"], ["changed_at", "change_id"]).select(*CAMPAIGNS.names)
-
-    merge(lake.campaigns, changes.where(F.col("campaign_id").isNotNull()), newest)
+    A campaign remembers the change that set it, so an older one that turns up later does not undo it.
+    """
+    identified = changes.where(F.col("campaign_id").isNotNull())
+    merge(lake.campaigns, identified, lambda rows: keep_latest(rows, ["campaign_id"], LAST_EDIT.names))

@@ -18,6 +18,9 @@ LAYERS = ("bronze", "silver", "gold", "governance", "legacy")
 # Where and when a record came in. ``_source_row`` is its position in ``_source_file``.
 AUDIT_COLUMNS = schema_of(_ingest_ts=TIMESTAMP, _ingest_date=DATE, _source_file=TEXT, _source_row=LONG, _run_id=TEXT)
 
+# The change that last set a campaign, in order of precedence; null for a campaign as first loaded.
+LAST_EDIT = schema_of(changed_at=TIMESTAMP, change_id=LONG)
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -72,7 +75,7 @@ class Lakehouse:
 
     @property
     def campaigns(self) -> Table:
-        return self.table("silver.dim_campaign", schema=CAMPAIGNS)
+        return self.table("silver.dim_campaign", schema=schema_of(CAMPAIGNS, LAST_EDIT))
 
     def stored_tables(self) -> list[Table]:
         """Every table written so far, with the layout it was written in."""

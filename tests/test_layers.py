@@ -84,6 +84,13 @@ def test_a_dimension_with_a_repeated_id_is_refused(empty_lake):
         dimension.load_campaigns(empty_lake, small_frame(empty_lake.spark, [{"campaign_id": "a"}] * 2, CAMPAIGNS))
 
 
+def test_an_older_edit_that_comes_later_does_not_win(lake):
+    for change_id, changed_at, name in [(1, at(5), "newer"), (2, at(4), "older"), (3, None, "undated")]:
+        change = {"change_id": change_id, "campaign_id": "search", "campaign_name": name, "changed_at": changed_at}
+        dimension.merge_campaign_changes(lake, small_frame(lake.spark, [change], CAMPAIGN_CHANGES))
+    assert values_of(lake.campaigns.read(), "campaign_name") == ["Social", "newer"]
+
+
 def test_campaign_edits_reach_silver_and_gold(lake):
     merge(lake, WEB, [hit("1", utm_campaign_id="search"), hit("2"), hit("3", at(2), utm_campaign_id="social")])
     gold.refresh_stale_days(lake, [gold.CHANNELS])
