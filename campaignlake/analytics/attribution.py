@@ -15,6 +15,7 @@ from campaignlake.operators.timeline import Timeline, running_count, running_max
 from campaignlake.schemas import DOUBLE, LONG, TEXT, schema_of, small_frame
 from campaignlake.storage.scratch import materialize
 
+# Channel types are a handful of categories. Far more of them mean a broken dimension, not a larger model.
 MOST_CHAIN_STATES = 2000
 
 _CHANNEL_CREDIT = schema_of(channel_type=TEXT, journeys=LONG, removal_effect=DOUBLE, attributed_conversions=DOUBLE)

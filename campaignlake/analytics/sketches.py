@@ -40,7 +40,7 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
 def audience_overlap(web: DataFrame) -> DataFrame:
     """For each pair of channel types, the estimated visitors in either and in both.
 
-    Pairs are formed only once each channel type has been reduced to a single theta sketch.
+    Channel types are numbered and paired only once each has been reduced to a single theta sketch.
     """
     audiences = (
         web.groupBy("channel_type", _merge_group())

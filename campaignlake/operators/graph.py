@@ -64,6 +64,7 @@ def _affordable_stride(longest: DataFrame, onward: DataFrame) -> int:
         .groupBy("power")
         .agg(F.sum("leaving").alias("known"), total(F.col("leaving") * F.col("arriving")).alias("joined"))
     )
+    # One row per power of two.
     sizes = sorted(routes.collect())
     budget = JOIN_GROWTH * sum(size.known for size in sizes)
     joined = list(accumulate(size.joined for size in sizes))

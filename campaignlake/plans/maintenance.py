@@ -44,6 +44,7 @@ def run_maintenance(
     export_history(lake, stack(table.history() for table in tables), now.astimezone(UTC).date())
 
     expired = expired_versions(commits, now, retention).select(*_VERSION)
+    # These are the version numbers that have expired since the last run, not table rows.
     to_retire = dict(expired.groupBy("table_name").agg(F.collect_list("version")).collect())
     for table in tables:
         table.retire(to_retire.get(table.name, ()))

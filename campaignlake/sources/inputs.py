@@ -64,7 +64,7 @@ def delivery_schema(feed: Feed) -> StructType:
 
 
 def delivery_days(rows: DataFrame) -> list[date]:
-    """The distinct values of ``dt``, ascending."""
+    """The distinct values of ``dt``, ascending. Their number follows the calendar, not the data."""
     return sorted(day for (day,) in rows.select("dt").distinct().collect())
 
 

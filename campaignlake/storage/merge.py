@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from campaignlake.functions.numbers import fingerprint
 from campaignlake.operators.joins import lookup, stack
+from campaignlake.storage.scratch import materialize
 from campaignlake.storage.table import Table
 
 
@@ -18,8 +19,12 @@ def partitions_of(table: Table, rows: DataFrame) -> set[date | None]:
 
 
 def holding_keys_of(changes: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """For ``merge``: a change affects the stored row of its key, in whichever partition that lies."""
-    return lambda stored: stored.join(changes.select(*key).distinct(), list(key), "left_semi")
+    """For ``merge``: a change affects the stored row of its key, in whichever partition that lies.
+
+    The changed keys are stored first. Spark then knows their true size, and if they are few it
+    broadcasts them instead of shuffling the keys of the whole table.
+    """
+    return lambda stored: stored.join(materialize(changes.select(*key).distinct()), list(key), "left_semi")
 
 
 def merge(

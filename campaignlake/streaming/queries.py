@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from campaignlake.enrichment import FALLBACKS
 from campaignlake.feeds import CRM, EMAIL, WEB, Feed
 from campaignlake.plans import dimension
+from campaignlake.session import side_by_side
 from campaignlake.sources.inputs import Inputs
 from campaignlake.sources.landing import land_lines
 from campaignlake.storage.lakehouse import Lakehouse
@@ -67,7 +68,7 @@ def stream_email_click_to_goal(spark: SparkSession, folder: str, resume_on: date
 def _replay(inputs: Inputs, feeds: Sequence[Feed], job: Callable[[Lakehouse], DataFrame], resume_on: date) -> DataFrame:
     lake = Lakehouse.scratch(inputs.spark)
     for part in (F.col("dt") < resume_on, F.col("dt") >= resume_on):
-        for feed in feeds:
-            deliver(lake, feed, inputs.deliveries(feed).where(part))
+        arriving = [(feed, inputs.deliveries(feed).where(part)) for feed in feeds]
+        side_by_side(inputs.spark, lambda delivery: deliver(lake, *delivery), arriving)
         result = job(lake)
     return result
