@@ -23,9 +23,18 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def instant(moment: datetime) -> Column:
-    """A timestamp literal from a datetime that knows its time zone."""
-    return F.timestamp_micros(F.lit(micros(moment - EPOCH)))
+def instant(moment: datetime, shift: timedelta = timedelta(0)) -> Column:
+    """A timestamp literal from a datetime that knows its time zone. ``shift`` may take it beyond Python's years."""
+    return F.timestamp_micros(F.lit(micros(moment - EPOCH + shift)))
+
+
+def day_literal(day: date) -> Column:
+    """Unlike ``lit``, this is right for the ancient dates that unset clocks produce."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def on_days(day: Column, days: Iterable[date]) -> Column:
+    return day.isin(list(map(day_literal, days)))
 
 
 def midnight(day: date) -> datetime:

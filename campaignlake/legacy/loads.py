@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from campaignlake.enrichment import with_campaign
 from campaignlake.feeds import CRM
-from campaignlake.functions.dates import Days, instant, midnight, run_days, utc_date, week_start
+from campaignlake.functions.dates import Days, instant, midnight, on_days, run_days, utc_date, week_start
 from campaignlake.legacy import codes
 from campaignlake.legacy.pull import pulled_changes
 from campaignlake.operators.dedup import keep_latest
@@ -84,7 +84,7 @@ def copy_to_bronze(lake: Lakehouse, source: DataFrame, days: Days) -> None:
         {"dt": utc_date(changed_at), "stage": F.coalesce(codes.lake_stage(), "stage_code")}
     )
     stamped = bronze.with_audit_columns(conformed, SOURCE_NAME, F.lit(SOURCE_NAME), F.col("row_id"))
-    records = stamped.where(F.col("dt").isin(days)).select(*CRM.fields, *AUDIT_COLUMNS.names)
+    records = stamped.where(on_days(F.col("dt"), days)).select(*CRM.fields, *AUDIT_COLUMNS.names)
     # A live database must be read once only, or counts and tables could disagree.
     bronze.load(lake, CRM, materialize(records), days=days)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from campaignlake.enrichment import PAID_CHANNEL_TYPES, with_campaign
 from campaignlake.feeds import AD_CHANNELS, ADS, CRM, EMAIL, is_won
-from campaignlake.functions.dates import WEEK
+from campaignlake.functions.dates import WEEK, day_literal
 from campaignlake.functions.numbers import total
 from campaignlake.functions.text import ascii_lower
 from campaignlake.operators.joins import stack
@@ -186,7 +186,7 @@ def _sums_of_products(activity: DataFrame, campaigns: DataFrame, days: list[date
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
     # A campaign has at most one entry per day, so the calendar bounds each list.
-    entry = F.struct(F.datediff("day", F.lit(days[0])).alias("day_number"), *measures)
+    entry = F.struct(F.datediff("day", day_literal(days[0])).alias("day_number"), *measures)
     histories = activity.groupBy("campaign_id").agg(F.collect_list(entry).alias("days"))
     paid = F.col("channel_type").isin(*PAID_CHANNEL_TYPES).cast("double").alias("paid")
     panels = with_campaign(histories, campaigns, "campaign_id").select("days", paid)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import Feed, per_feed
+from campaignlake.functions.dates import on_days
 from campaignlake.governance.audit import Run
 from campaignlake.plans import bronze, silver
 from campaignlake.plans.load_reports import stored_rows
@@ -53,7 +54,7 @@ def progress(lake: Lakehouse) -> DataFrame:
 
 
 def _load_step(lake: Lakehouse, feed: Feed, deliveries: DataFrame, days: Sequence[date], run_name: str) -> None:
-    records = bronze.from_deliveries(deliveries.where(F.col("dt").isin(*days)), feed)
+    records = bronze.from_deliveries(deliveries.where(on_days(F.col("dt"), days)), feed)
     run = Run(lake, JOB_NAME, days, feed.name, run_name)
     run.perform("bronze", lambda: bronze.load(lake, feed, records, days=days))
     run.perform("silver", lambda: silver.merge_bronze(lake, feed, days))

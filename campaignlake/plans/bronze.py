@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import Feed
-from campaignlake.functions.dates import Days, run_days
+from campaignlake.functions.dates import Days, on_days, run_days
 from campaignlake.governance.audit import RowCounts
 from campaignlake.governance.metrics import LoadCounts, log_run_metrics
 from campaignlake.operators.joins import stack
@@ -87,7 +87,7 @@ def append_once(table: Table, rows: DataFrame, days: Sequence[date] | None = Non
     if days is not None and table.partition_by:
         stored_days &= set(days)
     if stored_days:
-        stored = table.read() if days is None else table.read(days).where(F.col("_ingest_date").isin(*days))
+        stored = table.read() if days is None else table.read(days).where(on_days(F.col("_ingest_date"), days))
         rows = not_yet_in(stored, rows, POSITION, [name for name in rows.columns if name != "_ingest_ts"])
     table.append(rows)
 

@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.functions.dates import on_days
 from campaignlake.functions.numbers import fingerprint
 from campaignlake.operators.joins import stack
 from campaignlake.schemas import DATE, LONG, schema_of, small_frame
@@ -114,7 +115,7 @@ def _clustered(table: Table, rows: DataFrame, files_wanted: dict[date | None, in
         if table.partition_by is None:
             return rows
         day = F.col(table.partition_by)
-        return rows.where(day.isin(partitions) | (day.isNull() & F.lit(None in partitions)))
+        return rows.where(on_days(day, filter(None, partitions)) | (day.isNull() & F.lit(None in partitions)))
 
     # The scan position lets a range end inside a run of equal sort values, or of equal rows.
     ranges = [*filter(None, [table.sort_by]), F.monotonically_increasing_id()]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import ADS, CRM, EMAIL, WEB, Feed
-from campaignlake.functions.dates import Days, run_days
+from campaignlake.functions.dates import Days, on_days, run_days
 from campaignlake.functions.numbers import total
 from campaignlake.operators.joins import stack
 from campaignlake.plans import marts
@@ -40,7 +40,8 @@ class Mart:
         """Build the mart from the given records and replace ``days``, by default the whole table."""
         if days is not None:
             days = run_days(days)
-            records = [rows.where(feed.event_date().isin(days)) for feed, rows in zip(self.feeds, records, strict=True)]
+            by_feed = zip(self.feeds, records, strict=True)
+            records = [rows.where(on_days(feed.event_date(), days)) for feed, rows in by_feed]
         table = self.table(lake)
         table.replace(self.build(*records), days)
         return table

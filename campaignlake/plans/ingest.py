@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import FEEDS_BY_NAME, Feed, feed_named
-from campaignlake.functions.dates import Days, run_days
+from campaignlake.functions.dates import Days, on_days, run_days
 from campaignlake.governance.audit import POLICIES, Policy, Run
 from campaignlake.governance.metrics import raise_alert
 from campaignlake.plans import bronze, gold, silver
@@ -38,7 +38,7 @@ def ingest_source(
     feed = replace(feed, file_format=file_format or feed.file_format)
     run = Run(lake, "ingest_source", days, feed.name, policies=policies)
     if lines is not None:
-        own_lines = lines.where((F.col("source_name") == feed.name) & F.col("dt").isin(days))
+        own_lines = lines.where((F.col("source_name") == feed.name) & on_days(F.col("dt"), days))
         run.perform("copy", lambda: land_lines(own_lines, lake.landing(feed)))
     run.perform("bronze", lambda: bronze.load_files(lake, feed, days))
     run.perform("silver", lambda: silver.merge_bronze(lake, feed, days))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import ADS, CRM, EMAIL, EMAIL_EVENT_TYPES, FEEDS, LEAD_STAGES, WEB, Feed, feed_named
-from campaignlake.functions.dates import Days, run_days
+from campaignlake.functions.dates import Days, on_days, run_days
 from campaignlake.governance.metrics import raise_alert
 from campaignlake.operators.joins import stack
 from campaignlake.quality.rules import AllowedValues, Fresh, InRange, KnownKey, NotNull, RowRule, Rule, Tables, Unique
@@ -94,7 +94,7 @@ def check_loads(lake: Lakehouse, days: Days, catalog: Catalog = DEFAULT_CATALOG)
 
     def loaded(feed: Feed) -> DataFrame:
         rows = stack([lake.bronze(feed).read(days), lake.quarantine(feed).read()])
-        return rows.where(F.col("_ingest_date").isin(days)).withColumnRenamed("_ingest_ts", "landed_at")
+        return rows.where(on_days(F.col("_ingest_date"), days)).withColumnRenamed("_ingest_ts", "landed_at")
 
     tables = {name: loaded(feed_named(name)) for name in catalog} | {CAMPAIGN_TABLE: lake.campaigns.read()}
     report = run_catalog(lake, tables, catalog)

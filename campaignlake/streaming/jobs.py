@@ -101,7 +101,7 @@ def build_sessions(lake: Lakehouse, files_per_batch: int | None = None, gap: tim
         def within_reach(stored: DataFrame) -> DataFrame:
             first, last = time_range(events, "event_ts")
             start, end = F.col("session_start"), F.col("session_end")
-            return stored.where((end >= instant(first - gap)) & (start <= instant(last + gap)))
+            return stored.where((end >= instant(first, -gap)) & (start <= instant(last, gap)))
 
         spans = events.select(
             "visitor_id",

@@ -1,5 +1,7 @@
 """Bronze, silver and gold, one at a time."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from campaignlake.enrichment import FALLBACKS, with_campaign
@@ -120,6 +122,13 @@ def test_gold_replaces_only_its_days_even_one_that_became_empty(lake):
         gold.refresh_marts(lake, "")
 
 
+def test_the_dates_of_unset_clocks_get_their_own_mart_days(lake):
+    moments = [datetime.min, datetime(1582, 10, 10), datetime.max]
+    merge(lake, WEB, [hit(str(moment), moment.replace(tzinfo=UTC)) for moment in moments])
+    gold.refresh_marts(lake, lake.silver(WEB).partitions(), [gold.CHANNELS])
+    assert values_of(gold.CHANNELS.read(lake), "metric_date") == [moment.date() for moment in moments]
+
+
 def test_only_days_that_late_rows_touch_are_restated(lake):
     table = gold.CHANNELS.table(lake)
     merge(lake, WEB, [hit("1", at(1)), hit("2", at(2)), hit("3", at(3))], day(3))
