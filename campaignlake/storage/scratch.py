@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from campaignlake.session import is_local
 from campaignlake.storage.files import locate
 
+BROADCAST_BYTES = 16 << 20
+BROADCAST_ROWS = 1_000_000
+
 
 @functools.cache
 def _folder_on_this_machine() -> tempfile.TemporaryDirectory:
@@ -30,16 +33,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A folder made here under a new name in the shared folder, and removed when the application ends."""
+    folder = scratch_folder(spark, purpose)
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` once and read them back.
+    """Write ``rows`` once to a temporary folder and read them back.
 
     This cuts the lineage, lets several readers share the work with column pruning, and gives
-    Spark the true size on which to base its choice between a broadcast and a shuffle. The folder,
-    which is made here under a new name, is removed when the application ends.
+    Spark the true size on which to base its choice between a broadcast and a shuffle.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    system, location = locate(spark, folder)
-    system.deleteOnExit(location)
+    folder = temporary_folder(spark, "rows")
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark ``materialize``d keys for broadcast if both their rows and their files are within fixed bounds.
+
+    This is for the narrow side of a join whose other side is costly to shuffle. Beyond the bounds
+    the rows come back unmarked, and the join shuffles.
+    """
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return stored.hint("broadcast") if size <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS else stored
