@@ -1,12 +1,31 @@
 """Each corpus operator applied to a whole table of a corpus folder, with its production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlake.llm.corpus import Corpus, texts_of
 from campaignlake.llm.exact_dedup import comparable_text, exact_copies
+from campaignlake.llm.html_extraction import extract_main_text, learn_weights
 from campaignlake.llm.line_dedup import dedup_lines
+from campaignlake.llm.mixing import mix_decisions
+from campaignlake.llm.neighbours import nearest_neighbours
+from campaignlake.llm.packing import cut_pieces, pack
 from campaignlake.llm.simhash import near_copies
+from campaignlake.llm.token_counts import token_counts
+from campaignlake.llm.tokenizer import tokenizer_file
+from campaignlake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from campaignlake.llm.warc import archived_pages, read_archives, sha1_base32, write_archives
+from campaignlake.storage.scratch import temporary_folder
+
+TOKENIZER = "word_bpe_49k.json"
+TOKEN_LIMIT = 2048
+QUERY_EVERY = 100
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    vectors = Corpus(spark, folder).embeddings()
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +44,60 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that repeat or nearly repeat an earlier one, and how many went."""
     return dedup_lines(Corpus(spark, folder).documents().select("doc_id", "text"), count_as="lines_removed")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's raked chance of entering the training mix, and whether it was drawn."""
+    return mix_decisions(Corpus(spark, folder).documents())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    scores = score_toxicity(Corpus(spark, folder).documents(), toxicity_model(spark, folder))
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more tokens than the limit."""
+    counts = token_counts(Corpus(spark, folder).documents(), tokenizer_file(TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's main text, by weights learned from the pages that mark their article."""
+    pages = Corpus(spark, folder).pages()
+    texts = extract_main_text(pages, learn_weights(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "start", "end")
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as it is read back from the web archives that it was first written to."""
+    archives = temporary_folder(spark, "archives")
+    written = write_archives(Corpus(spark, folder).pages(), archives).agg(F.sum("records")).first()[0] or 0
+    payload = F.col("payload")
+    size, digest = F.length(payload).cast("long").alias("payload_bytes"), sha1_base32(payload).alias("payload_digest")
+    pages = archived_pages(read_archives(spark, archives), F.struct(size, digest))
+    if (intact := pages.count()) != written:
+        raise OSError(f"{intact} of the {written} records in {archives} are intact")
+    return pages.select("page_id", "content.*", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens."""
+    return packing_layout(Corpus(spark, folder).documents())
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32, sequence_id, offset): the packing, with a checksum for the ids."""
+    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The classifier learned from a corpus's labels, a third of which are held out to measure it."""
+    corpus = Corpus(spark, folder)
+    return train_toxicity(corpus.documents(), corpus.labels().where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
