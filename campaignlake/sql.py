@@ -11,7 +11,8 @@ from importlib.resources import files
 def statement_of(query: Callable) -> str | None:
     """The statement named after a query function. Estimates, models and file counts have none."""
     package, name = query.__module__.rpartition(".")[0], query.__name__
-    return expected_result(package, name) if files(package).joinpath("sql", f"{name}.sql").is_file() else None
+    has_statement = package and files(package).joinpath("sql", f"{name}.sql").is_file()
+    return expected_result(package, name) if has_statement else None
 
 
 def expected_result(package: str, name: str) -> str:
