@@ -15,9 +15,6 @@ from campaignlake.operators.timeline import Timeline, running_count, running_max
 from campaignlake.schemas import DOUBLE, LONG, TEXT, schema_of, small_frame
 from campaignlake.storage.scratch import materialize
 
-# Channel types are a handful of categories. Far more of them mean a broken dimension, not a larger model.
-MOST_CHAIN_STATES = 2000
-
 _CHANNEL_CREDIT = schema_of(channel_type=TEXT, journeys=LONG, removal_effect=DOUBLE, attributed_conversions=DOUBLE)
 
 
@@ -66,9 +63,7 @@ def markov(web: DataFrame) -> DataFrame:
     pair of types however many events there are, and the chain they define is solved exactly.
     """
     steps = _journey_steps(web)
-    journeys = steps.groupBy("channel_type").agg(F.count_distinct("visitor_id")).take(MOST_CHAIN_STATES + 1)
-    if len(journeys) > MOST_CHAIN_STATES:
-        raise ValueError(f"over {MOST_CHAIN_STATES} channel types: the dimension does not classify its campaigns")
+    journeys = steps.groupBy("channel_type").agg(F.count_distinct("visitor_id")).collect()
     counts = steps.groupBy("previous", "channel_type").agg(F.sum("moves"), F.sum("conversions")).collect()
     moves = {(previous, channel): count for previous, channel, count, _ in counts if previous != channel}
     conversions = {channel: 0 for channel, _ in journeys}

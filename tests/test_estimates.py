@@ -122,3 +122,9 @@ def test_without_conversions_nothing_is_credited(spark):
     events = deliveries(spark, WEB, [hit("1"), hit("2")]).withColumn("channel_type", F.lit("direct"))
     result = attribution.markov(events)
     assert values_of(result, *result.columns) == [("direct", 1, None, None)]
+
+
+def test_the_chain_is_solved_for_thousands_of_channel_types(spark):
+    journeys = [hit(str(n), visitor_id=str(n), event_type=None if n % 3 else "goal_completion") for n in range(2001)]
+    credit = attribution.markov(deliveries(spark, WEB, journeys).withColumn("channel_type", F.col("visitor_id")))
+    assert values_of(credit, "attributed_conversions") == pytest.approx([0] * 1334 + [1] * 667)
