@@ -1,24 +1,29 @@
 """Turn lines of JSON or CSV into typed records without letting a bad line stop the read."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from campaignlake.feeds import Feed
 from campaignlake.functions.dates import parse_date, parse_timestamp
-from campaignlake.schemas import BOOLEAN, DATE, DOUBLE, TEXT, TIMESTAMP, schema_of
+from campaignlake.schemas import DATE, DOUBLE, TEXT, TIMESTAMP, schema_of
 
 ANY_OBJECT = MapType(TEXT, TEXT)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# A name that no line can hold.
+_SEAL = f"_{uuid.uuid4().hex[:16]}"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def parse_lines(lines: DataFrame, feed: Feed, keep_text: Column | bool = False) -> DataFrame:
     """Add the feed's registered fields, read from ``line``, and ``reason``.
 
     ``reason`` is null for a well-formed line, 'layout' if the line is not one JSON object or one
-    full CSV row, and 'type' if a value does not fit its field. Only malformed lines keep their text.
+    full CSV row, and 'type' if a value does not fit its field. Only malformed lines, and those
+    for which ``keep_text`` holds, keep their text.
     """
     readers = {"json": _with_json_fields, "csv": _with_csv_fields}
     if feed.file_format not in readers:
@@ -29,8 +34,10 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     for field in feed.schema:
         if field.dataType != TEXT:
             misfit |= F.col("_raw")[field.name].isNotNull() & F.col(field.name).isNull()
+        elif feed.file_format == "json":
+            misfit |= _is_nested(field.name)
     reason = F.when(misfit, F.when(laid_out, "type").otherwise("layout"))
-    text_if_malformed = F.when(F.col("reason").isNotNull(), F.col("line"))
+    text_if_malformed = F.when(F.col("reason").isNotNull() | keep_text, F.col("line"))
     return typed.withColumn("reason", reason).withColumn("line", text_if_malformed).drop("_raw")
 
 
@@ -48,14 +55,24 @@ def with_json_object(lines: DataFrame, name: str, shape: DataType) -> DataFrame:
 
 
 def _in_envelope(shape: DataType) -> Column:
-    """Spark stops reading at the end of the first JSON value, so wrap the line to notice anything after it."""
-    text = F.concat(F.lit('{"objects":['), "line", F.lit('],"closed":true}'))
-    return F.from_json(text, schema_of(objects=ArrayType(shape), closed=BOOLEAN, corrupt=TEXT), _STRICT_JSON)
+    """Spark stops reading at the end of the first JSON value, so wrap the line to notice anything after it.
+
+    The line is put first in a list that a seal must end. It can neither forge the seal nor start the list anew.
+    """
+    text = F.concat(F.lit(f'{{"{_SEAL}":['), "line", F.lit(f',{{"{_SEAL}":""}}]}}'))
+    sealable = schema_of(shape, **{_SEAL: TEXT}) if isinstance(shape, StructType) else shape
+    return F.from_json(text, schema_of(**{_SEAL: ArrayType(sealable)}, corrupt=TEXT), _STRICT_JSON)
 
 
 def _only_object(envelope: Column) -> Column:
-    intact = envelope["corrupt"].isNull() & envelope["closed"] & (F.size(envelope["objects"]) == 1)
-    return F.when(intact, F.get(envelope["objects"], 0))
+    objects = envelope[_SEAL]
+    return F.when(envelope["corrupt"].isNull() & F.get(objects, 1)[_SEAL].isNotNull(), F.get(objects, 0))
+
+
+def _is_nested(name: str) -> Column:
+    """Whether a text field holds an object or array. Spark reads those as their spelling, so only that is suspect."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("line"), f"$.{name}", "variant"))
+    return (F.col(name).startswith("{") | F.col(name).startswith("[")) & (kind != "STRING")
 
 
 def _with_json_fields(lines: DataFrame, feed: Feed) -> tuple[DataFrame, Column]:

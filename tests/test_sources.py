@@ -33,6 +33,13 @@ JSON_LINES = {
     '{"clicks": 3}{"clicks": 4}': "layout",
     '{"clicks": 3}, {"clicks": 4}': "layout",
     '{"clicks": 3}]}': "layout",
+    '{"clicks": 3}],"x":[': "layout",
+    '{"clicks": 3}],"x":[{}': "layout",
+    '{"clicks": 3},{}],"x":[{}': "layout",
+    '{"clicks": 3}],"closed":true} junk': "layout",
+    '{"channel": {"n": 1}}': "type",
+    '{"channel": [1]}': "type",
+    '{"channel": "{\\"n\\": 1}", "currency": "[x"}': None,
     '[{"clicks": 3}]': "layout",
     "{'clicks': 3}": "layout",
     "null": "layout",
