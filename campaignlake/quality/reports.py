@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from campaignlake.feeds import Feed
 from campaignlake.functions.dates import HOUR, elapsed, floor_div, instant, micros, micros_between
 from campaignlake.functions.numbers import fingerprint
+from campaignlake.functions.text import ascii_lower
 from campaignlake.operators.joins import lookup, stack
 from campaignlake.quality.rules import Fresh, NotNull
 from campaignlake.sources.records import ANY_OBJECT, with_json_object
@@ -75,7 +76,10 @@ def schema_drift(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def mistagged_links(web: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The ``utm_channel`` tags that contradict their campaign's channel type, and the share of its hits they carry."""
+    """The ``utm_channel`` tags that contradict their campaign's channel type, and the share of its hits they carry.
+
+    ``case_only`` marks those that differ from it only in the case of ASCII letters.
+    """
     tags = web.groupBy(F.col("utm_campaign_id").alias("campaign_id"), "utm_channel").agg(F.count("*").alias("events"))
     tags = materialize(tags.dropna())
     tagged = tags.groupBy("campaign_id").agg(F.sum("events").alias("tagged_events"))
@@ -85,4 +89,5 @@ def mistagged_links(web: DataFrame, campaigns: DataFrame) -> DataFrame:
         lookup(tags, classified, ["campaign_id"], "inner")
         .where(F.col("utm_channel") != F.col("channel_type"))
         .select("campaign_id", "channel_type", "utm_channel", "events", share)
+        .withColumn("case_only", ascii_lower("utm_channel") == ascii_lower("channel_type"))
     )
