@@ -1,4 +1,4 @@
-"""The analytical reports, run over a folder of input tables."""
+"""The analytical reports, run over a lakehouse or a folder of input tables."""
 
 from datetime import date
 
@@ -6,143 +6,144 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaignlake.analytics import attribution, campaigns, email, leads, sketches, web
 from campaignlake.feeds import ADS, CRM, EMAIL, WEB, per_feed
-from campaignlake.sources.inputs import Inputs
+from campaignlake.sources.stored import records_in
 from campaignlake.storage.lakehouse import Lakehouse
 
 
 def channel_performance_with_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel type's daily sessions and goals beside its ad spend, with the cost of each."""
-    inputs = Inputs(spark, folder)
+    inputs = records_in(spark, folder)
     return campaigns.channel_costs(inputs.enriched(WEB), inputs.enriched(ADS))
 
 
 def campaign_roi_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly return on spend and cost per acquisition per campaign, counting all won revenue exactly once."""
-    inputs = Inputs(spark, folder)
+    inputs = records_in(spark, folder)
     return campaigns.weekly_roi(inputs.current(ADS), inputs.current(CRM))
 
 
 def campaign_revenue_by_spend_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's daily won revenue, split over its ad channels by their share of spend."""
-    inputs = Inputs(spark, folder)
+    inputs = records_in(spark, folder)
     return campaigns.revenue_by_spend_share(inputs.current(ADS), inputs.current(CRM))
 
 
 def campaign_budget_pacing(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's running spend against its budget and schedule."""
-    inputs = Inputs(spark, folder)
+    inputs = records_in(spark, folder)
     return campaigns.budget_pacing(inputs.current(ADS), inputs.campaigns())
 
 
 def platform_vs_site_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """The conversions that ad platforms claim against the goals seen on the site, per campaign and week."""
-    inputs = Inputs(spark, folder)
+    inputs = records_in(spark, folder)
     return campaigns.claimed_against_seen(inputs.current(ADS), inputs.current(WEB))
 
 
 def campaign_full_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """One line per campaign across all four feeds."""
-    inputs = Inputs(spark, folder)
+    inputs = records_in(spark, folder)
     return campaigns.full_funnel(*map(inputs.current, (ADS, WEB, CRM, EMAIL)), inputs.campaigns())
 
 
 def ad_spend_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a campaign's spend jumps far from its own recent level."""
-    return campaigns.spend_anomalies(Inputs(spark, folder).current(ADS))
+    return campaigns.spend_anomalies(records_in(spark, folder).current(ADS))
 
 
 def spend_response_curves(spark: SparkSession, folder: str) -> DataFrame:
     """How clicks respond to spend for every campaign and channel."""
-    return campaigns.response_curves(Inputs(spark, folder).current(ADS))
+    return campaigns.response_curves(records_in(spark, folder).current(ADS))
 
 
 def funnel_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The daily funnel with its empty stages, and the rates from stage to stage and from the top."""
-    return leads.daily_conversion(Inputs(spark, folder).complete(CRM))
+    return leads.daily_conversion(records_in(spark, folder).complete(CRM))
 
 
 def lead_cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How far each week's new leads got through the funnel."""
-    return leads.cohort_funnel(Inputs(spark, folder).complete(CRM))
+    return leads.cohort_funnel(records_in(spark, folder).complete(CRM))
 
 
 def lead_stage_durations(spark: SparkSession, folder: str) -> DataFrame:
     """How long leads take to move from one stage to the next."""
-    return leads.stage_durations(Inputs(spark, folder).complete(CRM))
+    return leads.stage_durations(records_in(spark, folder).complete(CRM))
 
 
 def open_deals_weekly_snapshot(
     spark: SparkSession, folder: str, first_snapshot: date = date(2025, 2, 10), snapshots: int = 9
 ) -> DataFrame:
     """The leads and deal value that stood open at the start of each week, by stage and region."""
-    return leads.open_deals(Inputs(spark, folder).current(CRM), first_snapshot, snapshots)
+    return leads.open_deals(records_in(spark, folder).current(CRM), first_snapshot, snapshots)
 
 
 def web_sessionize(spark: SparkSession, folder: str) -> DataFrame:
     """Every web event with its visit by inactivity, and a session id even where the site gave it none."""
-    return web.visits(Inputs(spark, folder).current(WEB))
+    return web.visits(records_in(spark, folder).current(WEB))
 
 
 def top_landing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The ten pages on which most sessions of each channel type start."""
-    inputs = Inputs(spark, folder)
+    inputs = records_in(spark, folder)
     return web.landing_pages(inputs.current(WEB), inputs.campaigns())
 
 
 def visitor_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """How many visitors return in later weeks, by the week and channel type that first brought them."""
-    inputs = Inputs(spark, folder)
+    inputs = records_in(spark, folder)
     return web.retention_cohorts(inputs.current(WEB), inputs.campaigns())
 
 
 def visitor_identity_stitching(spark: SparkSession, folder: str) -> DataFrame:
     """The person behind each visitor id, so that cookie resets do not inflate visitor counts."""
-    return web.persons(Inputs(spark, folder).current(WEB))
+    return web.persons(records_in(spark, folder).current(WEB))
 
 
 def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each web goal, credited to the last paid campaign that its visitor touched in the week before."""
-    return attribution.last_touch(Inputs(spark, folder).enriched(WEB))
+    return attribution.last_touch(records_in(spark, folder).enriched(WEB))
 
 
 def linear_multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Goals per campaign when each is shared equally among its visitor's touches in the week before."""
-    return attribution.linear(Inputs(spark, folder).current(WEB))
+    return attribution.linear(records_in(spark, folder).current(WEB))
 
 
 def markov_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Conversions per channel type, by how many would be lost without it."""
-    return attribution.markov(Inputs(spark, folder).enriched(WEB))
+    return attribution.markov(records_in(spark, folder).enriched(WEB))
 
 
 def email_send_cohort_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Open and click rates by the day a mail was sent, with each recipient counted once."""
-    return email.send_cohorts(Inputs(spark, folder).current(EMAIL))
+    return email.send_cohorts(records_in(spark, folder).current(EMAIL))
 
 
 def email_sends_after_unsubscribe(spark: SparkSession, folder: str) -> DataFrame:
     """The mails sent to people who had already unsubscribed."""
-    return email.sends_after_unsubscribe(Inputs(spark, folder).current(EMAIL))
+    return email.sends_after_unsubscribe(records_in(spark, folder).current(EMAIL))
 
 
 def approx_channel_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct visitors per channel type by day, week and all time, from stored daily sketches."""
     summaries = Lakehouse.scratch(spark).table("gold.daily_reach", sort_by="metric_date")
-    summaries.replace(sketches.daily_reach(Inputs(spark, folder).enriched(WEB)))
+    summaries.replace(sketches.daily_reach(records_in(spark, folder).enriched(WEB)))
     return sketches.reach_by_period(summaries.read())
 
 
 def approx_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many visitors each pair of channel types shares, estimated."""
-    return sketches.audience_overlap(Inputs(spark, folder).enriched(WEB))
+    return sketches.audience_overlap(records_in(spark, folder).enriched(WEB))
 
 
 def approx_arrival_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """How late records land per feed and day, to set freshness limits and restatement windows."""
-    inputs = Inputs(spark, folder)
+    inputs = records_in(spark, folder)
     return per_feed(lambda feed: sketches.arrival_lags(inputs.deliveries(feed), feed), (WEB, CRM, EMAIL))
 
 
 def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """The visitors, campaigns and pages that dominate raw web traffic: bots, shared ids and skew."""
-    return sketches.heavy_hitters(Inputs(spark, folder).deliveries(WEB), ["visitor_id", "utm_campaign_id", "page_url"])
+    hits = records_in(spark, folder).deliveries(WEB)
+    return sketches.heavy_hitters(hits, ["visitor_id", "utm_campaign_id", "page_url"])

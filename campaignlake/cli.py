@@ -11,28 +11,28 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from campaignlake.feeds import FEEDS, FEEDS_BY_NAME, feed_named
+from campaignlake.config import Config
 from campaignlake.functions.dates import day_range, midnight
 from campaignlake.legacy import loads
 from campaignlake.legacy.pull import HighWaterMark
-from campaignlake.plans import dimension, gold, ingest, maintenance, silver
-from campaignlake.quality import catalog
+from campaignlake.plans import dimension, gold, ingest, maintenance, review, rollback, silver
+from campaignlake.quality import checks
 from campaignlake.session import build_session
 from campaignlake.sources import inputs
 from campaignlake.sources.database import read_database_table
-from campaignlake.sources.landing import read_lines
 from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.streaming import jobs
 
+# The queries of the first modules can also read a lakehouse.
+REPORT_MODULES = ("analytics.queries", "models.queries")
 QUERY_MODULES = (
+    *REPORT_MODULES,
     "plans.queries",
     "plans.drills",
     "quality.queries",
     "legacy.queries",
     "governance.queries",
-    "analytics.queries",
     "streaming.queries",
-    "models.queries",
 )
 STREAM_JOBS = {
     "web-events": jobs.deduplicate_web,
@@ -46,9 +46,9 @@ STREAM_JOBS = {
 _TABLE_HELP = "Parquet, or JSON lines or CSV if the path ends in .json or .csv"
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def named_queries(module_names: Sequence[str] = QUERY_MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function that runs over a folder of input tables, by name."""
-    modules = [import_module(f"campaignlake.{name}") for name in QUERY_MODULES]
+    modules = [import_module(f"campaignlake.{name}") for name in module_names]
     return {
         name: function
         for module in modules
@@ -60,7 +60,11 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = spark or build_session(options.master)
-    options.run(Lakehouse(spark, options.lake) if "lake" in options else spark, options)
+    if "config" in options:
+        config = Config.load(options.config) if options.config else Config()
+        options.run(Lakehouse(spark, options.lake, config), options)
+    else:
+        options.run(spark, options)
 
 
 def _parser() -> ArgumentParser:
@@ -73,6 +77,7 @@ def _parser() -> ArgumentParser:
         arguments.set_defaults(run=run)
         if on_lake:
             arguments.add_argument("--lake", required=True, help="root folder of the lakehouse")
+            arguments.add_argument("--config", help="JSON or YAML file of further feeds, rules and the alert threshold")
         if dated:
             arguments.add_argument("--date", required=True, type=date.fromisoformat, help="run date, as yyyy-MM-dd")
             arguments.add_argument("--through", type=date.fromisoformat, help="last date of a range")
@@ -80,14 +85,17 @@ def _parser() -> ArgumentParser:
 
     command("load-campaigns", _load_campaigns).add_argument("path", help=_TABLE_HELP)
     command("edit-campaigns", _edit_campaigns).add_argument("path", help=_TABLE_HELP)
-    one_source = command("ingest", _ingest, dated=True)
-    one_source.add_argument("source", choices=FEEDS_BY_NAME)
+    one_source, daily = command("ingest", _ingest, dated=True), command("daily", _daily, dated=True)
+    one_source.add_argument("source")
     one_source.add_argument("--format", choices=("json", "csv"), help="by default the registered one")
-    one_source.add_argument("--raw", help="first copy the files from <raw>/<source>/dt=<date> to landing")
-    command("daily", _daily, dated=True).add_argument("--control", required=True, help=_TABLE_HELP)
+    daily.add_argument("--control", required=True, help=_TABLE_HELP)
+    for loading in (one_source, daily):
+        loading.add_argument("--raw", help="first copy the files from <raw>/<source>/dt=<date> to landing")
     command("gold", _gold, dated=True)
-    command("check", _check, dated=True).add_argument("--rules", help="JSON or YAML catalog; by default the built-in")
-    command("arrivals", _arrivals).add_argument("source", choices=FEEDS_BY_NAME)
+    command("review", _review, dated=True)
+    command("check", _check, dated=True)
+    command("withdraw", _withdraw, dated=True).add_argument("sources", nargs="+")
+    command("arrivals", _arrivals).add_argument("source")
     command("stream", _stream).add_argument("job", choices=STREAM_JOBS)
     copy, load = command("legacy-copy", _legacy_copy, dated=True), command("legacy-load", _legacy_load)
     load.add_argument("--since", type=date.fromisoformat, help="first set the mark to this day; needed once")
@@ -97,7 +105,9 @@ def _parser() -> ArgumentParser:
     command("maintain", _maintain)
     query = command("query", _query, on_lake=False)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--inputs", required=True, help="folder of <table>.parquet inputs")
+    origin = query.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--inputs", help="folder of <table>.parquet inputs")
+    origin.add_argument("--lake", help="lakehouse whose silver tables an analytics or model query reads")
     sql = command("sql", _sql)
     sql.add_argument("statement")
     for asking in (query, sql):
@@ -113,20 +123,20 @@ def _load_campaigns(lake: Lakehouse, options: Namespace) -> None:
 def _edit_campaigns(lake: Lakehouse, options: Namespace) -> None:
     """Merge campaign edits, and correct the silver records and marts that they affect."""
     dimension.merge_campaign_changes(lake, _read(lake, options.path, inputs.CAMPAIGN_CHANGES))
-    for feed in FEEDS:
-        silver.reenrich(lake, feed)
+    for feed in lake.config.feeds.values():
+        if feed.campaign_column:
+            silver.reenrich(lake, feed)
     gold.refresh_stale_days(lake)
 
 
 def _ingest(lake: Lakehouse, options: Namespace) -> None:
     """Take one source's landed files through bronze into silver."""
-    lines = read_lines(lake.spark, options.raw, options.source, _days(options)) if options.raw else None
-    ingest.ingest_source(lake, options.source, _days(options), options.format, lines)
+    ingest.ingest_source(lake, options.source, _days(options), options.format, options.raw)
 
 
 def _daily(lake: Lakehouse, options: Namespace) -> None:
     """Ingest the sources that the control table marks as active, then update the marts."""
-    ingest.run_daily(lake, _days(options), _read(lake, options.control, inputs.CONTROL))
+    ingest.run_daily(lake, _days(options), _read(lake, options.control, inputs.CONTROL), options.raw)
 
 
 def _gold(lake: Lakehouse, options: Namespace) -> None:
@@ -134,16 +144,27 @@ def _gold(lake: Lakehouse, options: Namespace) -> None:
     gold.refresh_marts(lake, _days(options))
 
 
+def _review(lake: Lakehouse, options: Namespace) -> None:
+    """Publish the review of the weeks in which some dates lie."""
+    review.publish_weekly_review(lake, _days(options))
+
+
 def _check(lake: Lakehouse, options: Namespace) -> None:
-    """Run the data-quality rules over the records loaded on some dates."""
-    rules = catalog.load_catalog(options.rules) if options.rules else catalog.DEFAULT_CATALOG
-    report = catalog.check_loads(lake, _days(options), rules).read()
-    report.orderBy("source_name", "rule").show(sum(map(len, rules.values())), truncate=False)
+    """Show how often the records loaded on some dates break each data-quality rule."""
+    report = checks.check_loads(lake, _days(options)).read()
+    report.orderBy("source_name", "rule").show(sum(map(len, lake.config.rules.values())), truncate=False)
+
+
+def _withdraw(lake: Lakehouse, options: Namespace) -> None:
+    """Withdraw faulty loads from bronze, silver and the marts, and show what became of their rows."""
+    for day in _days(options):
+        report = rollback.withdraw_load(lake, list(map(lake.config.feed, options.sources)), day)
+        report.groupBy("source_name", "dt", "action").count().show(truncate=False)
 
 
 def _arrivals(lake: Lakehouse, options: Namespace) -> None:
     """Ingest the files of one source that have landed since the last call."""
-    jobs.ingest_files(lake, feed_named(options.source))
+    jobs.ingest_files(lake, lake.config.feed(options.source))
 
 
 def _stream(lake: Lakehouse, options: Namespace) -> None:
@@ -152,8 +173,9 @@ def _stream(lake: Lakehouse, options: Namespace) -> None:
 
 
 def _legacy_copy(lake: Lakehouse, options: Namespace) -> None:
-    """Copy the legacy CRM's changes of some days into bronze."""
+    """Copy the legacy CRM's changes of some days into bronze, and merge them with the feed's."""
     loads.copy_to_bronze(lake, _legacy_source(lake, options), _days(options))
+    loads.serve_both_sources(lake, _days(options))
 
 
 def _legacy_load(lake: Lakehouse, options: Namespace) -> None:
@@ -166,7 +188,7 @@ def _legacy_load(lake: Lakehouse, options: Namespace) -> None:
 def _maintain(lake: Lakehouse, _: Namespace) -> None:
     """Check keys, compact, retire old versions, export history, and print the folders that may be deleted."""
     now = datetime.now(UTC)
-    catalog.check_constraints(lake, now.date())
+    checks.check_constraints(lake, now.date())
     tables = lake.stored_tables()
     maintenance.run_maintenance(lake, tables, now)
     for table in tables:
@@ -175,8 +197,10 @@ def _maintain(lake: Lakehouse, _: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query over a folder of input tables."""
-    _hand_over(named_queries()[options.name](spark, options.inputs), options)
+    """Run a named query over a folder of input tables, or a report over a lakehouse."""
+    if options.lake and options.name not in named_queries(REPORT_MODULES):
+        raise SystemExit(f"{options.name} runs over input tables only; give it --inputs")
+    _hand_over(named_queries()[options.name](spark, options.inputs or options.lake), options)
 
 
 def _sql(lake: Lakehouse, options: Namespace) -> None:

@@ -1,18 +1,18 @@
 """The registry of marketing feeds: each one's schema, required columns and natural key."""
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from campaignlake.functions.dates import utc_date
+from campaignlake.functions.dates import during_days, on_days, utc_date
 from campaignlake.operators.joins import stack
 from campaignlake.schemas import DATE, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
 
 # Allowed codes. Lead stages are listed in the order in which a lead passes them.
-AD_CHANNELS = ("google_ads", "meta_ads")
 LEAD_STAGES = ("new", "mql", "sql", "opportunity", "closed_won", "closed_lost")
 EMAIL_EVENT_TYPES = ("send", "open", "click", "unsubscribe", "bounce")
 
@@ -26,15 +26,15 @@ class UnknownSourceError(ValueError):
 
 @dataclass(frozen=True)
 class Feed:
-    """Everything the jobs need to know about one source."""
+    """Everything the jobs need to know about one source. Without a file format, the control table must name one."""
 
     name: str
-    file_format: str
+    file_format: str | None
     schema: StructType
     required: tuple[str, ...]
     key: tuple[str, ...]
-    event_time: str
-    campaign_column: str
+    event_time: str | None
+    campaign_column: str | None
 
     @property
     def fields(self) -> list[str]:
@@ -46,6 +46,12 @@ class Feed:
             return F.col(self.event_time)
         return utc_date(self.event_time)
 
+    def happened_on(self, days: Sequence[date]) -> Column:
+        """Whether a record's event date is one of ``days``, in a form that reaches a Parquet scan."""
+        if self.schema[self.event_time].dataType == DATE:
+            return on_days(F.col(self.event_time), days)
+        return during_days(self.event_time, days)
+
 
 ADS = Feed(
     name="ad_campaign_performance",
@@ -121,18 +127,13 @@ EMAIL = Feed(
     campaign_column="linked_ad_campaign_id",
 )
 
+# Deals closed on the web site come in the CRM's layout, but no mart reads them.
+ONLINE_DEALS = replace(CRM, name="crm_online_deals")
+
 FEEDS = (ADS, WEB, CRM, EMAIL)
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 
-def feed_named(source_name: str) -> Feed:
-    """Look a feed up by its source name, refusing names that are not registered."""
-    try:
-        return FEEDS_BY_NAME[source_name]
-    except KeyError:
-        raise UnknownSourceError(f"{source_name!r} is not one of the feeds {sorted(FEEDS_BY_NAME)}") from None
-
-
 def per_feed(report: Callable[[Feed], DataFrame], feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     """The same report for several feeds, stacked, with the feed's name in a first column ``source_name``."""
     return stack(report(feed).select(F.lit(feed.name).alias("source_name"), "*") for feed in feeds)

@@ -1,7 +1,7 @@
 """Dates and times in UTC, whatever time zone the session is set to."""
 
-from collections.abc import Iterable
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Iterable, Sequence
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,17 @@ def on_days(day: Column, days: Iterable[date]) -> Column:
     return day.isin(list(map(day_literal, days)))
 
 
+def during_days(timestamp: str, days: Sequence[date]) -> Column:
+    """Whether a time falls on one of the UTC ``days``. The plain bounds on the column let a scan skip the rest."""
+    first, last = instant(midnight(min(days))), instant(datetime.combine(max(days), time.max, UTC))
+    return F.col(timestamp).between(first, last) & on_days(utc_date(timestamp), days)
+
+
+def day_start(day: Column) -> Column:
+    """The instant at which a UTC day begins."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * micros(DAY))
+
+
 def midnight(day: date) -> datetime:
     return datetime(day.year, day.month, day.day, tzinfo=UTC)
 

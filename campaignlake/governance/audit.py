@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.functions.dates import SECOND, elapsed, parse_instant, utc_date, week_start
-from campaignlake.sources.inputs import AUDIT_EVENTS
+from campaignlake.operators.timeline import Timeline, running_max
 from campaignlake.storage.lakehouse import Lakehouse
-from campaignlake.storage.table import Table
 
 STARTED, SUCCEEDED, FAILED = "STARTED", "SUCCEEDED", "FAILED"
 
@@ -36,10 +35,6 @@ POLICIES = {
 }
 
 
-def audit_log(lake: Lakehouse) -> Table:
-    return lake.table("governance.audit_log", schema=AUDIT_EVENTS)
-
-
 @dataclass(frozen=True)
 class Run:
     """One run of a job over some days, which logs the start and end of each of its activities."""
@@ -54,7 +49,7 @@ class Run:
     def log(self, activity: str, status: str, row_counts: RowCounts | None = None, details: str | None = None) -> None:
         """Append one event per day, each under the run id that loading only this source and day would have."""
         now = datetime.now(UTC).isoformat()
-        audit_log(self.lake).log(
+        self.lake.audit_log.add(
             {
                 "event_ts": now,
                 "job_name": self.job_name,
@@ -103,36 +98,41 @@ def activity_outcomes(events: DataFrame) -> DataFrame:
             F.min(at).alias("first_ts"),
             F.max(at).alias("last_ts"),
             elapsed(F.min(at), F.max(at), SECOND).alias("duration_seconds"),
-            F.when(F.max(F.when(status == SUCCEEDED, at)) == F.max(at), "succeeded")
-            .when(F.max(F.when(status == FAILED, at)) == F.max(at), "failed")
-            .otherwise("unfinished")
-            .alias("outcome"),
+            _outcome().alias("outcome"),
             F.max(F.when(status == SUCCEEDED, F.col("row_count"))).alias("row_count"),
         )
     )
 
 
 def service_levels(events: DataFrame, policies: Mapping[str, Policy] = POLICIES) -> DataFrame:
-    """Per activity and week: how its runs ended, and how many needed a retry or took more than its policy allows."""
+    """Per activity and week of its start: how its runs ended, and how many broke their retry or time limit.
+
+    The time limit holds for each attempt, which lasts from a start to the end that directly follows
+    it. At one instant an end comes before a start, since a retry may begin at once. An attempt
+    that lacks either event has no known length. An event logged twice, in any spelling, counts once.
+    """
 
     def allowed(limit: Callable[[Policy], float]) -> Column:
         return F.coalesce(*[F.when(F.col("activity") == name, limit(policy)) for name, policy in policies.items()])
 
-    attempts = F.greatest("attempts", F.lit(1))
-    per_attempt = allowed(lambda policy: policy.time_limit.total_seconds())
-    between_attempts = allowed(lambda policy: policy.pause.total_seconds())
-    allowed_seconds = attempts * per_attempt + (attempts - 1) * between_attempts
-    return (
-        activity_outcomes(events)
-        .groupBy("activity", week_start(utc_date("first_ts")).alias("week_start"))
-        .agg(
-            F.count("*").alias("runs"),
-            *[F.count_if(F.col("outcome") == name).alias(name) for name in ("succeeded", "failed", "unfinished")],
-            F.count_if(attempts > 1).alias("retried"),
-            F.count_if(attempts - 1 > allowed(lambda policy: policy.retries)).alias("over_retry_limit"),
-            F.count_if(F.col("duration_seconds") > allowed_seconds).alias("over_time_limit"),
-            F.max("duration_seconds").alias("longest_seconds"),
-        )
+    status, run = F.col("status"), ["run_id", "activity"]
+    timed = events.select(*run, status, parse_instant(F.col("event_ts")).alias("at")).dropna().distinct()
+    timed = timed.where(status.isin(STARTED, SUCCEEDED, FAILED)).withColumn("starts", status == STARTED)
+    followed = Timeline.of(run, "at", ["starts", "status"]).before(timed, last=running_max(F.struct("at", "starts")))
+    attempt_seconds = F.when(F.col("last.starts") & ~F.col("starts"), elapsed("last.at", "at", SECOND))
+    runs = followed.groupBy(*run).agg(
+        week_start(utc_date(F.min("at"))).alias("week_start"),
+        F.greatest(F.count_if("starts"), F.count_if(~F.col("starts"))).alias("attempts"),
+        F.max(attempt_seconds).alias("longest"),
+        _outcome().alias("outcome"),
+    )
+    return runs.groupBy("activity", "week_start").agg(
+        F.count("*").alias("runs"),
+        *[F.count_if(F.col("outcome") == name).alias(name) for name in ("succeeded", "failed", "unfinished")],
+        F.count_if(F.col("attempts") > 1).alias("retried"),
+        F.count_if(F.col("attempts") - 1 > allowed(lambda policy: policy.retries)).alias("over_retry_limit"),
+        F.count_if(F.col("longest") > allowed(lambda policy: policy.time_limit / SECOND)).alias("over_time_limit"),
+        F.max("longest").alias("longest_attempt_seconds"),
     )
 
 
@@ -154,3 +154,12 @@ def pending_loads(landed: DataFrame, events: DataFrame) -> DataFrame:
             F.when(F.col("bronze"), "silver").otherwise("bronze").alias("resume_from"),
         )
     )
+
+
+def _outcome() -> Column:
+    """How a group of events with the time ``at`` ended: as its last one says, success winning a tie."""
+
+    def ends_with(status: str) -> Column:
+        return F.max(F.when(F.col("status") == status, F.col("at"))) == F.max("at")
+
+    return F.when(ends_with(SUCCEEDED), "succeeded").when(ends_with(FAILED), "failed").otherwise("unfinished")

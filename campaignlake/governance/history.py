@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.functions.dates import HOUR, WEEK, elapsed, instant
@@ -38,12 +38,16 @@ def recent_commits(commits: DataFrame, versions: int = EXPORTED_VERSIONS) -> Dat
     return top_per_key(commits.select(*_EXPORTED_COLUMNS), ["table_name"], [F.desc("version")], versions, "recency")
 
 
+def changes_rows() -> Column:
+    """Whether a commit may change a table's rows, which upkeep does not."""
+    return ~F.col("operation").isin(COMPACTION, "VACUUM")
+
+
 def upkeep_backlog(commits: DataFrame, now: datetime, interval: timedelta = WEEK) -> DataFrame:
     """Per table, the writes since it was last compacted. It is ``overdue`` if one has waited over ``interval``."""
     compactions = commits.where(F.col("operation") == COMPACTION)
     last = compactions.groupBy("table_name").agg(F.max("version").alias("last_compaction"))
-    changes_rows = ~F.col("operation").isin(COMPACTION, "VACUUM")
-    waits = changes_rows & F.coalesce(F.col("version") > F.col("last_compaction"), F.lit(True))
+    waits = changes_rows() & F.coalesce(F.col("version") > F.col("last_compaction"), F.lit(True))
     return (
         lookup(commits, last, ["table_name"])
         .groupBy("table_name", "last_compaction")

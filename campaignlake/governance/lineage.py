@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.governance.history import changes_rows
 from campaignlake.operators.graph import shortest_hops
 from campaignlake.operators.joins import lookup
 
@@ -39,16 +40,28 @@ def upstream_tables(commits: DataFrame) -> DataFrame:
     )
 
 
-def chains(commits: DataFrame) -> DataFrame:
-    """For every derived table the whole way from its sources, as 'a + b -> c -> table', farthest first."""
-    steps = (
-        shortest_hops(direct_inputs(commits))
-        .groupBy(F.col("source").alias("table_name"), "hops")
-        .agg(F.array_join(F.sort_array(F.collect_list("target")), " + ").alias("step"), F.count("*").alias("tables"))
+def edges(commits: DataFrame) -> DataFrame:
+    """One row for each table and each other table that it has really read, with how often and when.
+
+    ``is_origin`` says that the upstream table reads no other, and ``is_behind`` that its rows have
+    changed since this table last read it.
+    """
+    reads = commits.select("table_name", "version", "committed_at", F.explode("input_tables").alias("upstream_table"))
+    links = (
+        reads.where(F.col("upstream_table") != F.col("table_name"))
+        .groupBy("table_name", "upstream_table")
+        .agg(
+            F.count_distinct("version").alias("reads"),
+            F.min("committed_at").alias("first_read_at"),
+            F.max("committed_at").alias("last_read_at"),
+        )
+    )
+    upstream = commits.groupBy(F.col("table_name").alias("upstream_table")).agg(
+        F.bool_or(F.exists("input_tables", lambda name: name != F.col("table_name"))).alias("derived"),
+        F.max(F.when(changes_rows(), F.col("committed_at"))).alias("changed_at"),
     )
-    farthest_first = F.sort_array(F.collect_list(F.struct("hops", "step")), asc=False)["step"]
-    return steps.groupBy("table_name").agg(
-        F.max("hops").alias("depth"),
-        F.sum("tables").alias("upstream_count"),
-        F.concat_ws(" -> ", farthest_first, "table_name").alias("chain"),
+    return lookup(links, upstream, ["upstream_table"]).select(
+        *links.columns,
+        (~F.col("derived").eqNullSafe(True)).alias("is_origin"),
+        (F.col("changed_at") > F.col("last_read_at")).eqNullSafe(True).alias("is_behind"),
     )

@@ -1,30 +1,16 @@
-"""Row counts of every load, and alerts, kept as tables that monitoring can query."""
+"""Row counts of every load, and alerts, kept as logs that monitoring can query."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
+from fractions import Fraction
 
 from pyspark.sql import Column
 
-from campaignlake.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
+from campaignlake.config import QUARANTINE_ALERT_PERCENT
 from campaignlake.storage.lakehouse import Lakehouse
-from campaignlake.storage.table import Table
 
-QUARANTINE_ALERT_PERCENT = 2
-
-_RUN_METRICS = schema_of(
-    source_name=TEXT,
-    dt=DATE,
-    stage=TEXT,
-    rows_in=LONG,
-    rows_clean=LONG,
-    rows_quarantined=LONG,
-    rows_malformed=LONG,
-    quarantine_ratio=DOUBLE,
-    alert=BOOLEAN,
-    logged_at=TIMESTAMP,
-)
-_ALERTS = schema_of(raised_at=TIMESTAMP, kind=TEXT, source_name=TEXT, run_date=DATE, message=TEXT)
+WHOLE_DAY = "whole day"
 
 
 @dataclass(frozen=True)
@@ -42,39 +28,37 @@ class LoadCounts:
         return self.rows_in - self.rows_quarantined
 
 
-def run_metrics(lake: Lakehouse) -> Table:
-    return lake.table("governance.run_metrics", schema=_RUN_METRICS, sort_by="dt")
-
-
-def alerts(lake: Lakehouse) -> Table:
-    return lake.table("governance.alerts", schema=_ALERTS)
-
-
-def too_many_quarantined(rows_quarantined: int | Column, rows_in: int | Column) -> bool | Column:
-    """Whether strictly more than the allowed share was quarantined, decided in whole numbers."""
-    return rows_quarantined * 100 > rows_in * QUARANTINE_ALERT_PERCENT
+def too_many_quarantined(
+    rows_quarantined: int | Column, rows_in: int | Column, percent: float = QUARANTINE_ALERT_PERCENT
+) -> bool | Column:
+    """Whether strictly more than ``percent`` were quarantined, decided in whole numbers."""
+    allowed = Fraction(str(percent)) / 100
+    return rows_quarantined * allowed.denominator > rows_in * allowed.numerator
 
 
-def log_run_metrics(lake: Lakehouse, stage: str, loads: Iterable[LoadCounts]) -> None:
-    """Append the counts to the run metrics, and an alert for each load that quarantined too much."""
+def log_run_metrics(lake: Lakehouse, stage: str, loads: Iterable[LoadCounts], portion: str = WHOLE_DAY) -> None:
+    """Log the counts of a portion of each day's records, and an alert for each that quarantined too much."""
     now, metrics, raised = datetime.now(UTC), [], []
     for load in loads:
         ratio = load.rows_quarantined / load.rows_in if load.rows_in else 0.0
-        alert = too_many_quarantined(load.rows_quarantined, load.rows_in)
+        alert = too_many_quarantined(load.rows_quarantined, load.rows_in, lake.config.quarantine_alert_percent)
         derived = {"rows_clean": load.rows_clean, "quarantine_ratio": ratio, "alert": alert}
-        metrics.append(asdict(load) | derived | {"stage": stage, "logged_at": now})
+        metrics.append(asdict(load) | derived | {"stage": stage, "portion": portion, "logged_at": now})
         if alert:
             message = f"{load.rows_quarantined} of {load.rows_in} rows were quarantined"
             raised.append(_alert("quarantine_ratio", message, load.dt, load.source_name))
-    run_metrics(lake).log(metrics)
+    lake.run_metrics.add(metrics)
     if raised:
-        alerts(lake).log(raised)
+        lake.alerts.add(raised)
 
 
-def raise_alert(lake: Lakehouse, kind: str, message: str, days: Sequence[date], source_name: str | None = None) -> None:
+def raise_alert(
+    lake: Lakehouse, kind: str, message: str, days: Sequence[date | None], source_name: str | None = None
+) -> None:
     """Record one alert for each run date that the problem affects."""
-    alerts(lake).log(_alert(kind, message, day, source_name) for day in days)
+    lake.alerts.add(_alert(kind, message, day, source_name) for day in days)
 
 
-def _alert(kind: str, message: str, day: date, source_name: str | None) -> dict:
-    return dict(zip(_ALERTS.names, (datetime.now(UTC), kind, source_name, day, message), strict=True))
+def _alert(kind: str, message: str, day: date | None, source_name: str | None) -> dict:
+    known = {"kind": kind, "source_name": source_name, "run_date": day, "message": message}
+    return known | {"logged_at": datetime.now(UTC)}

@@ -19,7 +19,7 @@ RUN_TIME = datetime(2025, 4, 7, tzinfo=UTC)
 
 def audit_activity_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Append logged events to the audit table, and derive each activity's attempts, outcome and duration."""
-    trail = audit.audit_log(Lakehouse.scratch(spark))
+    trail = Lakehouse.scratch(spark).audit_log
     trail.append(Inputs(spark, folder).audit_events())
     return audit.activity_outcomes(trail.read())
 
@@ -29,6 +29,11 @@ def activity_service_levels(spark: SparkSession, folder: str) -> DataFrame:
     return audit.service_levels(Inputs(spark, folder).audit_events())
 
 
+def backfill_service_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The same limits, held against the long runs that operators start by hand to reload past dates."""
+    return audit.service_levels(Inputs(spark, folder).audit_events("backfill_audit_log"))
+
+
 def backfill_pending_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The feeds and days that have data but no successful silver run, and where each must resume."""
     inputs = Inputs(spark, folder)
@@ -62,9 +67,9 @@ def lineage_upstream_closure(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.upstream_tables(Inputs(spark, folder).commits())
 
 
-def lineage_chains(spark: SparkSession, folder: str) -> DataFrame:
-    """One line per derived table that shows auditors its whole way from the raw tables."""
-    return lineage.chains(Inputs(spark, folder).commits())
+def lineage_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Every real step of the lineage, with when it last ran and whether its input has changed since."""
+    return lineage.edges(Inputs(spark, folder).commits())
 
 
 def governance_daily_report(spark: SparkSession, folder: str) -> DataFrame:

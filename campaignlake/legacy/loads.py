@@ -1,18 +1,20 @@
 """The three destinations of legacy CRM changes: the stage history, a mirror, and the lakehouse's bronze."""
 
-from datetime import UTC, datetime, time
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.enrichment import with_campaign
-from campaignlake.feeds import CRM
-from campaignlake.functions.dates import Days, instant, midnight, on_days, run_days, utc_date, week_start
+from campaignlake.feeds import CRM, FUNNEL_STAGES, is_won
+from campaignlake.functions.dates import Days, during_days, run_days, utc_date, week_start
+from campaignlake.functions.numbers import total
+from campaignlake.governance.audit import RowCounts, Run
 from campaignlake.legacy import codes
 from campaignlake.legacy.pull import pulled_changes
 from campaignlake.operators.dedup import keep_latest
 from campaignlake.operators.joins import stack
-from campaignlake.plans import bronze
+from campaignlake.plans import bronze, gold, silver
 from campaignlake.storage.lakehouse import AUDIT_COLUMNS, Lakehouse
 from campaignlake.storage.merge import merge, not_yet_in
 from campaignlake.storage.scratch import materialize
@@ -46,7 +48,7 @@ def load_warehouse(lake: Lakehouse, source: DataFrame, campaigns: DataFrame, unt
         store_rejects(lake, rejected)
         records = _by_week(accepted.where(codes.is_upsert()), F.trim("notes").alias("notes"))
         tidy = records.withColumn("owner_region", F.trim("owner_region"))
-        merge(stage_history(lake), with_campaign(tidy, campaigns, "campaign_id"), _last_change)
+        merge(stage_history(lake), with_campaign(tidy, campaigns, "campaign_id"), codes.RECORD_KEY, _last_change)
         _log_counts(lake, source_rows=pulled, rejected_rows=rejected, target_rows=stage_history(lake).read())
 
 
@@ -64,7 +66,7 @@ def apply_changes(lake: Lakehouse, changes: DataFrame) -> None:
     """
     usable = changes.where(codes.is_upsert() | (F.col("cdc_flag") == codes.DELETE))
     complete = usable.dropna(subset=[*codes.RECORD_KEY, "last_updated_dt"])
-    merge(_mirror(lake), _by_week(complete, F.col("cdc_flag")), _last_change)
+    merge(_mirror(lake), _by_week(complete, F.col("cdc_flag")), codes.RECORD_KEY, _last_change)
 
 
 def mirrored_records(lake: Lakehouse) -> DataFrame:
@@ -72,21 +74,48 @@ def mirrored_records(lake: Lakehouse) -> DataFrame:
     return _mirror(lake).read().where(codes.is_upsert()).drop("cdc_flag", "stage_week")
 
 
-def copy_to_bronze(lake: Lakehouse, source: DataFrame, days: Days) -> None:
+def copy_to_bronze(lake: Lakehouse, source: DataFrame, days: Days) -> RowCounts:
     """Add the rows changed on the given UTC days to the bronze CRM table, beside those of the CRM feed.
 
     They take the same way as any other record, with audit columns, quarantine and run metrics.
     Unknown stage codes pass unchanged, so that the allowed-values rule can surface them.
     """
     days, changed_at = run_days(days), F.col("last_updated_dt")
-    first, last = midnight(days[0]), datetime.combine(days[-1], time.max, UTC)
-    conformed = source.where(changed_at.between(instant(first), instant(last))).withColumns(
+    conformed = source.where(during_days("last_updated_dt", days)).withColumns(
         {"dt": utc_date(changed_at), "stage": F.coalesce(codes.lake_stage(), "stage_code")}
     )
-    stamped = bronze.with_audit_columns(conformed, SOURCE_NAME, F.lit(SOURCE_NAME), F.col("row_id"))
-    records = stamped.where(on_days(F.col("dt"), days)).select(*CRM.fields, *AUDIT_COLUMNS.names)
+    stamped = bronze.with_audit_columns(conformed, SOURCE_NAME, F.lit(SOURCE_NAME), F.col("row_id"), changed_at)
     # A live database must be read once only, or counts and tables could disagree.
-    bronze.load(lake, CRM, materialize(records), days=days)
+    records = materialize(stamped.select(*CRM.fields, *AUDIT_COLUMNS.names))
+    return bronze.load(lake, CRM, records, days=days, portion=SOURCE_NAME)
+
+
+def serve_both_sources(lake: Lakehouse, days: Days) -> None:
+    """Merge what the feed and the legacy CRM put into bronze on some days, and update the funnel by origin.
+
+    A change that both report is one silver row. The later load wins, and on the same day the feed.
+    """
+    run = Run(lake, "crm_coexistence", run_days(days), CRM.name)
+    run.perform("silver", lambda: silver.merge_bronze(lake, CRM, run.days))
+    run.perform("gold", lambda: {run.days[-1]: gold.refresh_stale_days(lake, [FUNNEL_BY_ORIGIN])})
+
+
+def funnel_by_origin(leads: DataFrame) -> DataFrame:
+    """The daily funnel of silver records with its won revenue, and how many of the records each source supplied."""
+    from_feed = silver.is_from_feed(CRM)
+    return (
+        leads.where(F.col("stage").isin(*FUNNEL_STAGES))
+        .groupBy(F.col("event_date").alias("metric_date"), "stage")
+        .agg(
+            F.count_distinct("lead_id").alias("lead_count"),
+            F.count_if(from_feed).alias("from_feed"),
+            F.count_if(~from_feed).alias("from_legacy"),
+            total(F.when(is_won(), F.col("deal_value_usd"))).alias("revenue_usd"),
+        )
+    )
+
+
+FUNNEL_BY_ORIGIN = gold.Mart("crm_funnel_by_origin", (CRM,), funnel_by_origin, "lead_count")
 
 
 def _mirror(lake: Lakehouse) -> Table:

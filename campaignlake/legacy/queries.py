@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import CRM
-from campaignlake.functions.dates import Days, instant, utc_date
+from campaignlake.functions.dates import Days, instant, on_days, utc_date
 from campaignlake.legacy import codes, loads, reconcile
 from campaignlake.legacy.pull import BEGINNING, HighWaterMark, pulled_changes
 from campaignlake.operators.joins import stack
+from campaignlake.plans import bronze, dimension
 from campaignlake.sources.inputs import Inputs, days_to_load
 from campaignlake.storage.lakehouse import Lakehouse
 
@@ -69,6 +70,19 @@ def legacy_crm_to_bronze(spark: SparkSession, folder: str, days: Days | None = N
     )
 
 
+def crm_coexistence_run(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
+    """Load the CRM feed and the legacy CRM's daily copies into one history, and serve the funnel from it."""
+    inputs, lake = Inputs(spark, folder), Lakehouse.scratch(spark)
+    deliveries, source = inputs.deliveries(CRM), inputs.legacy_crm()
+    dimension.load_campaigns(lake, inputs.campaigns())
+    if chosen := days_to_load(deliveries.select("dt").union(source.select(utc_date("last_updated_dt"))).dropna(), days):
+        records = bronze.from_deliveries(deliveries.where(on_days(F.col("dt"), chosen)), CRM)
+        bronze.load(lake, CRM, records, days=chosen)
+        loads.copy_to_bronze(lake, source, chosen)
+        loads.serve_both_sources(lake, chosen)
+    return loads.FUNNEL_BY_ORIGIN.read(lake)
+
+
 def legacy_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Record counts per day and stage in the legacy CRM and in the feed, to find where rows went missing."""
     inputs = Inputs(spark, folder)

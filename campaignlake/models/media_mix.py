@@ -5,10 +5,11 @@ channel ``weight * stock ** exponent``. The stock is the channel's past activity
 ``carryover`` factor each day; an exponent below 1 makes returns diminish.
 
 Spark builds the panel of campaigns and days and reduces it to the sums of products of all candidate
-curves. Their number does not depend on the data, and least squares needs nothing else. The result
-describes association, not proven cause, so the plan stays near the spend that was observed.
+curves. Their number depends only on that of the channels, and least squares needs nothing else.
+The result describes association, not proven cause.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,25 +17,25 @@ from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.enrichment import PAID_CHANNEL_TYPES, with_campaign
-from campaignlake.feeds import AD_CHANNELS, ADS, CRM, EMAIL, is_won
+from campaignlake.feeds import ADS, CRM, EMAIL, is_won
 from campaignlake.functions.dates import WEEK, day_literal
 from campaignlake.functions.numbers import total
 from campaignlake.functions.text import ascii_lower
 from campaignlake.operators.joins import stack
 from campaignlake.quality.catalog import SPEND_IN_RANGE
-from campaignlake.schemas import DOUBLE, TEXT, schema_of, small_frame
+from campaignlake.schemas import BOOLEAN, DOUBLE, TEXT, schema_of, small_frame
 from campaignlake.storage.scratch import materialize
 
-# Ad channels are measured in dollars. Email is measured in mails sent, and has no budget.
-CHANNELS = (*AD_CHANNELS, "email")
 CARRYOVERS = (0.0, 0.5, 0.75, 0.85, 0.92)
 EXPONENTS = (0.3, 0.5, 0.7, 0.9)
-HELD_OUT_SHARE = 0.2
-LARGEST_SHIFT = 0.3
+# The days are cut at these shares: the first fit the weights, the next choose the curves, the last only test.
+PERIOD_ENDS = (0.6, 0.8)
+# To count as evidence, a curve must remove this share of the squared error, and as much as this many rows carry.
+LEAST_GAIN, LEAST_GAIN_IN_ROWS = 0.005, 16
 
 _PLAN = schema_of(
     channel=TEXT,
@@ -44,100 +45,130 @@ _PLAN = schema_of(
     attributed_revenue_usd=DOUBLE,
     last_week_spend_usd=DOUBLE,
     proposed_spend_usd=DOUBLE,
+    largest_shift=DOUBLE,
+    at_shift_limit=BOOLEAN,
     expected_revenue_unchanged_usd=DOUBLE,
     expected_revenue_proposed_usd=DOUBLE,
     marginal_roas=DOUBLE,
     held_out_r_squared=DOUBLE,
+    baseline_r_squared=DOUBLE,
+    left_out_spend_usd=DOUBLE,
+    left_out_revenue_usd=DOUBLE,
 )
+# The measures are won revenue, mails sent, and then the dollars of each ad channel.
+_WON, _MAILS, _SPEND = range(3)
+# The panel's columns are revenue, a constant, whether the campaign is paid, and then the curves.
+_REVENUE, _CONSTANT, _PAID = range(3)
+_BUDGET_STEPS = 1000
 
 
 @dataclass(frozen=True, order=True)
 class Curve:
-    """One candidate for a channel's effect, and its column in the panel."""
+    """One candidate for the effect of a measure, and its column in the panel."""
 
     column: int
-    channel: str
+    measure: int
     carryover: float
     exponent: float
 
 
-# The panel's columns are revenue, a constant, whether the campaign is paid, and then the curves.
-_REVENUE, _CONSTANT, _PAID = range(3)
-_CURVES = [Curve(column, *shape) for column, shape in enumerate(product(CHANNELS, CARRYOVERS, EXPONENTS), start=3)]
-
-
 @dataclass(frozen=True)
 class Response:
     """A channel's weekly revenue if ``spend`` were kept up, and how it bends when that is scaled."""
 
-    spend: float
-    revenue: float
-    exponent: float
+    spend: float = 0.0
+    revenue: float = 0.0
+    exponent: float = 1.0
 
     def revenue_at(self, spend: float) -> float:
         return self.revenue * (spend / self.spend) ** self.exponent if self.spend else 0.0
 
     def marginal_at(self, spend: float) -> float | None:
-        return self.exponent * self.revenue_at(spend) / spend if spend else None
-
-
-def budget_plan(ads: DataFrame, leads: DataFrame, email: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """One row per channel: its fitted curve, and last week's ad budget split so as to bring the most revenue.
-
-    Curves are chosen by how well they predict the last fifth of the days from the earlier ones. A
-    channel that does not help with that has no curve and is credited with nothing.
+        return self.exponent * self.revenue_at(spend) / spend if spend and self.revenue else None
+
+
+def budget_plan(
+    ads: DataFrame,
+    leads: DataFrame,
+    email: DataFrame,
+    campaigns: DataFrame,
+    as_of: date,
+    largest_shift: float | None = None,
+) -> DataFrame:
+    """For email and each ad channel: its fitted curve, and the budget of the week before ``as_of`` split anew.
+
+    A channel gets a curve only if that clearly predicts better than the model without it, and money
+    moves only between channels that have one. ``largest_shift`` is the share of its spend by which
+    the business lets a channel change; by default there is no limit. The two R squared, of the model
+    and of the baseline alone, come from days whose revenue is used for nothing else.
+
+    What the model cannot use is reported as left out: each channel's spend outside its allowed range,
+    the won revenue without a campaign, and either if dated ``as_of`` or later.
     """
-    activity = materialize(_daily_activity(ads, leads, email))
-    days = sorted(day for (day,) in activity.select("day").distinct().collect())
-    if not days:
-        return small_frame(ads.sparkSession, [], _PLAN)
-    early, held_out = _sums_of_products(activity, campaigns, days)
-    curves, everything = _choose_curves(early, held_out), early + held_out
-    weights = _fit(everything, curves)
-    responses = _responses(activity.where(F.col("day") > days[-1] - WEEK), curves, weights)
-    proposal = split_budget([responses[channel] for channel in AD_CHANNELS])
-
-    plan = {
-        channel: {
-            "channel": channel,
+    activity = materialize(_daily_activity(ads, leads, email, as_of))
+    left_out_amount = total(F.when(~F.col("usable"), F.col("amount")))
+    left_out = {row[:2]: row[2] for row in activity.groupBy("kind", "channel").agg(left_out_amount).collect()}
+    channels = sorted(channel for kind, channel in left_out if kind == _SPEND)
+    place = F.array_position(F.lit(channels).cast("array<string>"), F.col("channel")) - 1
+    usable = activity.where("usable").withColumn("measure", (F.col("kind") + F.coalesce(place, F.lit(0))).cast("int"))
+
+    names = dict(enumerate(["email", *channels], _MAILS))
+    candidates = [Curve(column, *shape) for column, shape in enumerate(product(names, CARRYOVERS, EXPONENTS), 3)]
+    fitting, choosing, testing = periods = _sums_of_products(usable, campaigns, candidates[-1])
+    curves = _choose_curves(candidates, fitting, choosing)
+    weights = _fit(fitting + choosing, curves)
+    responses = _responses(usable.where(F.col("day") >= day_literal(as_of - WEEK)), curves, weights)
+    movable = {measure: own for measure, own in sorted(responses.items()) if measure >= _SPEND and own.revenue}
+    proposal = dict(zip(movable, split_budget(list(movable.values()), largest_shift), strict=True))
+    step = sum(proposal.values()) / _BUDGET_STEPS
+
+    def row(measure: int) -> dict:
+        response = responses.get(measure, Response())
+        spend = proposal.get(measure, response.spend)
+        entry = {
+            "channel": names[measure],
             "attributed_revenue_usd": 0.0,
             "expected_revenue_unchanged_usd": response.revenue,
-            "expected_revenue_proposed_usd": response.revenue,
-            "held_out_r_squared": _r_squared(held_out, _fit(early, curves)),
-        }
-        for channel, response in responses.items()
-    }
-    for curve in curves:
-        plan[curve.channel] |= {
-            "carryover": curve.carryover,
-            "mean_delay_days": curve.carryover / (1 - curve.carryover),
-            "saturation_exponent": curve.exponent,
-            "attributed_revenue_usd": weights[curve.column] * everything[_CONSTANT, curve.column],
+            "expected_revenue_proposed_usd": response.revenue_at(spend),
+            "held_out_r_squared": _r_squared(testing, weights),
+            "baseline_r_squared": _r_squared(testing, _fit(fitting + choosing, [])),
+            "left_out_revenue_usd": left_out.get((_WON, None), 0.0),
         }
-    for channel, spend in zip(AD_CHANNELS, proposal, strict=True):
-        plan[channel] |= {
-            "last_week_spend_usd": responses[channel].spend,
-            "proposed_spend_usd": spend,
-            "expected_revenue_proposed_usd": responses[channel].revenue_at(spend),
-            "marginal_roas": responses[channel].marginal_at(spend),
-        }
-    return small_frame(ads.sparkSession, plan.values(), _PLAN)
-
-
-def split_budget(responses: Sequence[Response], largest_shift: float = LARGEST_SHIFT, steps: int = 1000) -> list[float]:
+        for curve in (curve for curve in curves if curve.measure == measure):
+            entry |= {
+                "carryover": curve.carryover,
+                "mean_delay_days": curve.carryover / (1 - curve.carryover),
+                "saturation_exponent": curve.exponent,
+                "attributed_revenue_usd": weights[curve.column] * periods[:, _CONSTANT, curve.column].sum(),
+            }
+        if measure >= _SPEND:
+            room = math.inf if largest_shift is None else largest_shift * response.spend
+            entry |= {
+                "last_week_spend_usd": response.spend,
+                "proposed_spend_usd": spend,
+                "largest_shift": largest_shift,
+                "at_shift_limit": measure in proposal and abs(spend - response.spend) + step > room,
+                "marginal_roas": response.marginal_at(spend),
+                "left_out_spend_usd": left_out[_SPEND, names[measure]],
+            }
+        return entry
+
+    return small_frame(ads.sparkSession, map(row, names if left_out else ()), _PLAN)
+
+
+def split_budget(responses: Sequence[Response], largest_shift: float | None = None) -> list[float]:
     """Move money in small steps from where it brings least to where it brings most, keeping the total."""
     spends = [response.spend for response in responses]
-    step = sum(spends) / steps
+    step = sum(spends) / _BUDGET_STEPS
 
     def gain(channel: int, change: float) -> float:
-        response, spend = responses[channel], spends[channel]
-        if abs(spend + change - response.spend) > response.spend * largest_shift:
-            return -np.inf
-        return response.revenue_at(spend + change) - response.revenue_at(spend)
+        response, spend = responses[channel], spends[channel] + change
+        too_far = largest_shift is not None and abs(spend - response.spend) > response.spend * largest_shift
+        return -math.inf if spend < 0 or too_far else response.revenue_at(spend) - response.revenue_at(spends[channel])
 
-    for _ in range(steps):
+    for _ in range(_BUDGET_STEPS):
         moves = permutations(range(len(spends)), 2)
-        benefit, giver, taker = max((gain(a, -step) + gain(b, step), a, b) for a, b in moves)
+        benefit, giver, taker = max(((gain(a, -step) + gain(b, step), a, b) for a, b in moves), default=(0, 0, 0))
         if benefit <= 0:
             break
         spends[giver] -= step
@@ -145,53 +176,56 @@ def split_budget(responses: Sequence[Response], largest_shift: float = LARGEST_S
     return spends
 
 
-def _daily_activity(ads: DataFrame, leads: DataFrame, email: DataFrame) -> DataFrame:
-    """Revenue and each channel's activity per campaign and day. Spend outside its allowed range is not believed."""
-    spend = [F.when(ascii_lower(F.trim("channel")) == name, F.col("spend_usd")).alias(name) for name in AD_CHANNELS]
-    sources = [
-        (ADS, ads.where(~SPEND_IN_RANGE.broken()), spend),
-        (EMAIL, email.where(F.col("event_type") == "send"), [F.lit(1.0).alias("email")]),
-        (CRM, leads.where(is_won()), [F.col("deal_value_usd").alias("revenue")]),
-    ]
-    activity = stack(
-        rows.select(F.col(feed.campaign_column).alias("campaign_id"), feed.event_date().alias("day"), *measures)
-        for feed, rows, measures in sources
+def _daily_activity(ads: DataFrame, leads: DataFrame, email: DataFrame, as_of: date) -> DataFrame:
+    """(kind, channel, campaign_id, day, usable, amount): won revenue, mails sent, and the spend on each channel."""
+    spend = ads.withColumns({"channel": ascii_lower(F.trim("channel")), "doubted": SPEND_IN_RANGE.broken()})
+    sources = {
+        _WON: (CRM, leads.where(is_won()), [F.col("deal_value_usd").alias("amount")]),
+        _MAILS: (EMAIL, email.where(F.col("event_type") == "send"), [F.lit(1.0).alias("amount")]),
+        _SPEND: (ADS, spend, [F.col("spend_usd").alias("amount"), "channel", "doubted"]),
+    }
+    amounts = stack(
+        rows.select(F.lit(kind).alias("kind"), feed.campaign_column, feed.event_date().alias("day"), *own)
+        .withColumnRenamed(feed.campaign_column, "campaign_id")
+        for kind, (feed, rows, own) in sources.items()
     )
-    per_day = activity.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id", "day")
-    return per_day.agg(*[total(name).alias(name) for name in ("revenue", *CHANNELS)])
+    usable = F.isnotnull("campaign_id") & (F.col("day") < day_literal(as_of)) & ~F.col("doubted").eqNullSafe(True)
+    groups = amounts.groupBy("kind", "channel", "campaign_id", "day", usable.alias("usable"))
+    return groups.agg(total("amount").alias("amount"))
 
 
-def _sums_of_products(activity: DataFrame, campaigns: DataFrame, days: list[date]) -> np.ndarray:
-    """The matrix of sums of products of all panel columns, for the early days and for the held-out ones."""
-    day_numbers = np.array([(day - days[0]).days for day in days])
-    gaps = np.diff(day_numbers, prepend=0)
-    first_held_out = len(days) - int(len(days) * HELD_OUT_SHARE)
+def _sums_of_products(activity: DataFrame, campaigns: DataFrame, last: Curve) -> np.ndarray:
+    """For each of the three periods, the matrix of sums of products of the panel's columns up to ``last``."""
+    day_number = F.unix_date("day").alias("day_number")
+    days = np.array(sorted(day for (day,) in activity.select(day_number).distinct().collect()), np.int64)
+    gaps = np.diff(days, prepend=days[:1])
+    period_of = np.searchsorted(np.multiply(PERIOD_ENDS, len(days)), np.arange(len(days)), "right")
     carryovers, exponents = np.array(CARRYOVERS), np.array(EXPONENTS)
-    measures, columns = ("revenue", *CHANNELS), _CURVES[-1].column + 1
+    measures, shape = last.measure + 1, (len(PERIOD_ENDS) + 1, last.column + 1, last.column + 1)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, columns, columns))
+        sums = np.zeros(shape)
         for batch in batches:
             entries, campaign = batch["days"].flatten(), batch["days"].value_parent_indices().to_numpy()
-            day = np.searchsorted(day_numbers, entries.field("day_number").to_numpy())
-            panel = np.zeros((len(day_numbers), len(batch), len(measures)))
-            panel[day, campaign] = np.column_stack([entries.field(name).to_numpy() for name in measures])
+            day, measure, amount = (field.to_numpy() for field in entries.flatten())
             baseline = np.column_stack([np.ones(len(batch)), batch["paid"].to_numpy()])
-            stock = np.zeros((len(batch), len(measures) - 1, len(carryovers)))
-            for today, values in enumerate(panel):
-                stock = stock * carryovers ** gaps[today] + values[:, 1:, None] * (1 - carryovers)
+            stock = np.zeros((len(batch), measures - 1, len(carryovers)))
+            for today, gap, period in zip(days, gaps, period_of, strict=True):
+                values, own = np.zeros((len(batch), measures)), day == today
+                values[campaign[own], measure[own]] = amount[own]
+                stock = stock * carryovers**gap + values[:, 1:, None] * (1 - carryovers)
                 curves = (stock[..., None] ** exponents).reshape(len(batch), -1)
                 rows = np.column_stack([values[:, 0], baseline, curves])
-                sums[int(today >= first_held_out)] += rows.T @ rows
+                sums[period] += rows.T @ rows
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-    # A campaign has at most one entry per day, so the calendar bounds each list.
-    entry = F.struct(F.datediff("day", day_literal(days[0])).alias("day_number"), *measures)
+    # A campaign has at most one entry per day and measure, so the calendar bounds each list.
+    entry = F.struct(day_number, "measure", "amount")
     histories = activity.groupBy("campaign_id").agg(F.collect_list(entry).alias("days"))
     paid = F.col("channel_type").isin(*PAID_CHANNEL_TYPES).cast("double").alias("paid")
     panels = with_campaign(histories, campaigns, "campaign_id").select("days", paid)
-    cells = panels.mapInArrow(accumulate, "cell long, value double").groupBy("cell").sum("value")
-    return np.array([value for _, value in sorted(cells.collect())]).reshape(2, columns, columns)
+    cells, values = panels.mapInArrow(accumulate, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    return np.bincount(cells, values, math.prod(shape)).reshape(shape)
 
 
 def _fit(products: np.ndarray, curves: Sequence[Curve]) -> np.ndarray:
@@ -203,7 +237,9 @@ def _fit(products: np.ndarray, curves: Sequence[Curve]) -> np.ndarray:
 
 
 def _squared_error(products: np.ndarray, weights: np.ndarray) -> float:
-    return products[_REVENUE, _REVENUE] - 2 * weights @ products[_REVENUE] + weights @ products @ weights
+    """Never less than rounding leaves uncertain, so that no curve is chosen for improving on a perfect fit."""
+    squares = products[_REVENUE, _REVENUE]
+    return max(squares - 2 * weights @ products[_REVENUE] + weights @ products @ weights, 1e-10 * squares)
 
 
 def _r_squared(products: np.ndarray, weights: np.ndarray) -> float | None:
@@ -212,33 +248,36 @@ def _r_squared(products: np.ndarray, weights: np.ndarray) -> float | None:
     return 1 - _squared_error(products, weights) / spread if spread > 0 else None
 
 
-def _choose_curves(early: np.ndarray, held_out: np.ndarray) -> list[Curve]:
-    """Change one channel's curve at a time while the held-out error falls. No channel may harm revenue."""
+def _choose_curves(candidates: Sequence[Curve], fitting: np.ndarray, choosing: np.ndarray) -> list[Curve]:
+    """Starting from the baseline, change one channel's curve at a time while that pays. None may harm revenue."""
+    price = 1 + max(LEAST_GAIN, LEAST_GAIN_IN_ROWS / max(choosing[_CONSTANT, _CONSTANT], 1))
 
-    def error(curves: list[Curve]) -> float:
-        weights, final_weights = _fit(early, curves), _fit(early + held_out, curves)
+    def cost(curves: list[Curve]) -> float:
+        weights, final_weights = _fit(fitting, curves), _fit(fitting + choosing, curves)
         helps = all(weights[curve.column] > 0 and final_weights[curve.column] > 0 for curve in curves)
-        return _squared_error(held_out, weights) if helps else np.inf
+        return _squared_error(choosing, weights) * price ** len(curves) if helps else math.inf
 
     def variants(curves: list[Curve]) -> Iterator[list[Curve]]:
-        for channel in CHANNELS:
-            others = [curve for curve in curves if curve.channel != channel]
-            yield others
-            yield from (sorted([*others, curve]) for curve in _CURVES if curve.channel == channel)
+        for candidate in candidates:
+            others = [curve for curve in curves if curve.measure != candidate.measure]
+            yield others if candidate in curves else sorted([*others, candidate])
 
     chosen: list[Curve] = []
-    while error(better := min(variants(chosen), key=error)) < error(chosen):
+    while cost(better := min(variants(chosen), key=cost)) < cost(chosen):
         chosen = better
     return chosen
 
 
-def _responses(week: DataFrame, curves: Sequence[Curve], weights: np.ndarray) -> dict[str, Response]:
-    """Each channel's response if every campaign kept up that week's daily rate, at which its stock settles."""
-    exponent = dict.fromkeys(CHANNELS, 1.0) | {curve.channel: curve.exponent for curve in curves}
-    weight = dict.fromkeys(CHANNELS, 0.0) | {curve.channel: float(weights[curve.column]) for curve in curves}
-    per_campaign = week.groupBy("campaign_id").agg(*[F.sum(name).alias(name) for name in CHANNELS])
-    sums = per_campaign.agg(
-        F.struct(*[F.sum(name).alias(name) for name in CHANNELS]).alias("spend"),
-        F.struct(*[F.sum(7 * (F.col(name) / 7) ** exponent[name]).alias(name) for name in CHANNELS]).alias("effect"),
-    ).first()
-    return {name: Response(sums.spend[name], weight[name] * sums.effect[name], exponent[name]) for name in CHANNELS}
+def _responses(week: DataFrame, curves: Sequence[Curve], weights: np.ndarray) -> dict[int, Response]:
+    """Each measure's response if every campaign kept up that week's daily rate, at which its stock settles."""
+
+    def of_curve(values: list[float], otherwise: float) -> Column:
+        own = (F.when(F.col("measure") == curve.measure, value) for curve, value in zip(curves, values, strict=True))
+        return F.coalesce(*own, F.lit(otherwise))
+
+    weight = of_curve([float(weights[curve.column]) for curve in curves], 0.0)
+    exponent = of_curve([curve.exponent for curve in curves], 1.0)
+    per_campaign = week.groupBy("measure", "campaign_id").agg(F.sum("amount").alias("amount"))
+    revenue = F.sum(7 * weight * (F.col("amount") / 7) ** exponent)
+    sums = per_campaign.groupBy("measure").agg(F.sum("amount"), revenue, exponent)
+    return {measure: Response(*figures) for measure, *figures in sums.collect()}

@@ -1,39 +1,51 @@
-"""The models, trained and applied over a folder of input tables."""
+"""The models, trained and applied over a lakehouse or a folder of input tables."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignlake.feeds import ADS, CRM, EMAIL, WEB
+from campaignlake.feeds import ADS, CRM, EMAIL, ONLINE_DEALS, WEB
 from campaignlake.models import media_mix, propensity, segments
-from campaignlake.sources.inputs import Inputs
+from campaignlake.sources.stored import records_in
 
 SCORE_FROM = datetime(2025, 3, 17, tzinfo=UTC)
+PLAN_FROM = date(2025, 4, 7)
 
 
 def lead_win_scoring(spark: SparkSession, folder: str, score_from: datetime = SCORE_FROM) -> DataFrame:
     """The chance of winning each opportunity that had not closed by ``score_from``."""
-    inputs = Inputs(spark, folder)
+    inputs = records_in(spark, folder)
     return propensity.lead_wins(inputs.current(CRM), inputs.campaigns(), score_from)
 
 
 def session_goal_propensity(spark: SparkSession, folder: str, score_from: datetime = SCORE_FROM) -> DataFrame:
     """The chance, estimated from its first hit, that each session from ``score_from`` on reaches a goal."""
-    inputs = Inputs(spark, folder)
+    inputs = records_in(spark, folder)
     return propensity.session_goals(inputs.current(WEB), inputs.campaigns(), score_from)
 
 
 def email_open_propensity(spark: SparkSession, folder: str, score_from: datetime = SCORE_FROM) -> DataFrame:
     """The chance, estimated from its recipient's past, that each mail sent from ``score_from`` on is opened."""
-    return propensity.email_opens(Inputs(spark, folder).current(EMAIL), score_from - propensity.OPENED_WITHIN)
+    return propensity.email_opens(records_in(spark, folder).current(EMAIL), score_from - propensity.OPENED_WITHIN)
 
 
 def visitor_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Every visitor in one of five segments, by how much they visit and convert."""
-    return segments.segment_visitors(Inputs(spark, folder).current(WEB))
+    return segments.segment_visitors(records_in(spark, folder).current(WEB))
 
 
-def media_mix_budget_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each channel's delayed and saturating effect on won revenue, and a split of next week's budget."""
-    inputs = Inputs(spark, folder)
-    return media_mix.budget_plan(*map(inputs.current, (ADS, CRM, EMAIL)), inputs.campaigns())
+def media_mix_budget_plan(
+    spark: SparkSession, folder: str, as_of: date = PLAN_FROM, largest_shift: float | None = None
+) -> DataFrame:
+    """Each channel's delayed and saturating effect on won revenue, and a split of the budget from ``as_of`` on."""
+    inputs = records_in(spark, folder)
+    return media_mix.budget_plan(*map(inputs.current, (ADS, CRM, EMAIL)), inputs.campaigns(), as_of, largest_shift)
+
+
+def online_deals_budget_plan(
+    spark: SparkSession, folder: str, as_of: date = PLAN_FROM, largest_shift: float | None = None
+) -> DataFrame:
+    """The same plan for the deals that customers close by themselves, which follow spend within days."""
+    inputs = records_in(spark, folder)
+    records = map(inputs.current, (ADS, ONLINE_DEALS, EMAIL))
+    return media_mix.budget_plan(*records, inputs.campaigns(), as_of, largest_shift)

@@ -1,6 +1,6 @@
 """Graph traversals that need far fewer passes than their longest chain has links.
 
-Each pass is written to the shared checkpoint folder, so a lost executor costs one pass at most.
+Each pass replaces the last in the shared checkpoint folder, so a lost executor costs one pass at most.
 """
 
 from itertools import accumulate
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from campaignlake.functions.numbers import total
 from campaignlake.operators.joins import lookup
-from campaignlake.storage.scratch import materialize
+from campaignlake.storage.scratch import materialize, supersede
 
 # How many times larger than the paths known so far a pass's join may be before it takes shorter strides.
 JOIN_GROWTH = 8
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = supersede(edges, _small_star(_large_star(edges)))
     return edges.toDF("node", "component")
 
 
@@ -47,7 +47,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         extended = lookup(longest, onward.where(F.col("hops") <= stride), ["via"], "inner")
         longer = extended.select("source", "target", (F.col("hops") + depth).alias("hops"))
         paths = known.unionByName(longer.where(F.col("source") != F.col("target")))
-        known = materialize(paths.groupBy("source", "target").agg(F.min("hops").alias("hops")))
+        known = supersede(known, paths.groupBy("source", "target").agg(F.min("hops").alias("hops")))
         depth += stride
 
 

@@ -8,26 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import Feed, per_feed
-from campaignlake.functions.dates import on_days
 from campaignlake.governance.audit import Run
-from campaignlake.plans import bronze, silver
+from campaignlake.plans.ingest import ingest_deliveries
 from campaignlake.plans.load_reports import stored_rows
-from campaignlake.schemas import DATE, TEXT, TIMESTAMP, schema_of
 from campaignlake.session import side_by_side
 from campaignlake.sources.inputs import delivery_days
 from campaignlake.storage.lakehouse import Lakehouse
-from campaignlake.storage.table import Table
 
 JOB_NAME = "backfill"
 DAYS_PER_STEP = 35
 
-_FINISHED = schema_of(source_name=TEXT, dt=DATE, finished_by=TEXT, finished_at=TIMESTAMP)
-
-
-def finished_loads(lake: Lakehouse) -> Table:
-    """The checkpoint: each source and day that has reached silver, and the run that took it there."""
-    return lake.table("governance.finished_loads", schema=_FINISHED)
-
 
 def backfill(
     lake: Lakehouse, deliveries: Mapping[Feed, DataFrame], run_name: str, days_per_step: int = DAYS_PER_STEP
@@ -39,7 +29,7 @@ def backfill(
     """
 
     def catch_up(feed: Feed) -> None:
-        finished = delivery_days(finished_loads(lake).read().where(F.col("source_name") == feed.name))
+        finished = delivery_days(lake.finished_loads.read().where(F.col("source_name") == feed.name))
         pending = sorted(set(delivery_days(deliveries[feed])) - set(finished))
         for days in batched(pending, days_per_step):
             _load_step(lake, feed, deliveries[feed], days, run_name)
@@ -49,14 +39,11 @@ def backfill(
 
 def progress(lake: Lakehouse) -> DataFrame:
     """Each finished source and day, the rows that the stored tables hold of it, and the run that finished it."""
-    stored = per_feed(lambda feed: stored_rows(lake, feed)).join(finished_loads(lake).read(), ["source_name", "dt"])
+    stored = per_feed(lambda feed: stored_rows(lake, feed)).join(lake.finished_loads.read(), ["source_name", "dt"])
     return stored.select("source_name", "dt", "rows_bronze", "rows_quarantined", "rows_silver", "finished_by")
 
 
 def _load_step(lake: Lakehouse, feed: Feed, deliveries: DataFrame, days: Sequence[date], run_name: str) -> None:
-    records = bronze.from_deliveries(deliveries.where(on_days(F.col("dt"), days)), feed)
-    run = Run(lake, JOB_NAME, days, feed.name, run_name)
-    run.perform("bronze", lambda: bronze.load(lake, feed, records, days=days))
-    run.perform("silver", lambda: silver.merge_bronze(lake, feed, days))
-    done = {"source_name": feed.name, "finished_by": run_name, "finished_at": datetime.now(UTC)}
-    finished_loads(lake).log(done | {"dt": day} for day in days)
+    ingest_deliveries(Run(lake, JOB_NAME, days, feed.name, run_name), feed, deliveries)
+    done = {"source_name": feed.name, "finished_by": run_name, "logged_at": datetime.now(UTC)}
+    lake.finished_loads.add(done | {"dt": day} for day in days)

@@ -1,7 +1,7 @@
 """Bronze: every delivered record, typed and stamped with where it came from.
 
-Lines that cannot be read go to the feed's bad records, and records without a required field to
-its quarantine. All three tables are append-only, and loading the same input again adds nothing.
+Lines that cannot be read go to the feed's bad records, and records that lack a required field or
+break a quarantining rule to its quarantine. Loading the same input again adds nothing to any of them.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from campaignlake.feeds import Feed
 from campaignlake.functions.dates import Days, on_days, run_days
 from campaignlake.governance.audit import RowCounts
-from campaignlake.governance.metrics import LoadCounts, log_run_metrics
+from campaignlake.governance.metrics import WHOLE_DAY, LoadCounts, log_run_metrics, raise_alert
 from campaignlake.operators.joins import stack
-from campaignlake.quality.rules import NotNull
+from campaignlake.quality.catalog import CAMPAIGN_TABLE
+from campaignlake.quality.checks import with_broken_rules
+from campaignlake.quality.rules import QUARANTINE, NotNull
 from campaignlake.session import side_by_side
 from campaignlake.sources.landing import number_lines, scan_days
 from campaignlake.sources.records import is_record, parse_lines
@@ -37,50 +39,89 @@ def load_files(lake: Lakehouse, feed: Feed, days: Days) -> RowCounts:
 
 
 def load(
-    lake: Lakehouse, feed: Feed, records: DataFrame, malformed: DataFrame | None = None, days: Sequence[date] = ()
+    lake: Lakehouse,
+    feed: Feed,
+    records: DataFrame,
+    malformed: DataFrame | None = None,
+    days: Sequence[date] = (),
+    portion: str = WHOLE_DAY,
 ) -> RowCounts:
     """Route stamped records to bronze or quarantine, log the counts, and return the clean rows per day.
 
-    Expected ``days`` for which nothing came are logged with zeros.
+    Expected ``days`` for which nothing came are logged with zeros. If the records are not all that
+    the feed has for their days, name the ``portion`` that they are: their counts then stand beside
+    those of the others.
     """
-    counts = {day: LoadCounts(feed.name, day) for day in days} | count_by_day(feed, records, malformed)
-    clean, incomplete = NotNull(feed.required).split(records)
+    judged = judge(lake, feed, records)
+    counts = {day: LoadCounts(feed.name, day) for day in days} | count_by_day(feed, judged, malformed)
+    clean, quarantined = split_judged(judged)
     writes = [
         (lake.bronze(feed), clean, any(count.rows_clean for count in counts.values())),
-        (lake.quarantine(feed), incomplete, any(count.rows_quarantined for count in counts.values())),
+        (lake.quarantine(feed), quarantined, any(count.rows_quarantined for count in counts.values())),
         (lake.bad_records(feed), malformed, any(count.rows_malformed for count in counts.values())),
     ]
     needed = [(table, rows, list(counts)) for table, rows, has_rows in writes if has_rows]
     side_by_side(lake.spark, lambda write: append_once(*write), needed)
-    log_run_metrics(lake, "bronze", counts.values())
+    log_run_metrics(lake, "bronze", counts.values(), portion)
     return {day: count.rows_clean for day, count in counts.items()}
 
 
-def count_by_day(feed: Feed, records: DataFrame, malformed: DataFrame | None = None) -> dict[date, LoadCounts]:
-    """The counts of each ingest date that has stamped records or malformed lines, from one aggregation."""
-    outcomes = [records.select("_ingest_date", NotNull(feed.required).broken().alias("incomplete"))]
+def judge(lake: Lakehouse, feed: Feed, records: DataFrame) -> DataFrame:
+    """Add ``_quarantine_reason``, which is null for a clean record, and ``_missing_columns``."""
+    rules = lake.config.rules_to(QUARANTINE, feed)
+    also_required = (name for rule in rules if isinstance(rule, NotNull) for name in rule.columns)
+    judged = NotNull(list(dict.fromkeys([*feed.required, *also_required]))).explain(records)
+    if others := [rule for rule in rules if not isinstance(rule, NotNull)]:
+        judged = with_broken_rules(judged, "_broken", others, {CAMPAIGN_TABLE: lake.campaigns.read()})
+        reason = F.coalesce("_quarantine_reason", F.nullif("_broken", F.lit("")))
+        judged = judged.withColumn("_quarantine_reason", reason).drop("_broken")
+    return judged
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean records as they were, and the others with their reason."""
+    is_clean = F.isnull("_quarantine_reason")
+    return judged.where(is_clean).drop("_quarantine_reason", "_missing_columns"), judged.where(~is_clean)
+
+
+def count_by_day(feed: Feed, judged: DataFrame, malformed: DataFrame | None = None) -> dict[date, LoadCounts]:
+    """The counts of each ingest date that has judged records or malformed lines, from one aggregation."""
+    outcomes = [judged.select("_ingest_date", F.isnotnull("_quarantine_reason").alias("quarantined"))]
     if malformed is not None:
         outcomes.append(malformed.select("_ingest_date"))
     counted = (
         stack(outcomes)
         .groupBy(F.col("_ingest_date").alias("dt"))
         .agg(
-            F.count("incomplete").alias("rows_in"),
-            F.count_if("incomplete").alias("rows_quarantined"),
-            F.count_if(F.isnull("incomplete")).alias("rows_malformed"),
+            F.count("quarantined").alias("rows_in"),
+            F.count_if("quarantined").alias("rows_quarantined"),
+            F.count_if(F.isnull("quarantined")).alias("rows_malformed"),
         )
     )
     return {row.dt: LoadCounts(feed.name, **row.asDict()) for row in counted.collect()}
 
 
-def quarantine_incomplete(lake: Lakehouse, feed: Feed, records: DataFrame) -> DataFrame:
-    """Store the stamped records that lack a required field, if there are any, and hand on the others."""
-    clean, incomplete = NotNull(feed.required).split(records)
-    if not incomplete.isEmpty():
-        append_once(lake.quarantine(feed), incomplete)
+def quarantine(lake: Lakehouse, feed: Feed, records: DataFrame) -> DataFrame:
+    """Store the stamped records that belong in quarantine, if there are any, and hand on the others."""
+    clean, quarantined = split_judged(judge(lake, feed, records))
+    if not quarantined.isEmpty():
+        append_once(lake.quarantine(feed), quarantined)
     return clean
 
 
+def set_misplaced_aside(lake: Lakehouse, feed: Feed, lines: DataFrame) -> DataFrame:
+    """Move the numbered lines of files outside a day's folder to the bad records with an alert; hand on the others."""
+    misplaced = lines.where(F.col("dt").isNull())
+    count, example = misplaced.agg(F.count("*"), F.min("file_name")).first()
+    if count:
+        stamped = with_audit_columns(misplaced, feed.name, F.col("file_name"), F.col("line_no"))
+        table = lake.bad_records(feed)
+        append_once(table, stamped.withColumn("reason", F.lit("misplaced")).select(*table.schema.names))
+        message = f"{count} lines lie outside a dt=<date> folder, such as those of {example}"
+        raise_alert(lake, "misplaced_file", message, [None], feed.name)
+    return lines.where(F.col("dt").isNotNull())
+
+
 def append_once(table: Table, rows: DataFrame, days: Sequence[date] | None = None) -> None:
     """Append the rows that an earlier attempt has not stored. Naming their ``days`` narrows that check."""
     stored_days = table.partitions()
@@ -88,7 +129,7 @@ def append_once(table: Table, rows: DataFrame, days: Sequence[date] | None = Non
         stored_days &= set(days)
     if stored_days:
         stored = table.read() if days is None else table.read(days).where(on_days(F.col("_ingest_date"), days))
-        rows = not_yet_in(stored, rows, POSITION, [name for name in rows.columns if name != "_ingest_ts"])
+        rows = not_yet_in(stored, rows, POSITION[1:], [name for name in rows.columns if name != "_ingest_ts"])
     table.append(rows)
 
 

@@ -3,21 +3,24 @@
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import accumulate
 from math import ceil
+from operator import le, lt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.functions.dates import on_days
 from campaignlake.functions.numbers import fingerprint
 from campaignlake.operators.joins import stack
-from campaignlake.schemas import DATE, LONG, schema_of, small_frame
-from campaignlake.storage.files import measure_folder
+from campaignlake.schemas import DATE, INT, LONG, TIMESTAMP, schema_of, small_frame
+from campaignlake.storage.files import list_files
 from campaignlake.storage.table import COMPACTION, Partitions, Table, partition_of
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 _LABEL = "compacted"
+_QUANTILES_PER_FILE = 4
 
 
 class CompactionError(RuntimeError):
@@ -34,11 +37,14 @@ class Folder:
 
 
 def layout(table: Table, partitions: Partitions | None = None) -> dict[date | None, list[Folder]]:
-    """The folders of each partition, from file listings alone."""
+    """The folders of each partition, from Spark's listing of their files."""
+    names = [name for name in table.version().folders if partitions is None or partition_of(name) in partitions]
     found = defaultdict(list)
-    for name in table.version().folders:
-        if partitions is None or partition_of(name) in partitions:
-            found[partition_of(name)].append(Folder(name, *measure_folder(table.spark, f"{table.path}/data/{name}")))
+    if names:
+        files = list_files(table.spark, *(f"{table.path}/data/{name}" for name in names))
+        folders = files.groupBy(F.regexp_extract("path", "^.*/(write=.*)/", 1)).agg(F.count("*"), F.sum("length"))
+        for name, *measures in folders.collect():
+            found[partition_of(name)].append(Folder(name, *measures))
     return dict(found)
 
 
@@ -50,9 +56,9 @@ def compact(
 ) -> bool:
     """Compact whatever needs it, and say whether anything did.
 
-    A partition never ends up with more files than it had. Its files are each ordered by the
-    table's sort column, and their ranges do not overlap. The new files are checked against the old
-    ones and only then published, in one step, so stopping at any point loses nothing.
+    A partition never ends up with more files than it had. If the table has a sort column, a time or
+    a number, the files are each ordered by it and their ranges meet at most at their ends. The new files
+    are checked against the old and only then published, in one step, so a stop at any point loses nothing.
     """
     base, old, files_wanted = table.version(), [], {}
     for partition, folders in layout(table, partitions).items():
@@ -100,8 +106,8 @@ def _files_needed(folders: list[Folder], target_file_bytes: int) -> int:
 
 
 def _worth_rewriting(table: Table, folders: list[Folder], target_file_bytes: int) -> list[Folder]:
-    """A day is clustered as a whole. A table without days keeps its large files, or all its history would move."""
-    if table.partition_by is None:
+    """Days and sorted tables are clustered as a whole. A table with neither days nor order keeps its large files."""
+    if table.partition_by is None and table.sort_by is None:
         folders = [folder for folder in folders if folder.size < folder.files * target_file_bytes / 2]
     clustered = len(folders) == 1 and folders[0].name.startswith(f"write={_LABEL}")
     compact_already = clustered and _files(folders) == _files_needed(folders, target_file_bytes)
@@ -109,20 +115,46 @@ def _worth_rewriting(table: Table, folders: list[Folder], target_file_bytes: int
 
 
 def _clustered(table: Table, rows: DataFrame, files_wanted: dict[date | None, int]) -> DataFrame:
-    """One task for each file: small partitions whole, large ones cut into ranges of the sort column."""
-
-    def of(partitions: list[date | None]) -> DataFrame:
-        if table.partition_by is None:
-            return rows
-        day = F.col(table.partition_by)
-        return rows.where(on_days(day, filter(None, partitions)) | (day.isNull() & F.lit(None in partitions)))
-
-    # The scan position lets a range end inside a run of equal sort values, or of equal rows.
-    ranges = [*filter(None, [table.sort_by]), F.monotonically_increasing_id()]
-    pieces = [of([day]).repartitionByRange(files, *ranges) for day, files in files_wanted.items() if files > 1]
-    if small := [day for day, files in files_wanted.items() if files == 1]:
-        pieces.append(of(small).repartition(len(small), *filter(None, [table.partition_by])))
-    return table.in_file_order(stack(pieces))
+    """One task for each file, reached by one shuffle however many partitions need several.
+
+    One aggregation over the sort column gives the bounds between the files of all such partitions.
+    That is one number per file, which is broadcast.
+    """
+    day = F.col(table.partition_by) if table.partition_by else F.lit(None).cast("date")
+    keyed = rows.withColumns({"_day": day, "_order": _sort_number(table, rows), "_place": F.col("_metadata.row_index")})
+    first_tasks = accumulate(files_wanted.values(), initial=0)
+    plan = [{"_of": own, "_files": files, "_first": next(first_tasks)} for own, files in files_wanted.items()]
+    plan = small_frame(table.spark, plan, schema_of(_of=DATE, _files=INT, _first=INT))
+
+    large, most = [own for own, files in files_wanted.items() if files > 1], max(files_wanted.values())
+    steps = _QUANTILES_PER_FILE * most
+    shares = ", ".join(f"{step / steps}D" for step in range(steps))
+    quantiles = (
+        keyed.where(on_days(day, filter(None, large)) | day.isNull() & F.lit(None in large))
+        .groupBy("_day")
+        .agg(F.expr(f"percentile_approx(_order, array({shares}), {max(10_000, 10 * steps)}) AS _quantiles"))
+    )
+    bounds = f"transform(sequence(1, _files), file -> get(_quantiles, int(file * {steps}L div _files))) AS _bounds"
+    same_day = F.expr("_day <=> _of")
+    plan = plan.join(quantiles, same_day, "left").selectExpr("_of", "_first", bounds)
+
+    # Two binary searches give the files that a value may go to: several, if it is so common as to be their bound.
+    placed = keyed.join(F.broadcast(plan), same_day).withColumns({"_low": F.lit(0), "_high": F.lit(0)})
+    for stride in (1 << power for power in reversed(range(most.bit_length()))):
+        for name, passes in (("_low", lt), ("_high", le)):
+            passed = passes(F.get("_bounds", F.col(name) + stride - 1), F.col("_order"))
+            placed = placed.withColumn(name, F.col(name) + F.when(passed, stride).otherwise(0))
+    task = placed.withColumn("_task", F.expr("_first + _low + pmod(hash(_place), _high - _low + 1)"))
+    dealt = task.select(*rows.columns, "_task").repartitionById(sum(files_wanted.values()), "_task")
+    return table.in_file_order(dealt.drop("_task"))
+
+
+def _sort_number(table: Table, rows: DataFrame) -> Column:
+    """A number in the order of the table's sort column, with null least."""
+    if table.sort_by is None:
+        return F.lit(0)
+    as_number = {TIMESTAMP: F.unix_micros, DATE: F.unix_date}.get(rows.schema[table.sort_by].dataType, F.col)
+    return F.coalesce(as_number(table.sort_by), F.lit(-(1 << 63)))
 
 
 def _require_same_rows(original: DataFrame, rewritten: DataFrame) -> None:

@@ -24,4 +24,4 @@ def merge_campaign_changes(lake: Lakehouse, changes: DataFrame) -> None:
     A campaign remembers the change that set it, so an older one that turns up later does not undo it.
     """
     identified = changes.where(F.col("campaign_id").isNotNull())
-    merge(lake.campaigns, identified, lambda rows: keep_latest(rows, ["campaign_id"], LAST_EDIT.names))
+    merge(lake.campaigns, identified, ["campaign_id"], lambda rows: keep_latest(rows, ["campaign_id"], LAST_EDIT.names))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import ADS, CRM, EMAIL, WEB, Feed
-from campaignlake.functions.dates import Days, on_days, run_days
+from campaignlake.functions.dates import Days, run_days
 from campaignlake.functions.numbers import total
 from campaignlake.operators.joins import stack
 from campaignlake.plans import marts
@@ -36,14 +36,16 @@ class Mart:
         table = self.table(lake)
         return table.read() if table.exists() else self.build(*[lake.silver(feed).read(()) for feed in self.feeds])
 
+    def of_days(self, records: Sequence[DataFrame], days: Sequence[date]) -> DataFrame:
+        """The mart's rows of some days, from records of any."""
+        by_feed = zip(self.feeds, records, strict=True)
+        return self.build(*(rows.where(feed.happened_on(days)) for feed, rows in by_feed))
+
     def store(self, lake: Lakehouse, records: Sequence[DataFrame], days: Days | None = None) -> Table:
         """Build the mart from the given records and replace ``days``, by default the whole table."""
-        if days is not None:
-            days = run_days(days)
-            by_feed = zip(self.feeds, records, strict=True)
-            records = [rows.where(on_days(feed.event_date(), days)) for feed, rows in by_feed]
+        days = None if days is None else run_days(days)
         table = self.table(lake)
-        table.replace(self.build(*records), days)
+        table.replace(self.of_days(records, days) if days else self.build(*records), days)
         return table
 
 
@@ -65,24 +67,26 @@ def refresh_marts(lake: Lakehouse, days: Days, which: Sequence[Mart] = MARTS) ->
     side_by_side(lake.spark, refresh, which)
 
 
-def refresh_stale_days(lake: Lakehouse, which: Sequence[Mart] = MARTS) -> None:
+def refresh_stale_days(lake: Lakehouse, which: Sequence[Mart] = MARTS) -> int:
     """Rebuild every day whose silver rows have changed since this last ran, which covers late and moved records.
 
     Each mart stores the silver versions it has caught up with in the same step as its rows, so a
-    run that fails half way leaves the remaining days stale for the next one.
+    run that fails half way leaves the remaining days stale for the next one. Returns the rows written.
     """
 
-    def refresh(mart: Mart) -> None:
+    def refresh(mart: Mart) -> int:
         table, sources = mart.table(lake), [lake.silver(feed) for feed in mart.feeds]
         base = table.version()
         reached = {source.name: source.version().version for source in sources}
         days: set[date] = set()
         for source in sources:
-            days |= source.changed_partitions(base.marks.get(source.name, -1), reached[source.name])
-        if days:
-            table.replace(mart.build(*[source.read(days) for source in sources]), days, marks=reached, base=base)
+            days |= source.changed_partitions(base.marks.get(source.name, -1))
+        if not days:
+            return 0
+        table.replace(mart.build(*[source.read(days) for source in sources]), days, marks=reached, base=base)
+        return table.read(days).count()
 
-    side_by_side(lake.spark, refresh, which)
+    return sum(side_by_side(lake.spark, refresh, which))
 
 
 def control_totals(lake: Lakehouse) -> DataFrame:

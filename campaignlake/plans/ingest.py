@@ -1,20 +1,21 @@
 """One source's way from its files to silver, and the daily run that does this for all sources."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlake.feeds import FEEDS_BY_NAME, Feed, feed_named
+from campaignlake.feeds import Feed
 from campaignlake.functions.dates import Days, on_days, run_days
-from campaignlake.governance.audit import POLICIES, Policy, Run
+from campaignlake.governance.audit import POLICIES, Policy, RowCounts, Run
 from campaignlake.governance.metrics import raise_alert
 from campaignlake.plans import bronze, gold, silver
+from campaignlake.quality.checks import raise_rule_alerts
 from campaignlake.session import side_by_side
 from campaignlake.sources.control import active_sources
-from campaignlake.sources.landing import land_lines
+from campaignlake.sources.landing import copy_files, land_lines
 from campaignlake.storage.lakehouse import Lakehouse
 
 SOURCES_AT_ONCE = 4
@@ -25,58 +26,81 @@ def ingest_source(
     source_name: str,
     days: Days,
     file_format: str | None = None,
-    lines: DataFrame | None = None,
+    raw: DataFrame | str | None = None,
     policies: Mapping[str, Policy] = POLICIES,
 ) -> None:
     """Copy a source's files to landing, load bronze, then merge into silver, auditing each step.
 
-    ``lines`` holds the files to copy, one row per line; leave it out if they are in landing
-    already. ``file_format`` overrides the registered one. Several days are loaded in one pass and
-    give the same tables as loading them one after another.
+    ``raw`` holds the files to copy: a folder with ``<source>/dt=<date>`` subfolders, or one row per
+    line. Leave it out if they are in landing already. ``file_format`` overrides the registered one.
+    Several days are loaded in one pass and give the same tables as loading them one after another.
     """
-    feed, days = feed_named(source_name), run_days(days)
+    feed, days = lake.config.feed(source_name), run_days(days)
     feed = replace(feed, file_format=file_format or feed.file_format)
     run = Run(lake, "ingest_source", days, feed.name, policies=policies)
-    if lines is not None:
-        own_lines = lines.where((F.col("source_name") == feed.name) & on_days(F.col("dt"), days))
+    if isinstance(raw, str):
+        run.perform("copy", lambda: copy_files(lake.spark, f"{raw}/{feed.name}", lake.landing(feed), days))
+    elif raw is not None:
+        own_lines = raw.where((F.col("source_name") == feed.name) & on_days(F.col("dt"), days))
         run.perform("copy", lambda: land_lines(own_lines, lake.landing(feed)))
-    run.perform("bronze", lambda: bronze.load_files(lake, feed, days))
-    run.perform("silver", lambda: silver.merge_bronze(lake, feed, days))
+    _load(run, feed, lambda: bronze.load_files(lake, feed, days))
+
+
+def ingest_deliveries(run: Run, feed: Feed, deliveries: DataFrame) -> None:
+    """Take the run's days of records that come as a table, not as files, the same way through bronze and silver."""
+    records = bronze.from_deliveries(deliveries.where(on_days(F.col("dt"), run.days)), feed)
+    _load(run, feed, lambda: bronze.load(run.lake, feed, records, days=run.days))
 
 
 def run_daily(
     lake: Lakehouse,
     days: Days,
     control: DataFrame,
-    lines: DataFrame | None = None,
+    raw: DataFrame | str | None = None,
     policies: Mapping[str, Policy] = POLICIES,
 ) -> None:
     """Ingest every active source and, only if all succeed, bring the marts up to date.
 
-    The marts are rebuilt for every event date that the loads touched, not just for the run date.
-    A failure is recorded as an alert and then raised.
+    The marts are rebuilt for every event date that the loads touched, not just for the run date;
+    their rows are audited under the last of the days. A failure is recorded as an alert and then raised.
     """
     days = run_days(days)
 
     def ingest(feed: Feed) -> None:
-        ingest_source(lake, feed.name, days, lines=lines, policies=policies)
+        ingest_source(lake, feed.name, days, feed.file_format, raw, policies)
+
+    def refresh() -> RowCounts:
+        return dict.fromkeys(days, 0) | {days[-1]: gold.refresh_stale_days(lake)}
 
     try:
         side_by_side(lake.spark, ingest, _feeds_to_load(lake, control, days), SOURCES_AT_ONCE)
-        Run(lake, "daily_run", days, policies=policies).perform("gold", lambda: gold.refresh_stale_days(lake))
+        Run(lake, "daily_run", days, policies=policies).perform("gold", refresh)
     except Exception as error:
         raise_alert(lake, "run_failed", f"{type(error).__name__}: {error}", days)
         raise
 
 
+def _load(run: Run, feed: Feed, load_bronze: Callable[[], RowCounts]) -> None:
+    """Bronze quarantines by the lakehouse's rules and raises their alerts; silver then stores their flags."""
+
+    def load_and_check() -> RowCounts:
+        counts = load_bronze()
+        raise_rule_alerts(run.lake, feed, run.days)
+        return counts
+
+    run.perform("bronze", load_and_check)
+    run.perform("silver", lambda: silver.merge_bronze(run.lake, feed, run.days))
+
+
 def _feeds_to_load(lake: Lakehouse, control: DataFrame, days: list[date]) -> list[Feed]:
     """The active feeds. Where the control table and the registry disagree, the registry wins and an alert is raised."""
     feeds = []
     for name, formats in active_sources(control).items():
-        feed = FEEDS_BY_NAME.get(name)
+        feed = lake.config.feeds.get(name)
         if feed is None:
             raise_alert(lake, "unknown_source", "the source is active but has no registered schema", days, name)
             continue
+        feed = replace(feed, file_format=feed.file_format or min(formats, default=None))
         if formats - {feed.file_format}:
             raise_alert(lake, "format_mismatch", f"listed as {sorted(formats)}, read as {feed.file_format}", days, name)
         feeds.append(feed)

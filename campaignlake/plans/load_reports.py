@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignlake.feeds import Feed
+from campaignlake.feeds import Feed, per_feed
 from campaignlake.functions.numbers import fingerprint
-from campaignlake.governance.metrics import run_metrics
+from campaignlake.governance.audit import SUCCEEDED
 from campaignlake.operators.joins import stack
 from campaignlake.quality.catalog import CAMPAIGN_TABLE
-from campaignlake.quality.rules import KnownKey
+from campaignlake.quality.rules import AllowedValues, Fresh, InRange, KnownKey
 from campaignlake.storage.lakehouse import Lakehouse
 
 
@@ -27,7 +27,7 @@ def stored_rows(lake: Lakehouse, feed: Feed) -> DataFrame:
     dt = F.col("_ingest_date").alias("dt")
     unmatched = F.col("orphan") | F.col(feed.campaign_column).isNull()
     marks = [
-        run_metrics(lake).read().where(F.col("source_name") == feed.name).select("dt"),
+        lake.run_metrics.read().where(F.col("source_name") == feed.name).select("dt"),
         *[rows.select(dt, F.lit(True).alias(name)) for name, rows in tables.items()],
         in_silver.select(dt, F.lit(True).alias("rows_silver"), unmatched.alias("rows_unmatched")),
     ]
@@ -35,6 +35,35 @@ def stored_rows(lake: Lakehouse, feed: Feed) -> DataFrame:
     return stack(marks).groupBy("dt").agg(*counts)
 
 
+def rule_outcomes(lake: Lakehouse) -> DataFrame:
+    """What the rules did to each source's loads, by the stored run metrics, audit events, silver flags and alerts."""
+    load = ["source_name", F.col("run_date").alias("dt")]
+    flags = {"range_flags": InRange, "value_flags": AllowedValues, "reference_flags": KnownKey}
+    alerts = {"quarantine_alert": "quarantine_ratio", "freshness_alert": Fresh.name}
+
+    def flagged(feed: Feed) -> DataFrame:
+        return lake.silver(feed).read().where(F.col("_flags") != "").select(F.col("_ingest_date").alias("dt"), "_flags")
+
+    merges = lake.audit_log.read().where((F.col("activity") == "silver") & (F.col("status") == SUCCEEDED))
+    evidence = [
+        lake.run_metrics.read().select("source_name", "dt", "rows_in", "rows_quarantined"),
+        merges.select(*load, "row_count", "event_ts"),
+        per_feed(flagged, lake.config.feeds.values()),
+        lake.alerts.read().select(*load, "kind"),
+    ]
+    outcomes = (
+        stack(evidence)
+        .groupBy("source_name", "dt")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("rows_in", "rows_quarantined")],
+            F.max_by("row_count", "event_ts").alias("rows_merged"),
+            *[F.count_if(F.col("_flags").contains(f"{rule.name}:")).alias(name) for name, rule in flags.items()],
+            *[F.bool_or(F.col("kind").eqNullSafe(kind)).alias(name) for name, kind in alerts.items()],
+        )
+    )
+    return outcomes.where(F.col("rows_in").isNotNull())
+
+
 def merge_effects(complete: DataFrame, feed: Feed) -> DataFrame:
     """Per daily load: the keys it inserts, changes or merely repeats, the rows it drops, and the table's size."""
     now, before = F.col("value"), F.col("replaced")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.functions.numbers import total
@@ -40,7 +40,7 @@ def run_maintenance(
             table.publish(base, base.folders, COMPACTION, at=now)
 
     side_by_side(lake.spark, optimize, tables)
-    commits = materialize(stack(map(_readable_versions, tables)))
+    commits = materialize(stack(side_by_side(lake.spark, _readable_versions, tables)))
     export_history(lake, stack(table.history() for table in tables), now.astimezone(UTC).date())
 
     expired = expired_versions(commits, now, retention).select(*_VERSION)
@@ -59,20 +59,20 @@ def run_maintenance(
 
 def reclaimable_folders(table: Table) -> list[str]:
     """The folders that only retired versions use. Deleting them is left to whoever owns the storage."""
-    used_by_retired = {folder for number in table.retired() for folder in table.version(number).folders}
-    return sorted(f"{table.path}/data/{folder}" for folder in used_by_retired - _readable_folders(table))
+    uses = table.history().select(F.explode("folders").alias("folder"), _is_retired(table).alias("retired"))
+    unused = uses.groupBy("folder").agg(F.every("retired").alias("unused")).where("unused")
+    return sorted(f"{table.path}/data/{row.folder}" for row in unused.collect())
 
 
-def _readable_folders(table: Table) -> set[str]:
-    readable = set(range(table.version().version + 1)) - table.retired()
-    return {folder for number in readable for folder in table.version(number).folders}
+def _is_retired(table: Table) -> Column:
+    return F.col("version").isin(list(table.retired()))
 
 
 def _readable_versions(table: Table) -> DataFrame:
     """The history without retired versions, with row counts. A folder is counted once for all that share it."""
-    history = table.history().where(~F.col("version").isin(list(table.retired()))).drop("input_tables")
+    history = table.history().where(~_is_retired(table)).drop("input_tables")
     commit = [name for name in history.columns if name != "folders"]
-    folders = _readable_folders(table)
+    folders = [folder for (folder,) in history.select(F.explode("folders")).distinct().collect()]
     if not folders:
         return history.select(*commit, F.lit(0).cast("long").alias("row_count"))
     folder = F.concat(F.lit("write="), "write")

@@ -3,22 +3,29 @@
 Each returns what its job stored. To keep the tables, call the jobs with a ``Lakehouse`` of your own.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignlake.config import Config
 from campaignlake.enrichment import FALLBACKS
 from campaignlake.feeds import ADS, CRM, EMAIL, FEEDS, WEB, Feed, per_feed
 from campaignlake.functions.dates import Days
 from campaignlake.functions.numbers import total
+from campaignlake.governance.audit import POLICIES, Run
 from campaignlake.operators.changes import compare_by_key, row_difference
-from campaignlake.plans import bronze, dimension, gold, ingest, load_reports, silver
+from campaignlake.plans import bronze, dimension, gold, ingest, load_reports, review, rollback, silver
 from campaignlake.session import side_by_side
+from campaignlake.sources.control import with_active_source
 from campaignlake.sources.inputs import CAMPAIGNS, Inputs, days_to_load, delivery_days
 from campaignlake.sources.landing import land_lines
 from campaignlake.storage.lakehouse import Lakehouse
 
+# How a configuration file describes the receipts of push notifications.
+PUSH_RECEIPTS = {"fields": {"receipt": "string", "shown": "boolean"}, "required": ["receipt"], "key": ["receipt"]}
+
 
 def bronze_ingest_ad_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Land the JSON files of daily ad performance and load them into bronze."""
@@ -77,7 +84,7 @@ def silver_version_diff(spark: SparkSession, folder: str, old_through: date = da
     _merge_deliveries(inputs, lake, ADS, F.col("dt") <= old_through)
     old_version = table.version().version
     _merge_deliveries(inputs, lake, ADS, F.col("dt") > old_through)
-    days = table.changed_partitions(old_version, table.version().version)
+    days = table.changed_partitions(old_version)
     old, new = table.read(days, old_version), table.read(days)
     return row_difference(old.select(*ADS.fields), new.select(*ADS.fields)).drop("copies")
 
@@ -125,6 +132,44 @@ def daily_master_run(spark: SparkSession, folder: str, days: Days | None = None)
     return gold.control_totals(lake)
 
 
+def daily_load_rule_actions(spark: SparkSession, folder: str, config: Config | None = None) -> DataFrame:
+    """Load every day under the quality rules, and report each load's counts, stored flags and alerts."""
+    return load_reports.rule_outcomes(_lakehouse_with_all_loads(Inputs(spark, folder), config))
+
+
+def new_source_by_configuration(
+    spark: SparkSession,
+    folder: str,
+    source_name: str = "push_notification_receipts",
+    description: Mapping = PUSH_RECEIPTS,
+    file_format: str = "json",
+) -> DataFrame:
+    """Register and activate a further source without any code for it, do the daily run, and return its silver."""
+    inputs = Inputs(spark, folder)
+    lake = Lakehouse.scratch(spark, Config.of({"feeds": {source_name: description}}))
+    feed = lake.config.feed(source_name)
+    if days := delivery_days(inputs.lines(feed)):
+        ingest.run_daily(lake, days, with_active_source(inputs.control(), source_name, file_format), inputs.lines())
+    return lake.silver(feed).read().select(*feed.fields, "_ingest_date", "_source_file", "_run_id")
+
+
+def bad_load_rollback(
+    spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS, day: date = date(2025, 3, 19)
+) -> DataFrame:
+    """Load everything through to the marts, withdraw the loads of ``day``, and list the silver rows changed."""
+    lake = _lakehouse_with_all_loads(Inputs(spark, folder))
+    gold.refresh_stale_days(lake)
+    report = rollback.withdraw_load(lake, feeds, day).drop("dt", "withdrawn_file", "restored_file", "logged_at")
+    return report.withColumnsRenamed({"withdrawn_row": "withdrawn_arrival_no", "restored_row": "restored_arrival_no"})
+
+
+def weekly_review_from_silver(spark: SparkSession, folder: str, weeks: Days | None = None) -> DataFrame:
+    """Store silver, and publish from it alone each week's review of the channel types, from spend to won revenue."""
+    inputs, lake = Inputs(spark, folder), Lakehouse.scratch(spark)
+    side_by_side(spark, lambda feed: _merge_deliveries(inputs, lake, feed), FEEDS)
+    return review.publish_weekly_review(lake, weeks).read()
+
+
 def gold_campaign_roi_daily(spark: SparkSession, folder: str, days: Days | None = None) -> DataFrame:
     """Store spend, won revenue, return on spend, cost per acquisition and click rate; by default for all days."""
     inputs = Inputs(spark, folder)
@@ -194,12 +239,24 @@ def gold_late_restatement(spark: SparkSession, folder: str, old_through: date =
     return restated.select(*key, *old_and_new)
 
 
-def _lakehouse_with_campaigns(inputs: Inputs) -> Lakehouse:
-    lake = Lakehouse.scratch(inputs.spark)
+def _lakehouse_with_campaigns(inputs: Inputs, config: Config | None = None) -> Lakehouse:
+    lake = Lakehouse.scratch(inputs.spark, config)
     dimension.load_campaigns(lake, inputs.campaigns())
     return lake
 
 
+def _lakehouse_with_all_loads(inputs: Inputs, config: Config | None = None) -> Lakehouse:
+    lake = _lakehouse_with_campaigns(inputs, config)
+
+    def load(feed: Feed) -> None:
+        deliveries = inputs.deliveries(feed)
+        if days := delivery_days(deliveries):
+            ingest.ingest_deliveries(Run(lake, "ingest_source", days, feed.name, policies=POLICIES), feed, deliveries)
+
+    side_by_side(inputs.spark, load, FEEDS)
+    return lake
+
+
 def _bronze_from_lines(inputs: Inputs, feed: Feed) -> DataFrame:
     lake, lines = Lakehouse.scratch(inputs.spark), inputs.lines(feed)
     if days := delivery_days(lines):

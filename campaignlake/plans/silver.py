@@ -1,23 +1,31 @@
 """Silver: the latest complete record of each natural key, with its campaign's attributes."""
 
 from collections.abc import Mapping
+from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.enrichment import FALLBACKS, with_campaign
 from campaignlake.feeds import Feed
 from campaignlake.functions.dates import Days, run_days
+from campaignlake.governance.audit import RowCounts
 from campaignlake.operators.dedup import keep_latest
-from campaignlake.plans.bronze import POSITION
-from campaignlake.quality.rules import NotNull
+from campaignlake.quality.catalog import CAMPAIGN_TABLE
+from campaignlake.quality.checks import with_broken_rules
+from campaignlake.quality.rules import FLAG, NotNull
+from campaignlake.session import side_by_side
 from campaignlake.storage.lakehouse import Lakehouse
-from campaignlake.storage.merge import holding_keys_of, merge, partitions_of
+from campaignlake.storage.merge import INCOMING, merge, rows_by_partition
 
 
-def merge_bronze(lake: Lakehouse, feed: Feed, days: Days) -> None:
-    """Upsert the bronze rows of the given ingest dates. No other bronze partition is read."""
-    merge_records(lake, feed, lake.bronze(feed).read(run_days(days)), lake.campaigns.read())
+def merge_bronze(lake: Lakehouse, feed: Feed, days: Days) -> RowCounts:
+    """Upsert the bronze rows of the given ingest dates, reading no others, and return each one's distinct keys."""
+    days = run_days(days)
+    records = lake.bronze(feed).read(days)
+    count_keys = records.groupBy("_ingest_date").agg(F.count_distinct(*feed.key)).collect
+    steps = [lambda: merge_records(lake, feed, records, lake.campaigns.read()), count_keys]
+    return dict.fromkeys(days, 0) | dict(side_by_side(lake.spark, call, steps)[-1])
 
 
 def merge_records(
@@ -25,20 +33,39 @@ def merge_records(
 ) -> None:
     """Upsert stamped records by natural key, creating the table on the first load.
 
-    The record delivered last wins, whether it is stored or incoming. Loads can therefore be merged
-    one by one, together, twice or out of order, and the table comes out the same.
+    The ``latest`` record wins, whether it is stored or incoming. Loads can therefore be merged one
+    by one, together, twice or out of order, and the table comes out the same.
     """
     complete, _ = NotNull(feed.required).split(records)
-    changes = with_campaign(complete, campaigns, feed.campaign_column).withColumns(
-        {"event_date": feed.event_date(), "_incoming": F.lit(True)}
-    )
+    changes = as_stored(lake, feed, complete, campaigns)
+    # Unless the event time is part of the key, a correction can move a record to another day.
+    moves = feed.event_time not in feed.key
+    merge(lake.silver(feed), changes, feed.key, lambda rows: latest(rows, feed, INCOMING), moves=moves, marks=marks)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, feed.key, [*POSITION, "_ingest_ts", "_incoming"]).drop("_incoming")
 
-    # Unless the event time is part of the key, a correction can move a record to another day.
-    moved_from = None if feed.event_time in feed.key else holding_keys_of(complete, feed.key)
-    merge(lake.silver(feed), changes, latest, moved_from, marks)
+def as_stored(lake: Lakehouse, feed: Feed, records: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Stamped records with what silver adds: their flags, their campaign's attributes and their event date."""
+    rows = with_broken_rules(records, "_flags", lake.config.rules_to(FLAG, feed), {CAMPAIGN_TABLE: campaigns})
+    if feed.campaign_column:
+        rows = with_campaign(rows, campaigns, feed.campaign_column)
+    return rows.withColumn("event_date", feed.event_date()) if feed.event_time else rows
+
+
+def latest(records: DataFrame, feed: Feed, *ties: str) -> DataFrame:
+    """The last delivered of each key's stamped records.
+
+    Within one ingest date the feed's own records, in the order of their files and rows, beat those
+    copied from another system, which are ordered by when they changed there.
+    """
+    own = is_from_feed(feed)
+    copied_change = F.when(~own, F.col("_ingest_ts"))
+    order = ["_ingest_date", own, copied_change, "_source_file", "_source_row", "_ingest_ts", *ties]
+    return keep_latest(records, feed.key, order)
+
+
+def is_from_feed(feed: Feed) -> Column:
+    """Whether a stamped record came from the feed itself, whose name then begins its run id."""
+    return F.col("_run_id").startswith(f"{feed.name}-")
 
 
 def reenrich(lake: Lakehouse, feed: Feed) -> DataFrame:
@@ -54,7 +81,7 @@ def reenrich(lake: Lakehouse, feed: Feed) -> DataFrame:
         return with_campaign(rows.withColumnsRenamed(old_names), campaigns, feed.campaign_column)
 
     stale = looked_up_again(table.read()).where(F.array(*FALLBACKS) != F.array(*old_names.values()))
-    days = partitions_of(table, stale)
+    days = rows_by_partition(table, stale)
     if days:
         corrected = looked_up_again(table.read(days)).drop(*old_names.values())
         table.replace(corrected, days, operation="UPDATE", base=base)

@@ -1,20 +1,9 @@
-"""Which rules apply to which feed, and running them all."""
+"""Which rules apply to which feed, unless a configuration says otherwise."""
 
-import json
 from collections.abc import Mapping, Sequence
-from datetime import date
-from pathlib import Path
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from campaignlake.feeds import ADS, CRM, EMAIL, EMAIL_EVENT_TYPES, FEEDS, LEAD_STAGES, WEB, Feed, feed_named
-from campaignlake.functions.dates import Days, on_days, run_days
-from campaignlake.governance.metrics import raise_alert
-from campaignlake.operators.joins import stack
-from campaignlake.quality.rules import AllowedValues, Fresh, InRange, KnownKey, NotNull, RowRule, Rule, Tables, Unique
-from campaignlake.storage.lakehouse import Lakehouse
-from campaignlake.storage.table import Table
+from campaignlake.feeds import ADS, CRM, EMAIL, EMAIL_EVENT_TYPES, LEAD_STAGES, WEB
+from campaignlake.quality.rules import AllowedValues, Fresh, InRange, KnownKey, NotNull, Rule, Unique
 
 type Catalog = Mapping[str, Sequence[Rule]]
 
@@ -37,84 +26,11 @@ DEFAULT_CATALOG: Catalog = {
 _KINDS = {kind.name: kind for kind in (NotNull, Unique, InRange, AllowedValues, KnownKey, Fresh)}
 
 
-def load_catalog(path: str) -> Catalog:
-    """Read a catalog from a JSON file, or from YAML where PyYAML is installed.
-
-    Under ``rules`` the file lists each source's rules. An entry names its kind as ``rule``; its
-    other keys are that kind's fields.
-    """
-    text = Path(path).read_text(encoding="utf-8")
-    if path.endswith((".yaml", ".yml")):
-        import yaml
-
-        document = yaml.safe_load(text)
-    else:
-        document = json.loads(text)
-    return {source: [_rule_from(**entry) for entry in entries] for source, entries in document["rules"].items()}
-
-
-def check_rules(rows: DataFrame, rules: Sequence[Rule], tables: Tables) -> DataFrame:
-    """(rule, action, rows_checked, violations) for each rule, from a single scan of ``rows``."""
-    results = []
-    for number, rule in enumerate(rules):
-        if isinstance(rule, RowRule):
-            rows = rule.flag(rows, f"_broken_{number}", tables)
-            violations = F.count_if(f"_broken_{number}")
-        else:
-            violations = rule.violations()
-        results.append(
-            F.struct(
-                F.lit(rule.name).alias("rule"),
-                F.lit(rule.action).alias("action"),
-                F.count("*").alias("rows_checked"),
-                violations.alias("violations"),
-            )
-        )
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
-def run_catalog(lake: Lakehouse, tables: Tables, catalog: Catalog = DEFAULT_CATALOG) -> Table:
-    """Check every source and store the report; earlier reports remain as versions of its table.
-
-    ``tables`` holds the sources by name, and any table that a rule looks keys up in.
-    """
-    reports = [
-        check_rules(tables[source], rules, tables).select(F.lit(source).alias("source_name"), "*")
-        for source, rules in catalog.items()
-        if rules
-    ]
-    report = lake.table("governance.quality_report")
-    report.replace(stack(reports))
-    return report
-
-
-def check_loads(lake: Lakehouse, days: Days, catalog: Catalog = DEFAULT_CATALOG) -> Table:
-    """Run the catalog over all records loaded on the given days, and raise the alerts that it asks for."""
-    days = run_days(days)
-
-    def loaded(feed: Feed) -> DataFrame:
-        rows = stack([lake.bronze(feed).read(days), lake.quarantine(feed).read()])
-        return rows.where(on_days(F.col("_ingest_date"), days)).withColumnRenamed("_ingest_ts", "landed_at")
-
-    tables = {name: loaded(feed_named(name)) for name in catalog} | {CAMPAIGN_TABLE: lake.campaigns.read()}
-    report = run_catalog(lake, tables, catalog)
-    for broken in report.read().where((F.col("action") == "alert") & (F.col("violations") > 0)).collect():
-        raise_alert(lake, broken.rule, f"violations: {broken.violations}", days, broken.source_name)
-    return report
-
-
-def check_constraints(lake: Lakehouse, day: date) -> None:
-    """Raise an alert for each silver table whose stored keys are no longer complete and unique."""
-    keyed = [(lake.silver(feed), feed.key) for feed in FEEDS] + [(lake.campaigns, ["campaign_id"])]
-    report = stack(
-        check_rules(table.read(), [NotNull(key), Unique(key)], {}).withColumn("table", F.lit(table.name))
-        for table, key in keyed
-    )
-    for broken in report.where(F.col("violations") > 0).collect():
-        raise_alert(lake, "constraint", f"{broken.rule} violations: {broken.violations}", [day], broken.table)
-
-
-def _rule_from(rule: str, **settings) -> Rule:
+def rule_from(rule: str, **settings) -> Rule:
+    """The rule of the kind named ``rule``. An action that the kind cannot have is refused, not ignored."""
     if rule not in _KINDS:
         raise ValueError(f"{rule!r} is not one of the rules {sorted(_KINDS)}")
-    return _KINDS[rule](**settings)
+    made = _KINDS[rule](**settings)
+    if made.action not in made.actions:
+        raise ValueError(f"the action of {rule} must be one of {made.actions}, not {made.action!r}")
+    return made

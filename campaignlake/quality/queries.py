@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import ADS, CRM, EMAIL, FEEDS, WEB, Feed, per_feed
-from campaignlake.governance.metrics import LoadCounts, log_run_metrics, run_metrics
+from campaignlake.governance.metrics import LoadCounts, log_run_metrics
 from campaignlake.plans import bronze
-from campaignlake.quality import catalog, reports
+from campaignlake.quality import catalog, checks, reports
 from campaignlake.quality.rules import KnownKey
 from campaignlake.session import side_by_side
 from campaignlake.sources.inputs import Inputs
@@ -47,7 +47,7 @@ def quarantine_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
     inputs, lake = Inputs(spark, folder), Lakehouse.scratch(spark)
 
     def quarantine(feed: Feed) -> None:
-        bronze.quarantine_incomplete(lake, feed, bronze.from_deliveries(inputs.deliveries(feed), feed))
+        bronze.quarantine(lake, feed, bronze.from_deliveries(inputs.deliveries(feed), feed))
 
     side_by_side(spark, quarantine, FEEDS)
     return per_feed(
@@ -69,13 +69,14 @@ def run_metrics_quarantine_alert(spark: SparkSession, folder: str) -> DataFrame:
     inputs, lake = Inputs(spark, folder), Lakehouse.scratch(spark)
 
     def count(feed: Feed) -> dict[date, LoadCounts]:
-        return bronze.count_by_day(feed, bronze.from_deliveries(inputs.deliveries(feed), feed))
+        records = bronze.from_deliveries(inputs.deliveries(feed), feed)
+        return bronze.count_by_day(feed, bronze.judge(lake, feed, records))
 
     counts = dict(zip(FEEDS, side_by_side(spark, count, FEEDS), strict=True))
     days = sorted(set().union(*counts.values()))
     loads = [counts[feed].get(day, LoadCounts(feed.name, day)) for day in days for feed in FEEDS]
     log_run_metrics(lake, "bronze", loads)
-    return run_metrics(lake).read().drop("rows_malformed", "logged_at")
+    return lake.run_metrics.read().drop("rows_malformed", "portion", "logged_at")
 
 
 def dq_spend_range_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,4 +138,4 @@ def dq_rule_catalog_report(
     """Run a rule catalog over the feeds as delivered, and return the stored count of violations per rule."""
     inputs = Inputs(spark, folder)
     tables = {feed.name: inputs.deliveries(feed) for feed in FEEDS} | {catalog.CAMPAIGN_TABLE: inputs.campaigns()}
-    return catalog.run_catalog(Lakehouse.scratch(spark), tables, rules).read()
+    return checks.run_catalog(Lakehouse.scratch(spark), tables, rules).read()

@@ -1,10 +1,10 @@
 """The kinds of data-quality rule. A null breaks only ``NotNull``; text is matched exactly."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from campaignlake.functions.text import names_where
 from campaignlake.operators.joins import lookup
 
 MISSING_FIELD = "missing_required_field"
+# What a load does about a broken rule.
+QUARANTINE, FLAG, ALERT, KEEP_LATEST = "quarantine", "flag", "alert", "dedupe_keep_latest"
 
 type Tables = Mapping[str, DataFrame]
 
@@ -22,8 +24,15 @@ class RowRule:
     """A rule that each row keeps or breaks on its own."""
 
     name: ClassVar[str]
+    actions: ClassVar[tuple[str, ...]] = (QUARANTINE, FLAG, ALERT)
+    column: str
     action: str
 
+    @property
+    def label(self) -> str:
+        """How flags and quarantine reasons name the rule."""
+        return f"{self.name}:{self.column}"
+
     def broken(self) -> Column:
         raise NotImplementedError
 
@@ -36,6 +45,7 @@ class TableRule:
     """A rule about all rows together."""
 
     name: ClassVar[str]
+    actions: ClassVar[tuple[str, ...]] = (ALERT,)
     action: str
 
     def violations(self) -> Column:
@@ -50,16 +60,24 @@ type Rule = RowRule | TableRule
 class NotNull(RowRule):
     name: ClassVar[str] = "not_null"
     columns: Sequence[str]
-    action: str = "quarantine"
+    action: str = QUARANTINE
+
+    @property
+    def label(self) -> str:
+        return f"{self.name}:{'+'.join(self.columns)}"
 
     def broken(self) -> Column:
         return reduce(or_, map(F.isnull, self.columns), F.lit(False))
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add ``_quarantine_reason``, which is null for a complete row, and the ``_missing_columns``."""
+        missing = names_where({name: F.isnull(name) for name in self.columns})
+        reason = F.when(self.broken(), MISSING_FIELD)
+        return rows.withColumns({"_quarantine_reason": reason, "_missing_columns": missing})
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The complete rows unchanged, and the others with the reason and the columns they lack."""
-        missing = names_where({name: F.isnull(name) for name in self.columns})
-        why = {"_quarantine_reason": F.lit(MISSING_FIELD), "_missing_columns": missing}
-        return rows.where(~self.broken()), rows.where(self.broken()).withColumns(why)
+        return rows.where(~self.broken()), self.explain(rows.where(self.broken()))
 
 
 @dataclass(frozen=True)
@@ -70,7 +88,7 @@ class InRange(RowRule):
     column: str
     min: float
     max: float
-    action: str = "flag"
+    action: str = FLAG
 
     def broken(self) -> Column:
         return ~F.col(self.column).between(self.min, self.max)
@@ -81,7 +99,7 @@ class AllowedValues(RowRule):
     name: ClassVar[str] = "allowed_values"
     column: str
     values: Sequence[str]
-    action: str = "flag"
+    action: str = FLAG
 
     def broken(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
@@ -98,7 +116,7 @@ class KnownKey(RowRule):
     column: str
     reference_table: str
     key: str | None = None
-    action: str = "flag"
+    action: str = FLAG
 
     def broken(self) -> Column:
         return F.col(self.column).isNotNull() & F.col("_known").isNull()
@@ -112,11 +130,12 @@ class KnownKey(RowRule):
 
 @dataclass(frozen=True)
 class Unique(TableRule):
-    """Every row beyond the first of a complete key is a violation."""
+    """Every row beyond the first of a complete key is a violation. Silver keeps the latest by its feed's key."""
 
     name: ClassVar[str] = "uniqueness"
+    actions: ClassVar[tuple[str, ...]] = (KEEP_LATEST, ALERT)
     columns: Sequence[str]
-    action: str = "dedupe_keep_latest"
+    action: str = KEEP_LATEST
 
     def violations(self) -> Column:
         return F.count_if(~NotNull(self.columns).broken()) - F.count_distinct(*self.columns)
@@ -124,13 +143,17 @@ class Unique(TableRule):
 
 @dataclass(frozen=True)
 class Fresh(TableRule):
-    """The newest event may lie at most ``max_lag_hours`` before the newest arrival."""
+    """The newest event may lie at most ``max_lag_hours`` before the check, by default the newest arrival."""
 
     name: ClassVar[str] = "freshness"
     column: str
     max_lag_hours: float
     arrival_column: str = "landed_at"
-    action: str = "alert"
+    action: str = ALERT
+    check_column: str | None = None
+
+    def checked_at(self, column: str) -> Self:
+        return replace(self, check_column=column)
 
     def credible_time(self) -> Column:
         """The event time, unless it lies after its own arrival: a fast clock must not hide an outage."""
@@ -140,4 +163,5 @@ class Fresh(TableRule):
         return F.coalesce(lag_hours > self.max_lag_hours, F.lit(True))
 
     def violations(self) -> Column:
-        return self.is_stale(elapsed(F.max(self.credible_time()), F.max(self.arrival_column), HOUR)).cast("long")
+        check_time = F.max(self.check_column or self.arrival_column)
+        return self.is_stale(elapsed(F.max(self.credible_time()), check_time, HOUR)).cast("long")

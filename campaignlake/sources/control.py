@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlake.schemas import small_frame
+
 
 def active_sources(control: DataFrame) -> dict[str, set[str]]:
     """Each source that has a row with ``is_active = 1``, and the file formats that those rows name."""
     active = control.where((F.col("is_active") == 1) & F.col("source_name").isNotNull())
     formats = active.groupBy("source_name").agg(F.collect_set("file_format"))
     return {name: set(named) for name, named in sorted(formats.collect())}
+
+
+def with_active_source(control: DataFrame, source_name: str, file_format: str) -> DataFrame:
+    """The control table with one active row for a source, in place of any that it had."""
+    entry = {"source_name": source_name, "file_format": file_format, "is_active": 1}
+    others = control.where(~F.col("source_name").eqNullSafe(source_name))
+    return others.unionByName(small_frame(control.sparkSession, [entry], control.schema))

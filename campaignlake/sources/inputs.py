@@ -113,8 +113,8 @@ class Inputs:
     def legacy_crm(self) -> DataFrame:
         return self._read("legacy_lead_opportunity", LEGACY_CRM)
 
-    def audit_events(self) -> DataFrame:
-        return self._read("audit_log", AUDIT_EVENTS)
+    def audit_events(self, table: str = "audit_log") -> DataFrame:
+        return self._read(table, AUDIT_EVENTS)
 
     def commits(self) -> DataFrame:
         return self._read("table_history", COMMITS)

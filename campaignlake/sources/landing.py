@@ -1,21 +1,25 @@
 """The landing zone: raw text files in one ``dt=<date>`` folder per source and ingest date.
 
-A sender may put plain or compressed files there directly. ``land_lines`` stores each file as a
-folder ``file_name=<name>`` of ordered parts instead, so that no task has to write a huge file alone.
-Both forms read back as the same numbered lines.
+Plain or compressed files get there from their sender or by ``copy_files``. Files that come as rows
+of lines are stored by ``land_lines`` as a folder ``file_name=<name>`` of ordered parts, so that no
+task has to gather a huge one alone. Both forms read back as the same numbered lines.
 """
 
+import posixpath
+import uuid
 from collections.abc import Iterator, Sequence
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from campaignlake.schemas import LONG, TEXT, schema_of, small_frame
-from campaignlake.storage.files import subfolders
+from campaignlake.shipping import ship_library
+from campaignlake.storage.files import full_path, list_files, reach_from_task, subfolders
 from campaignlake.storage.scratch import materialize
 from campaignlake.storage.table import NULL_PARTITION
 
@@ -33,17 +37,30 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
 
 
-def read_lines(spark: SparkSession, root: str, source_name: str, days: Sequence[date]) -> DataFrame:
-    """The files under ``<root>/<source_name>/dt=<date>`` as rows of lines, for example to copy them to landing."""
-    scanned = materialize(scan_days(spark, f"{root}/{source_name}", days))
-    return number_lines(scanned).withColumn("source_name", F.lit(source_name))
+def copy_files(spark: SparkSession, source: str, folder: str, days: Sequence[date]) -> None:
+    """Copy the files in ``<source>/dt=<date>`` byte for byte, on the executors. Each appears whole, replacing any."""
+    source, folder = full_path(spark, source), full_path(spark, folder)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                reading, original = reach_from_task(path)
+                writing, target = reach_from_task(folder + path.removeprefix(source))
+                writing.create_dir(posixpath.dirname(target))
+                draft = f"{posixpath.dirname(target)}/_{uuid.uuid4().hex}"
+                pyarrow.fs.copy_files(original, draft, reading, writing)
+                writing.move(draft, target)
+            yield batch
+
+    if paths := _day_folders(spark, source, days):
+        ship_library(spark)
+        files = list_files(spark, *paths)
+        files.mapInArrow(copy, files.schema).write.format("noop").mode("append").save()
 
 
 def scan_days(spark: SparkSession, folder: str, days: Sequence[date]) -> DataFrame:
     """The lines landed for the given days, as ``SCANNED``. A day without a folder has none."""
-    present = set(subfolders(spark, folder))
-    paths = [f"{folder}/dt={day}" for day in days if f"dt={day}" in present]
-    if not paths:
+    if not (paths := _day_folders(spark, folder, days)):
         return small_frame(spark, [], SCANNED)
     text = spark.read.option("recursiveFileLookup", "true").text(paths)
     return _with_split(text).withColumn("_seq", F.monotonically_increasing_id())
@@ -65,24 +82,34 @@ def scan_arrivals(reader: DataStreamReader, folder: str) -> DataFrame:
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Replace the scan's position columns by dt, file_name and line_no.
 
+    A file outside a day's folder has a null dt, and its whole path as its name.
     Only the line count of each split is shuffled, so a file of any size is numbered in parallel.
     ``scanned`` is read twice and must be persisted or stored, so that both reads see the same splits.
     """
     splits = scanned.groupBy("_path", "_split").agg(F.min("_seq").alias("first"), F.count("*").alias("lines"))
-    path = _unescaped(F.col("_path"))
+    path, day = _unescaped(F.col("_path")), landing_day()
     folder_name, plain_name = (F.regexp_extract(path, _LANDED_PATH, group) for group in (2, 3))
-    file_name = F.when(folder_name.isin("", NULL_PARTITION), plain_name).otherwise(_unescaped(folder_name))
-    day = F.regexp_extract(path, _LANDED_PATH, 1).try_cast("date")
+    is_plain = folder_name.isin("", NULL_PARTITION)
+    file_name = F.when(day.isNull(), path).when(is_plain, plain_name).otherwise(_unescaped(folder_name))
     in_file = Window.partitionBy("dt", "file_name").orderBy(F.length("_path"), "_path", "_split")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
     shifts = splits.withColumns({"dt": day, "file_name": file_name}).select(
         "_path", "_split", "dt", "file_name", (lines_before + 1 - F.col("first")).alias("_shift")
     )
-    # Files outside a day's folder are left out only now; an earlier filter would take every line's path apart.
-    numbered = scanned.join(materialize(shifts).where(F.col("dt").isNotNull()), ["_path", "_split"])
+    numbered = scanned.join(materialize(shifts), ["_path", "_split"])
     return numbered.withColumn("line_no", F.col("_seq") + F.col("_shift")).drop("_path", "_split", "_seq", "_shift")
 
 
+def landing_day() -> Column:
+    """The date of the folder that a scanned line lies in; null if that is no ``dt=`` folder of a real date."""
+    return F.regexp_extract(_unescaped(F.col("_path")), _LANDED_PATH, 1).try_cast("date")
+
+
+def _day_folders(spark: SparkSession, folder: str, days: Sequence[date]) -> list[str]:
+    present = set(subfolders(spark, folder))
+    return [f"{folder}/dt={day}" for day in days if f"dt={day}" in present]
+
+
 def _with_split(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("value").alias("line"),

@@ -1,14 +1,15 @@
 """Folder listings and small state files, on whichever file system Spark can reach."""
 
+import bisect
 import json
-import threading
+import re
 import time
 import uuid
+from urllib.parse import quote, unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
-
-_PUBLISHING = threading.Lock()
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -21,6 +22,36 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def reach_from_task(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a full Hadoop path, and the path in its terms. Python tasks cannot call Hadoop's."""
+    address = urlsplit(quote(path, safe="/:@"))
+    system, _ = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', address.scheme)}://{address.netloc}/")
+    bucket = "" if address.scheme in ("file", "hdfs", "viewfs") else address.netloc.partition("@")[0]
+    return system, bucket + unquote(address.path)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, spelled as ``list_files`` spells it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def list_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """(path, length) of the data files at any depth. Spark lists them, and deals them to tasks by their size."""
+    return spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True).select("path", "length")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's subfolders; none if it does not exist."""
     system, location = locate(spark, folder)
@@ -29,13 +60,6 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location) if status.isDirectory())
 
 
-def measure_folder(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """The number of data files in a folder, and their bytes."""
-    system, location = locate(spark, folder)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount() - system.exists(location.suffix("/_SUCCESS")), summary.getLength()
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = locate(spark, folder)
     system.mkdirs(location)
@@ -59,27 +83,43 @@ def release_in_order(spark: SparkSession, written: str, folder: str) -> None:
     for part in sorted(parts, key=lambda path: int(path.getName().split("-")[1])):
         moment = max(moment + 1, time.time_ns() // 1_000_000)
         system.setTimes(part, moment, -1)
-        if not system.rename(part, locate(spark, f"{folder}/{part.getName()}")[1]):
-            raise OSError(f"could not move {part.toString()} to {folder}")
+        rename(spark, part.toString(), f"{folder}/{part.getName()}")
 
 
 class StateLog:
-    """A folder of small JSON documents numbered from 0. Each appears whole and is never changed."""
+    """Small JSON documents numbered from 0, for one writer at a time. Each appears whole and is never changed.
+
+    A document is the only file in the folder of its number, which is renamed into place. Unlike a
+    file, a folder with content is never replaced by a rename, so a second writer cannot undo the
+    first: it finds that the document there is not its own, and fails.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    @property
+    def pattern(self) -> str:
+        """Matches all documents, for Spark to read them."""
+        return f"{self.folder}/[0-9]*/*.json"
+
     def __len__(self) -> int:
-        system, pattern = locate(self.spark, f"{self.folder}/[0-9]*.json")
-        entries = system.globStatus(pattern)
-        return int(entries[-1].getPath().getName().removesuffix(".json")) + 1 if entries else 0
+        """Numbers have no gaps, so the last is found by bisection, without listing the others."""
+        system, folder = locate(self.spark, self.folder)
+
+        def is_free(number: int) -> bool:
+            return not system.exists(folder.suffix(f"/{number}"))
+
+        bound = 1
+        while not is_free(bound - 1):
+            bound *= 2
+        return bisect.bisect_left(range(bound - 1), True, bound // 2, key=is_free)
 
     def get(self, number: int) -> dict:
-        system, location = locate(self.spark, self._path(number))
-        if not system.exists(location):
-            raise LookupError(f"{self.folder} has no entry {number}")
-        stream = system.open(location)
+        system, documents = self._documents(number)
+        if len(documents) != 1:
+            raise LookupError(f"{self.folder} has {len(documents)} entries with the number {number}")
+        stream = system.open(documents[0])
         try:
             return json.loads(stream.readAllBytes())
         finally:
@@ -91,14 +131,12 @@ class StateLog:
 
     def add(self, document: dict, number: int | None = None) -> None:
         """Store the next document. With ``number``, fail unless that number is still free."""
-        system, target = locate(self.spark, self._path(len(self) if number is None else number))
-        _, draft = locate(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
-        write_file(self.spark, draft.toString(), json.dumps(document).encode())
-        with _PUBLISHING:
-            published = not system.exists(target) and system.rename(draft, target)
-        if not published:
-            error = ConcurrentWriteError if system.exists(target) else OSError
-            raise error(f"could not create {target.toString()}")
-
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/{number:010d}.json"
+        number, name = len(self) if number is None else number, uuid.uuid4().hex
+        write_file(self.spark, f"{self.folder}/_{name}/{name}.json", json.dumps(document).encode())
+        rename(self.spark, f"{self.folder}/_{name}", f"{self.folder}/{number}")
+        if [path.getName() for path in self._documents(number)[1]] != [f"{name}.json"]:
+            raise ConcurrentWriteError(f"another writer has made entry {number} of {self.folder}")
+
+    def _documents(self, number: int) -> tuple[JavaObject, list[JavaObject]]:
+        system, pattern = locate(self.spark, f"{self.folder}/{number}/*.json")
+        return system, [status.getPath() for status in system.globStatus(pattern)]

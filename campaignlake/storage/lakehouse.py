@@ -1,16 +1,19 @@
 """The tables of one lakehouse: their names, schemas and layout under a root folder."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import SparkSession
 
+from campaignlake.config import Config
+from campaignlake.enrichment import FALLBACKS
 from campaignlake.feeds import Feed
 from campaignlake.operators.joins import stack
-from campaignlake.schemas import DATE, LONG, TEXT, TIMESTAMP, schema_of
-from campaignlake.sources.inputs import CAMPAIGNS
+from campaignlake.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
+from campaignlake.sources.inputs import AUDIT_EVENTS, CAMPAIGNS
 from campaignlake.storage.files import subfolders
-from campaignlake.storage.scratch import scratch_folder
+from campaignlake.storage.log import Log
+from campaignlake.storage.scratch import temporary_folder
 from campaignlake.storage.table import Table
 
 LAYERS = ("bronze", "silver", "gold", "governance", "legacy")
@@ -21,18 +24,48 @@ AUDIT_COLUMNS = schema_of(_ingest_ts=TIMESTAMP, _ingest_date=DATE, _source_file=
 # The change that last set a campaign, in order of precedence; null for a campaign as first loaded.
 LAST_EDIT = schema_of(changed_at=TIMESTAMP, change_id=LONG)
 
+_RUN_METRICS = schema_of(
+    source_name=TEXT,
+    dt=DATE,
+    stage=TEXT,
+    rows_in=LONG,
+    rows_clean=LONG,
+    rows_quarantined=LONG,
+    rows_malformed=LONG,
+    quarantine_ratio=DOUBLE,
+    alert=BOOLEAN,
+    portion=TEXT,
+    logged_at=TIMESTAMP,
+)
+_ALERTS = schema_of(kind=TEXT, source_name=TEXT, run_date=DATE, message=TEXT, logged_at=TIMESTAMP)
+_FINISHED_LOADS = schema_of(source_name=TEXT, dt=DATE, finished_by=TEXT, logged_at=TIMESTAMP)
+_WITHDRAWALS = schema_of(
+    source_name=TEXT,
+    dt=DATE,
+    withdrawn_file=TEXT,
+    withdrawn_row=LONG,
+    old_event_date=DATE,
+    action=TEXT,
+    restored_file=TEXT,
+    restored_row=LONG,
+    restored_dt=DATE,
+    new_event_date=DATE,
+    logged_at=TIMESTAMP,
+)
+
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """A root folder that every executor can reach, and the tables in it."""
+    """A root folder that every executor can reach, the tables in it, and the feeds and rules that its jobs follow."""
 
     spark: SparkSession
     root: str
+    config: Config = field(default_factory=Config)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty lakehouse in the session's shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark, "lakehouse"))
+    def scratch(cls, spark: SparkSession, config: Config | None = None) -> Self:
+        """A new, empty lakehouse in the session's shared checkpoint folder, which lasts as long as the application."""
+        return cls(spark, temporary_folder(spark, "lakehouse"), config or Config())
 
     def table(self, name: str, **layout) -> Table:
         return Table(self.spark, self.root, name, **layout)
@@ -50,7 +83,7 @@ class Lakehouse:
         return self.table(f"bronze.{feed.name}", schema=schema, partition_by="_ingest_date", sort_by=feed.event_time)
 
     def quarantine(self, feed: Feed) -> Table:
-        """Records that lack a required field."""
+        """Records that lack a required field or break a quarantining rule."""
         schema = schema_of(feed.schema, AUDIT_COLUMNS, _quarantine_reason=TEXT, _missing_columns=TEXT)
         return self.table(f"bronze.{feed.name}_quarantine", schema=schema, sort_by="_ingest_date")
 
@@ -59,24 +92,57 @@ class Lakehouse:
         schema = schema_of(schema_of(line=TEXT, reason=TEXT), AUDIT_COLUMNS)
         return self.table(f"bronze.{feed.name}_bad_records", schema=schema, sort_by="_ingest_date")
 
+    def withdrawn(self, feed: Feed) -> Table:
+        """The bronze records of loads that were withdrawn as faulty."""
+        return replace(self.bronze(feed), name=f"bronze.{feed.name}_withdrawn")
+
     def silver(self, feed: Feed) -> Table:
-        """The latest record per natural key, with its campaign's attributes.
+        """The latest record per natural key, with its campaign's attributes and in ``_flags`` the rules it breaks.
 
         It is partitioned by event date, so a mart reads exactly the days it rebuilds, and the
-        partitions that a merge rewrites are exactly the days whose marts have become stale.
+        partitions that a merge changes are exactly the days whose marts have become stale. A feed
+        without an event time is partitioned by ingest date, and one without campaigns has no attributes.
         """
+        attributes = dict.fromkeys(FALLBACKS, TEXT) if feed.campaign_column else {}
+        dated = {"event_date": DATE} if feed.event_time else {}
         return self.table(
             f"silver.{feed.name}",
-            schema=schema_of(feed.schema, AUDIT_COLUMNS, campaign_name=TEXT, channel_type=TEXT, event_date=DATE),
-            partition_by="event_date",
+            schema=schema_of(feed.schema, AUDIT_COLUMNS, _flags=TEXT, **attributes, **dated),
+            partition_by="event_date" if dated else "_ingest_date",
             sort_by=feed.event_time,
-            inputs=(self.bronze(feed).name, self.campaigns.name),
+            inputs=(self.bronze(feed).name, self.campaigns.name) if attributes else (self.bronze(feed).name,),
         )
 
     @property
     def campaigns(self) -> Table:
         return self.table("silver.dim_campaign", schema=schema_of(CAMPAIGNS, LAST_EDIT))
 
+    @property
+    def audit_log(self) -> Log:
+        return Log(self.spark, self.root, "governance.audit_log", AUDIT_EVENTS)
+
+    @property
+    def run_metrics(self) -> Log:
+        """The counts of each load. A day may be loaded in several portions; loading one again replaces its counts."""
+        key = ("source_name", "dt", "stage", "portion")
+        return Log(self.spark, self.root, "governance.run_metrics", _RUN_METRICS, key)
+
+    @property
+    def alerts(self) -> Log:
+        """Each alert once, however often a retry raises it again."""
+        return Log(self.spark, self.root, "governance.alerts", _ALERTS, ("kind", "source_name", "run_date", "message"))
+
+    @property
+    def finished_loads(self) -> Log:
+        """A backfill's checkpoint: each source and day that has reached silver, and the run that took it there."""
+        return Log(self.spark, self.root, "governance.finished_loads", _FINISHED_LOADS)
+
+    @property
+    def withdrawals(self) -> Log:
+        """What became of each silver row whose load was withdrawn."""
+        key = ("source_name", "dt", "withdrawn_file", "withdrawn_row")
+        return Log(self.spark, self.root, "governance.withdrawals", _WITHDRAWALS, key)
+
     def stored_tables(self) -> list[Table]:
         """Every table written so far, with the layout it was written in."""
         names = [f"{layer}.{name}" for layer in LAYERS for name in subfolders(self.spark, self.folder(layer))]
@@ -88,9 +154,9 @@ class Lakehouse:
         ]
 
     def create_views(self) -> None:
-        """Make each stored table a temporary view ``<layer>_<name>`` for SQL, and all commits ``table_history``."""
+        """Make each table and log a temporary view ``<layer>_<name>`` for SQL, and all commits ``table_history``."""
         tables = self.stored_tables()
-        for table in tables:
+        for table in (*tables, self.audit_log, self.run_metrics, self.alerts, self.finished_loads, self.withdrawals):
             table.read().createOrReplaceTempView(table.name.replace(".", "_"))
         if tables:
             stack(table.history() for table in tables).createOrReplaceTempView("table_history")

@@ -1,55 +1,74 @@
-"""Keyed updates of stored tables that rewrite only the partitions they affect."""
+"""Keyed updates of stored tables. What they shuffle follows the size of the change, not that of the table."""
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from campaignlake.functions.numbers import fingerprint
+from campaignlake.operators.bloom import might_have_key_of
 from campaignlake.operators.joins import lookup, stack
 from campaignlake.storage.scratch import materialize
 from campaignlake.storage.table import Table
 
+# While rows are combined, this column is true for changes and null for stored rows.
+INCOMING = "_incoming"
 
-def partitions_of(table: Table, rows: DataFrame) -> set[date | None]:
-    """The partitions of ``table`` in which ``rows`` belong. They are dates, so there are few."""
-    if table.partition_by is None:
-        return {None}
-    return {day for (day,) in rows.select(table.partition_by).distinct().collect()}
 
-
-def holding_keys_of(changes: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """For ``merge``: a change affects the stored row of its key, in whichever partition that lies.
-
-    The changed keys are stored first. Spark then knows their true size, and if they are few it
-    broadcasts them instead of shuffling the keys of the whole table.
-    """
-    return lambda stored: stored.join(materialize(changes.select(*key).distinct()), list(key), "left_semi")
+def rows_by_partition(table: Table, rows: DataFrame) -> dict[date | None, int]:
+    """How many of ``rows`` belong in each partition of ``table``. Partitions are dates, so there are few."""
+    return dict(rows.groupBy(table.partition_by or F.lit(None).cast("date")).count().collect())
 
 
 def merge(
     table: Table,
     changes: DataFrame,
+    key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
-    affected: Callable[[DataFrame], DataFrame] | None = None,
+    *,
+    moves: bool = False,
+    meets: Column | None = None,
     marks: Mapping[str, int] | None = None,
 ) -> None:
     """Fold ``changes`` into ``table``, creating it on first use.
 
-    ``combine`` receives stored rows and changes together and reduces them to the rows to keep,
-    for example the latest per key. ``affected`` picks the stored rows that the changes may alter
-    outside their own partitions; leave it out when a row's key decides its partition. Only the
-    columns that ``affected`` uses are read from the rest of the table.
+    ``combine`` reduces rows to those to keep, for example the latest per key. It gets the changes,
+    and then its result together with the contested stored rows: those that have the ``key`` of a
+    change and, if given, satisfy ``meets``, a condition on the columns of ``stored`` and ``change``.
+    Say ``moves`` if a stored row and its change may belong in different partitions; the key columns
+    of all partitions are then scanned.
+
+    Only partitions with a contested row are rewritten, and their other rows are copied without a
+    shuffle. Partitions that merely gain rows keep their files.
     """
-    base = table.version()
+    base, columns = table.version(), changes.columns
+
+    def combined(incoming: DataFrame, *stored: DataFrame) -> DataFrame:
+        return combine(stack([*stored, incoming.withColumn(INCOMING, F.lit(True))])).select(*columns)
+
     if not base.folders:
-        table.replace(combine(changes), operation="CREATE TABLE", marks=marks, base=base)
+        table.replace(combined(changes), operation="CREATE TABLE", marks=marks, base=base)
+        return
+    changes = materialize(combined(changes))
+    arriving = rows_by_partition(table, changes)
+    if not arriving:
         return
-    reached = changes if affected is None else stack([changes, affected(table.read())])
-    touched = partitions_of(table, reached)
+    suspect = might_have_key_of(changes, key, sum(arriving.values()))
+
+    def matched(stored: DataFrame, how: str) -> DataFrame:
+        """A hash stands in for the key. A collision only hands ``combine`` a row that it leaves as it is."""
+        ours, theirs = (rows.withColumn("_key", fingerprint(key)) for rows in (stored.where(suspect), changes))
+        conditions = [F.expr("stored._key = change._key"), F.lit(True) if meets is None else meets]
+        return ours.alias("stored").join(theirs.alias("change"), conditions, how).drop("_key")
+
+    touched = rows_by_partition(table, matched(table.read(None if moves else arriving), "left_semi"))
+    rows = table.balanced(changes)
     if touched:
-        merged = combine(stack([table.read(touched), changes]))
-        table.replace(merged, touched, operation="MERGE", marks=marks, base=base)
+        stored = table.read(touched)
+        settled = stack([matched(stored, "left_anti"), combined(changes, matched(stored, "left_semi"))])
+        rows = stack([stored.where(~suspect), table.balanced(settled)])
+    table.swap(base, touched, rows, "MERGE", marks)
 
 
 def not_yet_in(stored: DataFrame, rows: DataFrame, position: Sequence[str], content: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from campaignlake.storage.files import locate
 BROADCAST_BYTES = 16 << 20
 BROADCAST_ROWS = 1_000_000
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @functools.cache
 def _folder_on_this_machine() -> tempfile.TemporaryDirectory:
@@ -28,14 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
     return _folder_on_this_machine().name
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """A folder made here under a new name in the shared folder, and removed when the application ends."""
-    folder = scratch_folder(spark, purpose)
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     system, location = locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
@@ -51,7 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = temporary_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def supersede(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """``materialize`` the next pass of an iteration, and remove the folder that it made for the last one."""
+    successor = materialize(rows)
+    system, location = locate(stored.sparkSession, _FOLDERS.pop(stored))
+    system.delete(location, True)
+    return successor
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

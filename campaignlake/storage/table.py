@@ -5,26 +5,23 @@ rows behind when its new content is empty. So Spark writes every change to a fre
 small version file then lists the folders that make up the table::
 
     <table>/data/write=<id>/<partition column>=<date>/part-*.parquet
-    <table>/versions/<number>.json
+    <table>/versions/<number>/<id>.json
 
-Nothing is ever deleted, which also keeps earlier versions readable.
+Nothing is ever deleted, which also keeps earlier versions readable. A table has one writer at a
+time: of two that build on the same version, the slower fails and changes nothing.
 """
 
-import io
 import uuid
-from collections.abc import Collection, Iterable, Mapping
-from contextlib import suppress
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
-from itertools import pairwise
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from campaignlake.schemas import LONG, TEXT, TEXT_LIST, TIMESTAMP, arrow_table, schema_of, small_frame
-from campaignlake.storage.files import ConcurrentWriteError, StateLog, subfolders, write_file
+from campaignlake.schemas import LONG, TEXT, TEXT_LIST, TIMESTAMP, schema_of, small_frame
+from campaignlake.storage.files import StateLog, subfolders
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 COMPACTION = "OPTIMIZE"
@@ -45,6 +42,7 @@ class Version:
     """One state of a table. Version -1 is the state before the first write.
 
     ``marks`` hold what a job wants stored in the same step as its rows, such as how far it has read.
+    ``changed_in`` gives, for the folder name of each partition, the version that last changed its rows.
     """
 
     version: int = -1
@@ -54,10 +52,14 @@ class Version:
     input_tables: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    changed_in: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
     partition_by: str | None = None
     sort_by: str | None = None
 
+    def folders_outside(self, partitions: Partitions) -> list[str]:
+        return [folder for folder in self.folders if partition_of(folder) not in partitions]
+
 
 def partition_of(folder: str) -> date | None:
     """The date that a data folder holds; None for null dates and in an unpartitioned table."""
@@ -96,15 +98,9 @@ class Table:
     def partitions(self) -> set[date | None]:
         return {partition_of(folder) for folder in self.version().folders}
 
-    def changed_partitions(self, after: int, through: int) -> set[date | None]:
-        """The partitions whose rows may differ between two versions. Compaction changes none."""
-        states = [Version() if number < 0 else self.version(number) for number in range(after, through + 1)]
-        return {
-            partition_of(folder)
-            for earlier, later in pairwise(states)
-            if later.operation != COMPACTION
-            for folder in set(earlier.folders) ^ set(later.folders)
-        }
+    def changed_partitions(self, after: int) -> set[date | None]:
+        """The partitions whose rows may have changed since a version. Compaction changes none."""
+        return {partition_of(f"/{name}") for name, number in self.version().changed_in.items() if number > after}
 
     def read(self, partitions: Partitions | None = None, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Only the named partitions are listed and read."""
@@ -119,22 +115,10 @@ class Table:
         return self.scan(wanted, schema).select(*schema.names)
 
     def append(self, rows: DataFrame, at: datetime | None = None, rebalance: bool = True) -> None:
-        """Add rows. Several writers may append to the same table at the same time.
-
-        Without ``rebalance`` nothing is shuffled, and each task leaves a file in every partition it has rows for.
-        """
-        arranged = self._arranged(rows) if rebalance else self.in_file_order(rows)
-        self._publish_beside(rows.schema, self.write_folders(arranged), at)
-
-    def log(self, entries: Iterable[Mapping]) -> None:
-        """Add a few entries to an unpartitioned table with a declared schema.
-
-        This runs no Spark job, so a failure can be put on record even when no executor is left.
-        """
-        content, folder = io.BytesIO(), _new_write("entries")
-        pq.write_table(arrow_table(entries, self.schema), content)
-        write_file(self.spark, f"{self.path}/data/{folder}/part-00000.parquet", content.getvalue())
-        self._publish_beside(self.schema, [folder])
+        """Add rows. Without ``rebalance`` each task leaves a file in every partition that it has rows for."""
+        folders = self.write_folders(self.in_file_order(self.balanced(rows) if rebalance else rows))
+        base = self.version()
+        self.publish(base, base.folders + folders, "WRITE", rows.schema, at=at)
 
     def replace(
         self,
@@ -152,12 +136,28 @@ class Table:
         than undo a change made in between.
         """
         base = base or self.version()
-        folders = self.write_folders(self._arranged(rows))
+        folders = self.write_folders(self.in_file_order(self.balanced(rows)))
         if partitions is not None and (strays := set(map(partition_of, folders)) - set(partitions)):
             raise ValueError(f"rows for {self.name} lie outside the partitions being replaced: {strays}")
-        kept = [] if partitions is None else [old for old in base.folders if partition_of(old) not in partitions]
+        kept = [] if partitions is None else base.folders_outside(partitions)
         self.publish(base, kept + folders, operation, rows.schema, marks)
 
+    def swap(
+        self,
+        base: Version,
+        partitions: Partitions,
+        rows: DataFrame,
+        operation: str,
+        marks: Mapping[str, int] | None = None,
+    ) -> None:
+        """Empty the named partitions of ``base`` and add ``rows``, which may belong anywhere and are not shuffled."""
+        folders = self.write_folders(self.in_file_order(rows))
+        self.publish(base, base.folders_outside(partitions) + folders, operation, rows.schema, marks)
+
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt for few, evenly sized files: the rebalance joins small partitions and splits oversized ones."""
+        return rows.hint("rebalance", *filter(None, [self.partition_by]))
+
     def in_file_order(self, rows: DataFrame) -> DataFrame:
         order = list(filter(None, [self.partition_by, self.sort_by]))
         return rows.sortWithinPartitions(*order) if order else rows
@@ -167,7 +167,7 @@ class Table:
         expected = self.stored_schema()
         if expected is not None and _column_types(expected) != _column_types(rows.schema):
             raise SchemaChangeError(f"{self.name} is {expected.simpleString()}, not {rows.schema.simpleString()}")
-        write = _new_write(label)
+        write = f"write={label}-{uuid.uuid4().hex}"
         target = f"{self.path}/data/{write}"
         if self.partition_by is None:
             rows.write.parquet(target)
@@ -193,6 +193,7 @@ class Table:
         at: datetime | None = None,
     ) -> None:
         """Add the version after ``base``, made up of ``folders``. The first version fixes the schema."""
+        changed = () if operation == COMPACTION else set(base.folders) ^ set(folders)
         successor = Version(
             version=base.version + 1,
             committed_at=(at or datetime.now(UTC)).isoformat(),
@@ -201,6 +202,7 @@ class Table:
             input_tables=list(self.inputs),
             folders=folders,
             marks={**base.marks, **(marks or {})},
+            changed_in=base.changed_in | {folder.partition("/")[2]: base.version + 1 for folder in changed},
             schema=base.schema or (self.schema or schema).toNullable().jsonValue(),
             partition_by=self.partition_by,
             sort_by=self.sort_by,
@@ -210,7 +212,7 @@ class Table:
     def history(self) -> DataFrame:
         """One row per version: when it was committed, by whom, how, from which tables, and its folders."""
         if self.exists():
-            versions = self.spark.read.schema(_HISTORY).json(self._versions.folder)
+            versions = self.spark.read.schema(_HISTORY).json(self._versions.pattern)
         else:
             versions = small_frame(self.spark, [], _HISTORY)
         return versions.select(F.lit(self.name).alias("table_name"), "*")
@@ -234,24 +236,9 @@ class Table:
     def _retirements(self) -> StateLog:
         return StateLog(self.spark, f"{self.path}/retired")
 
-    def _publish_beside(self, schema: StructType, folders: list[str], at: datetime | None = None) -> None:
-        """New rows conflict with no other change, so if another writer is faster, go after it."""
-        while True:
-            base = self.version()
-            with suppress(ConcurrentWriteError):
-                return self.publish(base, base.folders + folders, "WRITE", schema, at=at)
-
     def _schema(self, state: Version) -> StructType | None:
         return StructType.fromJson(state.schema) if state.schema else self.schema
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Few, evenly sized files: the rebalance joins small partitions and splits oversized ones."""
-        return self.in_file_order(rows.hint("rebalance", *filter(None, [self.partition_by])))
-
-
-def _new_write(label: str) -> str:
-    return f"write={label}-{uuid.uuid4().hex}"
-
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema.fields}

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from campaignlake.feeds import Feed
 from campaignlake.sources.inputs import ARRIVAL_ORDER, delivery_schema
-from campaignlake.storage.files import release_in_order, write_file
+from campaignlake.storage.files import make_folder, release_in_order
 from campaignlake.storage.lakehouse import Lakehouse
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -23,12 +23,8 @@ def deliver(lake: Lakehouse, feed: Feed, deliveries: DataFrame) -> None:
 
 
 def arrivals(lake: Lakehouse, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-    """The feed's inbox as a stream.
-
-    An empty file is added, so that the run has a micro-batch even if nothing has arrived. Without
-    one, rows that were still in the state when the last run was stopped would stay there.
-    """
-    write_file(lake.spark, f"{_inbox(lake, feed)}/empty-{uuid.uuid4().hex}", b"")
+    """The feed's inbox as a stream."""
+    make_folder(lake.spark, _inbox(lake, feed))
     return file_reader(lake, files_per_batch).schema(delivery_schema(feed)).parquet(_inbox(lake, feed))
 
 

@@ -4,13 +4,14 @@ No result depends on how arrivals are cut into calls or micro-batches, or on whe
 """
 
 from datetime import timedelta
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.analytics.web import SESSION_GAP
 from campaignlake.feeds import CRM, EMAIL, LEAD_STAGES, WEB, Feed, is_goal, stage_order
-from campaignlake.functions.dates import DAY, HOUR, elapsed, instant, period_start, time_range, utc_date, week_start
+from campaignlake.functions.dates import DAY, HOUR, elapsed, micros, micros_between, period_start, utc_date
 from campaignlake.operators.joins import stack
 from campaignlake.operators.sessions import merge_spans
 from campaignlake.plans import bronze, silver
@@ -18,36 +19,43 @@ from campaignlake.quality.catalog import CAMPAIGN_IS_KNOWN, CAMPAIGN_TABLE, STAG
 from campaignlake.quality.rules import NotNull
 from campaignlake.session import side_by_side
 from campaignlake.sources.inputs import ARRIVAL_ORDER
-from campaignlake.sources.landing import number_lines, scan_arrivals
+from campaignlake.sources.landing import landing_day, number_lines, scan_arrivals
 from campaignlake.sources.records import parse_lines
 from campaignlake.storage.files import make_folder
 from campaignlake.storage.lakehouse import Lakehouse
-from campaignlake.storage.merge import holding_keys_of, merge
+from campaignlake.storage.merge import merge
+from campaignlake.storage.table import Table
 from campaignlake.streaming.inbox import arrivals, file_reader
-from campaignlake.streaming.journal import Journal, catch_up
-from campaignlake.streaming.operators import first_arrivals, goals_after_clicks, per_batch
+from campaignlake.streaming.journal import BATCH, Marks, catch_up
+from campaignlake.streaming.operators import append_new_pairs, file_by_day, first_arrivals
 
 LATE_AFTER_HOURS = 3
 
 
 def ingest_files(lake: Lakehouse, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-    """Take the files that have newly landed for a feed through bronze into silver."""
+    """Take the files that have newly landed for a feed through bronze into silver.
+
+    The lines of a file outside a day's folder go to the bad records, and raise an alert.
+    """
     make_folder(lake.spark, lake.landing(feed))
     lines = scan_arrivals(file_reader(lake, files_per_batch), lake.landing(feed))
+    journal = catch_up(lake, f"{feed.name}_files", parse_lines(lines, feed, keep_text=landing_day().isNull()))
+    table = lake.silver(feed)
 
-    def load(parsed: DataFrame, marks: dict[str, int]) -> None:
-        records, malformed = bronze.split_lines(number_lines(parsed), feed)
-        bronze.load(lake, feed, records, malformed)
-        silver.merge_records(lake, feed, records, lake.campaigns.read(), marks)
+    def load(parsed: DataFrame, marks: Marks) -> None:
+        records, malformed = bronze.split_lines(bronze.set_misplaced_aside(lake, feed, number_lines(parsed)), feed)
+        bronze.load(lake, feed, records, malformed, portion=f"arrivals after batch {journal.taken_by(table)}")
+        clean, _ = bronze.split_judged(bronze.judge(lake, feed, records))
+        silver.merge_records(lake, feed, clean, lake.campaigns.read(), marks)
 
-    catch_up(lake, f"{feed.name}_files", parse_lines(lines, feed)).fold_into(lake.silver(feed), load)
-    return lake.silver(feed).read()
+    journal.fold_into(table, load)
+    return table.read()
 
 
 def deduplicate_web(lake: Lakehouse, files_per_batch: int | None = None) -> DataFrame:
     """Pass each web event on once, as it first arrived. Unlike in silver, a correction does not win."""
     columns = [name for name in (*WEB.fields, *ARRIVAL_ORDER) if name not in WEB.key]
-    return catch_up(lake, "web_events", first_arrivals(arrivals(lake, WEB, files_per_batch), WEB, columns)).read()
+    return first_arrivals(lake, "first_web_events", arrivals(lake, WEB, files_per_batch), WEB, columns).read()
 
 
 def validate_leads(lake: Lakehouse, campaigns: DataFrame, files_per_batch: int | None = None) -> DataFrame:
@@ -68,41 +76,37 @@ def validate_leads(lake: Lakehouse, campaigns: DataFrame, files_per_batch: int |
 
 def count_email_hourly(lake: Lakehouse, files_per_batch: int | None = None) -> DataFrame:
     """Keep counts of email events per hour, campaign and type. Late ones count in their own hour, and apart."""
-    table = lake.table("gold.email_hourly_counts", partition_by="week", sort_by="hour_start")
-    key = ["week", "hour_start", "email_campaign_id", "event_type"]
+    table = lake.table("gold.email_hourly_counts", partition_by="day", sort_by="hour_start")
+    key = ["day", "hour_start", "email_campaign_id", "event_type"]
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*key).agg(*[F.sum(name).alias(name) for name in ("events", "late_events")])
 
-    def fold(events: DataFrame, marks: dict[str, int]) -> None:
-        counted = {
-            "week": week_start(utc_date("event_ts")),
-            "hour_start": period_start("event_ts", HOUR),
-            "events": F.lit(1),
-            "late_events": (elapsed("event_ts", "landed_at", HOUR) > LATE_AFTER_HOURS).cast("int"),
-        }
-        merge(table, events.withColumns(counted), add_up, marks=marks)
+    def fold(events: DataFrame, marks: Marks) -> None:
+        is_late = elapsed("event_ts", "landed_at", HOUR) > LATE_AFTER_HOURS
+        hours = events.withColumns({"day": utc_date("event_ts"), "hour_start": period_start("event_ts", HOUR)})
+        counts = hours.select(*key, F.lit(1).alias("events"), is_late.cast("int").alias("late_events"))
+        merge(table, counts, key, add_up, marks=marks)
 
-    columns = ["email_campaign_id", "event_type", "event_ts", "landed_at"]
-    events = first_arrivals(arrivals(lake, EMAIL, files_per_batch), EMAIL, columns)
-    catch_up(lake, "counted_email", events).fold_into(table, fold)
-    return table.read().drop("week")
+    stream, columns = arrivals(lake, EMAIL, files_per_batch), [*key[2:], "event_ts", "landed_at"]
+    first_arrivals(lake, "counted_email", stream, EMAIL, columns).fold_into(table, fold)
+    return table.read().drop("day")
 
 
 def build_sessions(lake: Lakehouse, files_per_batch: int | None = None, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Keep visitors' sessions by inactivity, open ones included. A late event may extend or join stored ones."""
-    table = lake.table("silver.web_sessions", partition_by="week", sort_by="session_start")
-    week = week_start(utc_date("session_start"))
+    """Keep visitors' sessions by inactivity, open ones included.
 
-    def join_up(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, "visitor_id", gap, ["events", "goal_completions"]).withColumn("week", week)
+    A late event may extend or join stored sessions. Only those of its visitor that lie within
+    ``gap`` of it are recombined, and only the days on which they start are rewritten.
+    """
+    table = lake.table("silver.web_sessions", partition_by="day", sort_by="session_start")
+    day = utc_date("session_start")
+    pauses = [micros_between(f"{a}.session_end", f"{b}.session_start") for a, b in permutations(("stored", "change"))]
 
-    def fold(events: DataFrame, marks: dict[str, int]) -> None:
-        def within_reach(stored: DataFrame) -> DataFrame:
-            first, last = time_range(events, "event_ts")
-            start, end = F.col("session_start"), F.col("session_end")
-            return stored.where((end >= instant(first, -gap)) & (start <= instant(last, gap)))
+    def join_up(spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, "visitor_id", gap, ["events", "goal_completions"]).withColumn("day", day)
 
+    def fold(events: DataFrame, marks: Marks) -> None:
         spans = events.select(
             "visitor_id",
             F.col("event_ts").alias("session_start"),
@@ -110,36 +114,32 @@ def build_sessions(lake: Lakehouse, files_per_batch: int | None = None, gap: tim
             F.lit(1).alias("events"),
             is_goal().cast("int").alias("goal_completions"),
         )
-        merge(table, spans.withColumn("week", week), join_up, within_reach, marks)
+        touching = F.greatest(*pauses) <= micros(gap)
+        merge(table, spans.withColumn("day", day), ["visitor_id"], join_up, moves=True, meets=touching, marks=marks)
 
-    events = first_arrivals(arrivals(lake, WEB, files_per_batch), WEB, ["visitor_id", "event_ts", "event_type"])
-    catch_up(lake, "session_events", events).fold_into(table, fold)
-    return table.read().drop("week")
+    stream, columns = arrivals(lake, WEB, files_per_batch), ["visitor_id", "event_ts", "event_type"]
+    first_arrivals(lake, "session_events", stream, WEB, columns).fold_into(table, fold)
+    return table.read().drop("day")
 
 
 def track_lead_stages(lake: Lakehouse, files_per_batch: int | None = None) -> DataFrame:
     """Keep one row per lead with its newest stage. An older change that arrives late never moves a lead back."""
-    table = lake.table("silver.lead_current_stage", partition_by="week")
-    week = week_start(utc_date("stage_change_ts"))
-    state = F.struct("stage", "stage_change_ts", "campaign_id", "deal_value_usd", "owner_region", *ARRIVAL_ORDER)
-    summary = [
-        F.max_by(state, F.struct("stage_change_ts", stage_order(), *ARRIVAL_ORDER)).alias("newest"),
-        F.min("first_seen_ts").alias("first_seen_ts"),
-    ]
-
-    def flat(leads: DataFrame) -> DataFrame:
-        return leads.select("lead_id", "newest.*", "first_seen_ts").withColumn("week", week)
+    table = lake.table("silver.lead_current_stage", partition_by="day")
+    state = ["stage", "stage_change_ts", "campaign_id", "deal_value_usd", "owner_region", *ARRIVAL_ORDER, "day"]
 
     def summarise(leads: DataFrame) -> DataFrame:
-        return flat(leads.groupBy("lead_id").agg(*summary))
+        newest = F.max_by(F.struct(*state), F.struct("stage_change_ts", stage_order(), *ARRIVAL_ORDER))
+        summary = leads.groupBy("lead_id").agg(newest.alias("newest"), F.min("first_seen_ts").alias("first_seen_ts"))
+        return summary.select("lead_id", "newest.*", "first_seen_ts")
 
-    def fold(leads: DataFrame, marks: dict[str, int]) -> None:
-        merge(table, leads, summarise, holding_keys_of(leads, ["lead_id"]), marks)
+    def fold(changes: DataFrame, marks: Marks) -> None:
+        leads = changes.drop(BATCH).withColumn("first_seen_ts", F.col("stage_change_ts"))
+        merge(table, leads, ["lead_id"], summarise, moves=True, marks=marks)
 
     complete, _ = NotNull(CRM.required).split(arrivals(lake, CRM, files_per_batch))
-    changes = complete.where(F.col("stage").isin(*LEAD_STAGES)).withColumn("first_seen_ts", F.col("stage_change_ts"))
-    catch_up(lake, "lead_changes", flat(per_batch(changes, ["lead_id"], *summary))).fold_into(table, fold)
-    return table.read().drop(*ARRIVAL_ORDER, "week")
+    changes = complete.where(F.col("stage").isin(*LEAD_STAGES)).withColumn("day", CRM.event_date())
+    catch_up(lake, "lead_changes", changes.select("lead_id", *state)).fold_into(table, fold)
+    return table.read().drop(*ARRIVAL_ORDER, "day")
 
 
 def match_clicks_to_goals(lake: Lakehouse, files_per_batch: int | None = None, within: timedelta = DAY) -> DataFrame:
@@ -149,11 +149,15 @@ def match_clicks_to_goals(lake: Lakehouse, files_per_batch: int | None = None, w
         "web_goals": (WEB, "goal_completion", []),
     }
 
-    def first_of_type(name: str) -> Journal:
+    def stored_side(name: str) -> Table:
         feed, event_type, extras = sides[name]
         columns = ["visitor_id", "event_ts", "event_type", *extras]
-        events = first_arrivals(arrivals(lake, feed, files_per_batch), feed, columns)
-        return catch_up(lake, name, events.where(F.col("event_type") == event_type))
-
-    clicks, goals = side_by_side(lake.spark, first_of_type, sides)
-    return catch_up(lake, "clicks_to_goals", goals_after_clicks(clicks.stream(), goals.stream(), within)).read()
+        events = first_arrivals(lake, f"seen_for_{name}", arrivals(lake, feed, files_per_batch), feed, columns)
+        table = lake.table(f"silver.{name}", partition_by="event_date")
+        file_by_day(events, table, F.col("event_type") == event_type)
+        return table
+
+    clicks, goals = side_by_side(lake.spark, stored_side, sides)
+    pairs = lake.table("gold.clicks_to_goals", inputs=(clicks.name, goals.name))
+    append_new_pairs(pairs, clicks, goals, within)
+    return pairs.read()

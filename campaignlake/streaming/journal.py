@@ -1,106 +1,59 @@
 """The append-only output of a stream, and folding it into tables whose rows change.
 
-Spark's file sink writes each row exactly once but cannot update one. A job that maintains a table
-therefore streams into a journal and then merges the journal's new batches into the table. The table
+Spark's file sink writes each row exactly once but cannot update one. A job therefore streams into
+a journal, without any state, and then merges the journal's new batches into its table. The table
 stores the last batch it has taken in the same step as its rows, so no restart loses or repeats one.
 """
 
-import threading
-import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from campaignlake.session import is_local
 from campaignlake.storage.files import subfolders
 from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.storage.table import Table
-from campaignlake.streaming.inbox import file_reader
 
 BATCH = "_batch"
 
-# Ids are remembered for good, so state belongs on disk, not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-}
-_STARTING = threading.Lock()
+type Marks = dict[str, int]
 
 
 @dataclass(frozen=True)
 class Journal:
-    """The rows that a stream has written, partitioned by the time of their micro-batch."""
+    """Rows that are only ever added to, each with the number of its batch, of which ``newest`` is the greatest."""
 
-    lake: Lakehouse
     name: str
-    schema: StructType
-
-    @property
-    def folder(self) -> str:
-        return self.lake.folder("streams", self.name, "rows")
+    rows: DataFrame
+    newest: int
 
     def read(self) -> DataFrame:
-        return self._batches().drop(BATCH)
+        return self.rows.drop(BATCH)
 
-    def stream(self) -> DataFrame:
-        return file_reader(self.lake).schema(self.schema).parquet(self.folder).drop(BATCH)
+    def taken_by(self, table: Table) -> int:
+        return table.version().marks.get(self.name, -1)
 
-    def fold_into(self, table: Table, fold: Callable[[DataFrame, dict[str, int]], None]) -> None:
+    def fold_into(self, table: Table, fold: Callable[[DataFrame, Marks], None]) -> None:
         """Call ``fold`` with the rows that ``table`` has not taken yet, and the marks to store with them."""
-        taken = table.version().marks.get(self.name, -1)
-        waiting = self._batches().where(F.col(BATCH) > taken)
-        (newest,) = waiting.agg(F.max(BATCH)).first()
-        if newest is not None or not table.exists():
-            through = taken if newest is None else newest
-            fold(waiting.where(F.col(BATCH) <= through).drop(BATCH), {self.name: through})
-
-    def _batches(self) -> DataFrame:
-        return self.lake.spark.read.schema(self.schema).parquet(self.folder)
+        taken = self.taken_by(table)
+        if self.newest > taken or not table.exists():
+            fold(self.rows.where(F.col(BATCH).between(taken + 1, self.newest)), {self.name: self.newest})
 
 
 def catch_up(lake: Lakehouse, name: str, stream: DataFrame) -> Journal:
-    """Run ``stream`` from its checkpoint until it has written all that has arrived, then stop."""
-    stamped = stream.withColumn(BATCH, F.unix_millis(F.current_timestamp()))
-    journal = Journal(lake, name, stamped.schema)
-    _require_clock_ahead_of(journal)
-    writer = stamped.writeStream.partitionBy(BATCH).trigger(availableNow=True)
-    with _state_defaults(lake.spark):
-        query = writer.start(journal.folder, "parquet", checkpointLocation=lake.folder("streams", name, "checkpoint"))
+    """Run ``stream`` from its checkpoint until it has written all that has arrived, as the journal's next batch."""
+    folder = lake.folder("streams", name, "rows")
+
+    def newest_batch() -> int:
+        numbers = (own.partition(f"{BATCH}=")[2] for own in subfolders(lake.spark, folder))
+        return max(map(int, filter(None, numbers)), default=-1)
+
+    numbered = stream.withColumn(BATCH, F.lit(newest_batch() + 1))
+    writer = numbered.writeStream.partitionBy(BATCH).trigger(availableNow=True)
+    query = writer.start(folder, "parquet", checkpointLocation=lake.folder("streams", name, "checkpoint"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return journal
-
-
-def _require_clock_ahead_of(journal: Journal) -> None:
-    """Batches are ordered by their time, so resuming on a machine whose clock is behind would hide new ones."""
-    batches = [name.partition("=")[2] for name in subfolders(journal.lake.spark, journal.folder)]
-    if max(map(int, filter(None, batches)), default=0) > time.time() * 1000:
-        raise RuntimeError(f"this machine's clock is behind the last batch of {journal.name}")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a query starts and copies them."""
-    defaults = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # State partitions are never coalesced, and Spark's 200 would swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _STARTING:
-        missing = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in missing:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in missing:
-                spark.conf.unset(name)
+    return Journal(name, lake.spark.read.schema(numbered.schema).parquet(folder), newest_batch())

@@ -1,36 +1,78 @@
-"""Stateful stream operators that drop no row for being late."""
+"""Deduplicating and joining streams through stored tables instead of stream state, so that no row is too late."""
 
+import math
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.feeds import Feed
-from campaignlake.functions.dates import SECOND, elapsed, micros, micros_between, period_number
+from campaignlake.functions.dates import DAY, SECOND, elapsed, micros, micros_between, period_number, utc_date
+from campaignlake.operators.bloom import might_have_key_of
+from campaignlake.operators.dedup import top_per_key
 from campaignlake.quality.rules import NotNull
 from campaignlake.sources.inputs import ARRIVAL_ORDER
+from campaignlake.storage.lakehouse import Lakehouse
+from campaignlake.storage.table import Table
+from campaignlake.streaming.journal import BATCH, Journal, Marks, catch_up
 
+_ADDED_IN = "_added_in"
 
-def per_batch(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate each micro-batch on its own, and append the result.
 
-    The watermark runs on the time of the micro-batch, not of the events. No row can be late by
-    that clock, and each batch's groups leave the state with the next one.
+def first_arrivals(lake: Lakehouse, name: str, stream: DataFrame, feed: Feed, columns: Sequence[str]) -> Journal:
+    """The key and ``columns`` of each key's first complete delivery; copies are dropped however late they come.
+
+    They are kept in the table ``silver.<name>``. A batch scans only its key column, and shuffles only
+    the stored keys that may be its own.
     """
-    timed = stream.withColumn("_batch_time", F.current_timestamp()).withWatermark("_batch_time", "0 seconds")
-    return timed.groupBy("_batch_time", *key).agg(*aggregates).drop("_batch_time")
+    table = lake.table(f"silver.{name}")
 
+    def fold(rows: DataFrame, marks: Marks) -> None:
+        base = table.version()
+        first = top_per_key(rows, feed.key, list(map(F.col, (BATCH, *ARRIVAL_ORDER))), 1, "_rank")
+        if base.folders:
+            seen = table.read().where(might_have_key_of(rows, feed.key, rows.count()))
+            first = first.join(seen, list(feed.key), "left_anti")
+        table.swap(base, (), first.select(*feed.key, *columns, BATCH), "WRITE", marks)
 
-def first_arrivals(stream: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
-    """The key and ``columns`` of each key's first complete delivery; copies are dropped however late they come.
+    complete, _ = NotNull(feed.required).split(stream)
+    journal = catch_up(lake, name, complete.select(*dict.fromkeys([*feed.key, *columns, *ARRIVAL_ORDER])))
+    journal.fold_into(table, fold)
+    return Journal(name, table.read(), journal.newest)
+
+
+def file_by_day(events: Journal, table: Table, wanted: Column) -> None:
+    """Add the new events that are ``wanted`` to a table by ``event_date``, noting the version that brings them."""
+
+    def fold(rows: DataFrame, marks: Marks) -> None:
+        base = table.version()
+        dated = rows.where(wanted).withColumns({"event_date": utc_date("event_ts"), _ADDED_IN: F.lit(base.version + 1)})
+        table.swap(base, (), table.balanced(dated.drop(BATCH)), "WRITE", marks)
 
-    ``dropDuplicates`` alone would pick any of the copies that share a micro-batch, so each batch
-    is first reduced to its earliest.
+    events.fold_into(table, fold)
+
+
+def append_new_pairs(pairs: Table, clicks: Table, goals: Table, within: timedelta) -> None:
+    """Join what ``file_by_day`` has added to either side since the last call with only the days it can reach.
+
+    New clicks meet all goals, and old clicks the new goals, so each pair is found exactly once.
     """
-    complete, _ = NotNull(feed.required).split(stream)
-    earliest = F.min_by(F.struct(*columns), F.struct(*ARRIVAL_ORDER)).alias("earliest")
-    return per_batch(complete, feed.key, earliest).select(*feed.key, "earliest.*").dropDuplicates(list(feed.key))
+    base, reach = pairs.version(), math.ceil(within / DAY)
+    reached = {side.name: side.version().version for side in (clicks, goals)}
+    if base.marks == reached:
+        return
+    click_days, goal_days = (side.changed_partitions(base.marks.get(side.name, -1)) for side in (clicks, goals))
+    new_click, new_goal = (F.col(_ADDED_IN) > base.marks.get(side.name, -1) for side in (clicks, goals))
+
+    def near(side: Table, days: set[date], direction: int) -> DataFrame:
+        wanted = {day.toordinal() + direction * step for day in days for step in range(reach + 1)}
+        return side.read([day for day in side.partitions() if day.toordinal() in wanted])
+
+    of_new_clicks = goals_after_clicks(clicks.read(click_days).where(new_click), near(goals, click_days, 1), within)
+    old_clicks = near(clicks, goal_days, -1).where(~new_click)
+    of_old_clicks = goals_after_clicks(old_clicks, goals.read(goal_days).where(new_goal), within)
+    pairs.swap(base, (), pairs.balanced(of_new_clicks.union(of_old_clicks)), "WRITE", reached)
 
 
 def goals_after_clicks(clicks: DataFrame, goals: DataFrame, within: timedelta, steps: int = 4) -> DataFrame:

@@ -7,27 +7,29 @@ times from a coarse grid, so that nulls, ties, repeated keys and exact boundarie
 import json
 import random
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from campaignlake.feeds import ADS, CRM, EMAIL, EMAIL_EVENT_TYPES, FEEDS, LEAD_STAGES, WEB
+from campaignlake.feeds import ADS, CRM, EMAIL, EMAIL_EVENT_TYPES, FEEDS, LEAD_STAGES, ONLINE_DEALS, WEB
 from campaignlake.sources import inputs
 from tests.builders import EMAIL_HEADER, as_line, at, day
 
-SCHEMAS = {feed.name: inputs.delivery_schema(feed) for feed in FEEDS} | {
+SCHEMAS = {feed.name: inputs.delivery_schema(feed) for feed in (*FEEDS, ONLINE_DEALS)} | {
     "landing_lines": inputs.LINES,
     "dim_campaign": inputs.CAMPAIGNS,
     "campaign_changes": inputs.CAMPAIGN_CHANGES,
     "legacy_lead_opportunity": inputs.LEGACY_CRM,
     "active_sources": inputs.CONTROL,
     "audit_log": inputs.AUDIT_EVENTS,
+    "backfill_audit_log": inputs.AUDIT_EVENTS,
     "table_history": inputs.COMMITS,
 }
 
-DAYS = (8, 9, 10, 16, 17, 22, 23, 24)
+DAYS = (8, 9, 10, 16, 17, 19, 22, 23, 24)
 CAMPAIGN_IDS = ("c1", "c1", "c2", "c3", "c4", "c5", "C1", " c1", "", "absent", None)
 VISITORS = ("busy",) * 12 + tuple(f"v{number}" for number in range(20)) + ("", "V1", "é", "😀", "～", None)
 ADDRESSES = (" Ann@Example.TEST ", "É😀@b.test", "😀@b", "@b", "a@", "a@b@c", "a\n@b", "", None)
@@ -47,7 +49,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     records = {ADS: maker.ad, WEB: maker.hit, CRM: maker.stage_change, EMAIL: maker.mail}
     tables = {feed.name: maker.delivered(record, 500) for feed, record in records.items()}
     return tables | {
-        "landing_lines": [line for feed, record in records.items() for line in maker.files(feed, record)],
+        "landing_lines": [line for own in records.items() for line in maker.files(*own)] + maker.receipts(),
         "dim_campaign": [maker.campaign(name) for name in ("c1", "c2", "c3", "c4", "c5", "", "unused")],
         "campaign_changes": [maker.campaign_change(number) for number in range(12)],
         "legacy_lead_opportunity": [maker.legacy_change(number) for number in range(500)],
@@ -117,7 +119,7 @@ class _Maker(random.Random):
     def delivered(self, record, size: int) -> list[dict]:
         rows = []
         for arrival_no in self.sample(range(size * 3), size):
-            landed_at = at(self.choice(DAYS), self.pick(0, 3, 3.5, 4, 15))
+            landed_at = at(self.choice(DAYS), self.pick(0, 3, 3.5, 4, 15, 23.5))
             row = record() | {"dt": landed_at.date(), "landed_at": landed_at, "arrival_no": arrival_no}
             rows += [row] * self.pick(1, 1, 1, 1, 2)
         return rows
@@ -140,6 +142,14 @@ class _Maker(random.Random):
         line = ",".join(f'"{cell}"' if "," in cell or self.random() < 0.2 else cell for cell in cells)
         return self.pick(*[line] * 12, f"{line},", "a,b", EMAIL_HEADER, "")
 
+    def receipts(self) -> list[dict]:
+        def line() -> str:
+            record = {"receipt": self.pick("", "R", None, *"abcdefr"), "shown": self.pick(True, False, None)}
+            return self.pick(*[as_line(record)] * 4, as_line(record | {"shown": "perhaps"}), as_line(record)[:-1], " ")
+
+        places = product(["push_notification_receipts"], (day(40), day(41)), "ab", range(1, 15))
+        return [dict(zip(inputs.LINES.names, (*place, line()), strict=True)) for place in places]
+
     def campaign(self, name: str | None) -> dict:
         return {
             "campaign_id": name,

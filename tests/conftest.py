@@ -12,7 +12,10 @@ from campaignlake.storage.lakehouse import Lakehouse
 from tests.awkward import awkward_tables, write_tables
 
 # The tests run thousands of tiny jobs, for which compiling quickly matters more than compiling well.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Without Hadoop's native library every local file costs a chmod process, which VFORK starts faster.
+QUICK_START = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 @pytest.fixture(scope="session")

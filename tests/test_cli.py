@@ -7,7 +7,6 @@ import pytest
 from campaignlake import cli
 from campaignlake.feeds import CRM, WEB
 from campaignlake.governance import lineage
-from campaignlake.governance.metrics import alerts
 from campaignlake.legacy.loads import stage_history
 from campaignlake.legacy.pull import MarkError
 from campaignlake.operators.joins import stack
@@ -43,7 +42,7 @@ def test_a_week_in_a_lakehouse_that_knows_its_own_lineage(empty_lake, run, file)
     run("check", "--date", day(2))
     run("maintain")
     assert values_of(gold.CHANNELS.read(empty_lake), "channel_type", "visitors") == [("direct", 1)]
-    assert values_of(alerts(empty_lake).read(), "kind", "source_name") == [("freshness", WEB.name)]
+    assert values_of(empty_lake.alerts.read(), "kind", "run_date") == [("freshness", day(1)), ("freshness", day(2))]
     assert list(Path(empty_lake.root).glob("exports/table_history/*/*.json"))
     upstream = lineage.upstream_tables(stack(table.history() for table in empty_lake.stored_tables()))
     assert values_of(upstream.where("table_name LIKE 'gold.%'"), "upstream_table", "hops", "is_origin") == [
@@ -55,16 +54,19 @@ def test_a_week_in_a_lakehouse_that_knows_its_own_lineage(empty_lake, run, file)
 
 def test_raw_files_are_copied_ingested_and_open_to_sql(lake, run, tmp_path, capsys):
     sender = Lakehouse(lake.spark, str(tmp_path / "sender"))
-    land(sender, WEB, day(1), "nested/a.json", [hit("1", page_url="/old"), hit("1", page_url="/new")])
+    sent = land(sender, WEB, day(1), "nested/a 1%.json", [hit("1", page_url="/old"), hit("1", page_url="/new")])
     run("ingest", WEB.name, "--date", day(1), "--raw", sender.folder("landing"))
     run("sql", f"SELECT concat_ws(' ', page_url, _source_file, _source_row) FROM silver_{WEB.name}")
-    assert "/new nested/a.json 2" in capsys.readouterr().out
+    assert "/new nested/a 1%.json 2" in capsys.readouterr().out
+    assert Path(lake.root, sent.relative_to(sender.root)).read_bytes() == sent.read_bytes()
+    run("withdraw", WEB.name, "--date", day(1))
+    assert "removed" in capsys.readouterr().out and lake.silver(WEB).read().isEmpty()
 
 
 def test_maintenance_notices_a_key_that_is_no_longer_unique(lake, run):
     lake.campaigns.append(lake.campaigns.read())
     run("maintain")
-    raised = values_of(alerts(lake).read(), "source_name", "message")
+    raised = values_of(lake.alerts.read(), "source_name", "message")
     assert raised == [("silver.dim_campaign", "uniqueness violations: 2")]
 
 
@@ -76,7 +78,7 @@ def test_the_legacy_load_needs_a_mark_once(lake, run, file):
     run("legacy-load", source, "--since", day(2))
     run("legacy-copy", source, "--date", day(2))
     assert values_of(stage_history(lake).read(), "stage_code") == ["OPP"]
-    assert values_of(lake.bronze(CRM).read(), "stage") == ["opportunity"]
+    assert values_of(lake.bronze(CRM).read(), "stage") == values_of(lake.silver(CRM).read(), "stage") == ["opportunity"]
 
 
 def test_a_stream_keeps_a_table_that_sql_can_read(empty_lake, run, tmp_path):

@@ -4,7 +4,8 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from campaignlake.feeds import CRM, FEEDS, UnknownSourceError, feed_named
+from campaignlake.config import Config
+from campaignlake.feeds import CRM, FEEDS, UnknownSourceError
 from campaignlake.functions import dates, privacy, text
 from campaignlake.functions.numbers import fingerprint
 from campaignlake.schemas import TEXT, TIMESTAMP, schema_of, small_frame
@@ -18,9 +19,9 @@ def applied(spark, function, values, kind=TEXT) -> list:
 
 
 def test_feeds_are_found_by_name_and_others_refused():
-    assert feed_named("crm_leads_opportunities") is CRM
+    assert Config().feed("crm_leads_opportunities") is CRM
     with pytest.raises(UnknownSourceError):
-        feed_named("billboards")
+        Config().feed("billboards")
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from campaignlake.feeds import WEB
-from campaignlake.governance import audit, queries
+from campaignlake.governance import audit, history, lineage, queries
 from campaignlake.schemas import DATE, TEXT, schema_of, small_frame
-from tests.builders import Interrupted, day, interrupt
-from tests.comparison import values_of
+from campaignlake.sources.inputs import AUDIT_EVENTS, COMMITS
+from campaignlake.sql import statement_of
+from tests.builders import Interrupted, at, day, interrupt
+from tests.comparison import assert_same_rows, rows_of, run_sql, values_of
 
 # This salt is made up for the test.
 SALT = "not-a-real-secret"
@@ -24,7 +26,7 @@ def test_the_audit_trail_tells_where_each_day_must_resume(empty_lake):
     with pytest.raises(Interrupted):
         failed.perform("bronze", interrupt)
 
-    events = audit.audit_log(empty_lake).read()
+    events = empty_lake.audit_log.read()
     days = [{"source_name": WEB.name, "dt": day(number)} for number in (1, 2, 3, 4, 4)]
     pending = audit.pending_loads(small_frame(empty_lake.spark, days, schema_of(source_name=TEXT, dt=DATE)), events)
     assert values_of(pending, "dt", "rows_waiting", "state", "resume_from") == [
@@ -37,7 +39,7 @@ def test_the_audit_trail_tells_where_each_day_must_resume(empty_lake):
 
 def test_a_run_over_several_days_counts_one_attempt_for_each(empty_lake):
     audit.Run(empty_lake, "job", [day(1), day(2)]).perform("gold", lambda: {day(1): 3, day(2): 4})
-    outcomes = audit.activity_outcomes(audit.audit_log(empty_lake).read())
+    outcomes = audit.activity_outcomes(empty_lake.audit_log.read())
     assert values_of(outcomes, "attempts", "outcome", "row_count") == [(1, "succeeded", 3), (1, "succeeded", 4)]
 
 
@@ -52,3 +54,64 @@ def test_published_files_hold_neither_identifiers_nor_the_salt(spark, awkward_di
     stored += [version.read_text() for version in files[0].parents[2].glob("versions/*.json")]
     assert not any(secret in text.lower() for text in stored for secret in (private, SALT, "notes"))
     assert set(values_of(published.dropna(), key)).isdisjoint(values_of(query(spark, awkward_dir), key))
+
+
+@pytest.mark.parametrize(
+    ("minutes", "expected"),
+    [
+        ("S0 F110 S111 D115", (1, 0, 1, 110)),
+        ("S0 F60 S60 D120", (1, 0, 0, 60)),
+        ("S0 F1 S2 F3 S4 F5 S6 D7", (1, 1, 0, 1)),
+        ("S0 S200 D205", (1, 0, 0, 5)),
+        ("S0 S0 F5 D300", (1, 0, 0, 5)),
+        ("S0 D61", (0, 0, 1, 61)),
+    ],
+)
+def test_limits_hold_for_each_attempt(spark, minutes, expected):
+    statuses = {"S": audit.STARTED, "F": audit.FAILED, "D": audit.SUCCEEDED}
+    timed = [(statuses[event[0]], at(3, minutes=int(event[1:])).isoformat()) for event in minutes.split()]
+    events = [{"run_id": "r", "activity": "bronze", "status": status, "event_ts": time} for status, time in timed]
+    (levels,) = audit.service_levels(small_frame(spark, events, AUDIT_EVENTS)).collect()
+    longest = levels.longest_attempt_seconds / 60
+    assert (levels.retried, levels.over_retry_limit, levels.over_time_limit, longest) == expected
+
+
+def test_long_backfills_break_both_limits_as_their_sql_says(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    weeks = rows_of(queries.backfill_service_levels(spark, folder))
+    statement = statement_of(queries.activity_service_levels).replace("FROM audit_log", "FROM backfill_audit_log")
+    assert_same_rows(weeks, run_sql(statement, folder))
+    assert all(any(week[name] for week in weeks) for name in ("over_retry_limit", "over_time_limit"))
+
+
+def commits(spark, *rows):
+    """A commit log from (table, day, operation, tables read), versions counting up with the days."""
+    entries = [(table, number, at(number), operation, None, None, read) for table, number, operation, read in rows]
+    return small_frame(spark, [dict(zip(COMMITS.names, entry, strict=True)) for entry in entries], COMMITS)
+
+
+def test_lineage_shows_a_shortcut_beside_the_long_way(spark):
+    log = commits(
+        spark,
+        ("bronze", 1, "WRITE", ["raw"]),
+        ("silver", 2, "MERGE", ["bronze", "silver"]),
+        ("report", 3, "WRITE", ["silver", "raw", "raw"]),
+        ("bronze", 4, "WRITE", ["raw"]),
+        ("silver", 5, "OPTIMIZE", None),
+    )
+    assert values_of(lineage.edges(log), "upstream_table", "table_name", "reads", "is_origin", "is_behind") == [
+        ("bronze", "silver", 1, False, True),
+        ("raw", "bronze", 2, True, False),
+        ("raw", "report", 1, True, False),
+        ("silver", "report", 1, False, False),
+    ]
+
+
+def test_upkeep_is_overdue_once_a_write_has_waited_over_a_week(spark):
+    kept = [("kept", 1, "WRITE"), ("kept", 2, "OPTIMIZE"), ("kept", 3, "VACUUM"), ("kept", 13, "MERGE")]
+    log = commits(spark, *[(*row, None) for row in [*kept, ("missed", 12, "WRITE"), ("missed", 19, "WRITE")]])
+    backlog = history.upkeep_backlog(log, at(20))
+    assert values_of(backlog, "table_name", "last_compaction", "writes_since", "overdue") == [
+        ("kept", 2, 1, False),
+        ("missed", None, 2, True),
+    ]

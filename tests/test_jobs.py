@@ -5,11 +5,11 @@ from datetime import timedelta
 
 import pytest
 
-from campaignlake.feeds import EMAIL, WEB, UnknownSourceError
+from campaignlake.config import Config
+from campaignlake.feeds import ADS, EMAIL, WEB, UnknownSourceError
 from campaignlake.governance import audit
-from campaignlake.governance.metrics import alerts
 from campaignlake.operators.joins import stack
-from campaignlake.plans import backfill, bronze, gold, ingest, silver
+from campaignlake.plans import backfill, bronze, gold, ingest, review, rollback, silver
 from campaignlake.schemas import small_frame
 from campaignlake.sources.inputs import CONTROL
 from tests.builders import EMAIL_HEADER, Interrupted, at, day, deliveries, hit, interrupt, land
@@ -23,8 +23,13 @@ def control(spark, **formats):
     return small_frame(spark, rows, CONTROL)
 
 
+def load(lake, feed, number, *rows):
+    run = audit.Run(lake, "test", [day(number)], feed.name)
+    ingest.ingest_deliveries(run, feed, deliveries(lake.spark, feed, list(rows), day(number)))
+
+
 def outcomes(lake) -> list[tuple]:
-    activities = audit.activity_outcomes(audit.audit_log(lake).read())
+    activities = audit.activity_outcomes(lake.audit_log.read())
     return values_of(activities, "activity", "attempts", "outcome", "row_count")
 
 
@@ -46,12 +51,14 @@ def test_an_unknown_source_is_refused(empty_lake):
 
 
 def test_a_retried_step_doubles_nothing(lake, monkeypatch):
-    land(lake, WEB, day(1), "a.json", [hit("1"), hit("1")])
+    land(lake, WEB, day(1), "a.json", [hit("1"), hit("1"), hit(None)])
     fail_after(monkeypatch, bronze, "load_files", {1})
     fail_after(monkeypatch, silver, "merge_bronze", {1})
     ingest.ingest_source(lake, WEB.name, "2025-03-01", policies=NO_PAUSE)
     assert (lake.bronze(WEB).read().count(), lake.silver(WEB).read().count()) == (2, 1)
-    assert outcomes(lake) == [("bronze", 2, "succeeded", 2), ("silver", 2, "succeeded", None)]
+    assert outcomes(lake) == [("bronze", 2, "succeeded", 2), ("silver", 2, "succeeded", 1)]
+    assert values_of(lake.run_metrics.read(), "rows_in", "rows_quarantined") == [(3, 1)]
+    assert values_of(lake.alerts.read(), "kind") == ["freshness", "quarantine_ratio"]
 
 
 def test_a_failed_source_stops_silver_and_gold_and_raises_an_alert(lake, monkeypatch):
@@ -59,11 +66,11 @@ def test_a_failed_source_stops_silver_and_gold_and_raises_an_alert(lake, monkeyp
     with pytest.raises(Interrupted):
         ingest.run_daily(lake, day(1), control(lake.spark, web_analytics_events="json"), policies=NO_PAUSE)
     assert outcomes(lake) == [("bronze", 3, "failed", None)]
-    assert values_of(alerts(lake).read(), "kind", "run_date") == [("run_failed", day(1))]
+    assert values_of(lake.alerts.read(), "kind", "run_date") == [("run_failed", day(1))]
 
 
 def test_the_daily_run_loads_active_sources_only_and_can_be_repeated(lake):
-    land(lake, WEB, day(2), "a.json", [hit("late", at(1), event_type="goal_completion"), hit("timely", at(2))])
+    land(lake, WEB, day(2), "a.json", [hit("late", at(1), event_type="goal_completion"), hit("timely", at(2, 21))])
     land(lake, EMAIL, day(2), "a.csv", [EMAIL_HEADER, "1,news,v,send,2025-03-02 00:00:00,"])
     sources = control(lake.spark, web_analytics_events="csv", billboards="json")
     ingest.run_daily(lake, day(2), sources)
@@ -71,10 +78,11 @@ def test_the_daily_run_loads_active_sources_only_and_can_be_repeated(lake):
         (gold.CHANNELS.name, day(1), 1.0),
         (gold.CHANNELS.name, day(2), 0.0),
     ]
-    assert values_of(alerts(lake).read(), "kind", "source_name") == [
+    assert values_of(lake.alerts.read(), "kind", "source_name") == [
         ("format_mismatch", WEB.name),
         ("unknown_source", "billboards"),
     ]
+    assert outcomes(lake) == [(activity, 1, "succeeded", 2) for activity in ("bronze", "gold", "silver")]
     tables = [lake.bronze(WEB), lake.silver(WEB), gold.CHANNELS.table(lake)]
     before = [rows_of(table.read()) for table in tables]
     ingest.run_daily(lake, day(2), sources)
@@ -95,3 +103,75 @@ def test_a_stopped_backfill_resumes_at_the_half_done_day(lake, monkeypatch):
         (day(2), 2, 1, 1, "second"),
         (day(3), 2, 1, 2, "second"),
     ]
+
+
+def test_a_configured_feed_loads_under_configured_rules_and_threshold(lake):
+    fields = {"order_id": "bigint", "total": "double", "shop": "string", "campaign_id": "string", "day": "date"}
+    rules = [
+        {"rule": "range_check", "column": "total", "min": 0, "max": 100, "action": "quarantine"},
+        {"rule": "allowed_values", "column": "shop", "values": ["web"]},
+        {"rule": "referential_integrity", "column": "campaign_id", "reference_table": "dim_campaign"},
+        {"rule": "uniqueness", "columns": ["order_id"], "action": "alert"},
+    ]
+    feed = {"fields": fields, "key": ["order_id"], "event_time": "day", "campaign_column": "campaign_id"}
+    alerting = {"quarantine_ratio_threshold_pct": 25}
+    settings = {"feeds": {"orders": feed}, "rules": {"orders": rules}, "alerting": alerting}
+    lake = replace(lake, config=Config.of(settings))
+    orders, header = lake.config.feed("orders"), ",".join(fields)
+    first_day = ["1,5,web,,2025-03-01", "1,6,web,search,2025-03-01", "2,7,fax,gone,2025-03-01", "3,101,web,,2025-03-01"]
+    land(lake, orders, day(1), "a.csv", [header, *first_day])
+    land(lake, orders, day(2), "a.csv", [header, "4,1,web,,", "five,1,web,,2025-03-02"])
+    for _ in range(2):
+        ingest.run_daily(lake, [day(1), day(2)], control(lake.spark, orders="csv"), policies=NO_PAUSE)
+
+    assert values_of(lake.silver(orders).read(), "order_id", "total", "channel_type", "_flags") == [
+        (1, 6.0, "paid_search", ""),
+        (2, 7.0, "unknown", "allowed_values:shop,referential_integrity:campaign_id"),
+    ]
+    assert values_of(lake.quarantine(orders).read(), "order_id", "_quarantine_reason", "_missing_columns") == [
+        (3, "range_check:total", ""),
+        (4, "missing_required_field", "day"),
+    ]
+    assert values_of(lake.bad_records(orders).read(), "reason") == ["type"]
+    assert values_of(lake.alerts.read(), "kind", "run_date") == [("quarantine_ratio", day(2)), ("uniqueness", day(1))]
+
+
+def test_a_withdrawn_load_leaves_silver_and_gold_as_if_it_had_never_come(lake):
+    load(lake, WEB, 1, hit("restored", at(1)), hit("bystander", at(7)))
+    load(lake, WEB, 2, hit("restored", at(2)), hit("removed", at(2)), hit("replaced", at(2)))
+    load(lake, WEB, 3, hit("replaced", at(3)))
+    gold.refresh_stale_days(lake)
+    table, mart = lake.silver(WEB), gold.CHANNELS.table(lake)
+    before = rows_of(table.read())
+
+    for _ in range(2):
+        report = rollback.withdraw_load(lake, [WEB], day(2))
+        assert values_of(report, "action", "old_event_date", "restored_dt", "new_event_date") == [
+            ("removed", day(2), None, None),
+            ("restored", day(2), day(1), day(1)),
+        ]
+        silver.merge_bronze(lake, WEB, day(2))
+    assert values_of(table.read(), "event_id", "_ingest_date") == [
+        ("bystander", day(1)),
+        ("replaced", day(3)),
+        ("restored", day(1)),
+    ]
+    assert values_of(mart.read(), "metric_date") == [day(1), day(3), day(7)]
+    assert (table.version().version, mart.changed_partitions(0)) == (3, {day(1), day(2)})
+    assert_same_rows(rows_of(table.read(version=2)), before)
+    assert lake.withdrawn(WEB).read().count() == 3
+    events = lake.audit_log.read().where(f"job_name = '{rollback.JOB_NAME}' AND row_count > 0")
+    assert values_of(events, "activity", "row_count") == [("gold", 1), ("silver", 2)]
+
+
+def test_the_weekly_review_replaces_only_its_weeks_and_audits_its_rows(lake):
+    def report(number: int, spend: float) -> dict:
+        return {"campaign_id": "search", "channel": "a", "report_date": day(number), "spend_usd": spend}
+
+    load(lake, ADS, 10, report(2, 1.0), report(3, 2.0), report(9, 4.0))
+    review.publish_weekly_review(lake)
+    load(lake, ADS, 11, report(2, 10.0), report(3, 20.0))
+    published = review.publish_weekly_review(lake, day(5)).read()
+    assert values_of(published, "week_start", "spend_usd") == [(day(-4), 1.0), (day(3), 24.0)]
+    events = lake.audit_log.read().where("activity = 'gold' AND status = 'SUCCEEDED'")
+    assert values_of(events, "run_date", "row_count") == [(day(-4), 1), (day(3), 1), (day(3), 1)]

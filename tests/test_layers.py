@@ -6,7 +6,6 @@ import pytest
 
 from campaignlake.enrichment import FALLBACKS, with_campaign
 from campaignlake.feeds import ADS, CRM, WEB
-from campaignlake.governance.metrics import alerts, run_metrics
 from campaignlake.plans import bronze, dimension, gold, silver
 from campaignlake.schemas import small_frame
 from campaignlake.sources.inputs import CAMPAIGN_CHANGES, CAMPAIGNS
@@ -32,9 +31,9 @@ def test_bronze_accounts_for_every_line_and_a_retry_changes_nothing(lake):
         ("missing_required_field", "visitor_id,event_ts")
     ]
     assert values_of(tables[2].read(), "_source_row", "line", "reason") == [(5, "cut off", "layout")]
-    counts = values_of(run_metrics(lake).read(), "rows_in", "rows_clean", "rows_quarantined", "rows_malformed")
+    counts = values_of(lake.run_metrics.read(), "rows_in", "rows_clean", "rows_quarantined", "rows_malformed")
     assert counts == [(4, 3, 1, 1)]
-    assert values_of(alerts(lake).read(), "kind") == ["quarantine_ratio"]
+    assert values_of(lake.alerts.read(), "kind") == ["quarantine_ratio"]
 
     before = [rows_of(table.read()) for table in tables]
     bronze.load_files(lake, WEB, day(1))
@@ -57,9 +56,9 @@ def test_a_reload_takes_late_files_and_corrected_lines(lake):
 def test_exactly_two_percent_and_a_silent_day_raise_no_alert(lake):
     rows = [hit(str(number)) for number in range(49)] + [hit(None)]
     bronze.load(lake, WEB, bronze.from_deliveries(deliveries(lake.spark, WEB, rows), WEB), days=[day(1), day(2)])
-    logged = values_of(run_metrics(lake).read(), "dt", "quarantine_ratio", "alert")
+    logged = values_of(lake.run_metrics.read(), "dt", "quarantine_ratio", "alert")
     assert logged == [(day(1), 0.02, False), (day(2), 0.0, False)]
-    assert not alerts(lake).exists()
+    assert not lake.alerts.exists()
 
 
 @pytest.mark.parametrize("order", [(1, 2, 2), (2, 1)], ids=["with a rerun", "out of order"])
@@ -137,7 +136,7 @@ def test_only_days_that_late_rows_touch_are_restated(lake):
     for _ in range(2):
         gold.refresh_stale_days(lake, [gold.CHANNELS])
     assert table.version().version == 1
-    assert table.changed_partitions(0, 1) == {day(1), day(2)}
+    assert table.changed_partitions(0) == {day(1), day(2)}
     assert values_of(table.read(), "metric_date", "visitors") == [(day(2), 2), (day(3), 1)]
 
 

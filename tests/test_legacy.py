@@ -4,7 +4,7 @@ from campaignlake.feeds import CRM
 from campaignlake.legacy import loads, reconcile
 from campaignlake.legacy.pull import BEGINNING, HighWaterMark, MarkError, pulled_changes
 from campaignlake.plans import bronze, silver
-from campaignlake.schemas import small_frame
+from campaignlake.schemas import TEXT, TIMESTAMP, schema_of, small_frame
 from campaignlake.sources.inputs import LEGACY_CRM
 from tests.builders import Interrupted, at, day, deliveries, interrupt
 from tests.comparison import values_of
@@ -95,3 +95,33 @@ def test_sign_off_records_the_counts_of_its_evidence(empty_lake, source):
     reconcile.sign_off(empty_lake, legacy, feed)
     recorded = values_of(reconcile.sign_offs(empty_lake).read(), "status", "records", "evidence_version")
     assert recorded == [("only_legacy", 1, 0), ("same", 1, 0)]
+
+
+def test_rerunning_one_sources_day_doubles_nothing_and_keeps_the_others_rows(lake, source):
+    won = {"stage": "closed_won", "stage_code": " won", "stage_change_ts": at(1)}
+    fed = [won | {"lead_id": lead, "deal_value_usd": 1.0} for lead in ("same day", "later in legacy")]
+    changes = source(
+        change(1, at(2, 23), lead_id="same day", deal_value_usd=10.0, **won),
+        change(3, at(3, 1), lead_id="later in legacy", deal_value_usd=100.0, **won),
+        change(2, at(3, 2), lead_id="later in legacy", deal_value_usd=1000.0, **won),
+    )
+    bronze.load(lake, CRM, bronze.from_deliveries(deliveries(lake.spark, CRM, fed, day(2)), CRM))
+    for days in ([day(2), day(3)], day(2)):
+        loads.copy_to_bronze(lake, changes, days)
+        loads.serve_both_sources(lake, days)
+    funnel = loads.FUNNEL_BY_ORIGIN.read(lake)
+    assert values_of(funnel, "lead_count", "from_feed", "from_legacy", "revenue_usd") == [(2, 1, 1, 1001.0)]
+    assert lake.bronze(CRM).read().count() == sum(values_of(lake.run_metrics.read(), "rows_in")) == 5
+
+
+def test_a_cutover_needs_enough_agreement_in_two_weeks_running(spark):
+    # Of four records a week, this many agree. The week of day 24 has none at all.
+    agreeing = {3: 4, 10: 3, 17: 4, 31: 4, 38: 2, 45: 4}
+    statuses = [
+        {"stage_change_ts": at(monday), "status": "same" if record < same else "changed"}
+        for monday, same in agreeing.items()
+        for record in range(4)
+    ]
+    comparison = small_frame(spark, statuses, schema_of(stage_change_ts=TIMESTAMP, status=TEXT))
+    weeks = values_of(reconcile.cutover_readiness(comparison, least_match=0.75), "week_start", "match_rate", "ready")
+    assert [week[1:] for week in weeks] == [(1, False), (0.75, True), (1, True), (1, False), (0.5, False), (1, False)]

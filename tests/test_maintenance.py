@@ -1,5 +1,6 @@
 import json
 import random
+import re
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
@@ -34,6 +35,13 @@ def fragmented(empty_lake) -> Table:
     return table
 
 
+def assert_clustered(rows) -> None:
+    columns = [pq.ParquetFile(urlparse(path).path).read()["time"] for path in rows.inputFiles()]
+    times = sorted(([-1 if time is None else time for time in column.to_pylist()] for column in columns), key=max)
+    assert all(in_file == sorted(in_file) for in_file in times)
+    assert all(earlier[-1] <= later[0] for earlier, later in pairwise(times))
+
+
 def test_compaction_clusters_files_and_changes_no_row(fragmented):
     before = rows_of(fragmented.read())
     target = sum(folder.size for folder in compaction.layout(fragmented)[day(1)]) // 3 + 1
@@ -41,12 +49,31 @@ def test_compaction_clusters_files_and_changes_no_row(fragmented):
     files = values_of(report, "dt", "row_count", "files_before", "files_after")
     assert files == [(None, 4, 4, 1), (day(1), 12000, 4, 3), (day(2), 8, 4, 1)]
     assert_same_rows(rows_of(fragmented.read()), before)
-    assert fragmented.changed_partitions(3, 4) == set()
+    assert fragmented.changed_partitions(3) == set()
+    assert_clustered(fragmented.read([day(1)]))
 
-    columns = [pq.ParquetFile(urlparse(path).path).read()["time"] for path in fragmented.read([day(1)]).inputFiles()]
-    times = sorted(([-1 if time is None else time for time in column.to_pylist()] for column in columns), key=max)
-    assert all(in_file == sorted(in_file) for in_file in times)
-    assert all(earlier[-1] <= later[0] for earlier, later in pairwise(times))
+
+def test_a_sorted_table_without_days_is_clustered_whole(empty_lake):
+    table = empty_lake.table("governance.log", sort_by="time")
+    for step in (1, 20_000, 30_000):
+        table.append(empty_lake.spark.range(0, 50_000, step, 1).toDF("time"), rebalance=False)
+    assert compaction.compact(table, target_file_bytes=20_000)
+    assert (len(table.read().inputFiles()), table.read().count()) == (3, 50_005)
+    assert_clustered(table.read())
+
+
+def test_sixty_days_of_several_files_each_take_one_shuffle_of_their_rows(empty_lake, monkeypatch, capsys):
+    table = empty_lake.table("bronze.things", partition_by="dt", sort_by="time")
+    rows = empty_lake.spark.range(0, 6000, 1, 2).selectExpr("id", "abs(hash(id)) AS time", "int(id % 60) AS number")
+    table.append(rows.select("id", "time", F.date_add(F.lit(day(1)), "number").alias("dt")), rebalance=False)
+    in_file_order = Table.in_file_order
+    monkeypatch.setattr(Table, "in_file_order", lambda self, dealt: dealt.explain() or in_file_order(self, dealt))
+    assert compaction.compact(table, target_file_bytes=500)
+    # The other exchange carries one summary of quantiles per day.
+    exchanges = re.findall(r"- Exchange (\w+)", capsys.readouterr().out)
+    assert exchanges == ["shufflepartitionidpassthrough", "hashpartitioning"]
+    assert len(table.read().inputFiles()) == 120
+    assert_clustered(table.read([day(60)]))
 
 
 def test_a_compact_table_is_left_alone(fragmented):

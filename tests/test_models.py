@@ -89,14 +89,19 @@ def test_equal_visitors_share_the_only_segment(spark):
     assert values_of(segments.segment_visitors(events), "segment") == [0, 0, 0]
 
 
-def test_media_mix_recovers_known_curves_and_favours_the_better_channel(spark):
-    truth = {"google_ads": (0.5, 0.5, 30.0), "meta_ads": (0.85, 0.7, 2.0)}
+# The carryover, exponent and weight by which the made-up revenue follows each channel's spend.
+TRUE_CURVES = {"google_ads": (0.5, 0.5, 30.0), "billboards": (0.85, 0.7, 2.0)}
+PLAN_FROM = day(31)
+
+
+@pytest.fixture(scope="module")
+def market() -> dict:
     draw, ads, deals = np.random.default_rng(5), [], []
     for campaign in map(str, range(12)):
-        stock, scale = dict.fromkeys(truth, 0.0), dict(zip(truth, draw.uniform(5, 300, 2), strict=True))
+        stock, scale = dict.fromkeys(TRUE_CURVES, 0.0), dict(zip(TRUE_CURVES, draw.uniform(5, 300, 2), strict=True))
         for number in range(1, 31):
             revenue = 10.0
-            for channel, (carryover, exponent, weight) in truth.items():
+            for channel, (carryover, exponent, weight) in TRUE_CURVES.items():
                 spend = draw.exponential(scale[channel])
                 stock[channel] = carryover * stock[channel] + (1 - carryover) * spend
                 revenue += weight * stock[channel] ** exponent
@@ -104,27 +109,86 @@ def test_media_mix_recovers_known_curves_and_favours_the_better_channel(spark):
                 ads.append(report | {"campaign_id": campaign})
             won = {"stage": "closed_won", "stage_change_ts": at(number), "deal_value_usd": revenue}
             deals.append(won | {"campaign_id": campaign})
+    return {ADS: ads, CRM: deals, EMAIL: []}
+
+
+def plan_for(spark, records: dict, largest_shift: float | None = None) -> dict[str, dict]:
+    feeds = [deliveries(spark, feed, rows) for feed, rows in records.items()]
+    plan = media_mix.budget_plan(*feeds, small_frame(spark, [], CAMPAIGNS), PLAN_FROM, largest_shift)
+    return {row["channel"]: row for row in rows_of(plan)}
+
 
-    feeds = [deliveries(spark, feed, rows) for feed, rows in ((ADS, ads), (CRM, deals), (EMAIL, []))]
-    plan = {row["channel"]: row for row in rows_of(media_mix.budget_plan(*feeds, small_frame(spark, [], CAMPAIGNS)))}
-    for channel, (carryover, exponent, _) in truth.items():
+@pytest.fixture(scope="module")
+def plan(spark, market) -> dict[str, dict]:
+    return plan_for(spark, market)
+
+
+def test_media_mix_recovers_known_curves_and_favours_the_better_channel(market, plan):
+    for channel, (carryover, exponent, _) in TRUE_CURVES.items():
         assert (plan[channel]["carryover"], plan[channel]["saturation_exponent"]) == (carryover, exponent)
     assert plan["email"]["carryover"] is None and plan["email"]["attributed_revenue_usd"] == 0
 
     def summed(column: str) -> float:
-        return sum(plan[channel][column] for channel in truth)
+        return sum(plan[channel][column] for channel in TRUE_CURVES)
 
-    assert plan["google_ads"]["held_out_r_squared"] == pytest.approx(1)
-    assert summed("attributed_revenue_usd") == pytest.approx(sum(deal["deal_value_usd"] - 10 for deal in deals))
+    assert plan["google_ads"]["held_out_r_squared"] == pytest.approx(1) and plan["email"]["baseline_r_squared"] < 0.01
+    assert summed("attributed_revenue_usd") == pytest.approx(sum(deal["deal_value_usd"] - 10 for deal in market[CRM]))
     assert summed("proposed_spend_usd") == pytest.approx(summed("last_week_spend_usd"))
     assert plan["google_ads"]["proposed_spend_usd"] > plan["google_ads"]["last_week_spend_usd"]
+    assert plan["google_ads"]["marginal_roas"] == pytest.approx(plan["billboards"]["marginal_roas"], rel=0.03)
     assert summed("expected_revenue_proposed_usd") > summed("expected_revenue_unchanged_usd")
 
 
+def test_rows_that_the_model_cannot_use_are_reported_and_change_nothing_else(spark, market, plan):
+    report, won = market[ADS][0], market[CRM][0] | {"deal_value_usd": 7.0}
+    unusable = {
+        ADS: [report | {"spend_usd": 2e6}, report | {"report_date": day(50), "spend_usd": 5.0}],
+        CRM: [won | {"campaign_id": None}, won | {"stage_change_ts": at(50)}],
+        EMAIL: [{"event_type": "send", "event_ts": at(50), "linked_ad_campaign_id": "0"}],
+    }
+    found = plan_for(spark, {feed: market[feed] + unusable[feed] for feed in market})
+    for channel, spend in {"google_ads": 2e6 + 5, "billboards": 0, "email": None}.items():
+        left_out = {"left_out_revenue_usd": 14, "left_out_spend_usd": spend}
+        assert found[channel] == pytest.approx(plan[channel] | left_out)
+
+
+def test_the_revenue_of_held_out_days_changes_only_the_reported_fit(spark, market, plan):
+    deals = [
+        deal | {"deal_value_usd": float(deal["campaign_id"])} if deal["stage_change_ts"] > at(24) else deal
+        for deal in market[CRM]
+    ]
+    found = plan_for(spark, market | {CRM: deals})["google_ads"]
+    fit = {name: found[name] for name in ("held_out_r_squared", "baseline_r_squared")}
+    assert found["held_out_r_squared"] < 0 and found == pytest.approx(plan["google_ads"] | fit)
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_revenue_unrelated_to_spend_leaves_the_split_as_it_was(spark, market, seed):
+    draw = np.random.default_rng(seed)
+    deals = [deal | {"deal_value_usd": draw.exponential(100)} for deal in market[CRM]]
+    for row in plan_for(spark, market | {CRM: deals}).values():
+        assert row["carryover"] is None and row["proposed_spend_usd"] == row["last_week_spend_usd"]
+
+
+def test_a_limit_on_shifts_is_kept_and_shown(spark, market, plan):
+    limited = list(map(plan_for(spark, market, 0.1).get, TRUE_CURVES))
+    shifts = [abs(row["proposed_spend_usd"] / row["last_week_spend_usd"] - 1) for row in limited]
+    assert 0.095 < max(shifts) <= 0.1 and limited[np.argmax(shifts)]["at_shift_limit"]
+    assert [row["largest_shift"] for row in limited] == [0.1, 0.1] and not plan["google_ads"]["at_shift_limit"]
+
+
+def test_spend_explains_online_deals_on_held_out_days(spark, data_dir):
+    plan = {row["channel"]: row for row in rows_of(queries.online_deals_budget_plan(spark, str(data_dir / "sf0.1")))}
+    for channel in ("google_ads", "meta_ads"):
+        assert plan[channel]["carryover"] is not None
+        assert plan[channel]["held_out_r_squared"] > plan[channel]["baseline_r_squared"] + 0.1
+
+
 def test_a_budget_split_evens_out_marginal_returns_within_its_limits():
-    def split(*revenues: float) -> list[float]:
-        return media_mix.split_budget([media_mix.Response(100.0, revenue, 0.5) for revenue in revenues])
+    def split(*revenues: float, largest_shift: float | None = None) -> list[float]:
+        return media_mix.split_budget([media_mix.Response(100.0, revenue, 0.5) for revenue in revenues], largest_shift)
 
     assert split(110, 100) == pytest.approx([200 * 1.21 / 2.21, 200 / 2.21], abs=0.2)
-    assert split(900, 100) == pytest.approx([130, 70], abs=0.21)
+    assert split(900, 100) == pytest.approx([200 * 81 / 82, 200 / 82], abs=0.2)
+    assert split(900, 100, largest_shift=0.3) == pytest.approx([130, 70], abs=0.21)
     assert split(0, 0) == [100, 100]

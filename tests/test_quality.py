@@ -2,8 +2,9 @@ import json
 
 import pytest
 
+from campaignlake.config import Config
 from campaignlake.feeds import WEB
-from campaignlake.quality import catalog
+from campaignlake.quality import catalog, checks, reports
 from campaignlake.quality.rules import AllowedValues, Fresh, InRange, KnownKey, NotNull, Unique
 from campaignlake.schemas import DOUBLE, TEXT, schema_of, small_frame
 from tests.builders import at, deliveries, hit
@@ -45,9 +46,9 @@ def test_a_source_without_required_columns_passes_whole(rows):
 def test_a_configured_catalog_is_run_and_stored(empty_lake, rows, tmp_path):
     path = tmp_path / "rules.json"
     path.write_text(json.dumps({"rules": {"payments": ENTRIES}}))
-    rules = catalog.load_catalog(str(path))
+    rules = Config.load(str(path)).rules
     assert rules == {"payments": RULES}
-    report = catalog.run_catalog(empty_lake, {"payments": rows, "codes": rows.where("amount >= 0")}, rules)
+    report = checks.run_catalog(empty_lake, {"payments": rows, "codes": rows.where("amount >= 0")}, rules)
     assert values_of(report.read(), "rule", "rows_checked", "violations") == [
         ("allowed_values", 6, 2),
         ("not_null", 6, 2),
@@ -61,10 +62,10 @@ def test_a_catalog_can_be_yaml_and_unknown_rules_are_refused(tmp_path):
     pytest.importorskip("yaml")
     path = tmp_path / "rules.yaml"
     path.write_text("rules: {hits: [{rule: freshness, column: at, max_lag_hours: 2}]}")
-    assert catalog.load_catalog(str(path)) == {"hits": [Fresh("at", 2)]}
+    assert Config.load(str(path)).rules == {"hits": [Fresh("at", 2)]}
     path.write_text("rules: {hits: [{rule: good_taste}]}")
     with pytest.raises(ValueError, match="good_taste"):
-        catalog.load_catalog(str(path))
+        Config.load(str(path))
 
 
 @pytest.mark.parametrize(
@@ -74,4 +75,28 @@ def test_a_catalog_can_be_yaml_and_unknown_rules_are_refused(tmp_path):
 )
 def test_freshness_of_a_delivery_at_23_hours(spark, event_times, violations):
     hits = deliveries(spark, WEB, [hit("e", time) for time in event_times])
-    assert values_of(catalog.check_rules(hits, [catalog.WEB_IS_FRESH], {}), "violations") == [violations]
+    assert values_of(checks.check_rules(hits, [catalog.WEB_IS_FRESH], {}), "violations") == [violations]
+
+
+@pytest.mark.parametrize(
+    "document",
+    [
+        {"rules": {"hits": [{"rule": "freshness", "column": "at", "max_lag_hours": 2, "action": "flag"}]}},
+        {"feeds": {"hits": {"fields": {"id": "string"}, "key": ["other"]}}},
+        {"feeds": {"hits": {"fields": {"id": "uuid"}, "key": ["id"]}}},
+        {"feeds": {"hits": {"fields": {"line": "string"}, "key": ["line"]}}},
+    ],
+)
+def test_a_configuration_that_cannot_work_is_refused(document):
+    with pytest.raises(ValueError):
+        Config.of(document)
+
+
+def test_mistagged_links_tell_another_case_from_another_channel(lake):
+    tags = ["paid_search", "PAID_SEARCH", "email", "email", None]
+    hits = [hit("e", utm_campaign_id=campaign, utm_channel=tag) for tag in tags for campaign in ("search", "unknown")]
+    found = reports.mistagged_links(deliveries(lake.spark, WEB, hits), lake.campaigns.read())
+    assert values_of(found, "campaign_id", "utm_channel", "events", "share_of_tagged", "case_only") == [
+        ("search", "PAID_SEARCH", 1, 0.25, True),
+        ("search", "email", 2, 0.5, False),
+    ]

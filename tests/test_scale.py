@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.analytics import queries
-from campaignlake.feeds import WEB
+from campaignlake.feeds import ADS, CRM, FEEDS, WEB
 from campaignlake.operators.joins import lookup
+from campaignlake.plans import bronze, dimension, gold, silver
+from campaignlake.session import side_by_side
 from campaignlake.sources.inputs import Inputs
+from campaignlake.storage.lakehouse import Lakehouse
 from campaignlake.storage.scratch import materialize, shared_folder
+from tests.builders import at, day, deliveries, hit
+from tests.comparison import assert_same_rows, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -21,6 +26,60 @@ def final_plan(frame: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(spark, job_group: str) -> int:
+    """The rows that the jobs of a group wrote to shuffles, by the figures that Spark keeps of its stages."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_ten_times_the_history_barely_raises_what_a_merge_shuffles(lake, configure):
+    spark, shuffled = lake.spark, {}
+
+    def merge(target: Lakehouse, numbers: range, dt: int) -> None:
+        rows = deliveries(spark, WEB, [hit(str(number), at(1 + number % 5)) for number in numbers], day(dt))
+        silver.merge_records(target, WEB, bronze.from_deliveries(rows, WEB), lake.campaigns.read())
+
+    configure(NO_BROADCAST)
+    for history in (2000, 20_000):
+        target = Lakehouse.scratch(spark)
+        merge(target, range(history), 5)
+        spark.sparkContext.setJobGroup(target.root, "the second load")
+        merge(target, range(-450, 50), 6)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        shuffled[history] = shuffled_rows(spark, target.root)
+        assert target.silver(WEB).read().count() == history + 450
+    assert 500 < shuffled[20_000] < 1.02 * shuffled[2000]
+
+
+@pytest.mark.parametrize("mart", [gold.FUNNEL, gold.CAMPAIGN_ROI], ids=lambda mart: mart.name)
+def test_a_run_date_reaches_the_scan_as_bounds_on_the_event_time(spark, awkward_dir, capsys, mart):
+    inputs = Inputs(spark, awkward_dir)
+    records = {ADS: inputs.enriched(ADS), CRM: inputs.current(CRM)}
+    mart.of_days([records[feed] for feed in mart.feeds], [day(9)]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(stage_change_ts," in plan and "LessThanOrEqual(stage_change_ts," in plan
+
+
+def test_reports_give_the_same_rows_from_stored_silver_without_deduplicating_again(empty_lake, awkward_dir, capsys):
+    spark, inputs = empty_lake.spark, Inputs(empty_lake.spark, awkward_dir)
+
+    def store(feed) -> None:
+        records = bronze.from_deliveries(inputs.deliveries(feed), feed)
+        bronze.load(empty_lake, feed, records)
+        silver.merge_records(empty_lake, feed, records, inputs.campaigns())
+
+    def compare(name: str) -> None:
+        assert_same_rows(*(rows_of(getattr(queries, name)(spark, folder)) for folder in (empty_lake.root, awkward_dir)))
+
+    dimension.load_campaigns(empty_lake, inputs.campaigns())
+    side_by_side(spark, store, FEEDS)
+    names = "campaign_full_funnel last_touch_attribution lead_cohort_funnel lead_stage_durations approx_heavy_hitters"
+    side_by_side(spark, compare, names.split())
+    assert "Window" not in final_plan(queries.campaign_full_funnel(spark, empty_lake.root), capsys)
+
+
 def test_lookup_splits_a_hot_key_even_between_aggregations_on_it(spark, configure, capsys):
     configure(
         NO_BROADCAST

@@ -1,11 +1,17 @@
+from contextlib import suppress
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from campaignlake.governance.metrics import raise_alert
+from campaignlake.operators import bloom
 from campaignlake.operators.dedup import keep_latest
 from campaignlake.schemas import DATE, LONG, TEXT, schema_of, small_frame
 from campaignlake.session import side_by_side
-from campaignlake.storage.files import ConcurrentWriteError
-from campaignlake.storage.merge import holding_keys_of, merge
+from campaignlake.storage.files import ConcurrentWriteError, StateLog
+from campaignlake.storage.merge import merge
 from campaignlake.storage.table import SchemaChangeError
 from tests.builders import day
 from tests.comparison import values_of
@@ -28,7 +34,7 @@ def test_replace_touches_only_the_named_partitions_and_can_empty_them(table, row
     table.replace(rows(("e", day(1), 2)), [day(1), day(2)])
     assert values_of(table.read(), "key", "day") == [("c", day(3)), ("d", None), ("e", day(1))]
     assert values_of(table.read(version=0), "key") == ["a", "b", "c", "d"]
-    assert table.changed_partitions(0, 1) == {day(1), day(2)}
+    assert table.changed_partitions(0) == {day(1), day(2)}
     assert len(table.read([day(3)]).inputFiles()) == 1
 
 
@@ -64,23 +70,47 @@ def test_a_write_based_on_an_old_version_is_refused(table, rows):
     assert values_of(table.read(), "key") == ["a", "b"]
 
 
-def test_simultaneous_appends_all_arrive(spark, table, rows):
-    side_by_side(spark, lambda value: table.append(rows(("a", day(1), value))), range(6))
-    assert values_of(table.read(), "value") == values_of(table.history(), "version") == list(range(6))
+def test_of_simultaneous_writers_each_is_stored_or_fails_loudly(spark, tmp_path):
+    log, acknowledged = StateLog(spark, str(tmp_path)), []
 
+    def write(value: int) -> None:
+        with suppress(ConcurrentWriteError):
+            log.add({"value": value})
+            acknowledged.append(value)
 
-def test_merge_moves_a_key_and_leaves_other_partitions_alone(table, rows):
-    def upsert(changes):
-        merge(table, changes, lambda both: keep_latest(both, ["key"], ["value"]), holding_keys_of(changes, ["key"]))
+    side_by_side(spark, write, range(160), at_once=8)
+    assert 0 < len(acknowledged) < 160
+    assert sorted(log.get(number)["value"] for number in range(len(log))) == sorted(acknowledged)
+    assert values_of(spark.read.json(log.pattern), "value") == sorted(acknowledged)
+
+
+def test_a_log_is_a_plain_folder_to_which_each_of_many_writers_adds_one_file(empty_lake):
+    side_by_side(empty_lake.spark, lambda value: raise_alert(empty_lake, "test", str(value), [day(1)]), range(40), 8)
+    assert len([path for path in Path(empty_lake.root).rglob("[!.]*") if path.is_file()]) == 40
+    assert pq.read_table(empty_lake.alerts.path).num_rows == empty_lake.alerts.read().count() == 40
 
-    upsert(rows(("a", day(1), 1), ("b", day(2), 1)))
-    untouched = table.read([day(2)]).inputFiles()
-    upsert(rows(("a", day(3), 2), ("a", day(3), 3)))
-    assert values_of(table.read(), "key", "day", "value") == [("a", day(3), 3), ("b", day(2), 1)]
-    assert table.read([day(2)]).inputFiles() == untouched
+
+@pytest.mark.parametrize("most_words", [bloom.MOST_WORDS, 1], ids=["sized to the load", "overfull"])
+def test_merge_moves_a_key_and_keeps_the_files_of_uncontested_partitions(table, rows, monkeypatch, most_words):
+    def upsert(changes):
+        merge(table, changes, ["key"], lambda both: keep_latest(both, ["key"], ["value"]), moves=True)
+
+    monkeypatch.setattr(bloom, "MOST_WORDS", most_words)
+    upsert(rows(("a", day(1), 1), (None, day(1), 1), ("neighbour", day(1), 1), ("b", day(2), 1)))
+    untouched, late = table.read([day(2)]).inputFiles(), [(f"z{number:02}", day(2), 1) for number in range(99)]
+    upsert(rows(("a", day(3), 2), ("a", day(3), 3), (None, None, 2), *late))
+    expected = [(None, None, 2), ("a", day(3), 3), ("b", day(2), 1), ("neighbour", day(1), 1), *late]
+    assert values_of(table.read(), "key", "day", "value") == expected
+    assert set(table.read([day(2)]).inputFiles()) > set(untouched)
     assert values_of(table.history(), "version", "operation") == [(0, "CREATE TABLE"), (1, "MERGE")]
 
 
+def test_a_bloom_filter_passes_every_key_and_hardly_any_other(spark):
+    numbers = spark.range(200_000)
+    passing = numbers.where(bloom.might_have_key_of(numbers.where("id % 100 = 0"), ["id"], 2000))
+    assert passing.where("id % 100 = 0").count() == 2000 and passing.count() < 2050
+
+
 def test_a_lakehouse_finds_its_tables_again(empty_lake, table, rows):
     table.append(rows(("a", day(1), 1)))
     assert empty_lake.stored_tables() == [table]

@@ -12,8 +12,7 @@ from campaignlake.feeds import CRM, EMAIL, WEB
 from campaignlake.plans import bronze, silver
 from campaignlake.storage.table import Table
 from campaignlake.streaming import jobs
-from campaignlake.streaming.inbox import deliver
-from campaignlake.streaming.operators import first_arrivals
+from campaignlake.streaming.inbox import arrivals, deliver
 from tests.builders import EMAIL_HEADER, Interrupted, at, day, deliveries, hit, interrupt, land
 from tests.comparison import values_of
 
@@ -50,29 +49,59 @@ def test_one_large_delivery_may_be_cut_into_many_micro_batches(empty_lake, confi
 def test_a_failure_inside_a_micro_batch_loses_and_repeats_nothing(empty_lake, monkeypatch):
     def failing(*arguments):
         breaks = F.when(F.col("event_id") == "7", F.raise_error("executor lost")).otherwise(F.col("page_url"))
-        return first_arrivals(*arguments).withColumn("page_url", breaks)
+        return arrivals(*arguments).withColumn("page_url", breaks)
 
     arrive(empty_lake, WEB, 1, *[hit(str(number % 10)) for number in range(20)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="executor lost"):
-        patch.setattr(jobs, "first_arrivals", failing)
+        patch.setattr(jobs, "arrivals", failing)
         jobs.deduplicate_web(empty_lake)
     assert values_of(jobs.deduplicate_web(empty_lake), "event_id") == list("0123456789")
 
 
-def test_rows_held_at_a_stop_come_out_although_nothing_more_arrives(empty_lake, configure):
+def test_rows_held_at_a_stop_come_out_although_nothing_more_arrives(empty_lake, monkeypatch):
     arrive(empty_lake, WEB, 1, hit("held"))
-    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-    jobs.deduplicate_web(empty_lake)
-    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "true"})
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Table, "publish", interrupt)
+        jobs.deduplicate_web(empty_lake)
     assert values_of(jobs.deduplicate_web(empty_lake), "event_id") == ["held"]
 
 
-def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(empty_lake):
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    arrive(empty_lake, WEB, 1, hit("a"))
-    jobs.deduplicate_web(empty_lake)
-    assert "RocksDB" in Path(empty_lake.folder("streams", "web_events", "checkpoint", "offsets", "0")).read_text()
-    assert empty_lake.spark.conf.get(provider, None) is None
+def test_a_late_event_rewrites_only_the_day_of_the_session_it_reaches(empty_lake):
+    visits = [hit(f"{visitor}{n}", at(n, 23.9), visitor) for n in range(1, 9) for visitor in ("v", "other")]
+    arrive(empty_lake, WEB, 9, *visits)
+    before = set(jobs.build_sessions(empty_lake).inputFiles())
+    arrive(empty_lake, WEB, 10, hit("late", at(3, 0.1)), hit("stranger", at(5, 23.9), "new"), hit("timely", at(10)))
+    after = jobs.build_sessions(empty_lake)
+    assert {Path(path).parent.name for path in before - set(after.inputFiles())} == {"day=2025-03-02"}
+    assert values_of(after, "events") == [1] * 17 + [2]
+
+
+def test_pairs_come_once_whichever_side_is_new_and_no_stream_keeps_state(empty_lake):
+    for number in (1, 2):
+        arrive(empty_lake, EMAIL, number, mail(f"click {number}", at(1, 23)))
+        arrive(empty_lake, WEB, number, hit(f"goal {number}", at(2, 1), event_type="goal_completion"))
+        jobs.match_clicks_to_goals(empty_lake)
+    pairs = values_of(jobs.match_clicks_to_goals(empty_lake), "engagement_id", "event_id")
+    assert pairs == [(f"click {click}", f"goal {goal}") for click in (1, 2) for goal in (1, 2)]
+    checkpoints = {path.name for path in Path(empty_lake.root).glob("streams/*/checkpoint/*")}
+    assert "offsets" in checkpoints and "state" not in checkpoints
+
+
+def test_a_file_outside_a_day_folder_is_set_aside_with_one_alert(lake, monkeypatch):
+    line = "1,news,v,send,2025-03-01 10:00:00,search"
+    misdated = land(lake, EMAIL, "2025-02-30", "a.csv", [EMAIL_HEADER, line])
+    loose = Path(lake.landing(EMAIL), "a.csv")
+    loose.write_text(line)
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(silver, "merge_records", interrupt)
+        jobs.ingest_files(lake, EMAIL)
+    assert jobs.ingest_files(lake, EMAIL).isEmpty()
+    assert values_of(lake.bad_records(EMAIL).read(), "_source_file", "_source_row", "line", "reason") == [
+        (f"file:{loose}", 1, line, "misplaced"),
+        (f"file:{misdated}", 1, EMAIL_HEADER, "misplaced"),
+        (f"file:{misdated}", 2, line, "misplaced"),
+    ]
+    assert values_of(lake.alerts.read(), "kind", "source_name") == [("misplaced_file", EMAIL.name)]
 
 
 def test_a_stop_between_stream_and_table_loses_and_doubles_no_count(empty_lake, monkeypatch):
