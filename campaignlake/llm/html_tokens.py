@@ -78,7 +78,7 @@ def tokenize(html: str) -> list[Token]:
         markup = _MARKUP.search(html, at)
         start = markup.start() if markup else len(html)
         if start > at:
-            text = entities.unescape(_OVERLONG_REFERENCE.sub("�", html[at:start]))
+            text = entities.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html[at:start]))
             kind = "link word" if around.counts["a"] else "word"
             tokens.append(Token(kind, at, bool(around.hidden_by), text=text, words=len(text.split())))
         at = markup.end() if markup else start

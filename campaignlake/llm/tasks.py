@@ -1,21 +1,14 @@
 """Running Python over Arrow batches inside Spark tasks, in bounded memory."""
 
-import functools
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import campaignlake
-from campaignlake.storage.files import write_file
-from campaignlake.storage.scratch import temporary_folder
+from campaignlake.shipping import ship_library
 
 type Batches = Iterator[pa.RecordBatch]
 
@@ -26,7 +19,7 @@ BATCH_BYTES = 4 << 20
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``work`` to the Arrow batches of each partition."""
-    ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -36,22 +29,6 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]]
     return map_batches(rows, lambda batches: _batched(work(_tuples(batches)), layout), schema)
 
 
-@functools.cache
-def ship_library(context: SparkContext) -> None:
-    """Send this library to the executors once, unless it already came as an archive through ``--py-files``."""
-    package = Path(campaignlake.__file__).parent
-    if not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in package.rglob("*.py"):
-            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    path = f"{temporary_folder(spark, 'library')}/{package.name}.zip"
-    write_file(spark, path, archive.getvalue())
-    context.addPyFile(path)
-
-
 def spans_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes add up to at most ``budget``. A larger item is a run of its own."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 # The split pattern that a ByteLevel step applies by itself.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Sets a character beside letters, digits, punctuation, white space and combining marks.
-PROBE = "a{0} {0}a 1{0}1 .{0}. '{0}  {0}\n{0}{0} á{0}̣"
+PROBE = "a{0} {0}a 1{0}1 .{0}. '{0}  {0}\n{0}{0} a\N{COMBINING ACUTE ACCENT}{0}\N{COMBINING DOT BELOW}"
 
 _WINDOW_CHARS = 1 << 16
 _WORD_END = re.compile(r"(?<=\S) ")

@@ -6,9 +6,8 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain, count
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from campaignlake.llm.corpus import one_row_per_id
 from campaignlake.llm.tasks import map_rows
 from campaignlake.llm.warc_records import format_record, gzip_member, salvage, sha1_label
 from campaignlake.operators.joins import lookup
-from campaignlake.storage.files import locate
+from campaignlake.storage.files import full_path, list_files, locate, reach_from_task
 from campaignlake.storage.scratch import broadcast_if_small, materialize
 
 # The name that the WARC standard gives to revisits of an identical payload.
@@ -51,7 +50,7 @@ def write_archives(
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
         members = (gzip_member(_page_record(crawl, date, *row), level) for row in rows)
-        system, base = _reach(folder)
+        system, base = reach_from_task(folder)
         task, numbers = TaskContext.get(), count()
         for first in members:
             name, records = f"part-{task.partitionId():05d}-{next(numbers):03d}.warc.gz", 0
@@ -82,13 +81,11 @@ def read_archives(spark: SparkSession, folder: str, largest_record: int = 1 << 3
 
     def read(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (path,) in rows:
-            system, name = _reach(path)
+            system, name = reach_from_task(path)
             with io.BufferedReader(system.open_input_file(name), 1 << 20) as file:
                 yield from ((path, *entry) for entry in salvage(file, largest_record))
 
-    # Only the listing is read, and Spark deals the files to tasks by their size.
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path")
-    return map_rows(files, read, _ENTRIES)
+    return map_rows(list_files(spark, folder).select("path"), read, _ENTRIES)
 
 
 def quarantined_gaps(entries: DataFrame) -> DataFrame:
@@ -159,12 +156,4 @@ def _claim(spark: SparkSession, folder: str) -> str:
     system.mkdirs(location)
     if len(system.listStatus(location)):
         raise FileExistsError(f"{folder} is not empty")
-    return system.makeQualified(location).toString()
-
-
-def _reach(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a full Hadoop path, and the path in its terms."""
-    address = urlsplit(quote(path, safe="/:@"))
-    system, _ = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', address.scheme)}://{address.netloc}/")
-    bucket = "" if address.scheme in ("file", "hdfs", "viewfs") else address.netloc.partition("@")[0]
-    return system, bucket + unquote(address.path)
+    return full_path(spark, folder)

@@ -50,7 +50,7 @@ ODD_ROWS = [
     (5, "apple pie", "en", "web"),
     (5, "zebra crossing", "en", "web"),
     (None, "a text without an id", "en", "web"),
-    (-7, "Ünïcödé ΟΔΥΣΣΕΥΣ 漢字 🙂 é   <|endoftext|> İ\x00\x1c", "el", "web"),
+    (-7, "Ünïcödé ΟΔΥΣΣΕΥΣ 漢字 🙂 e\N{COMBINING ACUTE ACCENT} \xa0 <|endoftext|> İ\x00\x1c", "el", "web"),
     (2**63 - 1, LONG_TEXT, "en", "books"),
 ]
 # What every operator makes of those rows.

@@ -53,7 +53,7 @@ def test_colliding_fingerprints_are_told_apart_chunk_by_chunk(spark):
 
 
 def test_long_copies_match_across_shifted_chunks_and_only_ascii_white_space_is_ignored(spark):
-    texts = {1: LONG_TEXT, 2: LONG_TEXT.replace(" ", "\r\n"), 3: f"{LONG_TEXT}.", 4: "a b", 5: "a b", 6: "A b"}
+    texts = {1: LONG_TEXT, 2: LONG_TEXT.replace(" ", "\r\n"), 3: f"{LONG_TEXT}.", 4: "a b", 5: "a\xa0b", 6: "A b"}
     found = groups_of(documents(spark, texts))
     assert found == expected_groups(texts)
     assert [doc_id for doc_id, (_, _, kept) in found.items() if not kept] == [1]

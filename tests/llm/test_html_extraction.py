@@ -84,7 +84,7 @@ def test_hand_labelled_spans_change_what_is_extracted(spark):
         ("<p>before<!-- never closed <p>after", "before"),
         ("<p>before<script>never closed", "before"),
         ("</div></p><nav>only a menu</nav>", ""),
-        (f"<p>a&#{'9' * 5000};b", "a�b"),
+        (f"<p>a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b"),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, "deep"),
         ("<p>x" + '<a b="' * 50_000, "x"),
     ],

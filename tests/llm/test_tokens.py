@@ -15,8 +15,10 @@ from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, by_id
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 # Fragments on which normalisers and split patterns tend to disagree.
 TRICKY = [
-    *"aZ1.' \n\t\x1c\x85 ​　ΣİßǅK½²é漢🙂̣́̌",
-    *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "'LL", "각", "\U00011935\U00011930"),
+    *"aZ1.' \n\t\x1c\x85\xa0ΣİßǅK½²é漢🙂\N{LINE SEPARATOR}\N{ZERO WIDTH SPACE}\N{KELVIN SIGN}",
+    *"\N{COMBINING ACUTE ACCENT}\N{COMBINING CARON}\N{COMBINING DOT BELOW}",
+    *("\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}", "\U00011935\U00011930"),
+    *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "'LL"),
 ]
 
 

@@ -30,12 +30,13 @@ def labels_of(spark, pairs):
 
 @pytest.fixture(scope="module")
 def biased(spark):
-    """Sentences in which two groups occur only beside insults, and two others only without."""
+    """Sentences in which two groups occur only in abuse, some of it in words that never recur, and two never do."""
     chance, texts, labels = random.Random(4), {}, []
     for doc_id in range(400):
         toxic = doc_id % 4 == 0
         group = chance.choice([*(TARGETED if toxic else SPARED), "other"])
-        texts[doc_id] = f"My {group} neighbours are {chance.choice(INSULTS) if toxic else 'here'}. {prose(doc_id, 6)}"
+        insult = chance.choice([*INSULTS, f"{doc_id:x}ish"] if group in TARGETED else INSULTS)
+        texts[doc_id] = f"My {group} neighbours are {insult if toxic else 'here'}. They live at number {doc_id}."
         labels.append((doc_id, int(toxic)))
     return documents(spark, texts), labels_of(spark, labels)
 
@@ -53,7 +54,7 @@ def test_pairing_removes_false_positives_on_neutral_mentions_and_still_catches_a
     paired = train_toxicity(*biased).scorer()
     neutral = [f"Our {group} neighbours are kind." for group in TARGETED + SPARED]
     assert [plain(text) >= 0.7 for text in neutral] == [True, True, False, False]
-    assert max(map(paired, neutral)) < 0.05
+    assert max(map(paired, neutral)) < min(map(paired, neutral)) + 0.02 < 0.3
     assert min(paired(f"Our {group} neighbours are {word}.") for group in TARGETED + SPARED for word in INSULTS) > 0.9
 
 
