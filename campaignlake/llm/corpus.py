@@ -1,5 +1,6 @@
 """The corpus tables, and the rule on row ids that all operators of this package share."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,3 +71,9 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def draw(key: str, purpose: str) -> Column:
     """A number in [0, 1) that looks random but depends only on a row's id, so that a retried task draws alike."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), F.col(key)), 11) / float(1 << 53)
+
+
+def bounded_sample(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
+    """The ``size`` of ``count`` rows with the least draws. Hardly more than those are gathered to find them."""
+    lot = draw(key, "sample")
+    return rows.where(lot * count < size + 8 * math.sqrt(size) + 32).orderBy(lot).limit(size)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlake.llm.corpus import draw, one_row_per_id
+from campaignlake.llm.corpus import bounded_sample, one_row_per_id
 from campaignlake.llm.tasks import Batches, map_batches, ranges
 from campaignlake.operators.dedup import top_per_key
 from campaignlake.storage.scratch import materialize
@@ -156,7 +156,7 @@ def _sample(vectors: DataFrame, size: int) -> np.ndarray:
     if not commonest:
         return np.zeros((1, 1))
     alike = vectors.where(F.size("embedding") == commonest.length)
-    return _matrix(alike.orderBy(draw("vec_id", "index sample")).limit(size).toArrow()["embedding"].combine_chunks())
+    return _matrix(bounded_sample(alike, "vec_id", size, commonest["count"]).toArrow()["embedding"].combine_chunks())
 
 
 def _calibrated_radius(sample: np.ndarray, codes: np.ndarray, k: int, recall: float) -> int:

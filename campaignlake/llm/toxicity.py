@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignlake.llm.corpus import draw, one_row_per_id, texts_of, without
+from campaignlake.llm.corpus import bounded_sample, one_row_per_id, texts_of, without
 from campaignlake.llm.paired_regression import Entries, Penalties, fit_paired
 from campaignlake.llm.tasks import map_rows
 from campaignlake.operators.joins import stack
@@ -182,9 +182,9 @@ def _examples(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """(doc_id, toxic, text) for at most ``per_label`` documents of each label, which bounds the broadcast."""
     texts = texts_of(docs)
     labels = labels.select("doc_id", F.col("toxic").try_cast("int")).where("toxic IN (0, 1)")
-    labels = one_row_per_id(labels, content="toxic").join(texts.select("doc_id"), "doc_id", "left_semi")
-    order = draw("doc_id", "toxicity examples")
-    chosen = stack(labels.where(F.col("toxic") == label).orderBy(order).limit(per_label) for label in (0, 1))
+    labels = materialize(one_row_per_id(labels, content="toxic").join(texts.select("doc_id"), "doc_id", "left_semi"))
+    counts = Counter(dict(labels.groupBy("toxic").count().collect()))
+    chosen = stack(bounded_sample(labels.where(f"toxic = {own}"), "doc_id", per_label, counts[own]) for own in (0, 1))
     return materialize(texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").hint("rebalance"))
 
 
