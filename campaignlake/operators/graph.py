@@ -3,6 +3,7 @@
 Each pass replaces the last in the shared checkpoint folder, so a lost executor costs one pass at most.
 """
 
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from campaignlake.functions.numbers import total
 from campaignlake.operators.joins import lookup
-from campaignlake.storage.scratch import materialize, supersede
+from campaignlake.storage.scratch import is_small, materialize, supersede
 
 # How many times larger than the paths known so far a pass's join may be before it takes shorter strides.
 JOIN_GROWTH = 8
@@ -26,7 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = supersede(edges, _small_star(_large_star(edges)))
+        # There are no more least neighbours than edges.
+        share = F.broadcast if is_small(edges) else lambda neighbours: neighbours
+        edges = supersede(edges, _small_star(_large_star(edges, share), share))
     return edges.toDF("node", "component")
 
 
@@ -76,15 +79,15 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(name)).agg(F.min(edges["low"]).alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, share: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Link each node's greater neighbours to its least one."""
-    hooked = lookup(edges, _least_neighbours(edges, "low"), ["low"])
+    hooked = lookup(edges, share(_least_neighbours(edges, "low")), ["low"])
     return hooked.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, share: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    hooked = lookup(edges, _least_neighbours(edges, "high"), ["high"])
+    hooked = lookup(edges, share(_least_neighbours(edges, "high")), ["high"])
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return hooked.select(high.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -62,11 +62,14 @@ def supersede(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return successor
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark ``materialize``d keys for broadcast if both their rows and their files are within fixed bounds.
-
-    This is for the narrow side of a join whose other side is costly to shuffle. Beyond the bounds
-    the rows come back unmarked, and the join shuffles.
-    """
+def is_small(stored: DataFrame) -> bool:
+    """Whether ``materialize``d keys may be broadcast: their rows and files are within bounds, and broadcasts are on."""
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return stored.hint("broadcast") if size <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS else stored
+    return size <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join for broadcast if it ``is_small``. Otherwise the join shuffles."""
+    return stored.hint("broadcast") if is_small(stored) else stored
