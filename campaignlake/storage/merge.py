@@ -33,14 +33,14 @@ def merge(
 ) -> None:
     """Fold ``changes`` into ``table``, creating it on first use.
 
-    ``combine`` reduces rows to those to keep, for example the latest per key. It gets the changes,
-    and then its result together with the contested stored rows: those that have the ``key`` of a
-    change and, if given, satisfy ``meets``, a condition on the columns of ``stored`` and ``change``.
-    Say ``moves`` if a stored row and its change may belong in different partitions; the key columns
-    of all partitions are then scanned.
-
-    Only partitions with a contested row are rewritten, and their other rows are copied without a
-    shuffle. Partitions that merely gain rows keep their files.
+    ``combine`` reduces rows to those to keep, for example the latest per key. A stored row is
+    contested if it has the ``key`` of a change and, if given, satisfies ``meets``, a condition on the
+    columns of ``stored`` and ``change``. Say ``moves`` if the two may belong in different partitions;
+    the key columns of all partitions are then scanned.
+
+    Only partitions with a contested row are rewritten; those that merely gain rows keep their files.
+    Only stored rows that pass a Bloom filter of the changes' keys are shuffled and combined with the
+    changes; the others are copied where they are read.
     """
     base, columns = table.version(), changes.columns
 
@@ -56,18 +56,15 @@ def merge(
         return
     suspect = might_have_key_of(changes, key, sum(arriving.values()))
 
-    def matched(stored: DataFrame, how: str) -> DataFrame:
-        """A hash stands in for the key. A collision only hands ``combine`` a row that it leaves as it is."""
-        ours, theirs = (rows.withColumn("_key", fingerprint(key)) for rows in (stored.where(suspect), changes))
-        conditions = [F.expr("stored._key = change._key"), F.lit(True) if meets is None else meets]
-        return ours.alias("stored").join(theirs.alias("change"), conditions, how).drop("_key")
-
-    touched = rows_by_partition(table, matched(table.read(None if moves else arriving), "left_semi"))
+    # A hash stands in for the key. A collision only makes a partition be rewritten without need.
+    searched = table.read(None if moves else arriving).where(suspect)
+    ours, theirs = (rows.withColumn("_key", fingerprint(key)) for rows in (searched, changes))
+    conditions = [F.expr("stored._key = change._key"), F.lit(True) if meets is None else meets]
+    touched = rows_by_partition(table, ours.alias("stored").join(theirs.alias("change"), conditions, "left_semi"))
     rows = table.balanced(changes)
     if touched:
         stored = table.read(touched)
-        settled = stack([matched(stored, "left_anti"), combined(changes, matched(stored, "left_semi"))])
-        rows = stack([stored.where(~suspect), table.balanced(settled)])
+        rows = stack([stored.where(~suspect), table.balanced(combined(changes, stored.where(suspect)))])
     table.swap(base, touched, rows, "MERGE", marks)
 
 
