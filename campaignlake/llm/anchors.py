@@ -28,7 +28,7 @@ from campaignlake.storage.scratch import broadcast_if_small, materialize
 
 CODE_BITS = 31
 COVERING_RADIUS = 1
-# The table of steps to the anchors depends on the threshold alone, and has 72,914 rows at this one.
+# The table of steps to the anchors depends on the threshold alone, and has some 73,000 rows at this one.
 LARGEST_DISTANCE = 7
 
 _PAIRS_AT_ONCE = 1 << 20

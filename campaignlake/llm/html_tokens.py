@@ -25,8 +25,8 @@ CLUTTER_NAMES = frozenset(
     "breadcrumbs pagination header masthead footer contentinfo sidebar complementary related share social "
     "newsletter subscribe cookie cookies consent notice popup modal comment comments reply replies".split()
 )
-# Words that make such a class describe the layout around the main text, as in "has-sidebar".
-LAYOUT_NAMES = frozenset("has with no without".split())
+# Words that make such a class describe the main text or its layout instead, as in "has-sidebar" or "tag-social".
+LAYOUT_NAMES = frozenset("has with no without layout tag category".split())
 
 _KINDS = {name: kind for kind, names in ELEMENTS.items() for name in names.split()}
 _MARKUP = re.compile(
