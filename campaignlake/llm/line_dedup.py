@@ -4,8 +4,8 @@ Two lines are linked if the SimHashes of their normal forms differ in few bits a
 have a high edit similarity. Of each connected group, the first occurrence in the corpus stays.
 
 Texts do not travel through the search. Lines are reduced to hashes where they are read, equal
-lines and then equal fingerprints are searched once, and only lines that have a candidate partner
-are read again to be verified.
+fingerprints are searched once, and only distinct lines that have a candidate partner are read
+again to be verified.
 """
 
 import math
@@ -19,10 +19,15 @@ from campaignlake.operators.graph import connected_components
 from campaignlake.operators.joins import lookup
 from campaignlake.storage.scratch import broadcast_if_small, materialize
 
-# What stands between words: all but letters, their marks and digits.
-BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
-# One 64-bit sum counts two bits of the word hashes, in 32 bits each, which no line can overflow.
-_LANE = 32
+# A character that stands between words: any but a letter, a mark or a digit.
+BETWEEN_WORDS = r"\P{L}(?<![\p{M}\p{N}])"
+
+# The votes of 15 words fit into four bits, and those of any line into 32.
+_WORDS_PER_ROW = 15
+_EVERY_FOURTH_BIT = 0x1111_1111_1111_1111
+_TWO_BITS, _TWO_NIBBLES = 0x1_0000_0001, 0xF_0000_000F
+# Shuffling and sorting a row takes about as long as this many comparisons of fingerprints.
+_COMPARISONS_PER_ROW = 150
 
 
 def dedup_lines(
@@ -35,10 +40,9 @@ def dedup_lines(
     and repeated ids follow ``one_row_per_id``, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs)
-    repeats = repeated_lines(docs, max_distance, min_similarity)
-    cuts = broadcast_if_small(materialize(repeats.groupBy("doc_id").agg(F.collect_list("line_no").alias("cut"))))
+    cuts = _numbers_by_document(repeated_lines(docs, max_distance, min_similarity))
     rows = docs.select("doc_id", F.struct("*").alias("doc")).join(cuts, "doc_id", "left")
-    lines, cut = F.col("lines"), F.col("cut")
+    lines, cut = F.col("lines"), F.col("numbers")
     rows = rows.withColumn("lines", F.when(cut.isNotNull(), F.split("doc.text", "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
     columns = {name: F.col("doc")[name] for name in docs.columns}
@@ -57,11 +61,21 @@ def repeated_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float
     Lines count as equal if both a 64-bit hash of the normal form and the fingerprint are.
     """
     occurrences = materialize(fingerprinted_lines(docs))
-    place, content = F.struct("doc_id", "line_no"), ["digest", "fingerprint"]
+    summary = F.count("*").alias("mass"), (F.min("digest") != F.max("digest")).alias("mixed")
+    classes = materialize(occurrences.groupBy("fingerprint").agg(*summary))
+    close = materialize(close_fingerprints(classes, max_distance, _key_blocks(classes.count(), max_distance)))
+
+    # Most lines are alone with their fingerprint and close to no other, and take no further part.
+    shared = classes.where("mass > 1").select("fingerprint", F.col("mixed").alias("suspect"))
+    involved = shared.union(close.select(F.explode(F.array("one", "other")), F.lit(True)))
+    involved = broadcast_if_small(materialize(involved.groupBy("fingerprint").agg(F.max("suspect").alias("suspect"))))
+    occurrences = occurrences.join(involved, "fingerprint")
+
     # A distinct line goes by the place where it first occurs.
+    place, content = F.struct("doc_id", "line_no"), ["digest", "fingerprint", "suspect"]
     lines = materialize(occurrences.groupBy(*content).agg(F.min(place).alias("line"), F.count("*").alias("weight")))
     copies = lookup(occurrences, lines.where("weight > 1"), content, "inner").where(place != F.col("line"))
-    variants = _groups(docs, lines, max_distance, min_similarity)
+    variants = _groups(docs, lines.where("suspect"), close, min_similarity)
     return copies.select("doc_id", "line_no").unionByName(variants.select("line.*"))
 
 
@@ -69,21 +83,28 @@ def fingerprinted_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, digest, fingerprint) for each line with words.
 
     A fingerprint has the bits that are set in over half of the hashes of the line's distinct words.
-    Counting repeats would let the commonest words give all long lines the same one.
+    Counting repeats would let the commonest words give all long lines the same one. The votes are
+    counted side by side within 64-bit numbers: first those of 15 words, then those of the line.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select("doc_id", "line_no", _words(F.col("line")).alias("words"))
-    # An outer explode keeps Spark from deriving a filter that would split each line a second time.
-    words = lines.withColumn("digest", F.xxhash64("words")).select(
-        "doc_id", "line_no", "digest", F.explode_outer(F.array_distinct("words")).alias("word")
-    )
-    hashes = words.where("word IS NOT NULL").withColumn("hash", F.xxhash64("word"))
-    votes = [F.expr(f"sum(shiftright(hash, {bit}) & {1 << _LANE | 1}) AS votes_{bit}") for bit in range(_LANE)]
-    tallies = hashes.groupBy("doc_id", "line_no", "digest").agg(F.expr("count(*) div 2 AS half"), *votes)
-    counts = [f"shiftright(votes_{bit % _LANE}, {bit - bit % _LANE}) & {(1 << _LANE) - 1}" for bit in range(64)]
-    # The difference is negative, and so has its top bit set, where a count is over half.
-    bits = [f"shiftleft(shiftrightunsigned(half - ({count}), 63), {bit})" for bit, count in enumerate(counts)]
-    return tallies.select("doc_id", "line_no", "digest", F.expr(" | ".join(bits)).alias("fingerprint"))
+    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+    hashed = F.transform(F.split(F.lower("line"), BETWEEN_WORDS), lambda word: F.xxhash64(word))
+    lines = lines.select("doc_id", "line_no", F.array_remove(hashed, F.xxhash64(F.lit(""))).alias("words"))
+    lines = lines.selectExpr("doc_id", "line_no", "xxhash64(words) AS digest", "array_distinct(words) AS hashes")
+    rows = lines.selectExpr("*", f"explode_outer(sequence(0, size(hashes), {_WORDS_PER_ROW})) AS start")
+
+    line = ["doc_id", "line_no", "digest", "voters"]
+    hashes = [f"coalesce(get(hashes, start + {at}), 0) AS hash_{at}" for at in range(_WORDS_PER_ROW)]
+    nibbles = [f"{_nibble_votes(bit)} AS nibbles_{bit}" for bit in range(4)]
+    rows = rows.selectExpr(*line[:-1], "size(hashes) AS voters", *hashes).selectExpr(*line, *nibbles)
+    votes = [f"sum(nibbles_{bit % 4} >> {bit - bit % 4} & {_TWO_NIBBLES}) AS votes_{bit}" for bit in range(32)]
+    tallies = rows.groupBy(*line).agg(*map(F.expr, votes))
+
+    # Taken from half the voters, a greater count borrows: from the sign in the upper half, from 2^31 in the lower.
+    tallies = tallies.withColumn("half", F.expr(f"(voters div 2) * {_TWO_BITS} + {1 << 31}"))
+    borrows = " | ".join(f"((half - coalesce(votes_{bit}, 0)) >> 31 & {_TWO_BITS}) << {bit}" for bit in range(32))
+    fingerprint = F.expr(borrows).bitwiseXOR((1 << 32) - 1)
+    # Spark would push a plain filter on the voters down, and split every line once more for it.
+    return tallies.select(*line[:-1], F.explode(F.when(F.col("voters") > 0, F.array(fingerprint))).alias("fingerprint"))
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, key_blocks: int) -> DataFrame:
@@ -100,71 +121,79 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, key_blocks: i
     postings = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
     ours, theirs = postings.toDF("one", "mask"), postings.toDF("other", "other_mask")
     meet = "xxhash64(one & mask, mask) = xxhash64(other & other_mask, other_mask)"
-    pairs = ours.join(theirs, F.expr(f"{meet} AND one < other AND bit_count(one ^ other) <= {max_distance}"))
+    pairs = ours.join(theirs, F.expr(f"{meet} AND bit_count(one ^ other) <= {max_distance} AND one < other"))
     return pairs.select("one", "other").distinct()
 
 
+def _nibble_votes(bit: int) -> str:
+    """SQL for a row's votes on every fourth bit from ``bit`` on. The sign is flipped against overflow."""
+    first, *others = (f"(hash_{at} >> {bit} & {_EVERY_FOURTH_BIT})" for at in range(_WORDS_PER_ROW))
+    return f"(({first} ^ 1L << 63) + {' + '.join(others)}) ^ 1L << 63"
+
+
 def _key_blocks(fingerprints: int, max_distance: int) -> int:
-    """How many blocks a key needs for unrelated fingerprints to share it rarely."""
-    bits = min(math.log2(fingerprints + 1), 40)
-    return max(1, math.ceil(bits * max_distance / (64 - bits)))
+    """The cheapest number of blocks per key: longer keys are more, but fewer unrelated fingerprints share one."""
 
+    def cost(key_blocks: int) -> float:
+        blocks = max_distance + key_blocks
+        return math.comb(blocks, key_blocks) * (_COMPARISONS_PER_ROW + fingerprints / 2 ** (64 * key_blocks / blocks))
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), BETWEEN_WORDS), "")
+    return min(range(1, 8), key=cost)
 
 
-def _groups(docs: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _numbers_by_document(lines: DataFrame) -> DataFrame:
+    return broadcast_if_small(materialize(lines.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))))
+
+
+def _groups(docs: DataFrame, suspects: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
     """(line, group) for the distinct lines that are connected with an earlier one, the group being the earliest.
 
     Verifying all candidate pairs would take the square of a group's size. So one likely link per
     line is verified first, then one pair for any two groups that still have candidates between
     them, and only then every candidate pair whose ends are still apart.
     """
-    classes = lines.select("fingerprint").distinct()
-    close = materialize(close_fingerprints(classes, max_distance, _key_blocks(lines.count(), max_distance)))
-    shared = lines.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    wanted = shared.union(close.select(F.explode(F.array("one", "other"))))
-    suspects = materialize(lines.join(wanted.distinct(), "fingerprint").select("line", "fingerprint", "weight"))
-    texts = materialize(_normal_forms(docs, suspects))
-
-    groups = connected_components(_verified(_likely_links(suspects, close), texts, min_similarity))
+    texts = materialize(_normal_forms(docs, suspects.select("line.*")))
+
+    def joined_by(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        links = _verified(pairs, texts, min_similarity).select("cell.group", "other_cell.group").toDF("one", "other")
+        merged = connected_components(links).toDF("group", "into")
+        moved = lookup(groups, broadcast_if_small(merged), ["group"])
+        return materialize(moved.select("line", F.coalesce("into", "group").alias("group")).union(merged))
+
+    likely = _verified(_likely_links(suspects, close), texts, min_similarity)
+    groups = connected_components(likely).toDF("line", "group")
     for choose in (_one_pair_per_two_groups, _all_pairs):
         cell = F.struct("fingerprint", F.coalesce("group", "line").alias("group"))
-        members = suspects.join(groups.toDF("line", "group"), "line", "left").select("line", cell.alias("cell"))
+        members = suspects.join(broadcast_if_small(groups), "line", "left").select("line", cell.alias("cell"))
         apart = materialize(_cells_apart(members, close))
         if apart.isEmpty():
             break
-        links = _verified(choose(apart, members), texts, min_similarity)
-        if not links.isEmpty():
-            groups = connected_components(groups.union(links))
-    return groups.toDF("line", "group")
+        groups = joined_by(choose(apart, members), groups)
+    return groups
 
 
-def _normal_forms(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """(line, text) for the lines named in ``suspects``."""
-    wanted = materialize(suspects.groupBy("line.doc_id").agg(F.collect_list("line.line_no").alias("numbers")))
-    found = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
-    lines = F.col("lines")
+def _normal_forms(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(line, text) for the lines at the given (doc_id, line_no)."""
+    found = docs.select("doc_id", "text").join(_numbers_by_document(places), "doc_id")
     found = found.select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
-    found = found.select("doc_id", lines, F.explode("numbers").alias("line_no"))
-    text = F.array_join(_words(lines[F.col("line_no")]), " ")
-    return found.select(F.struct("doc_id", "line_no").alias("line"), text.alias("text"))
+    found = found.select("doc_id", "lines", F.explode("numbers").alias("line_no"))
+    words = F.array_remove(F.split(F.lower(F.expr("lines[line_no]")), BETWEEN_WORDS), "")
+    return found.select(F.struct("doc_id", "line_no").alias("line"), F.array_join(words, " ").alias("text"))
 
 
 def _likely_links(suspects: DataFrame, close: DataFrame) -> DataFrame:
-    """Pair each line with the commonest of its fingerprint, and that with the commonest of the heaviest neighbour.
+    """Pair each line with the first of its fingerprint, and that with the first of the commonest neighbour.
 
     Variants scatter around their original, so these steps lead nearly all of a group to one line.
     """
-    commonest = F.max(F.struct("weight", "line"))["line"]
-    heads = suspects.groupBy("fingerprint").agg(commonest.alias("head"), F.sum("weight").alias("mass"))
-    within = lookup(suspects, heads, ["fingerprint"]).where("line != head").select("line", "head")
-    neighbours = close.union(close.select("other", "one")).toDF("from", "fingerprint")
-    uphill = lookup(neighbours, heads, ["fingerprint"]).groupBy(F.col("from").alias("fingerprint"))
-    uphill = uphill.agg(F.max(F.struct("mass", "head"))["head"].alias("line"))
-    pairs = within.union(heads.join(uphill, "fingerprint").select("line", "head"))
-    return pairs.select(F.least("line", "head"), F.greatest("line", "head")).distinct()
+    heads = suspects.groupBy("fingerprint").agg(F.min("line").alias("head"), F.sum("weight").alias("mass"))
+    heads = materialize(heads)
+    known = broadcast_if_small(heads)
+    within = lookup(suspects, known, ["fingerprint"]).where("line != head").select("line", "head")
+    neighbours = lookup(close.union(close.select("other", "one")), known.toDF("one", "line", "own"), ["one"])
+    uphill = lookup(neighbours, known.withColumnRenamed("fingerprint", "other"), ["other"]).groupBy("line")
+    pairs = within.union(uphill.agg(F.max(F.struct("mass", "head"))["head"]))
+    return pairs.select(F.least("line", "head"), F.greatest("line", "head")).toDF("line", "other_line").distinct()
 
 
 def _cells_apart(members: DataFrame, close: DataFrame) -> DataFrame:
@@ -172,41 +201,50 @@ def _cells_apart(members: DataFrame, close: DataFrame) -> DataFrame:
 
     A cell is the lines of one group that have one fingerprint.
     """
-    cells = members.groupBy("cell").agg(F.min("line").alias("line")).select("cell.fingerprint", "cell", "line")
-    ours, theirs = cells.toDF("one", "cell", "line"), cells.toDF("other", "other_cell", "other_line")
-    reaching = lookup(ours, close, ["one"], "inner").unionByName(ours.withColumn("other", F.col("one")))
+    cells = members.groupBy("cell").agg(F.min("line").alias("line"))
+    cells = materialize(cells.select(F.col("cell.fingerprint").alias("one"), "cell", "line"))
+    known = broadcast_if_small(cells)
+    reaching = lookup(close, known, ["one"], "inner").unionByName(cells.withColumn("other", F.col("one")))
+    pairs = lookup(reaching, known.toDF("other", "other_cell", "other_line"), ["other"], "inner")
     apart = F.expr("IF(one = other, cell.group < other_cell.group, cell.group != other_cell.group)")
-    return lookup(reaching, theirs, ["other"], "inner").where(apart).drop("one", "other")
+    return pairs.where(apart).drop("one", "other")
 
 
 def _one_pair_per_two_groups(apart: DataFrame, members: DataFrame) -> DataFrame:
-    chosen = apart.groupBy("cell.group", "other_cell.group").agg(F.min(F.struct("line", "other_line")).alias("pair"))
-    return chosen.select("pair.*")
+    return apart.groupBy("cell.group", "other_cell.group").agg(F.min(F.struct("*")).alias("pair")).select("pair.*")
 
 
 def _all_pairs(apart: DataFrame, members: DataFrame) -> DataFrame:
     pairs = lookup(apart.select("cell", "other_cell"), members, ["cell"], "inner")
-    return lookup(pairs, members.toDF("other_line", "other_cell"), ["other_cell"], "inner").select("line", "other_line")
+    return lookup(pairs, members.toDF("other_line", "other_cell"), ["other_cell"], "inner")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The two-column ``pairs`` of lines whose normal forms are similar enough."""
-    pairs = lookup(pairs.toDF("one", "other"), texts.toDF("one", "ours"), ["one"], "inner")
-    pairs = lookup(pairs, texts.toDF("other", "theirs"), ["other"], "inner")
-    return materialize(pairs.where(_similar(F.col("ours"), F.col("theirs"), min_similarity)).select("one", "other"))
+    """The ``pairs`` in which the normal forms of line and other_line are similar enough."""
+    with_texts = lookup(pairs, texts.toDF("line", "ours"), ["line"], "inner")
+    with_texts = lookup(with_texts, texts.toDF("other_line", "theirs"), ["other_line"], "inner")
+    return with_texts.where(_similar(F.col("ours"), F.col("theirs"), min_similarity)).select(*pairs.columns)
 
 
 def _similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether the edit similarity suffices.
 
-    Editing word by word is one way from one line to the other. Its cost takes linear time to find
-    and settles most true pairs; the others get the exact distance.
+    Two ways to edit one line into the other take linear time to price: replacing the words that
+    differ place by place, and replacing all between the common start and the common end. They settle
+    most true pairs; the others get the exact distance.
     """
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
+    lengths = F.length(one), F.length(other)
+    allowed = F.floor(F.greatest(*lengths) * (1 - min_similarity) + 1e-9).cast("int")
+    ours, theirs = F.split(one, " "), F.split(other, " ")
+
+    def replacing(word: Column, by: Column) -> Column:
+        return F.when(word == by, 0).otherwise(F.greatest(F.length(word), F.length(by)) + 1)
 
-    def edits(ours: Column, theirs: Column) -> Column:
-        return F.coalesce(F.levenshtein(ours, theirs), F.length(F.coalesce(ours, theirs)) + 1)
+    def common_length(words: Column, others: Column) -> Column:
+        alike = F.array_position(F.zip_with(words, others, lambda word, rival: word.eqNullSafe(rival)), False) - 1
+        return F.length(F.array_join(F.slice(words, 1, F.greatest(alike, F.lit(0)).cast("int")), " "))
 
-    costs = F.zip_with(F.split(one, " "), F.split(other, " "), edits)
-    word_by_word = F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
-    return (word_by_word <= allowed) | (F.call_function("levenshtein", one, other, allowed) >= 0)
+    word_by_word = F.aggregate(F.zip_with(ours, theirs, replacing), F.lit(0), lambda total, cost: total + cost)
+    common = common_length(ours, theirs) + common_length(F.reverse(ours), F.reverse(theirs))
+    middle = F.greatest(*lengths) - F.least(common, *lengths)
+    return (word_by_word <= allowed) | (middle <= allowed) | (F.call_function("levenshtein", one, other, allowed) >= 0)
