@@ -83,28 +83,35 @@ def fingerprinted_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, digest, fingerprint) for each line with words.
 
     A fingerprint has the bits that are set in over half of the hashes of the line's distinct words.
-    Counting repeats would let the commonest words give all long lines the same one. The votes are
-    counted side by side within 64-bit numbers: first those of 15 words, then those of the line.
+    Counting repeats would let the commonest words give all long lines the same one. If at most a
+    fifth of the normal form is digits, each number counts as 0, so that even short lines that differ
+    only in a date or counter become candidates.
+
+    The votes are counted side by side within 64-bit numbers: first those of 15 words, then the line's.
     """
     lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = F.transform(F.split(F.lower("line"), BETWEEN_WORDS), lambda word: F.xxhash64(word))
-    lines = lines.select("doc_id", "line_no", F.array_remove(hashed, F.xxhash64(F.lit(""))).alias("words"))
-    lines = lines.selectExpr("doc_id", "line_no", "xxhash64(words) AS digest", "array_distinct(words) AS hashes")
+    line, numeric = F.col("line"), F.col("numeric")
+    lines = lines.withColumn("numeric", F.when(line.rlike("[0-9]"), _normal_form(line)))
+    few_digits = 5 * F.regexp_count(numeric, F.lit("[0-9]")) <= F.length(numeric)
+    template = F.when(few_digits, F.regexp_replace(numeric, "[0-9]+", "0")).otherwise(F.lower(line))
+    hashed = F.transform(F.split(template, BETWEEN_WORDS), lambda word: F.xxhash64(word))
+    lines = lines.withColumn("words", F.array_remove(hashed, F.xxhash64(F.lit(""))))
+    lines = lines.withColumns({"digest": F.xxhash64("words", numeric), "hashes": F.array_distinct("words")})
     rows = lines.selectExpr("*", f"explode_outer(sequence(0, size(hashes), {_WORDS_PER_ROW})) AS start")
 
-    line = ["doc_id", "line_no", "digest", "voters"]
+    key = ["doc_id", "line_no", "digest"]
     hashes = [f"coalesce(get(hashes, start + {at}), 0) AS hash_{at}" for at in range(_WORDS_PER_ROW)]
     nibbles = [f"{_nibble_votes(bit)} AS nibbles_{bit}" for bit in range(4)]
-    rows = rows.selectExpr(*line[:-1], "size(hashes) AS voters", *hashes).selectExpr(*line, *nibbles)
+    rows = rows.selectExpr(*key, "size(hashes) AS voters", *hashes).selectExpr(*key, "voters", *nibbles)
     votes = [f"sum(nibbles_{bit % 4} >> {bit - bit % 4} & {_TWO_NIBBLES}) AS votes_{bit}" for bit in range(32)]
-    tallies = rows.groupBy(*line).agg(*map(F.expr, votes))
+    tallies = rows.groupBy(*key, "voters").agg(*map(F.expr, votes))
 
     # Taken from half the voters, a greater count borrows: from the sign in the upper half, from 2^31 in the lower.
     tallies = tallies.withColumn("half", F.expr(f"(voters div 2) * {_TWO_BITS} + {1 << 31}"))
     borrows = " | ".join(f"((half - coalesce(votes_{bit}, 0)) >> 31 & {_TWO_BITS}) << {bit}" for bit in range(32))
     fingerprint = F.expr(borrows).bitwiseXOR((1 << 32) - 1)
     # Spark would push a plain filter on the voters down, and split every line once more for it.
-    return tallies.select(*line[:-1], F.explode(F.when(F.col("voters") > 0, F.array(fingerprint))).alias("fingerprint"))
+    return tallies.select(*key, F.explode(F.when(F.col("voters") > 0, F.array(fingerprint))).alias("fingerprint"))
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, key_blocks: int) -> DataFrame:
@@ -112,7 +119,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, key_blocks: i
 
     Cut into ``max_distance + key_blocks`` blocks, such a pair agrees on at least ``key_blocks`` of
     them, so each choice of that many is a join key. Any ``key_blocks`` gives the same pairs. Spark
-    splits a crowded key over several tasks.
+    splits a crowded key over several tasks, and the distance alone bounds a fingerprint's partners.
     """
     count = max_distance + key_blocks
     blocks = [sum(1 << bit for bit in range(block, 64, count)) for block in range(count)]
@@ -125,6 +132,10 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, key_blocks: i
     return pairs.select("one", "other").distinct()
 
 
+def _normal_form(line: Column) -> Column:
+    return F.array_join(F.array_remove(F.split(F.lower(line), BETWEEN_WORDS), ""), " ")
+
+
 def _nibble_votes(bit: int) -> str:
     """SQL for a row's votes on every fourth bit from ``bit`` on. The sign is flipped against overflow."""
     first, *others = (f"(hash_{at} >> {bit} & {_EVERY_FOURTH_BIT})" for at in range(_WORDS_PER_ROW))
@@ -152,7 +163,7 @@ def _groups(docs: DataFrame, suspects: DataFrame, close: DataFrame, min_similari
     line is verified first, then one pair for any two groups that still have candidates between
     them, and only then every candidate pair whose ends are still apart.
     """
-    texts = materialize(_normal_forms(docs, suspects.select("line.*")))
+    texts = materialize(_texts_at(docs, suspects.select("line.*")))
 
     def joined_by(pairs: DataFrame, groups: DataFrame) -> DataFrame:
         links = _verified(pairs, texts, min_similarity).select("cell.group", "other_cell.group").toDF("one", "other")
@@ -172,13 +183,13 @@ def _groups(docs: DataFrame, suspects: DataFrame, close: DataFrame, min_similari
     return groups
 
 
-def _normal_forms(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """(line, text) for the lines at the given (doc_id, line_no)."""
+def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(line, text) with the normal forms of the lines at the given (doc_id, line_no)."""
     found = docs.select("doc_id", "text").join(_numbers_by_document(places), "doc_id")
     found = found.select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
     found = found.select("doc_id", "lines", F.explode("numbers").alias("line_no"))
-    words = F.array_remove(F.split(F.lower(F.expr("lines[line_no]")), BETWEEN_WORDS), "")
-    return found.select(F.struct("doc_id", "line_no").alias("line"), F.array_join(words, " ").alias("text"))
+    text = _normal_form(F.expr("lines[line_no]"))
+    return found.select(F.struct("doc_id", "line_no").alias("line"), text.alias("text"))
 
 
 def _likely_links(suspects: DataFrame, close: DataFrame) -> DataFrame:

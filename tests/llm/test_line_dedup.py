@@ -1,61 +1,18 @@
 import random
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
-import regex
-from xxhash import xxh64_intdigest
 
 from campaignlake.llm import queries
 from campaignlake.llm.line_dedup import close_fingerprints, dedup_lines, fingerprinted_lines
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, least_reachable, prose, with_changed_words
-
-
-def normal_form(line: str) -> str:
-    return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
-
-
-def fingerprint(normal: str) -> int:
-    hashes = np.array([xxh64_intdigest(word.encode(), 42) for word in set(normal.split(" "))], "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0)
-    return int(np.packbits(2 * votes > len(hashes)).view("<u8")[0])
-
-
-def edit_distance(one: str, other: str) -> int:
-    letters, steps = np.array(list(other)), np.arange(len(other) + 1)
-    costs = steps
-    for letter in one:
-        costs = np.concatenate([[costs[0] + 1], np.minimum(costs[1:] + 1, costs[:-1] + (letters != letter))])
-        costs = np.minimum.accumulate(costs - steps) + steps
-    return costs[-1]
-
-
-def expected_texts(texts: dict[int, str], max_distance: int = 3) -> dict[int, str]:
-    """The definition, by a comparison of all pairs of distinct lines."""
-    lines = {doc_id: [(line, normal_form(line)) for line in texts[doc_id].split("\n")] for doc_id in sorted(texts)}
-    normals = sorted({normal for own in lines.values() for _, normal in own} - {""})
-    prints = np.array([fingerprint(normal) for normal in normals], np.uint64)
-    candidates = (
-        (normal, normals[other])
-        for at, normal in enumerate(normals)
-        for other in np.flatnonzero(np.bitwise_count(prints[:at] ^ prints[at]) <= max_distance)
-    )
-    group = least_reachable(normals, (pair for pair in candidates if 5 * edit_distance(*pair) <= max(map(len, pair))))
-    seen, result = set(), {}
-    for doc_id, own in lines.items():
-        staying = []
-        for line, normal in own:
-            if not normal or group[normal] not in seen:
-                staying.append(line)
-            seen.add(group.get(normal))
-        result[doc_id] = "\n".join(staying)
-    return result
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_changed_words
+from tests.llm.definitions import line_fingerprint, without_repeated_lines
 
 
 def test_the_query_matches_a_comparison_of_all_pairs(spark, corpus_dir, corpus_texts):
     result = queries.deduplicated_lines(spark, corpus_dir)
-    assert by_id(result, "text") == expected_texts(corpus_texts)
+    assert by_id(result, "text") == without_repeated_lines(corpus_texts)
 
 
 def test_the_first_occurrence_stays_and_other_lines_are_untouched(spark):
@@ -64,9 +21,12 @@ def test_the_first_occurrence_stays_and_other_lines_are_untouched(spark):
         2: f"Accept ALL cookies!\n\nsecond page\n{with_changed_words(long_line, 1)}\n---\nsecond page",
         1: f"accept all  cookies\n\nfirst page\r\n{long_line}\n---",
         3: "Accept all cookies.",
+        4: "Copyright 2019 Example Press\nScores: 10 20 30",
+        5: "Copyright 2024, Example Press\nScores: 10 20 31",
     }
     found = by_id(dedup_lines(documents(spark, texts), count_as="removed"), "text", "removed")
-    assert found == {1: (texts[1], 0), 2: ("\nsecond page\n---", 3), 3: ("", 1)}
+    cut = {2: ("\nsecond page\n---", 3), 3: ("", 1), 5: ("Scores: 10 20 31", 1)}
+    assert found == {doc_id: (text, 0) for doc_id, text in texts.items()} | cut
 
 
 def test_crowds_chains_and_false_candidates_give_exactly_the_connected_groups(spark):
@@ -82,7 +42,7 @@ def test_crowds_chains_and_false_candidates_give_exactly_the_connected_groups(sp
     chance.shuffle(lines)
     texts = {doc_id: "\n".join(lines[doc_id::30]) for doc_id in range(30)}
     found = by_id(dedup_lines(documents(spark, texts), max_distance=4), "text")
-    assert found == expected_texts(texts, max_distance=4)
+    assert found == without_repeated_lines(texts, max_distance=4)
     staying = {line for text in found.values() for line in text.split("\n")}
     assert len(staying.intersection(shuffles + variants)) == len(shuffles)
     assert len(staying.intersection(crowd)) < len(crowd) / 2
@@ -100,7 +60,7 @@ def test_any_number_of_key_blocks_finds_all_close_fingerprints(spark, key_blocks
 
 def test_a_line_of_very_many_words_is_fingerprinted_whole(spark):
     line = prose(6, 140_000)
-    assert fingerprinted_lines(documents(spark, {1: line})).first().fingerprint % (1 << 64) == fingerprint(line)
+    assert fingerprinted_lines(documents(spark, {1: line})).first().fingerprint % (1 << 64) == line_fingerprint(line)
 
 
 def test_odd_rows(odd_docs):

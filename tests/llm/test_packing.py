@@ -1,8 +1,7 @@
 import math
 import struct
 import zlib
-from collections import Counter, defaultdict
-from itertools import accumulate
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +13,7 @@ from campaignlake.llm import queries
 from campaignlake.llm.packing import assemble_sequences, best_two_fit, cut_pieces, pack
 from campaignlake.llm.tokenizer import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS
+from tests.llm.definitions import count_gapless_sequences
 
 
 def library_pieces(texts: dict[int, str], capacity: int) -> dict[tuple[int, int], bytes]:
@@ -26,16 +26,6 @@ def library_pieces(texts: dict[int, str], capacity: int) -> dict[tuple[int, int]
     return pieces
 
 
-def count_gapless_sequences(rows: list, capacity: int) -> int:
-    sequences = defaultdict(list)
-    for row in rows:
-        sequences[row.sequence_id].append((row.offset, row.length))
-    for parts in sequences.values():
-        offsets, lengths = zip(*sorted(parts), strict=True)
-        assert offsets == tuple(accumulate(lengths[:-1], initial=0)) and sum(lengths) <= capacity
-    return len(sequences)
-
-
 def test_two_items_replace_the_smallest_where_they_fit_more_tightly():
     # Greedy filling alone gives 5+4, 4+3+2 and 2.
     assert list(best_two_fit({5: 1, 4: 2, 3: 1, 2: 2}, 10)) == [({5: 1, 3: 1, 2: 1}, 1), ({4: 2, 2: 1}, 1)]

@@ -1,29 +1,18 @@
 import random
-import re
-import string
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
-from xxhash import xxh64_intdigest
 
 from campaignlake.llm import queries
 from campaignlake.llm.anchors import anchor_calls, hamming_links
 from campaignlake.llm.simhash import drop_near_copies, near_copies, simhash
 from tests.llm.corpora import ODD_TEXTS, by_id, least_reachable
+from tests.llm.definitions import plain_simhash
 
 ALL_BITS = (1 << 64) - 1
 
 
-def plain_simhash(text: str) -> int:
-    lowered = text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
-    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    shingles = [words[at : at + 4] for at in range(max(len(words) - 3, 1))] if words else []
-    hashes = [f"{xxh64_intdigest(' '.join(shingle).encode(), 42):064b}" for shingle in shingles]
-    bits = ["1" if 2 * column.count("1") > len(hashes) else "0" for column in zip(*hashes, strict=True)]
-    return int("".join(bits) or "0", 2)
-
-
 def close(one: int, other: int, distance: int) -> bool:
     return ((one ^ other) & ALL_BITS).bit_count() <= distance
 
