@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.llm.corpus import one_row_per_id
+from campaignlake.llm.edit_similarity import is_similar
 from campaignlake.operators.graph import connected_components
 from campaignlake.operators.joins import lookup
 from campaignlake.storage.scratch import broadcast_if_small, materialize
@@ -85,33 +86,22 @@ def fingerprinted_lines(docs: DataFrame) -> DataFrame:
     A fingerprint has the bits that are set in over half of the hashes of the line's distinct words.
     Counting repeats would let the commonest words give all long lines the same one. If at most a
     fifth of the normal form is digits, each number counts as 0, so that even short lines that differ
-    only in a date or counter become candidates.
-
-    The votes are counted side by side within 64-bit numbers: first those of 15 words, then the line's.
+    only in a date or counter become candidates. A line that uses its words over four times each is
+    not told apart by them, and is known by the runs of four words that begin at each instead.
     """
-    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    line, numeric = F.col("line"), F.col("numeric")
-    lines = lines.withColumn("numeric", F.when(line.rlike("[0-9]"), _normal_form(line)))
+    line, numeric, words = F.col("line"), F.col("numeric"), F.col("words")
     few_digits = 5 * F.regexp_count(numeric, F.lit("[0-9]")) <= F.length(numeric)
     template = F.when(few_digits, F.regexp_replace(numeric, "[0-9]+", "0")).otherwise(F.lower(line))
     hashed = F.transform(F.split(template, BETWEEN_WORDS), lambda word: F.xxhash64(word))
-    lines = lines.withColumn("words", F.array_remove(hashed, F.xxhash64(F.lit(""))))
-    lines = lines.withColumns({"digest": F.xxhash64("words", numeric), "hashes": F.array_distinct("words")})
-    rows = lines.selectExpr("*", f"explode_outer(sequence(0, size(hashes), {_WORDS_PER_ROW})) AS start")
-
-    key = ["doc_id", "line_no", "digest"]
-    hashes = [f"coalesce(get(hashes, start + {at}), 0) AS hash_{at}" for at in range(_WORDS_PER_ROW)]
-    nibbles = [f"{_nibble_votes(bit)} AS nibbles_{bit}" for bit in range(4)]
-    rows = rows.selectExpr(*key, "size(hashes) AS voters", *hashes).selectExpr(*key, "voters", *nibbles)
-    votes = [f"sum(nibbles_{bit % 4} >> {bit - bit % 4} & {_TWO_NIBBLES}) AS votes_{bit}" for bit in range(32)]
-    tallies = rows.groupBy(*key, "voters").agg(*map(F.expr, votes))
-
-    # Taken from half the voters, a greater count borrows: from the sign in the upper half, from 2^31 in the lower.
-    tallies = tallies.withColumn("half", F.expr(f"(voters div 2) * {_TWO_BITS} + {1 << 31}"))
-    borrows = " | ".join(f"((half - coalesce(votes_{bit}, 0)) >> 31 & {_TWO_BITS}) << {bit}" for bit in range(32))
-    fingerprint = F.expr(borrows).bitwiseXOR((1 << 32) - 1)
-    # Spark would push a plain filter on the voters down, and split every line once more for it.
-    return tallies.select(*key, F.explode(F.when(F.col("voters") > 0, F.array(fingerprint))).alias("fingerprint"))
+    runs = F.array_distinct(F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, 4))))
+    hashes = F.when(F.size(words) > 4 * F.size("vocabulary"), runs).otherwise(F.col("vocabulary"))
+    return _with_majority_bits(
+        docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumn("numeric", F.when(line.rlike("[0-9]"), _normal_form(line)))
+        .withColumn("words", F.array_remove(hashed, F.xxhash64(F.lit(""))))
+        .withColumn("vocabulary", F.array_distinct(words))
+        .select("doc_id", "line_no", F.xxhash64(words, numeric).alias("digest"), hashes.alias("hashes"))
+    )
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, key_blocks: int) -> DataFrame:
@@ -136,6 +126,27 @@ def _normal_form(line: Column) -> Column:
     return F.array_join(F.array_remove(F.split(F.lower(line), BETWEEN_WORDS), ""), " ")
 
 
+def _with_majority_bits(lines: DataFrame) -> DataFrame:
+    """Replace ``hashes`` by the ``fingerprint`` of the bits set in over half of them. Rows without any are dropped.
+
+    The votes are counted side by side within 64-bit numbers: first those of 15 hashes, then the line's.
+    """
+    key = lines.drop("hashes").columns
+    rows = lines.selectExpr("*", f"explode_outer(sequence(0, size(hashes), {_WORDS_PER_ROW})) AS start")
+    hashes = [f"coalesce(get(hashes, start + {at}), 0) AS hash_{at}" for at in range(_WORDS_PER_ROW)]
+    nibbles = [f"{_nibble_votes(bit)} AS nibbles_{bit}" for bit in range(4)]
+    rows = rows.selectExpr(*key, "size(hashes) AS voters", *hashes).selectExpr(*key, "voters", *nibbles)
+    votes = [f"sum(nibbles_{bit % 4} >> {bit - bit % 4} & {_TWO_NIBBLES}) AS votes_{bit}" for bit in range(32)]
+    tallies = rows.groupBy(*key, "voters").agg(*map(F.expr, votes))
+
+    # Taken from half the voters, a greater count borrows: from the sign in the upper half, from 2^31 in the lower.
+    tallies = tallies.withColumn("half", F.expr(f"(voters div 2) * {_TWO_BITS} + {1 << 31}"))
+    borrows = " | ".join(f"((half - coalesce(votes_{bit}, 0)) >> 31 & {_TWO_BITS}) << {bit}" for bit in range(32))
+    fingerprint = F.expr(borrows).bitwiseXOR((1 << 32) - 1)
+    # Spark would push a plain filter on the voters down, and split every line once more for it.
+    return tallies.select(*key, F.explode(F.when(F.col("voters") > 0, F.array(fingerprint))).alias("fingerprint"))
+
+
 def _nibble_votes(bit: int) -> str:
     """SQL for a row's votes on every fourth bit from ``bit`` on. The sign is flipped against overflow."""
     first, *others = (f"(hash_{at} >> {bit} & {_EVERY_FOURTH_BIT})" for at in range(_WORDS_PER_ROW))
@@ -234,28 +245,4 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
     """The ``pairs`` in which the normal forms of line and other_line are similar enough."""
     with_texts = lookup(pairs, texts.toDF("line", "ours"), ["line"], "inner")
     with_texts = lookup(with_texts, texts.toDF("other_line", "theirs"), ["other_line"], "inner")
-    return with_texts.where(_similar(F.col("ours"), F.col("theirs"), min_similarity)).select(*pairs.columns)
-
-
-def _similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether the edit similarity suffices.
-
-    Two ways to edit one line into the other take linear time to price: replacing the words that
-    differ place by place, and replacing all between the common start and the common end. They settle
-    most true pairs; the others get the exact distance.
-    """
-    lengths = F.length(one), F.length(other)
-    allowed = F.floor(F.greatest(*lengths) * (1 - min_similarity) + 1e-9).cast("int")
-    ours, theirs = F.split(one, " "), F.split(other, " ")
-
-    def replacing(word: Column, by: Column) -> Column:
-        return F.when(word == by, 0).otherwise(F.greatest(F.length(word), F.length(by)) + 1)
-
-    def common_length(words: Column, others: Column) -> Column:
-        alike = F.array_position(F.zip_with(words, others, lambda word, rival: word.eqNullSafe(rival)), False) - 1
-        return F.length(F.array_join(F.slice(words, 1, F.greatest(alike, F.lit(0)).cast("int")), " "))
-
-    word_by_word = F.aggregate(F.zip_with(ours, theirs, replacing), F.lit(0), lambda total, cost: total + cost)
-    common = common_length(ours, theirs) + common_length(F.reverse(ours), F.reverse(theirs))
-    middle = F.greatest(*lengths) - F.least(common, *lengths)
-    return (word_by_word <= allowed) | (middle <= allowed) | (F.call_function("levenshtein", one, other, allowed) >= 0)
+    return with_texts.where(is_similar(F.col("ours"), F.col("theirs"), min_similarity)).select(*pairs.columns)

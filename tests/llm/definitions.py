@@ -3,6 +3,7 @@
 import re
 import string
 from collections import defaultdict
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -25,10 +26,17 @@ def normal_form(line: str) -> str:
     return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
+def hash_onto(seed: int, number: int) -> int:
+    return xxh64_intdigest(number.to_bytes(8, "little"), seed)
+
+
 def line_fingerprint(normal: str) -> int:
     if 5 * len(re.findall("[0-9]", normal)) <= len(normal):
         normal = re.sub("[0-9]+", "0", normal)
-    hashes = np.array([xxh64_intdigest(word.encode(), 42) for word in set(normal.split(" "))], "<u8")
+    words = [xxh64_intdigest(word.encode(), 42) for word in normal.split(" ")]
+    if len(words) > 4 * len(set(words)):
+        words = [reduce(hash_onto, words[at : at + 4], 42) for at in range(len(words))]
+    hashes = np.array(list(set(words)), "<u8")
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0)
     return int(np.packbits(2 * votes > len(hashes)).view("<u8")[0])
 

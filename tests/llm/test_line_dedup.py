@@ -3,11 +3,13 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from campaignlake.llm import queries
+from campaignlake.llm.edit_similarity import is_similar
 from campaignlake.llm.line_dedup import close_fingerprints, dedup_lines, fingerprinted_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_changed_words
-from tests.llm.definitions import line_fingerprint, without_repeated_lines
+from tests.llm.definitions import edit_distance, line_fingerprint, without_repeated_lines
 
 
 def test_the_query_matches_a_comparison_of_all_pairs(spark, corpus_dir, corpus_texts):
@@ -58,9 +60,34 @@ def test_any_number_of_key_blocks_finds_all_close_fingerprints(spark, key_blocks
     assert sorted(pairs) == [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % (1 << 64)).bit_count() <= 3]
 
 
-def test_a_line_of_very_many_words_is_fingerprinted_whole(spark):
-    line = prose(6, 140_000)
-    assert fingerprinted_lines(documents(spark, {1: line})).first().fingerprint % (1 << 64) == line_fingerprint(line)
+def test_long_lines_are_fingerprinted_whole_and_those_of_one_small_vocabulary_differ(spark):
+    chance, vocabulary = random.Random(1), prose(5, 40).split()
+    lines = {0: prose(6, 140_000)} | {doc_id: " ".join(chance.choices(vocabulary, k=3000)) for doc_id in (1, 2)}
+    found = {row.doc_id: row.fingerprint % (1 << 64) for row in fingerprinted_lines(documents(spark, lines)).collect()}
+    assert found == {doc_id: line_fingerprint(line) for doc_id, line in lines.items()}
+    assert (found[1] ^ found[2]).bit_count() > 16
+
+
+def decisions(spark, pairs: list[tuple[str, str]], min_similarity: float) -> list[bool]:
+    table = spark.createDataFrame(pa.table(list(map(list, zip(*pairs, strict=True))), names=["one", "other"]))
+    return [similar for (similar,) in table.select(is_similar(F.col("one"), F.col("other"), min_similarity)).collect()]
+
+
+@pytest.mark.parametrize("tenths", [5, 8, 10])
+def test_no_shortcut_changes_the_decision_of_the_edit_distance(spark, tenths):
+    chance, vocabulary, pairs = random.Random(tenths), ["a", "b", "ab", "é", "words", "sword"], []
+    for _ in range(300):
+        words = chance.choices(vocabulary, k=chance.randint(1, 40))
+        edited = [own for word in words for own in chance.choices([[word], [], ["b"], [word, "ab"]], [12, 1, 1, 1])[0]]
+        pairs.append((" ".join(words), " ".join(edited or ["a"])))
+    expected = [10 * edit_distance(*pair) <= (10 - tenths) * max(map(len, pair)) for pair in pairs]
+    assert decisions(spark, pairs, tenths / 10) == expected and len(set(expected)) == 2
+
+
+def test_lines_too_long_for_the_edit_distance_are_matched_despite_scattered_insertions(spark):
+    words = prose(7, 150_000).split()
+    edited = [f"{word} new" if at % 1000 == 0 else word for at, word in enumerate(words)]
+    assert decisions(spark, [(" ".join(words), " ".join(edited))], 0.8) == [True]
 
 
 def test_odd_rows(odd_docs):
