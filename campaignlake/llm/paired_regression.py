@@ -30,10 +30,10 @@ class Entries:
         self.bounds = np.searchsorted(self.columns, np.arange(width + 1))
 
     @classmethod
-    def of_lists(cls, lists: pa.ListArray, width: int) -> "Entries":
-        """The matrix that has a 1 in each column that a row lists."""
-        columns = lists.flatten().to_numpy()
-        return cls(lists.value_parent_indices().to_numpy(), columns, np.ones(len(columns), np.int8), width)
+    def of_lists(cls, columns: pa.ListArray, values: pa.ListArray, width: int) -> "Entries":
+        """The matrix whose rows have the listed values in the listed columns."""
+        rows = columns.value_parent_indices()
+        return cls(rows.to_numpy(), columns.flatten().to_numpy(), values.flatten().to_numpy(), width)
 
     def column(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         part = slice(self.bounds[number], self.bounds[number + 1])
@@ -44,18 +44,18 @@ class Entries:
 
 
 def fit_paired(
-    present: Entries, dense: np.ndarray, labels: np.ndarray, changes: Sequence[tuple], penalties: Penalties
+    sparse: Entries, dense: np.ndarray, labels: np.ndarray, changes: Sequence[tuple], penalties: Penalties
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of at least 0 for the ``present`` features, and free ones for the ``dense`` columns.
+    """Weights of at least 0 for the ``sparse`` features, and free ones for the ``dense`` columns.
 
     ``changes`` describes the pairs as (features lost, features gained, number of pairs). Both labels
     weigh the same in total. This is coordinate descent over the features in use, joined in each
     sweep by those with the steepest descent.
     """
-    differences, pair_weights = _pair_matrix(changes, present.width)
+    differences, pair_weights = _pair_matrix(changes, sparse.width)
     pair_weights *= penalties.pairing * len(labels)
     importance = (len(labels) / 2 / np.bincount(labels))[labels]
-    weights, free = np.zeros(present.width), np.zeros(dense.shape[1])
+    weights, free = np.zeros(sparse.width), np.zeros(dense.shape[1])
     logits, gaps = np.zeros(len(labels)), np.zeros(len(changes))
 
     def derivatives(rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
@@ -70,19 +70,19 @@ def fit_paired(
         free += steps
         logits += dense @ steps
 
-        descent = -present.column_sums(derivatives(slice(None))[0]) - differences.column_sums(pair_weights * gaps)
+        descent = -sparse.column_sums(derivatives(slice(None))[0]) - differences.column_sums(pair_weights * gaps)
         waiting = np.flatnonzero((weights == 0) & (descent > penalties.sparsity))
         newcomers = waiting[np.argsort(-descent[waiting], kind="stable")[:_NEWCOMERS_PER_SWEEP]]
         before = weights.copy()
         for feature in (*np.flatnonzero(weights), *newcomers):
-            (rows, _), (pairs, signs) = present.column(feature), differences.column(feature)
+            (rows, values), (pairs, signs) = sparse.column(feature), differences.column(feature)
             slopes, bends = derivatives(rows)
-            slope = slopes.sum() + (pair_weights[pairs] * signs) @ gaps[pairs]
+            slope = slopes @ values + (pair_weights[pairs] * signs) @ gaps[pairs]
             slope += penalties.sparsity + penalties.shrinkage * weights[feature]
-            step = -slope / (bends.sum() + pair_weights[pairs].sum() + penalties.shrinkage)
+            step = -slope / (bends @ values**2 + pair_weights[pairs].sum() + penalties.shrinkage)
             step = max(-weights[feature], -1.0, min(step, 1.0))
             weights[feature] += step
-            logits[rows] += step
+            logits[rows] += step * values
             gaps[pairs] += step * signs
         if max(np.abs(weights - before).max(initial=0), np.abs(steps).max()) < _SETTLED:
             break

@@ -1,6 +1,6 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
 
-It is a sparse logistic regression on which words and word beginnings a text holds. Labelled data
+It is a sparse logistic regression on how often a text holds words and word beginnings. Labelled data
 often mention some groups mostly in abuse, so a plain fit learns the group's name as an insult. To
 prevent that, each identity term in a labelled sentence is swapped for the others of its kind and
 for a neutral word, and the fit pays for any change of score that a swap causes.
@@ -75,7 +75,7 @@ class ToxicityModel:
 
         def score(text: str) -> float:
             words = _spaced_words(text)
-            evidence = math.fsum(weights[feature] for feature in find(words))
+            evidence = math.fsum(weights[feature] * strength for feature, strength in find(words).items())
             return 0.5 + 0.5 * math.tanh((self.bias + self.length_weight * _length(words) + evidence) / 2)
 
         return score
@@ -97,22 +97,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         find = _finder(features)
         for doc_id, toxic, text in rows:
             words = _spaced_words(text)
-            yield doc_id, toxic, _length(words), sorted(find(words))
+            found = find(words)
+            yield doc_id, toxic, _length(words), list(found), list(found.values())
 
     def pair(rows: Iterator[tuple]) -> Iterator[tuple]:
         find, changes = _finder(features), Counter()
         for _, _, text in rows:
             for sentence, swapped in counterfactuals(text, training.identity_terms):
-                before, after = find(sentence), find(swapped)
+                before, after = find(sentence).keys(), find(swapped).keys()
                 changes[tuple(sorted(before - after)), tuple(sorted(after - before))] += 1
         return ((*change, pairs) for change, pairs in changes.items())
 
-    rows = map_rows(examples, describe, "doc_id long, toxic int, length double, features array<int>")
-    rows = rows.toArrow().sort_by("doc_id")
+    schema = "doc_id long, toxic int, length double, features array<int>, strengths array<float>"
+    rows = map_rows(examples, describe, schema).toArrow().sort_by("doc_id")
     changes = map_rows(examples, pair, "lost array<int>, gained array<int>, pairs long")
     changes = sorted(changes.groupBy("lost", "gained").agg(F.sum("pairs")).collect())
     weights, (bias, length_weight) = fit_paired(
-        Entries.of_lists(rows["features"].combine_chunks(), len(features)),
+        Entries.of_lists(rows["features"].combine_chunks(), rows["strengths"].combine_chunks(), len(features)),
         np.column_stack([np.ones(len(rows)), rows["length"].to_numpy()]),
         rows["toxic"].to_numpy(),
         changes,
@@ -167,15 +168,18 @@ def _features_of(text: str) -> set[str]:
     return {f" {beginning}" for beginning in beginnings} | {f" {word} " for word in words if len(word) <= _LONGEST_WORD}
 
 
-def _finder(features: Sequence[str]) -> Callable[[str], set[int]]:
-    """A function from spaced words to the numbers of the features in them, which takes one scan."""
-    if not features:
-        return lambda words: set()
+def _finder(features: Sequence[str]) -> Callable[[str], dict[int, float]]:
+    """A function from spaced words to the root of each feature's count in them, by its number. It takes one scan."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for number, feature in enumerate(features):
         automaton.add_word(feature, number)
     automaton.make_automaton()
-    return lambda words: {number for _, number in automaton.iter(words)}
+
+    def find(words: str) -> dict[int, float]:
+        counts = Counter(number for _, number in automaton.iter(words)) if features else {}
+        return {number: math.sqrt(count) for number, count in counts.items()}
+
+    return find
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
