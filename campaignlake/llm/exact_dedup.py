@@ -73,11 +73,11 @@ def exact_copies(docs: DataFrame, polynomial: Polynomial = Polynomial()) -> Data
     """
     texts = texts_of(docs)
     prints = materialize(fingerprints(texts, polynomial))
-    verdicts, unsettled = [], prints
-    while not verdicts or not unsettled.isEmpty():
-        verdicts.append(materialize(_compare_with_leaders(texts, _nominees(unsettled), polynomial)))
-        unsettled = prints.join(verdicts[-1].where(~F.col("equal")), "doc_id", "left_semi")
-    members = stack(verdicts).where("equal").select("doc_id", "keep_id")
+    passes, unsettled = [], prints
+    while not passes or not unsettled.isEmpty():
+        passes.append(materialize(_compare_with_leaders(texts, _nominees(unsettled), polynomial)))
+        unsettled = prints.join(passes[-1].where(~F.col("equal")), "doc_id", "left_semi")
+    members = stack(passes).where("equal").select("doc_id", "keep_id")
     groups = lookup(members, members.groupBy("keep_id").agg(F.count("*").alias("group_size")), ["keep_id"])
     keep_id = F.coalesce("keep_id", "doc_id")
     return prints.join(groups, "doc_id", "left").select(

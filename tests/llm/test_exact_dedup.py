@@ -1,11 +1,10 @@
 from collections import defaultdict
 from itertools import product
 
-import duckdb
-
 from campaignlake.llm import queries
 from campaignlake.llm.exact_dedup import Polynomial, drop_exact_copies, exact_copies, fingerprints
 from campaignlake.sql import statement_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, by_id, documents
 
 
@@ -22,11 +21,9 @@ def groups_of(docs, *options) -> dict[int, tuple]:
 
 
 def test_the_query_matches_its_sql(spark, corpus_dir):
-    database = duckdb.connect()
-    database.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
-    expected = database.sql(statement_of(queries.exact_duplicates)).fetchall()
-    assert sorted(queries.exact_duplicates(spark, corpus_dir).collect()) == sorted(expected)
-    assert not all(kept for _, _, _, kept, _ in expected)
+    expected = run_sql(statement_of(queries.exact_duplicates), corpus_dir)
+    assert_same_rows(rows_of(queries.exact_duplicates(spark, corpus_dir)), expected)
+    assert not all(row["kept"] for row in expected)
 
 
 def test_chunk_hashes_combine_to_the_polynomial_of_the_whole_text(spark):

@@ -1,14 +1,11 @@
 """The archives here are made up, and corrupted on purpose, for the tests."""
 
-import base64
 import gzip
-import hashlib
 import io
 from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +14,8 @@ from pyspark.sql import functions as F
 from campaignlake.llm import queries
 from campaignlake.llm.warc import archived_pages, quarantined_gaps, read_archives, write_archives
 from campaignlake.llm.warc_records import Entry, format_record, gzip_member, salvage
+from campaignlake.sql import statement_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.llm.corpora import LONG_TEXT, by_id, prose
 
 # Payloads that hold what looks like the start of a record or a gzip member.
@@ -30,10 +29,6 @@ def entries_of(content: bytes, largest: int = 1 << 20) -> list[Entry]:
     return list(salvage(io.BytesIO(content), largest))
 
 
-def digest_of(payload: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
-
-
 @pytest.fixture
 def pages(spark):
     rows = [
@@ -117,15 +112,9 @@ def test_a_damaged_archive_yields_its_later_records_and_a_quarantine_log(spark,
     assert (set(found), found[2], found[7]) == ({1, 2, 5, 7}, ("response", 0), ("revisit", None))
 
 
-def test_the_query_reads_back_every_payload(spark, corpus_dir):
-    rows = pq.read_table(f"{corpus_dir}/pages.parquet").sort_by("page_id").to_pylist()
-    expected, first_with = {}, {}
-    for page_id, payload in ((row["page_id"], row["html"].encode()) for row in rows):
-        role = ("revisit", first_with[payload]) if payload in first_with else ("response", None)
-        expected[page_id] = (len(payload), digest_of(payload), *role)
-        first_with.setdefault(payload, page_id)
-    result = queries.archive_round_trip(spark, corpus_dir)
-    assert by_id(result, "payload_bytes", "payload_digest", "record_type", "refers_to") == expected
+def test_the_query_matches_its_sql(spark, corpus_dir):
+    expected = run_sql(statement_of(queries.archive_round_trip), corpus_dir)
+    assert_same_rows(rows_of(queries.archive_round_trip(spark, corpus_dir)), expected)
 
 
 def test_an_empty_table_writes_and_reads_nothing(spark, pages, tmp_path):
