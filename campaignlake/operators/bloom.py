@@ -19,7 +19,7 @@ def might_have_key_of(rows: DataFrame, key: Sequence[str], count: int) -> Column
     """A Bloom filter: true for every row that has the ``key`` of one of ``count`` given rows, and for few others.
 
     Nulls in a key are equal. Beyond ``MOST_WORDS`` keys the filter stays right and lets more rows
-    pass: about one in 50 at ten times as many.
+    pass: about one in 15 at ten times as many.
     """
     size, digest = min(max(count, 1), MOST_WORDS), fingerprint(key)
     word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), size).cast("int")

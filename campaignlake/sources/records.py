@@ -72,7 +72,7 @@ def _only_object(envelope: Column) -> Column:
 def _is_nested(name: str) -> Column:
     """Whether a text field holds an object or array. Spark reads those as their spelling, so only that is suspect."""
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("line"), f"$.{name}", "variant"))
-    return (F.col(name).startswith("{") | F.col(name).startswith("[")) & (kind != "STRING")
+    return F.when(F.col(name).startswith("{") | F.col(name).startswith("["), kind != "STRING")
 
 
 def _with_json_fields(lines: DataFrame, feed: Feed) -> tuple[DataFrame, Column]:
