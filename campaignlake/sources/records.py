@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 from campaignlake.feeds import Feed
 from campaignlake.functions.dates import parse_date, parse_timestamp
@@ -34,8 +34,8 @@ def parse_lines(lines: DataFrame, feed: Feed, keep_text: Column | bool = False)
     for field in feed.schema:
         if field.dataType != TEXT:
             misfit |= F.col("_raw")[field.name].isNotNull() & F.col(field.name).isNull()
-        elif feed.file_format == "json":
-            misfit |= _is_nested(field.name)
+    if feed.file_format == "json":
+        misfit |= _has_nested_value(feed)
     reason = F.when(misfit, F.when(laid_out, "type").otherwise("layout"))
     text_if_malformed = F.when(F.col("reason").isNotNull() | keep_text, F.col("line"))
     return typed.withColumn("reason", reason).withColumn("line", text_if_malformed).drop("_raw")
@@ -69,10 +69,14 @@ def _only_object(envelope: Column) -> Column:
     return F.when(envelope["corrupt"].isNull() & F.get(objects, 1)[_SEAL].isNotNull(), F.get(objects, 0))
 
 
-def _is_nested(name: str) -> Column:
-    """Whether a text field holds an object or array. Spark reads those as their spelling, so only that is suspect."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("line"), f"$.{name}", "variant"))
-    return F.when(F.col(name).startswith("{") | F.col(name).startswith("["), kind != "STRING")
+def _has_nested_value(feed: Feed) -> Column:
+    """Whether a registered field holds an object or array, which Spark would read into a text field as its spelling.
+
+    Only a line with a second opening bracket is parsed again to find out.
+    """
+    values = F.from_json("line", schema_of(**dict.fromkeys(feed.fields, VariantType())))
+    suspect = F.col("line").contains("[") | F.substr("line", F.lit(2)).contains("{")
+    return F.when(suspect, F.schema_of_variant(F.to_variant_object(values)).like("%<%<%"))
 
 
 def _with_json_fields(lines: DataFrame, feed: Feed) -> tuple[DataFrame, Column]:
