@@ -121,7 +121,7 @@ class StateLog:
             raise LookupError(f"{self.folder} has {len(documents)} entries with the number {number}")
         stream = system.open(documents[0])
         try:
-            return json.loads(stream.readAllBytes())
+            return json.loads(getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8"))
         finally:
             stream.close()
 

@@ -40,7 +40,7 @@ def merge(
 
     Only partitions with a contested row are rewritten; those that merely gain rows keep their files.
     Only stored rows that pass a Bloom filter of the changes' keys are shuffled and combined with the
-    changes; the others are copied where they are read.
+    changes; the others are copied where they are read. A table without partitions is combined whole.
     """
     base, columns = table.version(), changes.columns
 
@@ -50,6 +50,9 @@ def merge(
     if not base.folders:
         table.replace(combined(changes), operation="CREATE TABLE", marks=marks, base=base)
         return
+    if table.partition_by is None:
+        table.replace(combined(changes, table.read()), operation="MERGE", marks=marks, base=base)
+        return
     changes = materialize(combined(changes))
     arriving = rows_by_partition(table, changes)
     if not arriving:
