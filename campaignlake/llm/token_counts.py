@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from campaignlake.storage.scratch import materialize
 # A task passes on its tally of pre-tokens whenever that reaches this many.
 _TALLY_SIZE = 300_000
 _LONGEST_BROADCAST_BYTES = 64
+_BANDS_PER_DOUBLING = 8
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, broadcast_size: int = 250_000) -> DataFrame:
@@ -23,7 +24,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, broadcast_size: int = 250
 
     n_tokens is the length of the library's encoding without added special tokens; a special string
     inside a text is one token. Each document's pre-token frequencies are joined to ``piece_counts``
-    and summed. The ``broadcast_size`` commonest pre-tokens, which would be the hot keys of that
+    and summed. Up to ``broadcast_size`` of the commonest pre-tokens, the hot keys of that
     join, are joined where the text is read. All others go through a shuffled join, so the size
     changes no result.
 
@@ -75,6 +76,11 @@ def piece_counts(texts: DataFrame, tokenizer: Callable[[], Subwords]) -> DataFra
 
 
 def _commonest(vocabulary: DataFrame, size: int) -> dict[str, int]:
+    """The pieces of at most ``size`` pre-tokens. A histogram gives the cut, so no task ranks the vocabulary."""
     short = vocabulary.where(F.octet_length("pre_token") <= _LONGEST_BROADCAST_BYTES)
-    top = short.orderBy(F.desc("occurrences")).limit(size).toArrow()
+    band = F.floor(F.log2("occurrences") * _BANDS_PER_DOUBLING)
+    bands = sorted(short.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in bands)
+    too_rare = next((own for (own, _), total in zip(bands, totals, strict=True) if total > size), -1)
+    top = short.where(band > too_rare).toArrow()
     return dict(zip(top["pre_token"].to_pylist(), top["n_pieces"].to_pylist(), strict=True))
