@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer of the ``tokenizers`` library, taken apart at its pre-tokens.
+"""Subword tokenizers, taken apart at their pre-tokens.
 
 Merges never cross a pre-token, so a text's ids are those of its pre-tokens, and each distinct
 pre-token has to be merged only once.
@@ -11,11 +11,14 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import Protocol
 
 import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from campaignlake.llm.sentence_pieces import SentencePieces
+
 # The split pattern that a ByteLevel step applies by itself.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Sets a character beside letters, digits, punctuation, white space and combining marks.
@@ -25,27 +28,41 @@ _WINDOW_CHARS = 1 << 16
 _WORD_END = re.compile(r"(?<=\S) ")
 
 
+class Subwords(Protocol):
+    """A tokenizer whose ids for a text are the ``ids`` of the text's ``pre_tokens``, one after the other."""
+
+    def pre_tokens(self, text: str) -> Iterator[list[str]]: ...
+
+    def ids(self, pre_token: str) -> list[int]: ...
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], "Subwords"]:
-    """A function that gives a task the tokenizer at ``path``. Executors need not see the file."""
-    definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-    return lambda: _load(definition.value)
+def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], Subwords]:
+    """A function that gives a task the tokenizer at ``path``. Executors need not see the file.
+
+    A .json file is read by ``tokenizers`` and a .model file by ``sentencepiece``.
+    """
+    kind = {".json": BytePairs, ".model": SentencePieces}.get(Path(path).suffix)
+    if kind is None:
+        raise ValueError(f"{path} is neither a .json nor a .model file")
+    definition = spark.sparkContext.broadcast(Path(path).read_bytes())
+    return lambda: _load(kind, definition.value)
 
 
-class Subwords:
-    """Splits texts into pre-tokens, and pre-tokens into ids, exactly as the library's ``encode`` does.
+class BytePairs:
+    """A byte-level BPE tokenizer that gives exactly the ids of the ``tokenizers`` library's ``encode``.
 
     The library tracks the offset of every character, which makes its splitting slow. The same
     pattern therefore runs in Python wherever that is known to agree: the two may follow different
     Unicode versions, so each new character is first tried on both.
     """
 
-    def __init__(self, definition: str):
-        self._library = Tokenizer.from_str(definition)
+    def __init__(self, definition: bytes):
+        self._library = Tokenizer.from_buffer(definition)
         settings = json.loads(definition)
         added = settings["added_tokens"]
         if any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized")):
@@ -99,8 +116,8 @@ class Subwords:
 
 
 @functools.lru_cache(maxsize=2)
-def _load(definition: str) -> Subwords:
-    return Subwords(definition)
+def _load(kind: Callable[[bytes], Subwords], definition: bytes) -> Subwords:
+    return kind(definition)
 
 
 def _steps(setting: dict | None, key: str) -> list[dict]:

@@ -1,43 +1,51 @@
 import sys
 from itertools import chain
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from campaignlake.llm import queries
 from campaignlake.llm.token_counts import token_counts
-from campaignlake.llm.tokenizer import Subwords, tokenizer_file
+from campaignlake.llm.tokenizer import share_tokenizer, tokenizer_file
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, by_id
 
-FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
+FILES = ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model")
 # Fragments on which normalisers and split patterns tend to disagree.
 TRICKY = [
     *"aZ1.' \n\t\x1c\x85\xa0ΣİßǅK½²é漢🙂\N{LINE SEPARATOR}\N{ZERO WIDTH SPACE}\N{KELVIN SIGN}",
     *"\N{COMBINING ACUTE ACCENT}\N{COMBINING CARON}\N{COMBINING DOT BELOW}",
     *("\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}", "\U00011935\U00011930"),
     *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "'LL"),
+    *("<s>", "<unk>", "<0x0A>", "\N{LOWER ONE EIGHTH BLOCK}", " " * 19),
 ]
 
 
+def library_encoder(name: str):
+    """A function from a text to the ids that the vocabulary's own library gives it."""
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=tokenizer_file(name)).encode
+    library = Tokenizer.from_file(tokenizer_file(name))
+    return lambda text: library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.fixture(scope="module", params=FILES)
-def both_ways(request):
+def both_ways(spark, request):
     """A function that encodes a text by its pre-tokens, and by the library."""
-    path = tokenizer_file(request.param)
-    subwords, library = Subwords(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
+    subwords, library = share_tokenizer(spark, tokenizer_file(request.param))(), library_encoder(request.param)
 
     def encode(text: str) -> tuple[list[int], list[int]]:
         ours = [piece for part in chain.from_iterable(subwords.pre_tokens(text)) for piece in subwords.ids(part)]
-        return ours, library.encode(text, add_special_tokens=False).ids
+        return ours, library(text)
 
     return encode
 
 
 def library_counts(texts: dict[int, str], name: str) -> dict[int, tuple[int, int]]:
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch(list(texts.values()), add_special_tokens=False)
-    return {doc_id: (len(texts[doc_id].encode()), len(own)) for doc_id, own in zip(texts, encodings, strict=True)}
+    encode = library_encoder(name)
+    return {doc_id: (len(text.encode()), len(encode(text))) for doc_id, text in texts.items()}
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -61,7 +69,7 @@ def test_the_query_counts_as_the_library_does(spark, corpus_dir, corpus_texts):
     assert any(over_limit for _, _, over_limit in found.values())
 
 
-@pytest.mark.parametrize(("name", "broadcast_size"), [(FILES[0], 0), (FILES[1], 1000)])
+@pytest.mark.parametrize(("name", "broadcast_size"), [(FILES[0], 0), (FILES[1], 1000), (FILES[2], 1000)])
 def test_odd_rows_count_alike_whichever_join_their_pre_tokens_take(odd_docs, name, broadcast_size):
     counts = token_counts(odd_docs, tokenizer_file(name), broadcast_size)
     assert by_id(counts, "n_bytes", "n_tokens") == library_counts(ODD_TEXTS, name)
@@ -69,3 +77,8 @@ def test_odd_rows_count_alike_whichever_join_their_pre_tokens_take(odd_docs, nam
 
 def test_an_empty_table_gives_no_rows(no_docs):
     assert token_counts(no_docs, tokenizer_file(FILES[0])).collect() == []
+
+
+def test_an_unknown_kind_of_vocabulary_is_refused(no_docs):
+    with pytest.raises(ValueError, match="neither"):
+        token_counts(no_docs, tokenizer_file("byte_bpe_50k.tiktoken"))
