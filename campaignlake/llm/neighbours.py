@@ -26,7 +26,7 @@ from campaignlake.storage.scratch import materialize
 
 CODE_BITS = 64
 _ROTATION_STEPS = 30
-_CALIBRATION_QUERIES = 512
+_ROWS_AT_ONCE = 2048
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -94,14 +94,15 @@ def nearest_neighbours(
     recall: float = 0.98,
     sample_size: int = 8192,
     shard_rows: int = 16384,
+    probes: int = 512,
 ) -> DataFrame:
     """For each query its ``k`` nearest vectors found: (query_id, rank, vec_id, score), by Euclidean distance.
 
     Both inputs are (vec_id, embedding), and a query never finds the row with its own id. Ties go to
-    the smaller vec_id. Every row is indexed; only the rotation and the radius are fitted on a sample
-    of at most ``sample_size`` rows. The radius holds the share ``recall`` of the true neighbours
-    within the sample, and is widened for a query that would get fewer than ``k`` results. With
-    ``recall`` 1 it takes in all codes, and the search is exact.
+    the smaller vec_id. Every row is indexed; only the rotation is fitted on a sample of at most
+    ``sample_size`` rows. The search uses the ``calibrated_radius`` of at most ``probes`` rows, widened
+    for a query that would get fewer than ``k`` results. With ``recall`` 1 it takes in all codes, and
+    the search is exact.
 
     Vectors that are null, zero, hold null or non-finite components, or have another length than most
     take no part. Null and repeated ids follow ``one_row_per_id``, other columns are ignored, and an
@@ -111,7 +112,8 @@ def nearest_neighbours(
     sample = _sample(vectors, sample_size)
     coder = Coder.learn(sample)
     sample_codes = coder.codes(sample)
-    radius = _calibrated_radius(sample, sample_codes, k, recall)
+    indexed, asked = materialize(coder.with_codes(vectors)), materialize(coder.with_codes(usable_vectors(queries)))
+    radius = calibrated_radius(indexed, k, recall, probes)
 
     def radius_for(code: int) -> int:
         """The sample is indexed too, so reaching k + 1 of its codes ensures k results."""
@@ -131,7 +133,6 @@ def nearest_neighbours(
                 found.append(pa.table([np.full(len(best), query_id), ids[near[best]], scores[best]], schema=_FOUND))
         return pa.concat_tables(found).combine_chunks()
 
-    indexed, asked = materialize(coder.with_codes(vectors)), materialize(coder.with_codes(usable_vectors(queries)))
     shards, blocks = (max(1, math.ceil(rows.count() / shard_rows)) for rows in (indexed, asked))
     ours = _dealt(indexed, ("shard", shards), ("block", blocks)).groupBy("shard", "block")
     theirs = _dealt(asked, ("block", blocks), ("shard", shards)).groupBy("shard", "block")
@@ -140,6 +141,36 @@ def nearest_neighbours(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def calibrated_radius(indexed: DataFrame, k: int, recall: float, probes: int) -> int:
+    """The least Hamming radius that holds the share ``recall`` of true neighbours, for (vec_id, embedding, code).
+
+    One scan finds the ``k`` nearest of all rows for a sample of ``probes`` of them. Neighbours move
+    closer as a table grows, so the radius shrinks, and with it the share of the rows that a query meets.
+    """
+    count = indexed.count()
+    if recall >= 1 or count <= k:
+        return CODE_BITS
+    probe_ids, probe_points, probe_codes = _columns(bounded_sample(indexed, "vec_id", probes, count).toArrow())
+    # Squared distances are taken from dot products, which lose their precision far from the origin.
+    origin = np.median(probe_points, axis=0)
+
+    def nearest_in_partition(batches: Batches) -> Batches:
+        farness, bits = np.full((len(probe_ids), k), np.inf), np.zeros((len(probe_ids), k), np.int32)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                ids, points, codes = _columns(pa.table(batch.slice(start, _ROWS_AT_ONCE)))
+                far = np.square(points - origin).sum(axis=1) - 2 * (probe_points - origin) @ (points - origin).T
+                farness = np.hstack([farness, np.where(probe_ids[:, None] == ids, np.inf, far)])
+                bits = np.hstack([bits, np.bitwise_count(probe_codes[:, None] ^ codes)])
+                best = np.argpartition(farness, k - 1, axis=1)[:, :k]
+                farness, bits = np.take_along_axis(farness, best, 1), np.take_along_axis(bits, best, 1)
+        yield pa.record_batch({"probe": np.repeat(probe_ids, k), "farness": farness.ravel(), "bits": bits.ravel()})
+
+    contenders = map_batches(indexed, nearest_in_partition, "probe long, farness double, bits int")
+    nearest = top_per_key(contenders, ["probe"], [F.col("farness"), F.desc("bits")], k, "rank")
+    return int(np.quantile(nearest.select("bits").toArrow()["bits"], recall, method="higher"))
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, embedding) of the vectors whose components are all finite and not all zero."""
     vectors = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id", "embedding")
@@ -159,17 +190,6 @@ def _sample(vectors: DataFrame, size: int) -> np.ndarray:
     return _matrix(bounded_sample(alike, "vec_id", size, commonest["count"]).toArrow()["embedding"].combine_chunks())
 
 
-def _calibrated_radius(sample: np.ndarray, codes: np.ndarray, k: int, recall: float) -> int:
-    """Neighbours in the whole table are no farther than those in the sample, so this errs on the wide side."""
-    if recall >= 1 or len(sample) <= k:
-        return CODE_BITS
-    asked = np.arange(min(len(sample), _CALIBRATION_QUERIES))
-    farness = (sample * sample).sum(axis=1) - 2 * sample[asked] @ sample.T
-    farness[asked, asked] = np.inf
-    nearest = np.argpartition(farness, k - 1, axis=1)[:, :k]
-    return int(np.quantile(np.bitwise_count(codes[nearest] ^ codes[asked, None]), recall, method="higher"))
-
-
 def _dealt(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
     """Put each row in one part of its own side, and offer it to every part of the other side."""
     rows = rows.withColumn(own[0], F.pmod(F.xxhash64("vec_id"), own[1]).cast("int"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campaignlake.llm import queries
-from campaignlake.llm.neighbours import Coder, SubstringTables, nearest_neighbours
+from campaignlake.llm.neighbours import Coder, SubstringTables, calibrated_radius, nearest_neighbours
 
 
 def embeddings(spark, rows):
@@ -78,6 +78,17 @@ def test_recall_holds_with_a_small_sample_and_several_shards_and_blocks(spark, d
     assert len(found) == 250 and recall_of(found, points) >= 0.95
 
 
+def test_the_radius_is_that_of_the_true_neighbours_and_shrinks_as_the_table_grows(spark):
+    points = np.random.default_rng(3).standard_normal((30_000, 8)).astype("f4")
+    coder = Coder.learn(points[:300].astype(float))
+    indexed = coder.with_codes(embeddings(spark, enumerate(points.tolist())))
+    few, codes = dict(enumerate(points[:300].tolist())), coder.codes(points[:300])
+    bits = [int(codes[one] ^ codes[other]).bit_count() for one in few for _, other in brute_force(few, one)]
+    radius = calibrated_radius(indexed.where("vec_id < 300").repartition(40), 10, 0.9, 300)
+    assert radius == np.quantile(bits, 0.9, method="higher")
+    assert calibrated_radius(indexed, 10, 0.9, 300) < 0.7 * radius
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {0: [1.0, 0.0], 9: [1.0, 1.0], 3: [1.0, -1.0], 5: [1.0, 0.0], -4: [2.0**100, 0.0]}
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
