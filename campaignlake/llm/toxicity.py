@@ -3,7 +3,8 @@
 It is a sparse logistic regression on how often a text holds words and word beginnings. Labelled data
 often mention some groups mostly in abuse, so a plain fit learns the group's name as an insult. To
 prevent that, each identity term in a labelled sentence is swapped for the others of its kind and
-for a neutral word, and the fit pays for any change of score that a swap causes.
+for a neutral word, and the fit pays for any change of score that a swap causes. Each term is also
+swapped on its own, which protects the groups that no labelled sentence mentions.
 """
 
 import math
@@ -102,7 +103,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
     def pair(rows: Iterator[tuple]) -> Iterator[tuple]:
         find, changes = _finder(features), Counter()
-        for _, _, text in rows:
+        for (text,) in rows:
             for sentence, swapped in counterfactuals(text, training.identity_terms):
                 before, after = find(sentence).keys(), find(swapped).keys()
                 changes[tuple(sorted(before - after)), tuple(sorted(after - before))] += 1
@@ -110,7 +111,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
     schema = "doc_id long, toxic int, length double, features array<int>, strengths array<float>"
     rows = map_rows(examples, describe, schema).toArrow().sort_by("doc_id")
-    changes = map_rows(examples, pair, "lost array<int>, gained array<int>, pairs long")
+    terms = F.lit([term for kind in training.identity_terms for term in kind]).cast("array<string>")
+    sentences = examples.select("text").union(docs.sparkSession.range(1, numPartitions=1).select(F.explode(terms)))
+    changes = map_rows(sentences, pair, "lost array<int>, gained array<int>, pairs long")
     changes = sorted(changes.groupBy("lost", "gained").agg(F.sum("pairs")).collect())
     weights, (bias, length_weight) = fit_paired(
         Entries.of_lists(rows["features"].combine_chunks(), rows["strengths"].combine_chunks(), len(features)),

@@ -58,6 +58,16 @@ def test_pairing_removes_false_positives_on_neutral_mentions_and_still_catches_a
     assert min(paired(f"Our {group} neighbours are {word}.") for group in TARGETED + SPARED for word in INSULTS) > 0.9
 
 
+def test_a_group_that_no_label_mentions_is_not_taken_for_an_insult_that_begins_alike(spark):
+    texts = {doc_id: f"They are {'here' if doc_id % 4 else f'hind{doc_id:x}ish'}." for doc_id in range(200)}
+    examples = documents(spark, texts), labels_of(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in texts])
+    unprotected = train_toxicity(*examples, Training(identity_terms=())).scorer()
+    protected = train_toxicity(*examples).scorer()
+    assert unprotected("They are Hindus.") > 0.9
+    assert protected("They are Hindus.") == pytest.approx(protected("They are people."), abs=0.1)
+    assert protected("They are Hindus.") < 0.7
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(biased):
     docs, labels = biased
     few = Training(examples_per_label=30, max_features=12)
