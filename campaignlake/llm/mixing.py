@@ -49,7 +49,10 @@ class Marginal:
 
 @dataclass(frozen=True)
 class Recipe:
-    """The wanted mix, and the share of the corpus's tokens to draw. The default tempers large sources and topics."""
+    """The wanted mix, and the share of the corpus's tokens to draw. The default tempers large sources and topics.
+
+    A document's topic is read from ``topic_column`` if one is named, and otherwise found by ``topic_cues``.
+    """
 
     source: Marginal = Marginal(exponent=0.5)
     lang: Marginal = Marginal({"en": 0.5})
@@ -59,13 +62,14 @@ class Recipe:
     seed: int = 0
     tolerance: float = 1e-4
     max_sweeps: int = 30
+    topic_column: str | None = None
 
 
 def mix_decisions(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """For each document of (doc_id, text, source, lang): (doc_id, source, lang, topic, n_tokens, probability, kept).
 
     Tokens are runs of other characters than white space; a null text has none, and is drawn like
-    any document of its cell. A null source or language is a value of its own. No document is drawn
+    any document of its cell. A null source, language or topic is a value of its own. No document is drawn
     twice, so a value that has fewer tokens than its target gives all it has; ``mix_report`` shows
     such shortfalls. The draw depends only on the id and the seed. Null and repeated ids follow
     ``one_row_per_id``, other columns are ignored, and an empty table gives no rows.
@@ -117,7 +121,8 @@ def topic_of(text: Column, cues: Mapping[str, Sequence[str]]) -> Column:
 
 def _profile(docs: DataFrame, recipe: Recipe) -> DataFrame:
     source, lang = (F.col(name).cast("string").alias(name) for name in ("source", "lang"))
-    cell = F.struct(source, lang, topic_of(F.col("text"), recipe.topic_cues).alias("topic"))
+    topic = F.col(recipe.topic_column) if recipe.topic_column else topic_of(F.col("text"), recipe.topic_cues)
+    cell = F.struct(source, lang, topic.cast("string").alias("topic"))
     n_tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     return docs.select("doc_id", cell.alias("cell"), n_tokens.alias("n_tokens"), F.struct("*").alias("doc"))
 

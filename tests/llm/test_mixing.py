@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from campaignlake.llm import queries
 from campaignlake.llm.mixing import Marginal, Recipe, mix, mix_decisions, mix_report
@@ -61,6 +62,14 @@ def test_a_source_that_runs_short_gives_all_it_has_and_one_without_a_share_nothi
     assert by_id(chances, "probability") == pytest.approx({"big": 25 / 90, "small": 1, "spam": 0})
 
 
+def test_topics_may_come_from_a_column_in_which_null_is_a_topic(spark):
+    docs = documents(spark, dict.fromkeys(range(100), "Copyright notice"))
+    docs = docs.withColumn("subject", F.when(F.col("doc_id") < 20, "maths"))
+    halves = Recipe(topic=Marginal({"maths": 0.5}), token_share=0.2, topic_column="subject")
+    chances = mix_decisions(docs, halves).select("topic", "probability").distinct()
+    assert by_id(chances, "probability") == pytest.approx({"maths": 10 / 20, None: 10 / 80})
+
+
 def test_the_query_meets_the_default_targets_and_draws_alike_however_rows_are_partitioned(spark, corpus_dir):
     decisions = queries.source_mix(spark, corpus_dir)
     assert all(row.expected == pytest.approx(row.wanted, rel=2e-3) for row in mix_report(decisions).collect())
