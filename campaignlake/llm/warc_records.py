@@ -14,6 +14,8 @@ REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 BLANK_LINE = b"\r\n\r\n"
 
 _POSSIBLE_START = re.compile(b"|".join(map(re.escape, (GZIP_MAGIC, *VERSION_LINES))))
+_IS_CHUNKED = re.compile(rb"\r\ntransfer-encoding:[^\r]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r]*)?\r\n")
 _VERSION_BYTES = len(VERSION_LINES[0])
 _READ_BYTES = 1 << 14
 _GZIP = 16 + zlib.MAX_WBITS
@@ -114,15 +116,33 @@ def _parse(file: BinaryIO, size: int, largest: int) -> Entry:
     block = file.read(length)
     if file.read(len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("wrong length")
-    _check_digest(fields.get("warc-block-digest"), block, "block")
+    if not _has_digest(block, fields.get("warc-block-digest")):
+        raise Damage("wrong block digest")
     is_http = fields.get("content-type", "").startswith("application/http")
-    payload = block.partition(BLANK_LINE)[2] if is_http else block
+    head, _, body = block.partition(BLANK_LINE) if is_http else (b"", b"", block)
+    payload = _joined_chunks(body) if _IS_CHUNKED.search(head) else body
     # Elsewhere the payload digest is that of a payload which the record holds in part or not at all.
     if fields["warc-type"] != "revisit" and fields.keys().isdisjoint(("warc-truncated", "warc-segment-number")):
-        _check_digest(fields.get("warc-payload-digest"), payload, "payload")
+        # The standard digests the joined chunks, but many crawlers digest the body as it was sent.
+        if not any(_has_digest(content, fields.get("warc-payload-digest")) for content in (payload, body)):
+            raise Damage("wrong payload digest")
     return Entry(start, file.tell() - start, None, fields, payload)
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """An HTTP body without its chunked transfer coding. One that is not a whole series of chunks stays as it is."""
+    chunks, at = [], 0
+    while header := _CHUNK_SIZE.match(body, at):
+        if not (size := int(header[1], 16)):
+            return b"".join(chunks)
+        end = header.end() + size
+        if not body.startswith(b"\r\n", end):
+            break
+        chunks.append(body[header.end() : end])
+        at = end + 2
+    return body
+
+
 def _parse_header(file: BinaryIO, largest: int) -> dict[str, str]:
     if file.read(_VERSION_BYTES) not in VERSION_LINES:
         raise Damage("no version line")
@@ -141,10 +161,10 @@ def _parse_header(file: BinaryIO, largest: int) -> dict[str, str]:
     return fields
 
 
-def _check_digest(label: str | None, content: bytes, of_what: str) -> None:
+def _has_digest(content: bytes, label: str | None) -> bool:
     """Digests may be in base32 or hex. One of an unknown algorithm is no ground for doubt."""
     algorithm, _, stated = (label or "").lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(algorithm, content).digest()
-        if stated.rstrip("=") not in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex()):
-            raise Damage(f"wrong {of_what} digest")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    digest = hashlib.new(algorithm, content).digest()
+    return stated.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from campaignlake.llm import queries
 from campaignlake.llm.warc import archived_pages, quarantined_gaps, read_archives, write_archives
-from campaignlake.llm.warc_records import Entry, format_record, gzip_member, salvage
+from campaignlake.llm.warc_records import Entry, format_record, gzip_member, salvage, sha1_label
 from campaignlake.sql import statement_of
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.llm.corpora import LONG_TEXT, by_id, prose
@@ -23,6 +23,8 @@ PAYLOADS = [f"{prose(number, 20)}\r\n\r\nWARC/1.1\r\n".encode() + b"\x1f\x8b\x08
 FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test>", "WARC-Date": "2025-01-01T00:00:00Z"}
 PLAIN = [format_record(FIELDS, payload) for payload in PAYLOADS]
 ZIPPED = [gzip_member(record, 6) for record in PLAIN]
+CHUNKED = b"3\r\n<p>\r\nA;note=x\r\none\r\n0\r\nto\r\n0\r\n\r\n"
+JOINED = b"<p>one\r\n0\r\nto"
 
 
 def entries_of(content: bytes, largest: int = 1 << 20) -> list[Entry]:
@@ -84,6 +86,23 @@ def test_a_file_gzipped_as_a_whole_and_older_header_styles_are_read():
     assert entries[-1].fields["note"] == "two lines"
 
 
+@pytest.mark.parametrize(
+    ("body", "digested", "payload", "problem"),
+    [
+        (CHUNKED, JOINED, JOINED, None),
+        (CHUNKED, CHUNKED, JOINED, None),
+        (JOINED, JOINED, JOINED, None),
+        (CHUNKED[:20], CHUNKED[:20], CHUNKED[:20], None),
+        (CHUNKED, b"another page", None, "wrong payload digest"),
+    ],
+    ids=["digest of the joined body", "digest of the sent body", "stored joined", "cut off", "wrong digest"],
+)
+def test_a_response_sent_in_chunks_is_joined(body, digested, payload, problem):
+    fields = FIELDS | {"Content-Type": "application/http", "WARC-Payload-Digest": sha1_label(digested)}
+    (entry,) = entries_of(format_record(fields, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + body))
+    assert (entry.payload, entry.problem) == (payload, problem)
+
+
 def test_odd_pages_come_back_whole_with_revisits_resolved(spark, pages, tmp_path):
     folder = tmp_path / "crawl 100%"
     manifest = write_archives(pages.coalesce(1), str(folder), archive_bytes=600).collect()
