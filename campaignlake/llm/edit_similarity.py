@@ -13,7 +13,7 @@ def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     The distance takes the square of the length to compute. So three ways of editing one text into
     the other are priced first, and it is only needed if none of them is cheap enough.
     """
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
     return (
         (_replacing_words(one, other) <= allowed)
         | (_replacing_the_middle(one, other) <= allowed)
@@ -22,6 +22,11 @@ def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     )
 
 
+def allowed_edits(length: Column, min_similarity: float) -> Column:
+    """The greatest Levenshtein distance of similar texts, the longer of which has this length."""
+    return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
+
+
 def _replacing_words(one: Column, other: Column) -> Column:
     """The cost of replacing each word that differs from the one at its place."""
 

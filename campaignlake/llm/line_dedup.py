@@ -1,7 +1,8 @@
 """Fuzzy line deduplication, in DataFrame functions alone.
 
-Two lines are linked if the SimHashes of their normal forms differ in few bits and the normal forms
-have a high edit similarity. Of each connected group, the first occurrence in the corpus stays.
+Two lines are linked if their normal forms have a high edit similarity. Of each connected group, the
+first occurrence in the corpus stays. Close SimHashes gather the crowds of nearly equal lines first;
+the ``edit_keys``, which are sized to the similarity, then find the links that are still missing.
 
 Texts do not travel through the search. Lines are reduced to hashes where they are read, equal
 fingerprints are searched once, and only distinct lines that have a candidate partner are read
@@ -11,10 +12,11 @@ again to be verified.
 import math
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlake.llm.corpus import one_row_per_id
+from campaignlake.llm.edit_keys import may_be_similar, sketch, with_edit_keys
 from campaignlake.llm.edit_similarity import is_similar
 from campaignlake.operators.graph import connected_components
 from campaignlake.operators.joins import lookup
@@ -60,6 +62,7 @@ def repeated_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float
     normal form is its words in lower case, joined by spaces. Lines without words belong to no group.
     Edit similarity is 1 - Levenshtein distance / the greater length, over whole lines of any length.
     Lines count as equal if both a 64-bit hash of the normal form and the fingerprint are.
+    ``max_distance`` is the radius of the SimHash search alone; lines beyond it meet by their edit keys.
     """
     occurrences = materialize(fingerprinted_lines(docs))
     summary = F.count("*").alias("mass"), (F.min("digest") != F.max("digest")).alias("mixed")
@@ -76,8 +79,10 @@ def repeated_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float
     place, content = F.struct("doc_id", "line_no"), ["digest", "fingerprint", "suspect"]
     lines = materialize(occurrences.groupBy(*content).agg(F.min(place).alias("line"), F.count("*").alias("weight")))
     copies = lookup(occurrences, lines.where("weight > 1"), content, "inner").where(place != F.col("line"))
+    copies = materialize(copies.select("doc_id", "line_no"))
     variants = _groups(docs, lines.where("suspect"), close, min_similarity)
-    return copies.select("doc_id", "line_no").unionByName(variants.select("line.*"))
+    keyed = materialize(with_edit_keys(_texts_except(docs, copies), min_similarity))
+    return copies.unionByName(_joined_by_keys(docs, keyed, variants, min_similarity).select("line.*"))
 
 
 def fingerprinted_lines(docs: DataFrame) -> DataFrame:
@@ -178,9 +183,7 @@ def _groups(docs: DataFrame, suspects: DataFrame, close: DataFrame, min_similari
 
     def joined_by(pairs: DataFrame, groups: DataFrame) -> DataFrame:
         links = _verified(pairs, texts, min_similarity).select("cell.group", "other_cell.group").toDF("one", "other")
-        merged = connected_components(links).toDF("group", "into")
-        moved = lookup(groups, broadcast_if_small(merged), ["group"])
-        return materialize(moved.select("line", F.coalesce("into", "group").alias("group")).union(merged))
+        return _merged(groups, links)
 
     likely = _verified(_likely_links(suspects, close), texts, min_similarity)
     groups = connected_components(likely).toDF("line", "group")
@@ -194,10 +197,75 @@ def _groups(docs: DataFrame, suspects: DataFrame, close: DataFrame, min_similari
     return groups
 
 
+def _joined_by_keys(docs: DataFrame, keyed: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
+    """``groups``, extended and joined by all similar lines of (line, length, keys) that share a key.
+
+    The lines outside a key's largest group are first tried against one line of that group, which
+    gathers a crowd in linear time. Those that are still outside then meet every line with the key.
+    """
+    postings = keyed.select("line.*", F.explode("keys").alias("key"))
+    postings = postings.withColumn("sharers", F.count("*").over(Window.partitionBy("key"))).where("sharers > 1")
+    members = materialize(postings.select("key", F.struct("doc_id", "line_no").alias("line")))
+    sketches = keyed.select("line", sketch(F.col("length"), F.col("keys")).alias("ours"))
+    tried = None
+    for partners in (_leaders, _fellows):
+        members = _contested(members.select("key", "line"), groups)
+        pairs = partners(members.where("group != leader.group"), members)
+        ends = F.struct("line", "group"), F.col("partner")
+        pairs = pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).select("one.*", "other.*")
+        pairs = pairs.toDF("line", "group", "other_line", "other_group").distinct()
+        sketched = lookup(pairs, sketches, ["line"], "inner")
+        sketched = lookup(sketched, sketches.toDF("other_line", "theirs"), ["other_line"], "inner")
+        pairs = sketched.where(may_be_similar(F.col("ours"), F.col("theirs"), min_similarity)).select(*pairs.columns)
+        tried = materialize(pairs if tried is None else pairs.join(tried, ["line", "other_line"], "left_anti"))
+        if tried.isEmpty():
+            continue
+        texts = materialize(_texts_at(docs, tried.select(F.inline(F.array("line", "other_line"))).distinct()))
+        groups = _merged(groups, _verified(tried, texts, min_similarity).select("group", "other_group"))
+    return groups
+
+
+def _contested(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, line, group, leader) for the keys that several groups share, the leader being a line of the largest."""
+    members = lookup(members, broadcast_if_small(groups), ["line"]).withColumn("group", F.coalesce("group", "line"))
+    cells = members.groupBy("key", "group").agg(F.count("*").alias("size"), F.min("line").alias("line"))
+    leader = F.max(F.struct("size", "line", "group"))
+    keys = cells.groupBy("key").agg(leader.alias("leader"), F.count("*").alias("cells"))
+    return materialize(lookup(members, keys.where("cells > 1").drop("cells"), ["key"], "inner"))
+
+
+def _leaders(outsiders: DataFrame, members: DataFrame) -> DataFrame:
+    return outsiders.withColumn("partner", F.struct("leader.line", "leader.group"))
+
+
+def _fellows(outsiders: DataFrame, members: DataFrame) -> DataFrame:
+    partners = members.select("key", F.struct("line", "group").alias("partner"))
+    pairs = lookup(partners, outsiders, ["key"], "inner")
+    return pairs.where("partner.group = leader.group OR partner.group < group")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """(line, group) after joining the groups that two-column ``links`` connect. A line in none is its own."""
+    merged = connected_components(links).toDF("group", "into")
+    moved = lookup(groups, broadcast_if_small(merged), ["group"])
+    return materialize(moved.select("line", F.coalesce("into", "group").alias("group")).union(merged))
+
+
+def _texts_except(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(line, text) with the normal forms of all lines but those at the given (doc_id, line_no)."""
+    found = docs.select("doc_id", "text").join(_numbers_by_document(places), "doc_id", "left")
+    found = found.select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
+    others = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), F.coalesce("numbers", F.array()))
+    return _numbered_texts(found.withColumn("numbers", others))
+
+
 def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """(line, text) with the normal forms of the lines at the given (doc_id, line_no)."""
     found = docs.select("doc_id", "text").join(_numbers_by_document(places), "doc_id")
-    found = found.select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
+    return _numbered_texts(found.select("doc_id", "numbers", F.split("text", "\n").alias("lines")))
+
+
+def _numbered_texts(found: DataFrame) -> DataFrame:
     found = found.select("doc_id", "lines", F.explode("numbers").alias("line_no"))
     text = _normal_form(F.expr("lines[line_no]"))
     return found.select(F.struct("doc_id", "line_no").alias("line"), text.alias("text"))

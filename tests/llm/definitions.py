@@ -2,7 +2,9 @@
 
 import re
 import string
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate
 
@@ -50,17 +52,49 @@ def edit_distance(one: str, other: str) -> int:
     return costs[-1]
 
 
-def without_repeated_lines(texts: dict[int, str], max_distance: int = 3) -> dict[int, str]:
-    """The definition, by a comparison of all pairs of distinct lines."""
+def common_subsequence(one: str, other: str) -> int:
+    """The length of the longest one, by Hyyrö's bit-parallel method."""
+    places, row = defaultdict(int), (everything := (1 << len(one)) - 1)
+    for at, letter in enumerate(one):
+        places[letter] |= 1 << at
+    for letter in other:
+        row = (row + (matches := row & places[letter]) | row - matches) & everything
+    return len(one) - row.bit_count()
+
+
+def similar_pairs(normals: list[str]) -> Iterator[tuple[str, str]]:
+    """The pairs of edit similarity 0.8 or more.
+
+    An edit spoils at most four runs of four characters, which rules out most pairs for certain. To
+    save time, lines of over 160 characters must also share an eighth of their runs of six.
+    """
+    normals, holders = sorted(normals, key=len), defaultdict(list)
+    lengths = [len(normal) for normal in normals]
+
+    def shared_runs(at: int, width: int) -> np.ndarray:
+        padded, seen, earlier = f"###{normals[at]}###", Counter(), []
+        first = bisect_left(lengths, lengths[at] - lengths[at] // 5)
+        for start in range(len(padded) - width + 1):
+            seen[run := padded[start : start + width]] += 1
+            others = holders[run, seen[run]]
+            earlier += others[bisect_left(others, first) :]
+            others.append(at)
+        return np.bincount(np.array(earlier, int), minlength=at)
+
+    for at, normal in enumerate(normals):
+        length, allowed = len(normal), len(normal) // 5
+        possible = shared_runs(at, 4) >= length + 3 - 4 * allowed
+        for other in np.flatnonzero(possible & ((8 * shared_runs(at, 6) >= length) | (length <= 160))):
+            pair = normal, normals[other]
+            if common_subsequence(*pair) >= length - allowed and edit_distance(*pair) <= allowed:
+                yield pair
+
+
+def without_repeated_lines(texts: dict[int, str]) -> dict[int, str]:
+    """The definition, by edit similarity alone."""
     lines = {doc_id: [(line, normal_form(line)) for line in texts[doc_id].split("\n")] for doc_id in sorted(texts)}
     normals = sorted({normal for own in lines.values() for _, normal in own} - {""})
-    prints = np.array([line_fingerprint(normal) for normal in normals], np.uint64)
-    candidates = (
-        (normal, normals[other])
-        for at, normal in enumerate(normals)
-        for other in np.flatnonzero(np.bitwise_count(prints[:at] ^ prints[at]) <= max_distance)
-    )
-    group = least_reachable(normals, (pair for pair in candidates if 5 * edit_distance(*pair) <= max(map(len, pair))))
+    group = least_reachable(normals, similar_pairs(normals))
     seen, result = set(), {}
     for doc_id, own in lines.items():
         staying = []

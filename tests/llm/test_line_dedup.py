@@ -24,10 +24,10 @@ def test_the_first_occurrence_stays_and_other_lines_are_untouched(spark):
         1: f"accept all  cookies\n\nfirst page\r\n{long_line}\n---",
         3: "Accept all cookies.",
         4: "Copyright 2019 Example Press\nScores: 10 20 30",
-        5: "Copyright 2024, Example Press\nScores: 10 20 31",
+        5: "Copyright 2024, Example Press\nScores: 10 20 31\nScores: 47 58 69",
     }
     found = by_id(dedup_lines(documents(spark, texts), count_as="removed"), "text", "removed")
-    cut = {2: ("\nsecond page\n---", 3), 3: ("", 1), 5: ("Scores: 10 20 31", 1)}
+    cut = {2: ("\nsecond page\n---", 3), 3: ("", 1), 5: ("Scores: 47 58 69", 2)}
     assert found == {doc_id: (text, 0) for doc_id, text in texts.items()} | cut
 
 
@@ -44,12 +44,35 @@ def test_crowds_chains_and_false_candidates_give_exactly_the_connected_groups(sp
     chance.shuffle(lines)
     texts = {doc_id: "\n".join(lines[doc_id::30]) for doc_id in range(30)}
     found = by_id(dedup_lines(documents(spark, texts), max_distance=4), "text")
-    assert found == without_repeated_lines(texts, max_distance=4)
+    assert found == without_repeated_lines(texts)
     staying = {line for text in found.values() for line in text.split("\n")}
     assert len(staying.intersection(shuffles + variants)) == len(shuffles)
     assert len(staying.intersection(crowd)) < len(crowd) / 2
 
 
+@pytest.fixture(scope="module")
+def edited_copies(spark) -> tuple[dict, dict]:
+    """What is left, and what should be, of lines (1), reworded copies (2) and short (3) and long (4) mistyped ones."""
+    # Made-up lines, and copies with a tenth of the words changed or with a typo in every twelfth character.
+    lines = [prose(seed, count) for seed, count in enumerate([1, 2, 3, 5, 8, 12, 20, 40, 60, 150] * 6)]
+    reworded = [with_changed_words(line, at, (line.count(" ") + 3) // 10) for at, line in enumerate(lines[:30])]
+    mistyped = ["".join("ø" if at % 12 == 2 else letter for at, letter in enumerate(line)) for line in lines[30:]]
+    short, long = [line for line in mistyped if len(line) <= 80], [line for line in mistyped if len(line) > 80]
+    texts = dict(enumerate(map("\n".join, (lines, reworded, short, long)), 1))
+    return by_id(dedup_lines(documents(spark, texts)), "text"), without_repeated_lines(texts)
+
+
+def test_similar_lines_go_however_far_apart_their_fingerprints_are(edited_copies):
+    found, expected = edited_copies
+    assert [found[doc_id] for doc_id in (1, 2, 3)] == [expected[1], "", expected[3]]
+
+
+@pytest.mark.xfail(strict=True, reason="a typo in most words leaves a long line too few whole shingles to share a band")
+def test_long_lines_with_a_typo_in_most_words_go(edited_copies):
+    found, expected = edited_copies
+    assert found[4] == expected[4]
+
+
 @pytest.mark.parametrize("key_blocks", [1, 2, 3])
 def test_any_number_of_key_blocks_finds_all_close_fingerprints(spark, key_blocks):
     chance = random.Random(8)
