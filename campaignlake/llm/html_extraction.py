@@ -21,6 +21,7 @@ from campaignlake.llm.tasks import map_rows
 # The weights of kinds of token that no labelled page holds.
 DEFAULT_WEIGHTS = {
     "word": 1.0,
+    "title word": 1.0,
     "link word": 0.1,
     "paragraph": -0.1,
     "inline": -0.1,
@@ -32,6 +33,9 @@ DEFAULT_WEIGHTS = {
 }
 # No word scores less than the first of these and no tag more than its negative; no kind outweighs the second.
 LEAST_WEIGHT, GREATEST_WEIGHT = 0.01, 3.0
+# If pages label themselves, the share of the heaviest tag's cost that is waived inside a declared article, and of a
+# word's weight that is lost outside it.
+DECLARED_SHARE = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,8 @@ def learn_weights(pages: DataFrame, span: tuple[str, str] | None = None) -> Weig
 
     ``span`` names two columns that hold where each page's main text starts and ends in its html.
     Without it, pages label themselves by an article or main element, and teach the weights for the
-    pages that have none. Pages without a label take no part.
+    pages that have none. A token's place then is its label, and its log odds would overrule every
+    kind, so it weighs only ``DECLARED_SHARE`` of them. Pages without a label take no part.
     """
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -88,7 +93,11 @@ def learn_weights(pages: DataFrame, span: tuple[str, str] | None = None) -> Weig
     # At most one row per kind, place and label.
     table = counts.groupBy("kind", "place", "is_main").agg(F.sum("tokens").alias("tokens")).collect()
     kinds = {kind: max(-GREATEST_WEIGHT, min(odds, GREATEST_WEIGHT)) for kind, odds in _log_odds(table, "kind").items()}
-    return Weights(DEFAULT_WEIGHTS | kinds, _log_odds(table, "place"))
+    kinds, places = DEFAULT_WEIGHTS | kinds, _log_odds(table, "place")
+    if not span:
+        least, greatest = -DECLARED_SHARE * max(kinds["word"], 0.0), DECLARED_SHARE * GREATEST_WEIGHT
+        places = {place: max(least, min(odds, greatest)) for place, odds in places.items()}
+    return Weights(kinds, places)
 
 
 def main_text(html: str, weights: Weights) -> tuple[str, int, int]:

@@ -79,7 +79,7 @@ def tokenize(html: str) -> list[Token]:
         start = markup.start() if markup else len(html)
         if start > at:
             text = entities.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html[at:start]))
-            kind = "link word" if around.counts["a"] else "word"
+            kind = "link word" if around.counts["a"] else "title word" if around.counts["h1"] else "word"
             tokens.append(Token(kind, at, bool(around.hidden_by), text=text, words=len(text.split())))
         at = markup.end() if markup else start
         if not markup or not markup[2]:
@@ -103,7 +103,7 @@ def declared_article(tokens: list[Token]) -> tuple[int, int] | None:
     for token in tokens:
         if token.hidden:
             continue
-        if token.kind == "word":
+        if token.kind in ("word", "title word"):
             words += token.words
         elif token.name in ("article", "main") and token.kind != "clutter":
             opened.append((token, words))

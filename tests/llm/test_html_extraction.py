@@ -62,6 +62,19 @@ def test_clutter_around_and_within_an_article_is_left_out(learned):
     assert main_text(page, learned)[0] == f"Title\n{FIRST}\n{SECOND}\none\ntwo"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<h1>Fish and chips</h1><article><p>{FIRST}</p></article>", f"Fish and chips\n{FIRST}"),
+        (f"<article><p>{FIRST}</p></article><article><p>{SECOND}</p></article>", f"{FIRST}\n{SECOND}"),
+        (f"<article><ul>{LINKS}</ul><p>{FIRST}</p><ul>{LINKS}</ul></article>", FIRST),
+    ],
+    ids=["title before", "story continued", "link lists"],
+)
+def test_words_and_tags_outweigh_the_bounds_of_a_declared_article(learned, page, text):
+    assert main_text(page, learned)[0] == text
+
+
 def test_a_form_around_the_whole_page_does_not_hide_its_article(learned):
     assert main_text(f"<form><nav>{LINKS}</nav><article>{STORY}</article></form>", learned)[0] == STORY_TEXT
 
