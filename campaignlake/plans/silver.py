@@ -16,7 +16,7 @@ from campaignlake.quality.checks import with_broken_rules
 from campaignlake.quality.rules import FLAG, NotNull
 from campaignlake.session import side_by_side
 from campaignlake.storage.lakehouse import Lakehouse
-from campaignlake.storage.merge import INCOMING, merge, rows_by_partition
+from campaignlake.storage.merge import INCOMING, rows_by_partition, upsert
 
 
 def merge_bronze(lake: Lakehouse, feed: Feed, days: Days) -> RowCounts:
@@ -37,10 +37,16 @@ def merge_records(
     by one, together, twice or out of order, and the table comes out the same.
     """
     complete, _ = NotNull(feed.required).split(records)
-    changes = as_stored(lake, feed, complete, campaigns)
-    # Unless the event time is part of the key, a correction can move a record to another day.
-    moves = feed.event_time not in feed.key
-    merge(lake.silver(feed), changes, feed.key, lambda rows: latest(rows, feed, INCOMING), moves=moves, marks=marks)
+    upsert(
+        lake.silver(feed),
+        _dated(complete, feed),
+        feed.key,
+        lambda rows: as_stored(lake, feed, rows, campaigns),
+        lambda rows: latest(rows, feed, INCOMING),
+        # Unless the event time is part of the key, a correction can move a record to another day.
+        moves=feed.event_time not in feed.key,
+        marks=marks,
+    )
 
 
 def as_stored(lake: Lakehouse, feed: Feed, records: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def as_stored(lake: Lakehouse, feed: Feed, records: DataFrame, campaigns: DataFr
     rows = with_broken_rules(records, "_flags", lake.config.rules_to(FLAG, feed), {CAMPAIGN_TABLE: campaigns})
     if feed.campaign_column:
         rows = with_campaign(rows, campaigns, feed.campaign_column)
-    return rows.withColumn("event_date", feed.event_date()) if feed.event_time else rows
+    return _dated(rows, feed)
 
 
 def latest(records: DataFrame, feed: Feed, *ties: str) -> DataFrame:
@@ -88,3 +94,7 @@ def reenrich(lake: Lakehouse, feed: Feed) -> DataFrame:
     identity = dict.fromkeys([*feed.key, feed.campaign_column])
     old_and_new = [column for name, old in old_names.items() for column in (old, F.col(name).alias(f"new_{name}"))]
     return stale.select(*identity, *old_and_new)
+
+
+def _dated(records: DataFrame, feed: Feed) -> DataFrame:
+    return records.withColumn("event_date", feed.event_date()) if feed.event_time else records

@@ -71,6 +71,47 @@ def merge(
     table.swap(base, touched, rows, "MERGE", marks)
 
 
+def upsert(
+    table: Table,
+    records: DataFrame,
+    key: Sequence[str],
+    as_stored: Callable[[DataFrame], DataFrame],
+    choose: Callable[[DataFrame], DataFrame],
+    *,
+    moves: bool = False,
+    marks: Mapping[str, int] | None = None,
+) -> None:
+    """A ``merge`` into a partitioned table in which ``choose`` keeps one of each key's rows as it is.
+
+    A key's only row needs no choosing. So hashes alone are shuffled to find the keys with several,
+    and all other records travel once, to their partition. ``records`` have the key and the partition
+    column, and must give the same rows each time they are read; ``as_stored`` adds the other columns.
+    """
+    base, digest = table.version(), fingerprint(key).alias("_key")
+    keys = records.select(digest)
+    if base.folders:
+        arriving = rows_by_partition(table, records)
+        if not arriving:
+            return
+        searched = table.read(None if moves else arriving)
+        searched = searched.where(might_have_key_of(records, key, sum(arriving.values())))
+        rivals = materialize(searched.select(digest, table.partition_by))
+        keys = keys.union(rivals.select("_key"))
+    repeated = materialize(keys.groupBy("_key").count().where("count > 1").select("_key"))
+    suspect = might_have_key_of(repeated, ["_key"], count) if (count := repeated.count()) else F.lit(False)
+    touched = rows_by_partition(table, rivals.join(repeated, "_key", "left_semi")) if base.folders and count else {}
+
+    def lone_and_contested(rows: DataFrame) -> list[DataFrame]:
+        return [rows.select("*", digest).where(condition).select(*rows.columns) for condition in (~suspect, suspect)]
+
+    fresh, incoming = map(as_stored, lone_and_contested(records))
+    unchanged, stored = lone_and_contested(table.read(touched))
+    chosen = choose(stack([stored, incoming.withColumn(INCOMING, F.lit(True))])).select(*fresh.columns)
+    rows = table.balanced(fresh.union(chosen))
+    operation = "MERGE" if base.folders else "CREATE TABLE"
+    table.swap(base, touched, stack([unchanged, rows]) if touched else rows, operation, marks)
+
+
 def not_yet_in(stored: DataFrame, rows: DataFrame, position: Sequence[str], content: Sequence[str]) -> DataFrame:
     """The rows that ``stored`` does not already hold with equal ``content`` at the same non-null ``position``.
 

@@ -1,5 +1,6 @@
 """Properties of the physical plans that matter on a cluster and would not show in results."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -26,12 +27,38 @@ def final_plan(frame: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-def shuffled_rows(spark, job_group: str) -> int:
-    """The rows that the jobs of a group wrote to shuffles, by the figures that Spark keeps of its stages."""
+def stages_run(spark, job_group: str) -> list:
+    """The figures that Spark keeps of every stage that the jobs of a group ran. It soon forgets skipped ones."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
-    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    store, jobs = context.statusStore(), tracker.getJobIdsForGroup(job_group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    known = [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    completed = [stage for stage in known if stage.status().name() == "COMPLETE"]
+    assert len(completed) == sum(store.job(job).numCompletedStages() for job in jobs)
+    return completed
+
+
+def shuffled_rows(spark, job_group: str) -> int:
+    """The rows that the jobs of a group wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_run(spark, job_group))
+
+
+def bulky_hits(numbers: range) -> list[dict]:
+    """Web events with made-up addresses of 2000 random hex digits, beside which their other fields hardly count."""
+    addresses = {number: random.Random(number).randbytes(1000).hex() for number in numbers}
+    return [hit(str(number), at(1 + number % 5), page_url=address) for number, address in addresses.items()]
+
+
+def test_records_with_keys_of_their_own_are_shuffled_once_on_their_way_into_silver(lake):
+    spark = lake.spark
+    for dt, numbers in ((5, range(1000)), (6, range(980, 1980))):
+        rows = deliveries(spark, WEB, bulky_hits(numbers) + bulky_hits(numbers[-10:]), day(dt))
+        spark.sparkContext.setJobGroup(group := f"{lake.root}/{dt}", "a load")
+        silver.merge_records(lake, WEB, bronze.from_deliveries(rows, WEB), lake.campaigns.read())
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert 1 < sum(stage.shuffleWriteBytes() for stage in stages_run(spark, group)) / (1000 * 2000) < 1.4
+    assert dict(lake.silver(WEB).read().groupBy("_ingest_date").count().collect()) == {day(5): 980, day(6): 1000}
 
 
 def test_ten_times_the_history_barely_raises_what_a_merge_shuffles(lake, configure):
