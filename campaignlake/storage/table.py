@@ -25,6 +25,8 @@ from campaignlake.storage.files import StateLog, subfolders
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 COMPACTION = "OPTIMIZE"
+# Ids make up most of a record, and Spark's default codec hardly shrinks their random digits.
+CODEC = "zstd"
 
 _HISTORY = schema_of(
     version=LONG, committed_at=TIMESTAMP, operation=TEXT, user_name=TEXT, input_tables=TEXT_LIST, folders=TEXT_LIST
@@ -170,9 +172,9 @@ class Table:
         write = f"write={label}-{uuid.uuid4().hex}"
         target = f"{self.path}/data/{write}"
         if self.partition_by is None:
-            rows.write.parquet(target)
+            rows.write.parquet(target, compression=CODEC)
             return [write]
-        rows.write.partitionBy(self.partition_by).parquet(target)
+        rows.write.partitionBy(self.partition_by).parquet(target, compression=CODEC)
         return [f"{write}/{name}" for name in subfolders(self.spark, target)]
 
     def scan(self, folders: list[str], schema: StructType) -> DataFrame:

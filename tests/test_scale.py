@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a cluster and would not show in results."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -61,6 +62,15 @@ def test_records_with_keys_of_their_own_are_shuffled_once_on_their_way_into_silv
     assert dict(lake.silver(WEB).read().groupBy("_ingest_date").count().collect()) == {day(5): 980, day(6): 1000}
 
 
+def test_bronze_and_silver_store_random_hex_digits_in_little_over_half_a_byte_each(lake):
+    records = bronze.from_deliveries(deliveries(lake.spark, WEB, bulky_hits(range(1000)), day(5)), WEB)
+    bronze.load(lake, WEB, records)
+    silver.merge_bronze(lake, WEB, [day(5)])
+    for table in (lake.bronze(WEB), lake.silver(WEB)):
+        assert table.read().count() == 1000
+        assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < 0.65 * 1000 * 2000
+
+
 def test_ten_times_the_history_barely_raises_what_a_merge_shuffles(lake, configure):
     spark, shuffled = lake.spark, {}
 
