@@ -58,7 +58,7 @@ def test_records_with_keys_of_their_own_are_shuffled_once_on_their_way_into_silv
         spark.sparkContext.setJobGroup(group := f"{lake.root}/{dt}", "a load")
         silver.merge_records(lake, WEB, bronze.from_deliveries(rows, WEB), lake.campaigns.read())
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        assert 1 < sum(stage.shuffleWriteBytes() for stage in stages_run(spark, group)) / (1000 * 2000) < 1.4
+        assert 0.95 < sum(stage.shuffleWriteBytes() for stage in stages_run(spark, group)) / (1000 * 2000) < 1.2
     assert dict(lake.silver(WEB).read().groupBy("_ingest_date").count().collect()) == {day(5): 980, day(6): 1000}
 
 
