@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from campaignlake.llm import queries
+from campaignlake.llm import edit_similarity, queries
 from campaignlake.llm.edit_similarity import is_similar
 from campaignlake.llm.line_dedup import close_fingerprints, dedup_lines, fingerprinted_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_changed_words
@@ -113,6 +113,16 @@ def test_lines_too_long_for_the_edit_distance_are_matched_despite_scattered_inse
     assert decisions(spark, [(" ".join(words), " ".join(edited))], 0.8) == [True]
 
 
+def test_shifted_and_mistyped_lines_are_matched_without_the_whole_edit_distance(spark, monkeypatch):
+    # Made-up lines: a varied and a repetitive one, and copies that lack every twentieth word or character.
+    lines = [prose(8, 300), " ".join([prose(9, 27)] * 20)]
+    fewer_words = [" ".join(word for at, word in enumerate(line.split()) if at % 20) for line in lines]
+    fewer_letters = ["".join(letter for at, letter in enumerate(line) if at % 20) for line in lines]
+    pairs = [*zip(lines * 2, fewer_words + fewer_letters, strict=True), (lines[0], prose(10, 300))]
+    monkeypatch.setattr(edit_similarity, "within_edits", lambda *_: F.lit(False))
+    assert decisions(spark, pairs, 0.8) == [True, True, True, True, False]
+
+
 def test_odd_rows(odd_docs):
     result = dedup_lines(odd_docs)
     assert result.columns == odd_docs.columns
