@@ -1,16 +1,20 @@
 import math
 import struct
+import sys
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from campaignlake.llm import queries
+from campaignlake.llm import packing, queries
 from campaignlake.llm.packing import assemble_sequences, best_two_fit, cut_pieces, pack
+from campaignlake.llm.tasks import BATCH_BYTES, map_batches
 from campaignlake.llm.tokenizer import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS
 from tests.llm.definitions import count_gapless_sequences
@@ -77,3 +81,29 @@ def test_odd_rows_come_back_from_the_assembled_sequences(odd_docs):
 
 def test_an_empty_table_gives_no_rows(no_docs):
     assert queries.packing_layout(no_docs).collect() == []
+
+
+def test_a_large_vocabulary_neither_outgrows_the_id_cache_nor_pushes_common_words_out():
+    merges = Counter()
+
+    def ids(pre_token: str) -> list[int]:
+        merges[pre_token] += 1
+        return [int(pre_token), 7]
+
+    cache = packing._IdCache(SimpleNamespace(ids=ids))
+    for number in range(1_000_000):
+        assert cache[str(number)] == struct.pack("<2I", number, 7)
+        if number % 50_000 == 0:
+            assert cache["0"] == struct.pack("<2I", 0, 7)
+            assert sum(map(sys.getsizeof, [cache, *cache, *cache.values()])) < 48 << 20
+    assert merges["0"] == 1
+
+
+def test_all_texts_reach_a_task_in_batches_of_bounded_bytes(spark):
+    def measure(batches):
+        return (pa.record_batch({"texts": [batch.num_rows], "size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(3000, numPartitions=1).select(F.lpad(F.col("id").cast("string"), 10_000, "x").alias("text"))
+    batches = map_batches(texts, measure, "texts long, size long").collect()
+    assert sum(batch.texts for batch in batches) == 3000
+    assert max(batch.size for batch in batches) < 1.1 * BATCH_BYTES
