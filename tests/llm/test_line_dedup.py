@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from campaignlake.llm import edit_similarity, queries
+from campaignlake.llm import edit_similarity, line_dedup, queries
 from campaignlake.llm.edit_similarity import is_similar
 from campaignlake.llm.line_dedup import close_fingerprints, dedup_lines, fingerprinted_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_changed_words
@@ -123,6 +123,55 @@ def test_shifted_and_mistyped_lines_are_matched_without_the_whole_edit_distance(
     assert decisions(spark, pairs, 0.8) == [True, True, True, True, False]
 
 
+def test_repetitive_lines_with_a_changed_word_are_matched_without_the_whole_edit_distance(spark, monkeypatch):
+    # Made-up lines of one word, so that no probe from the one recurs in the other.
+    pairs = [(" ".join(["spam"] * 5000), " ".join([word] * 5000)) for word in ("spams", "eggs")]
+    monkeypatch.setattr(edit_similarity, "within_edits", lambda *_: F.lit(False))
+    assert decisions(spark, pairs, 0.8) == [True, False]
+
+
+def test_lines_that_only_share_a_passage_are_told_apart_without_pricing_edits(spark, monkeypatch):
+    passage = prose(11, 60)
+    lines = [f"{prose(at, at)} {passage} {prose(100 + at, 61 - at)}" for at in (1, 2, 30, 59, 60)]
+    for way in ("_replacing_words", "_replacing_the_middle", "_keeping_shared_runs", "_editing_piece_by_piece"):
+        monkeypatch.setattr(edit_similarity, way, lambda one, _: F.raise_error(one).cast("int"))
+    assert decisions(spark, list(combinations(lines, 2)), 0.8) == [False] * 10
+
+
+@pytest.mark.parametrize("tenths", [5, 8, 10])
+def test_letter_counts_rule_out_no_similar_pair(spark, tenths):
+    chance, letters, pairs = random.Random(tenths), "ab éÁÀя漢🙂", []
+    for _ in range(300):
+        text = chance.choices(letters, k=chance.randint(1, 12))
+        edited = [chance.choices([letter, "", chance.choice(letters), 2 * letter], [6, 1, 1, 1])[0] for letter in text]
+        pairs.append(("".join(text), "".join(edited) or "a"))
+    table = spark.createDataFrame(pa.table(list(map(list, zip(*pairs, strict=True))), names=["one", "other"]))
+    counts = [edit_similarity.letter_counts(F.col(name)) for name in table.columns]
+    rows = table.select("*", counts[0], edit_similarity.share_enough_letters(*counts, tenths / 10)).collect()
+    for one, other, own, possible in rows:
+        assert sum(own.counts) == own.length == len(one)
+        assert possible or 10 * edit_distance(one, other) > (10 - tenths) * max(len(one), len(other))
+    assert not all(possible for *_, possible in rows)
+
+
+def test_a_crowd_around_one_passage_keeps_its_links_and_its_leftover_pairs_are_sifted_by_letters(spark, monkeypatch):
+    # Made-up lines: one passage, then words of a letter that differs from line to line, or the same words shuffled.
+    endings = [[letter * count for count in range(1, 17)] for letter in "abcdefghijklmnopqrst"]
+    endings += [random.Random(seed).sample(prose(13, 30).split(), 30) for seed in range(4)]
+    lines = [" ".join([prose(12, 40), *ending]) for ending in endings]
+    texts = {1: "\n".join(lines), 2: "\n".join(with_changed_words(line, 1) for line in lines[:3])}
+    verified, compared = line_dedup._verified, []
+
+    def noted(pairs, *others):
+        compared.append(pairs.select("line", "other_line").collect())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", noted)
+    assert by_id(dedup_lines(documents(spark, texts), max_distance=0), "text") == {1: texts[1], 2: ""}
+    assert {line.line_no for pair in compared[-1] for line in pair} <= {20, 21, 22, 23}
+    assert compared[-1] and all(len(set(pairs)) == len(pairs) for pairs in compared)
+
+
 def test_odd_rows(odd_docs):
     result = dedup_lines(odd_docs)
     assert result.columns == odd_docs.columns
