@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from campaignlake.llm import edit_similarity, line_dedup, queries
+from campaignlake.llm.edit_keys import shared_keys
 from campaignlake.llm.edit_similarity import is_similar
 from campaignlake.llm.line_dedup import close_fingerprints, dedup_lines, fingerprinted_lines
+from campaignlake.storage.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_changed_words
 from tests.llm.definitions import edit_distance, line_fingerprint, without_repeated_lines
 
@@ -172,6 +174,30 @@ def test_a_crowd_around_one_passage_keeps_its_links_and_its_leftover_pairs_are_s
     assert compared[-1] and all(len(set(pairs)) == len(pairs) for pairs in compared)
 
 
+@pytest.fixture
+def quoting_lines() -> list[str]:
+    # Made-up lines: one passage and then the same words in 70 orders, followed by a lightly edited copy of each.
+    lines = [" ".join([prose(12, 15), *random.Random(seed).sample(prose(13, 30).split(), 30)]) for seed in range(70)]
+    return lines + [with_changed_words(line, seed) for seed, line in enumerate(lines)]
+
+
+def test_only_the_similar_pairs_of_a_crowd_leave_its_tiles_and_each_once(spark, monkeypatch, quoting_lines):
+    monkeypatch.setattr(line_dedup, "TILE_SIZE", 50, raising=False)
+    texts = documents(spark, dict(enumerate(quoting_lines))).selectExpr("doc_id AS line", "text")
+    members = texts.select(F.explode(F.lit([1, 2, 3])).alias("key"), "line")
+    members = line_dedup._contested(members, materialize(texts.selectExpr("line", "line AS group")))
+    pairs = line_dedup._with_fellows(members, shared_keys(texts, 0.8)[1], texts, 0.8)
+    assert sorted(pairs.select("line", "other_line").collect()) == [(at, at + 70) for at in range(70)]
+
+
+def test_links_under_crowded_keys_and_under_others_all_remove_their_lines(spark, monkeypatch, quoting_lines):
+    with_leaders = line_dedup._with_leaders
+    monkeypatch.setattr(line_dedup, "_with_leaders", lambda *given: with_leaders(*given).limit(0))
+    monkeypatch.setattr(line_dedup, "CROWD_SIZE", 10, raising=False)
+    docs = documents(spark, {1: "\n".join(quoting_lines)})
+    assert by_id(dedup_lines(docs, max_distance=0), "text") == {1: "\n".join(quoting_lines[:70])}
+
+
 def test_odd_rows(odd_docs):
     result = dedup_lines(odd_docs)
     assert result.columns == odd_docs.columns
